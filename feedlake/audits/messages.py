@@ -17,7 +17,7 @@ from feedlake.operators.decode import (
 )
 from feedlake.schema import EVENT_COLUMNS, EVENT_TYPES
 from feedlake.sources.files import Location
-from feedlake.sources.tables import read_written
+from feedlake.sources.tables import arrange, read_written, write_partitioned
 
 
 def count_message_kinds(messages: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def lost_messages(messages: DataFrame) -> DataFrame:
 def quarantine(messages: DataFrame, table: Location) -> DataFrame:
     """Append the `lost_messages` to `table`, in folders by reason, and return the table."""
     lost = lost_messages(messages)
-    lost.hint("rebalance", "reason").write.parquet(table.path, mode="append", partitionBy="reason")
+    write_partitioned(arrange(lost, ["reason"]), table, ["reason"])
     return read_written(table, lost.schema)
 
 

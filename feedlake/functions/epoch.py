@@ -22,8 +22,8 @@ def floor_to(value: Column | str, step: Column | int) -> Column:
 
 
 def floor_div(value: Column | str, step: Column | int) -> Column:
-    """Exact integer division toward minus infinity."""
-    return F.call_function("div", floor_to(value, step), F.lit(step))
+    """Integer division toward minus infinity, exact for values of up to 53 bits."""
+    return F.floor(_as_long(value) / step)
 
 
 def utc_date(seconds: Column | str) -> Column:
@@ -38,8 +38,7 @@ def utc_hour(seconds: Column | str) -> Column:
 
 def epoch_micros(name: str) -> Column:
     """Epoch microseconds of a TIMESTAMP_NTZ column that holds UTC."""
-    since_epoch = F.col(name) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return (since_epoch.cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
+    return F.expr(f"({name} - TIMESTAMP_NTZ '1970-01-01 00:00:00') div INTERVAL 1 MICROSECOND")
 
 
 def epoch_seconds(name: str) -> Column:

@@ -1,14 +1,14 @@
 """Jobs that write extracts of the archive for use elsewhere."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.util import inheritable_thread_target
 
 from feedlake.functions.events import EVENT_KINDS, is_kind, is_set
 from feedlake.operators.ranges import explode_range
 from feedlake.schema import ARCHIVE_SCHEMA, EVENT_COLUMNS
+from feedlake.session import run_together
 from feedlake.sources.archive import Archive
 from feedlake.sources.files import Location
 from feedlake.sources.scratch import scratch_folder
@@ -16,8 +16,6 @@ from feedlake.sources.tables import overwrite_partitions, read_written
 
 SAMPLE_SEED = 2024
 
-_CONCURRENT_WRITES = 8
-
 
 def split_by_kind(archive: DataFrame, target: Location) -> dict[str, DataFrame]:
     """Write one narrow table per kind of event below `target`, with one row per occurrence.
@@ -39,13 +37,13 @@ def split_by_kind(archive: DataFrame, target: Location) -> dict[str, DataFrame]:
         )
         fields = {row.kind: [name for name in EVENT_COLUMNS if row[name]] for row in fill_counts}
 
-        @inheritable_thread_target(spark)
         def export(name: str) -> DataFrame:
             stored = spark.read.schema(ARCHIVE_SCHEMA).parquet(f"{sorted_out}/kind={name}")
-            return _write_occurrences(stored.select(*fields[name], "date", "_repeated"), target / name)
+            narrow = stored.select(*fields[name], "date", "_repeated")
+            return _write_occurrences(narrow, target / name)
 
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            return dict(zip(fields, pool.map(export, fields), strict=True))
+        tables = run_together(spark, [partial(export, name) for name in fields])
+    return dict(zip(fields, tables, strict=True))
 
 
 def _write_occurrences(events: DataFrame, table: Location) -> DataFrame:

@@ -25,6 +25,11 @@ def batch_holding(seconds: Column) -> Column:
     return floor_div(seconds - F.col("origin"), F.col("interval")) + 1
 
 
+def _numbered(number: Column) -> list[Column]:
+    batch_end = F.col("origin") + number * F.col("interval")
+    return [number.try_cast("int").alias("log_batch_id"), batch_end.alias("batch_end")]
+
+
 def run_schedules(runs: DataFrame, default_interval: int = DEFAULT_INTERVAL_SECONDS) -> DataFrame:
     """Per run: its `interval`, the start of its first batch (`origin`) and its `last_batch`."""
     own_interval = F.col("interval_seconds")
@@ -49,28 +54,27 @@ def scheduled_batches(
         first = F.greatest(first, batch_holding(F.lit(after)))
     if until is not None:
         last = F.least(last, batch_holding(F.lit(until)) - 1)
-    batch_end = F.col("origin") + F.col("number") * F.col("interval")
-    return explode_range(schedules, "number", first, last).select(
-        "log_source",
-        F.col("number").cast("int").alias("log_batch_id"),
-        (batch_end - F.col("interval")).alias("batch_start"),
-        batch_end.alias("batch_end"),
+    return (
+        explode_range(schedules, "number", first, last)
+        .select("log_source", "interval", *_numbered(F.col("number")))
+        .selectExpr(*BATCH_KEY, "batch_end - `interval` AS batch_start", "batch_end")
     )
 
 
 def assign_batches(
     rows: DataFrame, schedules: DataFrame, closed_until: int | None = None
 ) -> DataFrame:
-    """Add the `log_batch_id` that holds each row's `received_at`; rows in no batch drop out.
+    """Add `log_batch_id` and `batch_end` of the batch that holds each row's `received_at`.
 
-    Batches that ended by `closed_until` can't change, so their stragglers join the first open one.
+    Rows in no batch drop out. Batches that ended by `closed_until` can't change, so their
+    stragglers join the first open one.
     """
     own = batch_holding(epoch_seconds("received_at"))
     number = own if closed_until is None else F.greatest(own, batch_holding(F.lit(closed_until)))
     return (
         rows.join(schedules, "log_source")
         .where((own >= 1) & (number <= F.col("last_batch")))
-        .select(*rows.columns, number.try_cast("int").alias("log_batch_id"))
+        .select(*rows.columns, *_numbered(number))
     )
 
 

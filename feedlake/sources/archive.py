@@ -14,7 +14,7 @@ from feedlake.schema import (
     EVENT_COLUMNS,
 )
 from feedlake.sources.files import Location, WorkFolder
-from feedlake.sources.tables import no_rows, read_written
+from feedlake.sources.tables import arrange, no_rows, read_written, write_partitioned
 
 logger = logging.getLogger(__name__)
 
@@ -122,11 +122,8 @@ class Archive:
 
     def _write(self, rows: DataFrame, target: Location, clustered: bool) -> None:
         stored = rows.select(*ARCHIVE_COLUMNS)
-        if not clustered:
-            stored = stored.hint("rebalance", *ARCHIVE_PARTITIONS)
-        stored.sortWithinPartitions(*ARCHIVE_ORDER).write.parquet(
-            target.path,
-            mode="append",
-            partitionBy=list(ARCHIVE_PARTITIONS),
-            compression=self._compression,
-        )
+        if clustered:
+            stored = stored.sortWithinPartitions(*ARCHIVE_ORDER)
+        else:
+            stored = arrange(stored, ARCHIVE_PARTITIONS, ARCHIVE_ORDER)
+        write_partitioned(stored, target, ARCHIVE_PARTITIONS, compression=self._compression)

@@ -4,19 +4,25 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import cached_property, lru_cache
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[Any, Any]:
+    """Hadoop's path class and the application's Hadoop configuration."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 class Location:
     """A file or folder on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        self._fs = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self.path
@@ -41,8 +47,8 @@ class Location:
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
     def move_to(self, target: Location) -> None:
-        """Rename to `target`, which must not exist."""
-        if target.exists():
+        """Rename to `target`. Raises FileExistsError rather than replace anything."""
+        if self._fs.exists(target._hadoop_path):
             raise FileExistsError(target.path)
         self._fs.mkdirs(target._hadoop_path.getParent())
         if not self._fs.rename(self._hadoop_path, target._hadoop_path):
@@ -65,6 +71,16 @@ class Location:
         finally:
             stream.close()
 
+    @cached_property
+    def _hadoop_path(self) -> Any:
+        path_class, _ = _hadoop(self.spark.sparkContext)
+        return path_class(self.path)
+
+    @cached_property
+    def _fs(self) -> Any:
+        _, configuration = _hadoop(self.spark.sparkContext)
+        return self._hadoop_path.getFileSystem(configuration)
+
     def _qualified(self) -> str:
         return self._fs.makeQualified(self._hadoop_path).toString()
 
@@ -77,8 +93,7 @@ class WorkFolder(Location):
     """
 
     def __init__(self, parent: Location, purpose: str):
-        self.name = f"{purpose}-{uuid.uuid4().hex}"
-        super().__init__(parent.spark, f"{parent}/{self.name}")
+        super().__init__(parent.spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
 
     def remove(self) -> None:
         self._fs.delete(self._hadoop_path, True)

@@ -1,12 +1,14 @@
 """Parquet tables with known schemas: reading, streaming and rewriting partitions."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlake import schema
+from feedlake.session import setting
 from feedlake.sources.files import Location, WorkFolder
 
 TABLE_SCHEMAS = {
@@ -72,6 +74,27 @@ def read_written(location: Location, columns: str | StructType) -> DataFrame:
     return location.spark.read.schema(columns).parquet(location.path).select(*empty.columns)
 
 
+def arrange(rows: DataFrame, partitions: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Lay rows out for writing: one file for a small partition, many tasks for a large one."""
+    sort_keys = dict.fromkeys([*partitions, *order])
+    return rows.hint("rebalance", *partitions).sortWithinPartitions(*sort_keys)
+
+
+def write_partitioned(
+    rows: DataFrame,
+    location: Location,
+    partitions: Sequence[str],
+    file_format: str = "parquet",
+    mode: str = "append",
+    **options: str,
+) -> None:
+    """Write `rows` in folders by `partitions`."""
+    # Spark merges shuffle partitions by size alone, but each file also costs time to create. This
+    # keeps many small folders from being written by one task while the other cores idle.
+    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
+        rows.write.save(location.path, file_format, mode, list(partitions), **options)
+
+
 def add_partitions(
     rows: DataFrame, location: Location, partitions: Sequence[str], file_format: str = "parquet"
 ) -> list[str]:
@@ -81,12 +104,11 @@ def add_partitions(
     or absent, and writing it again after a crash is harmless.
     """
     with WorkFolder(location, "_incoming") as incoming:
-        rows.write.save(incoming.path, file_format, partitionBy=list(partitions))
+        write_partitioned(rows, incoming, partitions, file_format)
         folders = incoming.glob("/".join(f"{name}=*" for name in partitions))
         for folder in folders:
-            target = location / folder
-            if not target.exists():
-                (incoming / folder).move_to(target)
+            with suppress(FileExistsError):
+                (incoming / folder).move_to(location / folder)
     return folders
 
 
@@ -97,13 +119,7 @@ def overwrite_partitions(
     order: Sequence[str] = (),
     **options: str,
 ) -> None:
-    """Write `rows` as the new content of the Parquet partitions they fall in.
-
-    Rebalancing gives a small partition one file and splits a large one over many tasks.
-    """
-    (
-        rows.hint("rebalance", *partitions)
-        .sortWithinPartitions(*dict.fromkeys([*partitions, *order]))
-        .write.options(partitionOverwriteMode="dynamic", **options)
-        .parquet(location.path, mode="overwrite", partitionBy=list(partitions))
-    )
+    """Write `rows` as the new content of the partitions they fall in, for derived tables."""
+    arranged = arrange(rows, partitions, order)
+    options["partitionOverwriteMode"] = "dynamic"
+    write_partitioned(arranged, location, partitions, mode="overwrite", **options)

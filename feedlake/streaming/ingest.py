@@ -5,8 +5,6 @@ messages that carry their logger and time of receipt, and cuts the batches by th
 """
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +18,8 @@ from feedlake.operators.health import (
     run_schedules,
     scheduled_batches,
 )
+from feedlake.sources.files import WorkFolder
+from feedlake.sources.scratch import materialize
 from feedlake.sources.tables import no_rows
 from feedlake.streaming.live_table import start_stream
 from feedlake.streaming.recorder import Recorder
@@ -27,14 +27,6 @@ from feedlake.streaming.recorder import Recorder
 END_OF_TIME = 2**53
 
 
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def record(
     messages: DataFrame, recorder: Recorder, interval_seconds: int = DEFAULT_INTERVAL_SECONDS
 ) -> str:
@@ -54,12 +46,13 @@ def record(
             return
         key = {"log_source": F.lit(source), "log_batch_id": F.lit(micro_batch + 1)}
         decoded = decode_envelopes(received, recorder.fields, keep_unreadable=True)
+        step = recorder.progress.begin_step()
+        rows = materialize(decoded.withColumns(key), step / "arrived")
         end = floor_to(F.unix_seconds("triggered_at"), interval_seconds)
-        with _cached(decoded.withColumns(key)) as rows:
-            batch = rows.where("is_tick").select(
-                *BATCH_KEY, (end - interval_seconds).alias("batch_start"), end.alias("batch_end")
-            )
-            recorder.commit(batch, rows.where("NOT is_tick"), micro_batch=micro_batch)
+        batch = rows.where("is_tick").select(
+            *BATCH_KEY, (end - interval_seconds).alias("batch_start"), end.alias("batch_end")
+        )
+        recorder.commit(step, batch, rows.where("NOT is_tick"), micro_batch=micro_batch)
 
     # Spark skips a trigger without input. One tick per trigger makes silence a batch too.
     ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
@@ -97,27 +90,32 @@ def replay(
     """
     schedules = run_schedules(runs, interval_seconds)
     progress = recorder.progress
+    stream = messages.select("log_source", "received_at", "value")
 
-    def advance(received: DataFrame, until: int | None = None, **position: int) -> None:
-        closed = progress.values.get("closed_until")
-        decoded = decode_envelopes(received, recorder.fields, keep_unreadable=True)
-        arrived = assign_batches(decoded, schedules, closed)
-        with _cached(arrived.union(progress.table("open", arrived.schema))) as rows:
-            if until is None:
-                until = rows.agg(F.max(epoch_seconds("received_at"))).first()[0]
-            if until is None:
-                return
-            until = until if closed is None else max(until, closed)
-            batches = scheduled_batches(schedules, after=closed, until=until)
-            still_open = rows.join(batches, BATCH_KEY, "left_anti")
-            recorder.commit(batches, rows, still_open, closed_until=until, **position)
+    def closed_until() -> int:
+        return progress.values.get("closed_until", -END_OF_TIME)
 
-    def on_micro_batch(received: DataFrame, micro_batch: int) -> None:
-        if not recorder.has_seen(micro_batch):
-            advance(received, micro_batch=micro_batch)
+    def decoded(received: DataFrame) -> DataFrame:
+        envelopes = decode_envelopes(received, recorder.fields, keep_unreadable=True)
+        return assign_batches(envelopes, schedules, closed_until())
 
-    stream = messages.select("log_source", "received_at", "value")
-    start_stream(stream, on_micro_batch, recorder.checkpoint).awaitTermination()
-    closed_until = progress.values.get("closed_until", -END_OF_TIME)
-    if complete_until is not None and complete_until > closed_until:
-        advance(no_rows(stream.sparkSession, stream.schema), complete_until)
+    def close(step: WorkFolder, rows: DataFrame, until: int, **position: int) -> None:
+        batches = scheduled_batches(schedules, after=closed_until(), until=until)
+        still_open = rows.where(F.col("batch_end") > until)
+        recorder.commit(step, batches, rows, still_open, closed_until=until, **position)
+
+    def on_micro_batch(received: DataFrame, micro_batch: int) -> None:
+        if recorder.has_seen(micro_batch):
+            return
+        step = progress.begin_step()
+        arrived = materialize(decoded(received), step / "arrived")
+        latest = F.greatest(epoch_seconds("latest"), F.lit(closed_until()))
+        (until,) = arrived.agg(F.max("received_at").alias("latest")).select(latest).first()
+        rows = arrived.union(progress.table("open", arrived.schema))
+        close(step, rows, until, micro_batch=micro_batch)
+
+    query = start_stream(stream, on_micro_batch, recorder.checkpoint)
+    columns = decoded(no_rows(stream.sparkSession, stream.schema)).schema
+    query.awaitTermination()
+    if complete_until is not None and complete_until > closed_until():
+        close(progress.begin_step(), progress.table("open", columns), complete_until)

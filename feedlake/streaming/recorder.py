@@ -2,6 +2,7 @@
 
 import logging
 from enum import StrEnum
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,8 +12,9 @@ from feedlake.functions.epoch import utc_date, utc_hour
 from feedlake.operators.decode import is_service_event
 from feedlake.operators.health import BAD_BATCH_LIMIT, BATCH_KEY, assess_batches, with_bad_streak
 from feedlake.schema import EVENT_COLUMNS
+from feedlake.session import run_together
 from feedlake.sources.event_log import EventLog
-from feedlake.sources.files import Location
+from feedlake.sources.files import Location, WorkFolder
 from feedlake.sources.scratch import materialize
 from feedlake.sources.tables import add_partitions
 from feedlake.streaming.progress import Progress
@@ -77,32 +79,33 @@ class Recorder:
 
     def commit(
         self,
+        step: WorkFolder,
         batches: DataFrame,
         envelopes: DataFrame,
         carry_over: DataFrame | None = None,
         **position: Any,
     ) -> None:
-        """Commit `batches` from the `envelopes` that carry their keys, as one step.
+        """Finish `step` by committing `batches` from the `envelopes` that carry their keys.
 
         `carry_over` is kept for the next step as the table 'open', and `position` as its values.
         A step that is cut short can simply be run again.
         """
-        step = self.progress.begin_step()
         streaks = self.progress.table("streaks", _STREAK_SCHEMA)
         health = self._continue_lives(assess_batches(batches, envelopes), streaks)
         health = materialize(health, step / "health")
         current = health.where("life = 1") if self.on_dead_feed == OnDeadFeed.STOP else health
 
+        writes = [partial(materialize, self._latest_streaks(health, streaks), step / "streaks")]
+        if carry_over is not None:
+            writes.append(partial(materialize, carry_over, step / "open"))
         if self._log:
-            self._log.add_batches(self._log_rows(envelopes, current))
+            writes.append(partial(self._log.add_batches, self._log_rows(envelopes, current)))
         if self._health_table:
             numbered = current.withColumn("step", F.lit(self.progress.next_step))
-            add_partitions(numbered, self._health_table, ["step"])
-        n_alerts = self.progress.values.get("n_alerts", 0) + self._report(current)
+            writes.append(partial(add_partitions, numbered, self._health_table, ["step"]))
+        new_alerts, *_ = run_together(step.spark, [partial(self._report, current), *writes])
 
-        self._latest_streaks(health, streaks).write.parquet(str(step / "streaks"))
-        if carry_over is not None:
-            carry_over.write.parquet(str(step / "open"))
+        n_alerts = self.progress.values.get("n_alerts", 0) + new_alerts
         self.progress.finish_step(step, n_alerts=n_alerts, **position)
 
     def _ends_life(self) -> Column:
@@ -137,13 +140,16 @@ class Recorder:
         return streaks.unionByName(updates).groupBy("log_source").agg(*greatest)
 
     def _log_rows(self, envelopes: DataFrame, health: DataFrame) -> DataFrame:
-        folders = {"log_date": utc_date("batch_end"), "log_hour": utc_hour("batch_end")}
-        events = envelopes.where(is_service_event())
-        if self.on_dead_feed != OnDeadFeed.RELAUNCH:
-            return events.join(health.withColumns(folders), BATCH_KEY)
-        named = health.withColumns({**folders, "life_name": life_name()})
-        return events.join(named, BATCH_KEY).withColumns(
-            {"log_source": F.col("life_name"), "log_batch_id": F.col("life_batch_id")}
+        names = [F.col(name) for name in BATCH_KEY]
+        if self.on_dead_feed == OnDeadFeed.RELAUNCH:
+            names = [life_name().alias("log_source"), F.col("life_batch_id").alias("log_batch_id")]
+        folder = F.struct(
+            utc_date("batch_end").alias("log_date"), utc_hour("batch_end").alias("log_hour"), *names
+        )
+        return (
+            envelopes.where(is_service_event())
+            .join(health.select(*BATCH_KEY, folder.alias("folder")), BATCH_KEY)
+            .select(*EVENT_COLUMNS, "folder.*")
         )
 
     def _report(self, health: DataFrame) -> int:

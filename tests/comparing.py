@@ -43,10 +43,23 @@ def duckdb_over(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> None:
-    """The result has the statement's columns, types and rows."""
+def sql_rows(sql: str, data_dir) -> list[tuple]:
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> int:
+    """The result has the statement's columns, types and rows. Returns their number."""
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(name), str(name).lower()) for name in expected.types]
         assert result.dtypes == list(zip(expected.columns, types, strict=True))
-        assert_same_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert_same_rows(result, rows)
+    return len(rows)
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run the query and return the physical plan that Spark ended up with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
