@@ -1,20 +1,24 @@
 """Whether the archive is whole: missing and doubled folders, silences, and what the log adds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.epoch import utc_date, utc_hour
-from feedlake.functions.events import EXPECTED_WORLDS
+from feedlake.functions.events import EXPECTED_WORLDS, sum_if
 from feedlake.operators.health import BAD_BATCH_LIMIT, DEFAULT_INTERVAL_SECONDS
-from feedlake.operators.merge import compare_with_stored
+from feedlake.operators.merge import compare_with_stored, packed_copies
 from feedlake.operators.ordered import gaps_between
-from feedlake.schema import EVENT_COLUMNS
+from feedlake.operators.packing import PACKED_COLUMNS, pack, packed_event
+from feedlake.schema import ARCHIVE_PARTITIONS
+from feedlake.sources.archive import Archive
+from feedlake.sources.scratch import materialize
 
 
 def audit_folders(archive: DataFrame) -> DataFrame:
     """Per world and date, stored or expected: its volume and whether it is missing or doubled."""
     stored = (
-        archive.groupBy(*EVENT_COLUMNS, "date")
+        pack(archive)
+        .groupBy(*PACKED_COLUMNS, "date")
         .agg(F.count("*").alias("n_rows"), F.sum("_repeated").alias("n_events"))
         .groupBy("world_id", "date")
         .agg(
@@ -24,8 +28,9 @@ def audit_folders(archive: DataFrame) -> DataFrame:
             F.sum(F.col("n_rows") - 1).alias("n_surplus"),
         )
     )
+    day = F.unix_date("date")
     expected = (
-        archive.agg(F.sequence(F.min(F.unix_date("date")), F.max(F.unix_date("date"))).alias("days"))
+        archive.agg(F.sequence(F.min(day), F.max(day)).alias("days"))
         .select(F.explode("days").alias("day"))
         .select(
             F.explode(F.lit(list(EXPECTED_WORLDS))).alias("world_id"),
@@ -67,3 +72,51 @@ def diff_against_log(log: DataFrame, archive: DataFrame) -> DataFrame:
         )
         .withColumn("is_safe", F.expr("n_log_only = 0 AND n_log_higher = 0"))
     )
+
+
+def expendable_hours(log: DataFrame, archive: DataFrame) -> DataFrame:
+    """Per hour of the log, whether it could be deleted without loss. Nothing is deleted.
+
+    The log is stored by the hour of logging, and one such hour holds events of several days. It is
+    needed as long as it has a row (`n_needed`) of an event that the archive lacks or undercounts.
+    Rows without a timestamp (`n_undated`) can never be archived and don't hold an hour back.
+    """
+    hour = ["log_date", "log_hour"]
+    compared = compare_with_stored(log.where("timestamp IS NOT NULL"), archive)
+    lacking = pack(compared.where("log_count > coalesce(stored_count, 0)"))
+    needed = materialize(lacking.select(packed_event(), F.lit(True).alias("is_needed")))
+    return (
+        packed_copies(log, *hour)
+        .select(packed_event(), *hour, "timestamp", "_repeated")
+        .join(needed, "event", "left")
+        .groupBy(*hour)
+        .agg(
+            F.sum("_repeated").alias("n_rows"),
+            sum_if(F.col("is_needed")).alias("n_needed"),
+            sum_if(F.isnull("timestamp")).alias("n_undated"),
+        )
+        .withColumn("is_expendable", F.col("n_needed") == 0)
+    )
+
+
+def audit_layout(archive: Archive) -> DataFrame:
+    """Per folder: its files, their size, and the rows that break a file's order.
+
+    Looking up a character skips most of a file only if the file is in order, and a folder of many
+    small files is slow to read. `Archive.replace` with a folder's own rows cures both.
+    """
+    in_file = Window.partitionBy("file").orderBy("row_index")
+    key = F.struct("character_id", "timestamp").alias("key")
+    file = F.col("_metadata.file_path").alias("file")
+    return (
+        archive.read()
+        .select(*ARCHIVE_PARTITIONS, key, file, "_metadata.file_size", "_metadata.row_index")
+        .withColumn("is_misplaced", F.col("key") < F.lag("key").over(in_file))
+        .groupBy(*ARCHIVE_PARTITIONS)
+        .agg(
+            F.count_if(F.col("row_index") == 0).alias("n_files"),
+            sum_if(F.col("row_index") == 0, "file_size").alias("n_bytes"),
+            F.count("*").alias("n_rows"),
+            F.count_if("is_misplaced").alias("n_misplaced"),
+        )
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.epoch import utc_date
-from feedlake.operators.merge import merge_sources
+from feedlake.operators.merge import merge_events
 from feedlake.schema import EVENT_COLUMNS
 from feedlake.sources.event_log import GRACE_HOURS, hours_into_event_day, is_on_time
 
@@ -24,7 +24,7 @@ def reconcile(log: DataFrame, grace_hours: int = GRACE_HOURS) -> DataFrame:
         F.count_if(on_time).alias("n_on_time"),
     )
     kept = (
-        merge_sources(log.where(on_time))
+        merge_events(log.where(on_time))
         .groupBy(day)
         .agg(F.count("*").alias("n_distinct"), F.sum("_repeated").alias("n_kept"))
     )
@@ -39,7 +39,7 @@ def reconcile(log: DataFrame, grace_hours: int = GRACE_HOURS) -> DataFrame:
 def lost_events(log: DataFrame, grace_hours: int = GRACE_HOURS) -> DataFrame:
     """The events of which the late rule keeps fewer occurrences than some logger has."""
     return (
-        merge_sources(log.where("timestamp IS NOT NULL"), n_kept=is_on_time(grace_hours))
+        merge_events(log.where("timestamp IS NOT NULL"), n_kept=is_on_time(grace_hours))
         .where("n_kept < _repeated")
         .select(
             *EVENT_COLUMNS,
@@ -55,7 +55,7 @@ def completeness_by_grace(log: DataFrame, choices: Sequence[int] = GRACE_CHOICES
     subsets = {f"kept_{hours}": is_on_time(hours) for hours in choices}
     kept = F.map_from_arrays(F.lit(list(choices)), F.array(*map(F.sum, subsets)))
     return (
-        merge_sources(log.where("timestamp IS NOT NULL"), **subsets)
+        merge_events(log.where("timestamp IS NOT NULL"), **subsets)
         .groupBy("world_id")
         .agg(kept.alias("kept"), F.sum("_repeated").alias("n_total"))
         .select("world_id", F.explode("kept").alias("grace_hours", "n_kept"), "n_total")

@@ -17,7 +17,7 @@ from feedlake.operators.decode import (
 )
 from feedlake.schema import EVENT_COLUMNS, EVENT_TYPES
 from feedlake.sources.files import Location
-from feedlake.sources.tables import arrange, read_written, write_partitioned
+from feedlake.sources.partitioned import PartitionedTable
 
 
 def count_message_kinds(messages: DataFrame) -> DataFrame:
@@ -60,11 +60,12 @@ def lost_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def quarantine(messages: DataFrame, table: Location) -> DataFrame:
-    """Append the `lost_messages` to `table`, in folders by reason, and return the table."""
+def quarantine(messages: DataFrame, target: Location) -> DataFrame:
+    """Append the `lost_messages` to a table in folders by reason, and return the table."""
     lost = lost_messages(messages)
-    write_partitioned(arrange(lost, ["reason"]), table, ["reason"])
-    return read_written(table, lost.schema)
+    table = PartitionedTable(target, lost.schema, ["reason"])
+    table.append(lost)
+    return table.read()
 
 
 def count_cast_failures(messages: DataFrame) -> DataFrame:

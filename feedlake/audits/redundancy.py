@@ -4,14 +4,16 @@ Most of these audits depend only on which loggers hold an event how often. Billi
 share a few such holdings, so the log is first reduced to one row per distinct holding.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.epoch import HOUR, floor_to
 from feedlake.functions.events import sum_if
-from feedlake.operators.merge import count_per_source, merge_sources
+from feedlake.operators.merge import merge_events, packed_copies
+from feedlake.operators.packing import PACKED_COLUMNS
 from feedlake.operators.ranges import explode_range
-from feedlake.schema import EVENT_COLUMNS
 from feedlake.sources.scratch import materialize
 
 
@@ -26,11 +28,11 @@ def holdings(log: DataFrame, *by: Column) -> DataFrame:
     bounded by the number of loggers however many rows the event has.
     """
     holders = F.collect_list(F.struct("log_source", F.col("_repeated").alias("copies")))
-    # A leading hash lets the sort tell events apart without comparing their mostly null columns.
+    # A leading hash lets the sort tell events apart without comparing their columns.
     return (
-        count_per_source(log)
-        .withColumn("event_hash", F.xxhash64(*EVENT_COLUMNS))
-        .groupBy("event_hash", *EVENT_COLUMNS)
+        packed_copies(log)
+        .withColumn("event_hash", F.xxhash64(*PACKED_COLUMNS))
+        .groupBy("event_hash", *PACKED_COLUMNS)
         .agg(F.sort_array(holders).alias("holders"))
         .groupBy(*by, "holders")
         .agg(F.count("*").alias("n_events"))
@@ -55,7 +57,7 @@ def hourly_completeness(log: DataFrame) -> DataFrame:
     timed = log.where("timestamp IS NOT NULL")
     held = timed.groupBy(_hour_start(), "log_source", "world_id").agg(F.count("*").alias("n_held"))
     merged = (
-        merge_sources(timed)
+        merge_events(timed)
         .groupBy(_hour_start(), "world_id")
         .agg(F.sum("_repeated").alias("n_merged"))
     )
@@ -125,9 +127,8 @@ def cover_order(log: DataFrame) -> DataFrame:
     A step is one small aggregation over the holdings, and only its winner is fetched.
     """
     holders = _each_holder(materialize(holdings(log)))
-    steps: list[tuple[int, str, int, int]] = []
     chosen: list[str] = []
-    covered = 0
+    gains: list[int] = []
     while best := (
         holders.groupBy("log_source")
         .agg(_gain_over(F.filter("holders", lambda h: h.log_source.isin(chosen))).alias("gain"))
@@ -136,11 +137,12 @@ def cover_order(log: DataFrame) -> DataFrame:
         .first()
     ):
         chosen.append(best.log_source)
-        covered += best.gain
-        steps.append((len(chosen), best.log_source, best.gain, covered))
-    return log.sparkSession.createDataFrame(
-        steps, "step int, log_source string, n_added bigint, n_covered bigint"
+        gains.append(best.gain)
+    columns = (range(1, len(chosen) + 1), chosen, gains, accumulate(gains))
+    steps = F.arrays_zip(*(F.lit(list(values)) for values in columns)).cast(
+        "array<struct<step int, log_source string, n_added bigint, n_covered bigint>>"
     )
+    return log.sparkSession.range(1).select(F.inline(steps))
 
 
 def estimate_missed_events(log: DataFrame) -> DataFrame:

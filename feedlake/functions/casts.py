@@ -24,3 +24,12 @@ def lenient_cast(text: str, sql_type: str) -> str:
         f"coalesce(try_cast(regexp_extract({text}, r'{_WHOLE_PART}', 1) AS {sql_type}),"
         f" CASE WHEN {text} RLIKE r'{_BARE_FRACTION}' THEN 0 END)"
     )
+
+
+def needs_no_leniency(json_text: str) -> str:
+    """Return SQL that is true if the much faster `try_cast` will do for all of a JSON text.
+
+    The two differ only on fractions and on control characters, which `try_cast` trims. JSON has
+    to escape all of those but DEL.
+    """
+    return " AND ".join(f"NOT contains({json_text}, chr({ord(mark)}))" for mark in ".\\\x7f")

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.epoch import utc_date
 from feedlake.operators.merge import merge_sources
+from feedlake.operators.packing import PACKED_COLUMNS, pack, unpack
 from feedlake.operators.ranges import explode_range
-from feedlake.schema import ARCHIVE_COLUMNS, EVENT_COLUMNS
+from feedlake.schema import ARCHIVE_COLUMNS
 from feedlake.sources.archive import Archive, cluster_events
 from feedlake.sources.event_log import GRACE_HOURS, EventLog
 
@@ -56,8 +57,8 @@ def _parse_day(text: str | None) -> date:
 def merged_days(log: EventLog, days: Collection[date], grace_hours: int = GRACE_HOURS) -> DataFrame:
     """The archive rows of some days, clustered for writing: one scan and two shuffles in all."""
     events = log.events_of(days, grace_hours).withColumn("date", utc_date("timestamp"))
-    merged = merge_sources(events, [*EVENT_COLUMNS, "date"], cluster=cluster_events)
-    return merged.select(*ARCHIVE_COLUMNS)
+    merged = merge_sources(pack(events), [*PACKED_COLUMNS, "date"], cluster=cluster_events)
+    return unpack(merged).selectExpr(*ARCHIVE_COLUMNS)
 
 
 def _split_by_readiness(log: EventLog, days: Collection[date]) -> tuple[list[date], list[date]]:
@@ -89,7 +90,7 @@ def compact(
         archive.recover()
         rows = merged_days(log, ready, grace_hours)
         if replace:
-            archive.replace(rows, whole_days=ready, clustered=True)
+            archive.replace(rows, drop=archive.folders_of(ready), clustered=True)
         else:
             archive.append(rows, clustered=True)
     return Compaction(ready, refused)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.events import EVENT_KINDS, is_kind, is_set
-from feedlake.operators.ranges import explode_range
+from feedlake.operators.ranges import cut_range, explode_chunks
 from feedlake.schema import ARCHIVE_SCHEMA, EVENT_COLUMNS
 from feedlake.session import run_together
 from feedlake.sources.archive import Archive
 from feedlake.sources.files import Location
+from feedlake.sources.partitioned import PartitionedTable
 from feedlake.sources.scratch import scratch_folder
-from feedlake.sources.tables import overwrite_partitions, read_written
+from feedlake.sources.tables import read_written
 
 SAMPLE_SEED = 2024
 
@@ -46,11 +47,13 @@ def split_by_kind(archive: DataFrame, target: Location) -> dict[str, DataFrame]:
     return dict(zip(fields, tables, strict=True))
 
 
-def _write_occurrences(events: DataFrame, table: Location) -> DataFrame:
-    expanded = explode_range(events, "occurrence", F.lit(1), F.col("_repeated"))
-    occurrences = expanded.drop("occurrence", "_repeated")
-    overwrite_partitions(occurrences, table, ["date"])
-    return read_written(table, occurrences.schema)
+def _write_occurrences(events: DataFrame, target: Location) -> DataFrame:
+    # Repeats are expanded after the shuffle, and those of a much repeated event by many tasks.
+    chunks = cut_range(events, F.lit(1), F.col("_repeated")).hint("rebalance", "date", "chunk")
+    occurrences = explode_chunks(chunks, "occurrence").drop("occurrence", "chunk", "_repeated")
+    table = PartitionedTable(target, occurrences.schema, ["date"])
+    table.replace(occurrences, clustered=True)
+    return table.read()
 
 
 def sample_characters(

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.epoch import DAY, day_start, utc_date
 from feedlake.operators.merge import compare_with_stored
-from feedlake.schema import ARCHIVE_PARTITIONS, EVENT_COLUMNS
+from feedlake.operators.packing import PACKED_COLUMNS, pack, unpack
+from feedlake.schema import ARCHIVE_PARTITIONS, EVENT_COLUMNS, LOG_PARTITIONS, LOG_SCHEMA
 from feedlake.sources.archive import Archive, folders_holding
 from feedlake.sources.event_log import EventLog
 from feedlake.sources.files import Location
+from feedlake.sources.partitioned import PartitionedTable
 from feedlake.sources.scratch import materialize
-from feedlake.sources.tables import overwrite_partitions
+
+_LOG_HOUR = ["log_date", "log_hour"]
+_SOURCE_HOUR = [*_LOG_HOUR, "log_source"]
 
 
 @dataclass(frozen=True)
@@ -44,7 +48,7 @@ def upsert_late_events(log: EventLog, archive: Archive) -> Upsert:
         .otherwise("kept")
     )
     events = materialize(
-        compare_with_stored(late, archive.read_folders(archive.folders_of(days))).select(
+        compare_with_stored(late, archive.read(archive.folders_of(days))).select(
             *EVENT_COLUMNS,
             F.greatest("log_count", "stored_count").alias("_repeated"),
             event_day.alias("date"),
@@ -72,9 +76,10 @@ def repair_archive(archive: Archive) -> DataFrame:
         .where("count > 1")
     )
     events = materialize(
-        archive.read_folders(folders_holding(suspects))
-        .groupBy(*EVENT_COLUMNS, "date")
+        pack(archive.read(folders_holding(suspects)))
+        .groupBy(*PACKED_COLUMNS, "date")
         .agg(F.max("_repeated").alias("_repeated"), F.count("*").alias("n_stored"))
+        .transform(unpack)
     )
     doubled = events.where("n_stored > 1")
     _rewrite_folders(archive, events, doubled)
@@ -93,19 +98,29 @@ def _rewrite_folders(archive: Archive, events: DataFrame, changed: DataFrame) ->
 def consolidate_log(log: EventLog, target: Location) -> DataFrame:
     """Copy the log to hourly Parquet folders, with source and batch as ordinary columns.
 
-    The copy compacts to the same rows and is far quicker to list. Running again rewrites the same
-    hours. The written rows are counted against the input, and those counts are returned: one row
-    per hour and source.
+    The copy compacts to the same rows and is far quicker to list. Logged batches never change, so
+    running again rewrites only the hours that have gained rows. The written rows are counted
+    against the input, and those counts are returned: one row per hour and source.
     """
     if log.root.contains(target) or target.contains(log.root):
         raise ValueError("the consolidated log must lie apart from the log it is made from")
+    hourly = PartitionedTable(target, LOG_SCHEMA, _LOG_HOUR, order=LOG_PARTITIONS)
+    hourly.recover()
     rows = log.read()
-    hour = ["log_date", "log_hour"]
-    overwrite_partitions(rows, target, hour, order=["log_source", "log_batch_id"])
+    expected = materialize(rows.groupBy(*_SOURCE_HOUR).agg(F.count("*").alias("n_rows")))
+    stored = hourly.read().groupBy(*_SOURCE_HOUR).agg(F.count("*").alias("n_rows"))
+    stale = expected.join(stored, expected.columns, "left_anti")
+    hourly.replace(rows.join(stale, _LOG_HOUR, "left_semi"))
+
+    written = materialize(_hour_contents(hourly.read()))
+    mismatch = expected.join(written, expected.columns, "left_anti").first()
+    if mismatch:
+        raise RuntimeError(f"the consolidated log does not match its input at {mismatch}")
+    return written
 
-    key = [*hour, "log_source"]
-    written = EventLog(target.spark, target).read()
-    contents = written.groupBy(*key).agg(
+
+def _hour_contents(log: DataFrame) -> DataFrame:
+    return log.groupBy(*_SOURCE_HOUR).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("log_batch_id").alias("n_batches"),
         F.min("log_batch_id").alias("first_batch"),
@@ -113,9 +128,3 @@ def consolidate_log(log: EventLog, target: Location) -> DataFrame:
         F.min("timestamp").alias("min_timestamp"),
         F.max("timestamp").alias("max_timestamp"),
     )
-    expected = rows.groupBy(*key).agg(F.count("*").alias("n_expected"))
-    checked = materialize(expected.join(contents, key, "left"))
-    mismatch = checked.where("n_rows IS DISTINCT FROM n_expected").first()
-    if mismatch:
-        raise RuntimeError(f"the consolidated log differs from its input: {mismatch}")
-    return checked.drop("n_expected")

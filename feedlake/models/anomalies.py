@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.epoch import HOUR
 from feedlake.functions.events import EVENT_KINDS, EXPECTED_WORLDS, is_kind
 from feedlake.models.volume import WORLD_HOUR, hourly_volume, with_usual_volume, world_hours
-from feedlake.operators.merge import merge_sources
+from feedlake.operators.merge import merge_events
 from feedlake.sources.scratch import materialize
 
 # The square root of a Poisson count has this standard deviation; no feed is steadier.
@@ -72,7 +72,7 @@ def score_log_hours(log: DataFrame, archive: DataFrame, threshold: float = 4) ->
     start, end = _whole_hours(log)
     in_scope = F.col("world_id").isin(*EXPECTED_WORLDS) & F.col("timestamp").between(start, end - 1)
     every_hour = world_hours(log.sparkSession, start, end).select("*", F.lit(_ALL_KINDS), F.lit(0))
-    logged = hourly_volume(merge_sources(log.where(in_scope)), _kind()).union(every_hour)
+    logged = hourly_volume(merge_events(log.where(in_scope)), _kind()).union(every_hour)
     stored = hourly_volume(archive, _kind())
     counts = materialize(
         logged.withColumn("is_log", F.lit(True)).union(stored.withColumn("is_log", F.lit(False)))

@@ -10,9 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.casts import lenient_cast
+from feedlake.functions.casts import lenient_cast, needs_no_leniency
 from feedlake.schema import EVENT_COLUMNS, EVENT_TYPES
 
+# The parser answers both a payload that is no object and a syntax error inside a field with a
+# null field. Only those rare messages are parsed again, strictly, to tell the two apart.
+_IS_READABLE = """
+    forall(_parsed, e -> e.type IS NOT NULL AND e.service IS NOT NULL AND e.payload IS NOT NULL)
+    OR forall(_parsed, e -> e IS NOT NULL) AND from_json(value, 'array<struct<>>') IS NOT NULL
+"""
+
 
 def _is_routed(envelope: Column | None, message_type: str) -> Column:
     field = F.col if envelope is None else envelope.getField
@@ -42,26 +49,38 @@ def _use_all_cores(messages: DataFrame) -> DataFrame:
     return messages.repartition(cores) if messages.rdd.getNumPartitions() * 2 <= cores else messages
 
 
+def _envelope_type(payload_type: str) -> str:
+    return f"struct<type: string, service: string, payload: {payload_type}>"
+
+
+def _with_parsed(messages: DataFrame, payload_type: str) -> DataFrame:
+    envelope = _envelope_type(payload_type)
+    # The array parser accepts a lone object too, but sets itself up anew for each of them.
+    lone_object = F.when(F.col("value").startswith("{"), F.array(F.from_json("value", envelope)))
+    parsed = lone_object.otherwise(F.from_json("value", f"array<{envelope}>"))
+    return _use_all_cores(messages).withColumn("_parsed", parsed)
+
+
+def _converted(fields: Sequence[str]) -> str:
+    """SQL for the parsed envelopes with their payload `fields` converted to the event types."""
+    payload_type = f"struct<{', '.join(f'{name}: {EVENT_TYPES[name]}' for name in fields)}>"
+    values = ", ".join(
+        f"{lenient_cast(f'e.payload.{name}', EVENT_TYPES[name])} AS {name}" for name in fields
+    )
+    return f"""if(
+        {needs_no_leniency("value")},
+        try_cast(_parsed AS array<{_envelope_type(payload_type)}>),
+        transform(
+            _parsed, e -> struct(e.type AS type, e.service AS service, struct({values}) AS payload)
+        )
+    )"""
+
+
 def parse_messages(messages: DataFrame, payload_type: str) -> DataFrame:
     """Add `envelopes`: the array of (type, service, payload) in `value`, null if unreadable."""
-    envelope_type = f"struct<type: string, service: string, payload: {payload_type}>"
-    # The parser answers both a payload that is no object and a syntax error inside a field with
-    # a null field. Only those rare messages are parsed again, strictly, to tell the two apart.
-    readable = F.expr(
-        """
-        forall(_parsed, e -> e.type IS NOT NULL AND e.service IS NOT NULL AND e.payload IS NOT NULL)
-        OR forall(_parsed, e -> e IS NOT NULL) AND from_json(value, 'array<struct<>>') IS NOT NULL
-        """
-    )
     # As the output of a generator, the parse can't be copied into the filters of later steps.
-    return (
-        _use_all_cores(messages)
-        .withColumn("_parsed", F.from_json("value", f"array<{envelope_type}>"))
-        .select(
-            *messages.columns,
-            F.explode(F.array(F.when(readable, F.col("_parsed")))).alias("envelopes"),
-        )
-    )
+    envelopes = F.expr(f"explode(array(if({_IS_READABLE}, _parsed, NULL))) AS envelopes")
+    return _with_parsed(messages, payload_type).select(*messages.columns, envelopes)
 
 
 def decode_envelopes(
@@ -75,19 +94,13 @@ def decode_envelopes(
     The fields are converted to their event types, or left as text unless `typed`. With
     `keep_unreadable`, a message without envelopes stays as one row with a null `position`.
     """
-    values = "".join(
-        f", {lenient_cast(f'e.payload.{name}', EVENT_TYPES[name] if typed else 'string')} AS {name}"
-        for name in fields
-    )
-    # Converting inside the array keeps the conversions out of the stage's generated method, which
-    # they would make too large for the JVM to compile.
-    flat = F.expr(f"transform(envelopes, e -> struct(e.type AS type, e.service AS service{values}))")
+    envelopes = F.expr(f"if({_IS_READABLE}, {_converted(fields) if typed else '_parsed'}, NULL)")
     explode = F.posexplode_outer if keep_unreadable else F.posexplode
     kept = [name for name in messages.columns if name != "value"]
     return (
-        parse_messages(messages, text_payload(fields))
-        .select(*kept, explode(flat).alias("position", "envelope"))
-        .select(*kept, "position", "envelope.*")
+        _with_parsed(messages, text_payload(fields))
+        .select(*kept, explode(envelopes).alias("position", "envelope"))
+        .select(*kept, "position", "envelope.type", "envelope.service", "envelope.payload.*")
     )
 
 

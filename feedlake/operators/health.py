@@ -93,21 +93,26 @@ def assess_batches(batches: DataFrame, envelopes: DataFrame) -> DataFrame:
 
     `envelopes` are decoded with `keep_unreadable` and carry their batch's key.
     """
-    per_world = envelopes.groupBy(*BATCH_KEY, "world_id").agg(
-        F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("n_messages"),
-        F.count_if(is_service_event()).alias("n_events"),
-        F.count_if(is_heartbeat()).alias("n_heartbeats"),
-    )
-    received = per_world.groupBy(*BATCH_KEY).agg(
-        F.sum("n_messages").alias("n_messages"),
-        F.sum("n_events").alias("n_events"),
-        (F.sum("n_heartbeats") > 0).alias("has_heartbeat"),
-        F.sort_array(F.collect_list("world_id")).alias("seen_worlds"),
+    contents = envelopes.select(
+        *BATCH_KEY,
+        "world_id",
+        (F.coalesce("position", F.lit(0)) == 0).alias("begins_message"),
+        is_service_event().alias("is_event"),
+        is_heartbeat().alias("is_heartbeat"),
     )
+    # With the batches as rows among the envelopes, one aggregation covers the silent ones too.
     return (
-        batches.join(received, BATCH_KEY, "left")
-        .fillna({"n_messages": 0, "n_events": 0, "has_heartbeat": False})
-        .withColumn("seen_worlds", F.coalesce("seen_worlds", F.array().cast("array<int>")))
+        contents.unionByName(batches, allowMissingColumns=True)
+        .groupBy(*BATCH_KEY)
+        .agg(
+            F.max("batch_start").alias("batch_start"),
+            F.max("batch_end").alias("batch_end"),
+            F.count_if("begins_message").alias("n_messages"),
+            F.count_if("is_event").alias("n_events"),
+            (F.count_if("is_heartbeat") > 0).alias("has_heartbeat"),
+            F.sort_array(F.collect_set("world_id")).alias("seen_worlds"),
+        )
+        .where("batch_end IS NOT NULL")
         .withColumn("n_missing", F.size(missing_worlds()))
         .withColumn("is_bad", ~F.col("has_heartbeat") | lacks_worlds())
     )

@@ -13,14 +13,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.schema import EVENT_COLUMNS
+from feedlake.operators.packing import PACKED_COLUMNS, pack, unpack
 
 
 def count_per_source(
-    rows: DataFrame,
-    keys: Sequence[str] = EVENT_COLUMNS,
-    source: str = "log_source",
-    **subsets: Column,
+    rows: DataFrame, keys: Sequence[str], source: str = "log_source", **subsets: Column
 ) -> DataFrame:
     """One row per distinct `keys` and source, with its number of copies as `_repeated`.
 
@@ -34,7 +31,7 @@ def count_per_source(
 
 def merge_sources(
     rows: DataFrame,
-    keys: Sequence[str] = EVENT_COLUMNS,
+    keys: Sequence[str],
     source: str = "log_source",
     cluster: Callable[[DataFrame], DataFrame] | None = None,
     **subsets: Column,
@@ -54,16 +51,26 @@ def merge_sources(
     )
 
 
+def packed_copies(log: DataFrame, *by: str) -> DataFrame:
+    """`count_per_source` for the events of a log and the columns `by`; the events stay packed."""
+    return count_per_source(pack(log), [*PACKED_COLUMNS, *by])
+
+
+def merge_events(log: DataFrame, **subsets: Column) -> DataFrame:
+    """`merge_sources` for the events of a log."""
+    return unpack(merge_sources(pack(log), PACKED_COLUMNS, **subsets))
+
+
 def compare_with_stored(log: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per event of the log or the archive, with what each says about it.
 
     `log_count` is its merged count in the log and `stored_count` its greatest stored `_repeated`,
     each null where it is absent. `n_stored` is its number of archive rows.
     """
-    logged = count_per_source(log).select(*EVENT_COLUMNS, F.col("_repeated").alias("log_count"))
-    return (
-        logged.unionByName(stored.select(*EVENT_COLUMNS, "_repeated"), allowMissingColumns=True)
-        .groupBy(*EVENT_COLUMNS)
+    logged = packed_copies(log).withColumnRenamed("_repeated", "log_count")
+    return unpack(
+        logged.unionByName(pack(stored), allowMissingColumns=True)
+        .groupBy(*PACKED_COLUMNS)
         .agg(
             F.max("log_count").alias("log_count"),
             F.max("_repeated").alias("stored_count"),

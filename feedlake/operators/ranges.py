@@ -5,30 +5,38 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.functions.epoch import floor_div
+
 _CHUNK = 10_000
 
 
-def explode_range(
-    rows: DataFrame, name: str, first: Column, last: Column, spread_by: tuple[str, ...] = ()
-) -> DataFrame:
-    """Repeat each row for every number `name` from `first` to `last`; drop it if there is none.
+def cut_range(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Repeat each row for every `chunk` of numbers that its range from `first` to `last` reaches.
 
-    The range is cut into chunks first, so no row ever holds a long array. With `spread_by`, the
-    chunks are rebalanced by those columns and their number, so that one huge range doesn't keep
-    one task busy.
+    A number lies in the same chunk for all rows. Shuffling by `chunk` before `explode_chunks`
+    therefore brings equal numbers together, and spreads a huge range over many tasks.
     """
-    bounds = {"_first": first.cast("bigint"), "_last": last.cast("bigint")}
-    chunk_numbers = F.expr(f"sequence(0, (_last - _first) div {_CHUNK})")
-    chunks = (
-        rows.withColumns(bounds)
+    chunks = F.sequence(floor_div("_first", _CHUNK), floor_div("_last", _CHUNK))
+    return (
+        rows.withColumns({"_first": first.cast("bigint"), "_last": last.cast("bigint")})
         .where("_first <= _last")
-        .withColumn("_chunk", F.explode(chunk_numbers))
+        .withColumn("chunk", F.explode(chunks))
     )
-    if spread_by:
-        chunks = chunks.hint("rebalance", *spread_by, "_chunk")
-    start = F.col("_first") + F.col("_chunk") * _CHUNK
-    numbers = F.sequence(start, F.least(start + (_CHUNK - 1), F.col("_last")))
-    return chunks.select(*rows.columns, F.explode(numbers).alias(name))
+
+
+def explode_chunks(chunks: DataFrame, name: str) -> DataFrame:
+    """Repeat each row of `cut_range` for every number `name` of its range and chunk."""
+    start = F.col("chunk") * _CHUNK
+    numbers = F.sequence(F.greatest("_first", start), F.least("_last", start + (_CHUNK - 1)))
+    return chunks.withColumn(name, F.explode(numbers)).drop("_first", "_last")
+
+
+def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+    """Repeat each row for every number `name` from `first` to `last`; drop it if there is none.
+
+    The range is cut into chunks first, so no row ever holds a long array.
+    """
+    return explode_chunks(cut_range(rows, first, last), name).drop("chunk")
 
 
 def date_span(rows: DataFrame) -> tuple[date, date]:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlake.plans.inputs import archive_rows
 from feedlake.plans.sql_parts import KILLS, rounded_down, total
 from feedlake.reports import activity, sessions, sketches
+from feedlake.sources.partitioned import PartitionedTable
 from feedlake.sources.scratch import scratch_folder
-from feedlake.sources.tables import overwrite_partitions, read_written
 
 _EARNED = total("amount * _repeated", "event_name = 'Experience'")
 
@@ -27,9 +27,10 @@ EVENT_VOLUME_ROLLUP_SQL = f"""
 def character_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written table of every character's daily statistics, in folders by date."""
     summary = activity.daily_summary(archive_rows(spark, data_dir))
-    table = scratch_folder(spark, "daily-summary")
-    overwrite_partitions(summary, table, ["date"], order=["character_id"])
-    return read_written(table, summary.schema)
+    target = scratch_folder(spark, "daily-summary")
+    table = PartitionedTable(target, summary.schema, ["date"], order=["character_id"])
+    table.replace(summary)
+    return table.read()
 
 
 CHARACTER_DAILY_SUMMARY_SQL = f"""

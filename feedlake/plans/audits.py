@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.audits import archive_contents, late_rule, log_contents, redundancy
-from feedlake.plans.inputs import archive_rows, log_rows
+from feedlake.plans.inputs import archive_copy, archive_rows, log_rows
 from feedlake.plans.sql_parts import (
     EVENT,
     EVENT_DAY,
@@ -273,3 +273,31 @@ LOG_ARCHIVE_DIFF_SQL = f"""
     )
     GROUP BY date
 """
+
+
+def expendable_log_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hourly folders of the log hold nothing that the archive lacks."""
+    return archive_contents.expendable_hours(
+        log_rows(spark, data_dir), archive_rows(spark, data_dir)
+    )
+
+
+EXPENDABLE_LOG_HOURS_SQL = f"""
+    WITH both_tables AS (
+        SELECT *, count(*) OVER (PARTITION BY {EVENT}, log_source) AS logged FROM event_log
+        UNION ALL BY NAME FROM event_archive
+    )
+    SELECT log_date, log_hour, count(*) AS n_rows,
+           count(*) FILTER (is_lacking AND timestamp IS NOT NULL) AS n_needed,
+           count(*) FILTER (timestamp IS NULL) AS n_undated, n_needed = 0 AS is_expendable
+    FROM (
+        SELECT *, max(logged) OVER same > coalesce(max(_repeated) OVER same, 0) AS is_lacking
+        FROM both_tables WINDOW same AS (PARTITION BY {EVENT})
+    )
+    WHERE log_date IS NOT NULL GROUP BY log_date, log_hour
+"""
+
+
+def archive_layout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number, size and order of the files in each folder, once the archive is written out."""
+    return archive_contents.audit_layout(archive_copy(spark, data_dir))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.epoch import utc_date
 from feedlake.jobs.compaction import backfill, compact, compact_requests
-from feedlake.operators.merge import count_per_source, merge_sources
+from feedlake.operators.merge import merge_events, packed_copies
+from feedlake.operators.packing import unpack
 from feedlake.plans.inputs import archive_copy, log_rows, new_archive, stored_log
 from feedlake.plans.sql_parts import (
     EVENT,
@@ -41,7 +42,7 @@ SCAN_DAY_LOG_SQL = f"""
 
 def per_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many copies of each event each logger has."""
-    return count_per_source(log_rows(spark, data_dir))
+    return unpack(packed_copies(log_rows(spark, data_dir)))
 
 
 PER_SOURCE_COUNTS_SQL = f"SELECT * RENAME (n AS _repeated) FROM {per_source('event_log')}"
@@ -49,7 +50,7 @@ PER_SOURCE_COUNTS_SQL = f"SELECT * RENAME (n AS _repeated) FROM {per_source('eve
 
 def merge_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event of the log once, whenever it was logged, with how often it really happened."""
-    return merge_sources(log_rows(spark, data_dir)).withColumn("date", utc_date("timestamp"))
+    return merge_events(log_rows(spark, data_dir)).withColumn("date", utc_date("timestamp"))
 
 
 MERGE_REPEATED_SQL = f"""

@@ -6,9 +6,11 @@ The stored log spans days that arrive all at once, so its tables use periods of
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.functions.epoch import DAY
+from feedlake.plans.inputs import new_archive
 from feedlake.plans.sql_parts import (
     DECODED,
     EVENT,
+    EVENT_DAY,
     ON_TIME,
     kills_in,
     merged,
@@ -22,6 +24,7 @@ from feedlake.streaming import players
 from feedlake.streaming.live_table import LiveTable
 from feedlake.streaming.merged import event_rates, live_archive, merged_feed
 from feedlake.streaming.online_state import read_online_state, start_online_state
+from feedlake.streaming.sealing import start_sealing
 
 _CHARACTER_ROWS = "event_log WHERE character_id <> 0 AND timestamp IS NOT NULL"
 
@@ -40,6 +43,22 @@ def stream_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_COMPACTION_SQL = f"FROM {merged(f'event_log WHERE {ON_TIME}')}"
 
 
+def stream_sealed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of the days that the stream of log rows has left behind, each written once."""
+    archive = new_archive(spark)
+    log = stream_table(spark, data_dir, "event_log", split_backlog=False)
+    start_sealing(log, archive, scratch_folder(spark, "sealing")).awaitTermination()
+    return archive.read()
+
+
+STREAM_SEALED_DAYS_SQL = f"""
+    {STREAM_COMPACTION_SQL} WHERE date + INTERVAL 26 HOUR <= (
+        SELECT max(least(log_date + to_hours(log_hour), {EVENT_DAY} + INTERVAL 23 HOUR))
+        FROM event_log WHERE {ON_TIME}
+    )
+"""
+
+
 def stream_merged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feed made of all loggers' feeds, with each occurrence from whoever heard it first."""
     return _catch_up(spark, data_dir, "feed_messages", merged_feed())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlake.jobs.exports import sample_characters, split_by_kind
 from feedlake.jobs.maintenance import consolidate_log, repair_archive, upsert_late_events
+from feedlake.operators.packing import pack, packed_event, unpack
 from feedlake.plans.inputs import archive_copy, archive_rows, new_archive, stored_log
 from feedlake.plans.sql_parts import EVENT, merged, total
 from feedlake.schema import EVENT_COLUMNS
@@ -16,12 +17,11 @@ from feedlake.sources.tables import no_rows
 
 def _with_note(stored: DataFrame, changes: DataFrame, note: str, default: int | str) -> DataFrame:
     """Add the column `note` of the changed events to the stored ones."""
-    # Unlike single columns, structs are equal where both hold null.
-    event = F.struct(*EVENT_COLUMNS).alias("event")
-    return (
-        stored.select("*", event)
-        .join(changes.select(event, note), "event", "left")
-        .select(*stored.columns, F.coalesce(note, F.lit(default)).alias(note))
+    return unpack(
+        pack(stored)
+        .select(packed_event(), "_repeated", "date")
+        .join(pack(changes).select(packed_event(), note), "event", "left")
+        .select("event.*", "_repeated", "date", F.coalesce(note, F.lit(default)).alias(note))
     )
 
 
@@ -29,7 +29,7 @@ def late_event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived days that late log rows touch, after the upsert, with each event's outcome."""
     archive = archive_copy(spark, data_dir)
     upsert = upsert_late_events(stored_log(spark, data_dir), archive)
-    touched = archive.read_folders(archive.folders_of(upsert.days))
+    touched = archive.read(archive.folders_of(upsert.days))
     return _with_note(touched, upsert.changes, "outcome", "kept")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.events import is_kill, is_kind, is_set, sum_if
 from feedlake.operators.ordered import previous, running_sum, scan_in_order
 from feedlake.operators.ranges import date_span, explode_range
+from feedlake.sources.scratch import materialize
 
 WEEK_DAYS = 7
 
@@ -98,7 +99,7 @@ def rolling_active_characters(archive: DataFrame) -> DataFrame:
     # A visit counts for the week until the character's next visit takes over, so that every
     # character stands once per date and plain counts are distinct counts.
     days_counted = F.least(F.datediff(F.lead("date").over(visits), "date"), F.lit(WEEK_DAYS))
-    counts = (
+    counts = materialize(
         active_days(archive.where("world_id IS NOT NULL"), "world_id")
         .withColumns({"days": days_counted, "is_first": F.row_number().over(visits) == 1})
         .withColumn("age", F.explode(F.expr("sequence(0, days - 1)")))
@@ -109,7 +110,7 @@ def rolling_active_characters(archive: DataFrame) -> DataFrame:
             F.count_if((F.col("age") == 0) & F.col("is_first")).alias("n_new"),
         )
     )
-    worlds = archive.where(is_set("character_id")).select("world_id").dropna().distinct()
+    worlds = counts.select("world_id").distinct()
     return (
         explode_range(worlds, "day", F.lit(0), F.lit((last_date - first_date).days))
         .select("world_id", F.date_add(F.lit(first_date), F.col("day").cast("int")).alias("date"))
@@ -129,7 +130,8 @@ def cohort_retention(archive: DataFrame) -> DataFrame:
     )
     # Each counted day also yields the empty days up to the cohort's next counted one.
     in_order = Window.partitionBy("cohort_date").orderBy("day")
-    until = F.coalesce(F.lead("day").over(in_order) - 1, F.datediff(F.lit(last_date), "cohort_date"))
+    last_day = F.datediff(F.lit(last_date), "cohort_date")
+    until = F.coalesce(F.lead("day").over(in_order) - 1, last_day)
     spans = active.withColumns({"n_cohort": F.first("n").over(in_order), "until": until})
     n_active = F.when(F.col("days_since") == F.col("day"), F.col("n")).otherwise(0)
     return explode_range(spans, "days_since", F.col("day"), F.col("until")).select(

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.events import is_set
 from feedlake.sources.files import Location
-from feedlake.sources.tables import overwrite_partitions, read_written
+from feedlake.sources.partitioned import PartitionedTable
+from feedlake.sources.tables import read_written
 
 # 2^14 registers: at most about 8 KB per sketch and a standard error of 0.8%.
 SKETCH_LG_K = 14
@@ -20,7 +21,7 @@ def store_character_sketches(archive: DataFrame, table: Location) -> None:
         .groupBy("world_id", "date")
         .agg(F.hll_sketch_agg("character_id", SKETCH_LG_K).alias("sketch"))
     )
-    overwrite_partitions(sketches, table, ["date"])
+    PartitionedTable(table, SKETCH_SCHEMA, ["date"]).replace(sketches)
 
 
 def estimate_active_characters(table: Location) -> DataFrame:

@@ -8,11 +8,21 @@ from feedlake.functions.events import FACTION_LOADOUTS, is_kind, is_set, sum_if
 from feedlake.operators.ordered import stretches
 from feedlake.operators.ranges import explode_range
 from feedlake.reports.combat import kills
+from feedlake.sources.scratch import materialize
 
 ZONE = ["world_id", "zone_id"]
 FACILITY = [*ZONE, "facility_id"]
 
 
+def _with_unmatched(matches: DataFrame, occasions: DataFrame) -> DataFrame:
+    """Add a bare row for each occasion, so that those without a match are reported too.
+
+    An outer join would do the same, but Spark could then neither broadcast the few occasions nor
+    split a hot key among the many events.
+    """
+    return matches.unionByName(occasions, allowMissingColumns=True)
+
+
 def outfit_memberships(archive: DataFrame) -> DataFrame:
     """Each character's outfits over time, as its facility credits show them; outfit 0 is none."""
     sightings = (
@@ -52,18 +62,15 @@ def capture_sizes(archive: DataFrame, within_seconds: int = 5) -> DataFrame:
     capture = [*FACILITY, "timestamp", "new_faction_id"]
     second = F.col("timestamp").cast("bigint")
     changes_hands = F.col("old_faction_id") != F.col("new_faction_id")
-    credited = (
-        archive.where(is_kind("FacilityCredit") & is_set("character_id"))
-        .select(*FACILITY, second.alias("second"), "character_id", "outfit_id")
-        .distinct()
+    changes = archive.where(is_kind("FacilityChange") & changes_hands)
+    captures = materialize(changes.select(*capture).dropna().distinct())
+    credited = archive.where(is_kind("FacilityCredit") & is_set("character_id")).select(
+        *FACILITY, second.alias("second"), "character_id", "outfit_id"
     )
     return (
-        archive.where(is_kind("FacilityChange") & changes_hands)
-        .select(*capture)
-        .dropna()
-        .distinct()
-        .withColumn("second", F.explode(F.sequence(second, second + within_seconds)))
-        .join(credited, [*FACILITY, "second"], "left")
+        captures.withColumn("second", F.explode(F.sequence(second, second + within_seconds)))
+        .join(credited, [*FACILITY, "second"])
+        .transform(_with_unmatched, captures)
         .groupBy(*capture)
         .agg(
             F.count_distinct("character_id").alias("n_characters"),
@@ -116,15 +123,12 @@ def contest_kills(archive: DataFrame) -> DataFrame:
 
     The range join is an equi-join on zone and hour, so a kill meets only that hour's contests.
     """
-    contests = (
+    contests = materialize(
         archive.where(is_kind("Metagame"))
         .groupBy(*ZONE, "instance_id")
         .agg(F.min(_time_of("started")).alias("start_ts"), F.max(_time_of("ended")).alias("end_ts"))
         .dropna()
     )
-    first_hour = floor_div("start_ts", HOUR)
-    # A contest that ends before it starts keeps one hour, so that it is reported without kills.
-    last_hour = F.greatest(first_hour, floor_div("end_ts", HOUR))
     fights = kills(archive).select(
         *ZONE,
         floor_div("timestamp", HOUR).alias("hour"),
@@ -133,18 +137,19 @@ def contest_kills(archive: DataFrame) -> DataFrame:
         "attacker_loadout_id",
         "_repeated",
     )
-    during = F.expr("timestamp >= start_ts AND timestamp < end_ts")
     loadout = F.col("attacker_loadout_id")
     return (
-        explode_range(contests, "hour", first_hour, last_hour)
-        .join(fights, [*ZONE, "hour"], "left")
+        explode_range(contests, "hour", floor_div("start_ts", HOUR), floor_div("end_ts", HOUR))
+        .join(fights, [*ZONE, "hour"])
+        .where("timestamp >= start_ts AND timestamp < end_ts")
+        .transform(_with_unmatched, contests)
         .groupBy(*contests.columns)
         .agg(
-            sum_if(during).alias("n_kills"),
+            sum_if(F.isnotnull("killer_id")).alias("n_kills"),
             *(
-                sum_if(during & loadout.between(*loadouts)).alias(f"kills_{faction}")
+                sum_if(loadout.between(*loadouts)).alias(f"kills_{faction}")
                 for faction, loadouts in FACTION_LOADOUTS.items()
             ),
-            F.count_distinct(F.when(during, F.col("killer_id"))).alias("n_killers"),
+            F.count_distinct("killer_id").alias("n_killers"),
         )
     )

@@ -1,37 +1,28 @@
 """The archive: merged events as gzip Parquet, in folders by world and date."""
 
-import logging
 from collections.abc import Collection
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.schema import (
-    ARCHIVE_COLUMNS,
-    ARCHIVE_ORDER,
-    ARCHIVE_PARTITIONS,
-    ARCHIVE_SCHEMA,
-    EVENT_COLUMNS,
-)
-from feedlake.sources.files import Location, WorkFolder
-from feedlake.sources.tables import arrange, no_rows, read_written, write_partitioned
-
-logger = logging.getLogger(__name__)
+from feedlake.operators.packing import PACKED_COLUMNS
+from feedlake.schema import ARCHIVE_COLUMNS, ARCHIVE_ORDER, ARCHIVE_PARTITIONS, ARCHIVE_SCHEMA
+from feedlake.sources.files import Location
+from feedlake.sources.partitioned import PartitionedTable
 
 COMPRESSION = "gzip"
 
-_FOLDER_PATTERN = "world_id=*/date=*"
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def cluster_events(rows: DataFrame) -> DataFrame:
-    """Partition dated events into even ranges of the archive's order.
+    """Partition packed, dated events into even ranges of the archive's order.
 
     Equal events meet in one partition, so they can be grouped and written with no further
     shuffle. A busy world or character spreads over as many partitions as its share needs, and
     the files of a folder hold separate ranges of characters.
     """
-    return rows.repartitionByRange(*dict.fromkeys([*ARCHIVE_ORDER, *EVENT_COLUMNS]))
+    return rows.repartitionByRange(*dict.fromkeys([*ARCHIVE_ORDER, *PACKED_COLUMNS]))
 
 
 def folders_holding(rows: DataFrame) -> list[str]:
@@ -46,84 +37,22 @@ def _day_of(folder: str) -> date:
     return date.fromisoformat(folder.rpartition("=")[2])
 
 
-class Archive:
-    """The table of merged events at `path`. Each file is ordered by character, then time.
-
-    Stored files are never deleted. `replace` keeps the folders it supersedes below `_rewrites`,
-    where Spark's readers don't look, so that any rewrite can be undone.
-    """
+class Archive(PartitionedTable):
+    """The table of merged events at `path`. Each file is ordered by character, then time."""
 
     def __init__(self, spark: SparkSession, path: object, compression: str = COMPRESSION):
-        self.root = Location(spark, path)
-        self._rewrites = self.root / "_rewrites"
-        self._compression = compression
-
-    def read(self) -> DataFrame:
-        """Every stored row."""
-        return read_written(self.root, ARCHIVE_SCHEMA)
-
-    def read_folders(self, folders: Collection[str]) -> DataFrame:
-        """The rows of some folders, without listing the others."""
-        if not folders:
-            return no_rows(self.root.spark, ARCHIVE_SCHEMA)
-        reader = self.root.spark.read.schema(ARCHIVE_SCHEMA).option("basePath", self.root.path)
-        return reader.parquet(*(f"{self.root}/{name}" for name in folders)).select(*ARCHIVE_COLUMNS)
+        root = Location(spark, path)
+        super().__init__(
+            root, ARCHIVE_SCHEMA, ARCHIVE_PARTITIONS, ARCHIVE_ORDER, compression=compression
+        )
 
     def days(self) -> set[date]:
         """The dates that have a folder in any world."""
-        return {_day_of(folder) for folder in self.root.glob(_FOLDER_PATTERN)}
+        return {_day_of(folder) for folder in self.folders()}
 
     def folders_of(self, days: Collection[date]) -> list[str]:
         """The stored folders of some dates, in every world."""
-        return [folder for folder in self.root.glob(_FOLDER_PATTERN) if _day_of(folder) in days]
-
-    def append(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Add `rows` as new files. Pass `clustered` if they went through `cluster_events`."""
-        self._write(rows, self.root, clustered)
-
-    def replace(
-        self, rows: DataFrame, whole_days: Collection[date] = (), clustered: bool = False
-    ) -> None:
-        """Make `rows` the content of the folders they fall in, and of all folders of `whole_days`.
-
-        The new folders are written aside, and the planned swap is recorded before anything is
-        renamed. A job that stops earlier has changed nothing; one that stops later is completed
-        by `recover`. Only one job at a time may replace folders.
-        """
-        self.recover()
-        rewrite = WorkFolder(self._rewrites, datetime.now(UTC).strftime("%Y%m%dT%H%M%S"))
-        self._write(rows, rewrite / "new", clustered)
-        new = set((rewrite / "new").glob(_FOLDER_PATTERN))
-        old = [
-            folder
-            for folder in self.root.glob(_FOLDER_PATTERN)
-            if folder in new or _day_of(folder) in whole_days
-        ]
-        (rewrite / "pending.json").write_json({"old": old, "new": sorted(new)})
-        self._swap(rewrite)
-
-    def recover(self) -> None:
-        """Complete a `replace` that was cut short. Jobs call this before they read the table."""
-        for plan in self._rewrites.glob("*/pending.json"):
-            rewrite = self._rewrites / plan.partition("/")[0]
-            logger.warning("completing the interrupted rewrite %s", rewrite)
-            self._swap(rewrite)
-
-    def _swap(self, rewrite: Location) -> None:
-        plan = (rewrite / "pending.json").read_json()
-        old = set(plan["old"])
-        for folder in sorted(old.union(plan["new"])):
-            superseded, successor = rewrite / f"old/{folder}", rewrite / f"new/{folder}"
-            if folder in old and not superseded.exists():
-                (self.root / folder).move_to(superseded)
-            if successor.exists():
-                successor.move_to(self.root / folder)
-        (rewrite / "pending.json").move_to(rewrite / "done.json")
+        return [folder for folder in self.folders() if _day_of(folder) in days]
 
     def _write(self, rows: DataFrame, target: Location, clustered: bool) -> None:
-        stored = rows.select(*ARCHIVE_COLUMNS)
-        if clustered:
-            stored = stored.sortWithinPartitions(*ARCHIVE_ORDER)
-        else:
-            stored = arrange(stored, ARCHIVE_PARTITIONS, ARCHIVE_ORDER)
-        write_partitioned(stored, target, ARCHIVE_PARTITIONS, compression=self._compression)
+        super()._write(rows.selectExpr(*ARCHIVE_COLUMNS), target, clustered)

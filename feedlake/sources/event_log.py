@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from feedlake.functions.epoch import DAY, day_start, floor_div, utc_date
 from feedlake.schema import EVENT_COLUMNS, LOG_COLUMNS, LOG_PARTITIONS, LOG_SCHEMA
 from feedlake.sources.files import Location
-from feedlake.sources.tables import add_partitions, no_rows, stream_files
+from feedlake.sources.partitioned import PartitionedTable
+from feedlake.sources.tables import read_written, stream_files
 
 # Spark ships the Avro file format itself; only its short name needs the spark-avro package.
 FILE_FORMATS = {"avro": "org.apache.spark.sql.avro.AvroFileFormat", "parquet": "parquet"}
@@ -50,13 +51,9 @@ class _LogFolders:
 
     def read(self, last_hours: Mapping[date, int] | None) -> DataFrame:
         # Naming the wanted hours spares Spark the listing of every batch ever logged.
-        folders = [""] if last_hours is None else self._hour_folders(last_hours)
-        file_format = self.file_format()
-        if not folders or file_format is None:
-            return no_rows(self.root.spark, LOG_SCHEMA)
-        reader = self.root.spark.read.format(FILE_FORMATS[file_format]).schema(LOG_SCHEMA)
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        return reader.load(paths, basePath=self.root.path).select(*LOG_COLUMNS)
+        folders = None if last_hours is None else self._hour_folders(last_hours)
+        file_format = FILE_FORMATS[self.file_format() or "avro"]
+        return read_written(self.root, LOG_SCHEMA, folders, file_format)
 
     def file_format(self) -> str | None:
         """The format of the log's first data file, if it has one."""
@@ -170,17 +167,14 @@ class EventLog:
         return (
             self._read(last_hours)
             .where(in_range & utc_date("timestamp").isin(list(days)) & is_on_time(grace_hours))
-            .select(*EVENT_COLUMNS, "log_source")
+            .selectExpr(*EVENT_COLUMNS, "log_source")
         )
 
     def add_batches(self, rows: DataFrame) -> None:
         """Write whole batches, each to its own folder; a finished batch is never changed."""
-        stored = (
-            rows.select(*LOG_COLUMNS)
-            .withColumn("log_hour", F.lpad(F.col("log_hour").cast("string"), 2, "0"))
-            .hint("rebalance", "log_source", "log_batch_id")
-        )
-        add_partitions(stored, self.root, LOG_PARTITIONS, self._format)
+        two_digit_hour = F.lpad(F.col("log_hour").cast("string"), 2, "0")
+        table = PartitionedTable(self.root, LOG_SCHEMA, LOG_PARTITIONS, file_format=self._format)
+        table.add(rows.selectExpr(*LOG_COLUMNS).withColumn("log_hour", two_digit_hour))
 
     def _dates(self) -> set[date]:
         return set().union(*(part.dates() for part in self._parts))

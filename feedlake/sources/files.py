@@ -54,6 +54,14 @@ class Location:
         if not self._fs.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self} to {target}")
 
+    def merge_into(self, target: Location, depth: int) -> None:
+        """Move the partition folders `depth` levels down that `target` lacks, in few renames."""
+        if not target.exists():
+            self.move_to(target)
+        elif depth:
+            for name in self.glob("*=*"):
+                (self / name).merge_into(target / name, depth - 1)
+
     def write_json(self, content: Any) -> None:
         """Create a small marker file, which appears whole or not at all."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")

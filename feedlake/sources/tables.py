@@ -1,15 +1,13 @@
-"""Parquet tables with known schemas: reading, streaming and rewriting partitions."""
+"""Reading and streaming tables whose schemas are known."""
 
-from collections.abc import Sequence
-from contextlib import suppress
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlake import schema
-from feedlake.session import setting
-from feedlake.sources.files import Location, WorkFolder
+from feedlake.sources.files import Location
 
 TABLE_SCHEMAS = {
     "feed_messages": schema.MESSAGE_SCHEMA,
@@ -66,60 +64,20 @@ def no_rows(spark: SparkSession, columns: str | StructType) -> DataFrame:
     return spark.range(1).limit(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*")
 
 
-def read_written(location: Location, columns: str | StructType) -> DataFrame:
-    """A Parquet table with its columns in the given order; empty if nothing was written yet."""
-    empty = no_rows(location.spark, columns)
-    if not location.exists():
-        return empty
-    return location.spark.read.schema(columns).parquet(location.path).select(*empty.columns)
-
-
-def arrange(rows: DataFrame, partitions: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Lay rows out for writing: one file for a small partition, many tasks for a large one."""
-    sort_keys = dict.fromkeys([*partitions, *order])
-    return rows.hint("rebalance", *partitions).sortWithinPartitions(*sort_keys)
-
-
-def write_partitioned(
-    rows: DataFrame,
-    location: Location,
-    partitions: Sequence[str],
+def read_written(
+    root: Location,
+    columns: str | StructType,
+    folders: Collection[str] | None = None,
     file_format: str = "parquet",
-    mode: str = "append",
-    **options: str,
-) -> None:
-    """Write `rows` in folders by `partitions`."""
-    # Spark merges shuffle partitions by size alone, but each file also costs time to create. This
-    # keeps many small folders from being written by one task while the other cores idle.
-    with setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k"):
-        rows.write.save(location.path, file_format, mode, list(partitions), **options)
-
-
-def add_partitions(
-    rows: DataFrame, location: Location, partitions: Sequence[str], file_format: str = "parquet"
-) -> list[str]:
-    """Write whole partitions, leaving any that are there already as they are. Returns their names.
-
-    The folders are written aside and then renamed into place. So a partition is either complete
-    or absent, and writing it again after a crash is harmless.
+) -> DataFrame:
+    """A table, or some of its `folders`, with its columns in the given order.
+
+    It is empty if nothing was written yet.
     """
-    with WorkFolder(location, "_incoming") as incoming:
-        write_partitioned(rows, incoming, partitions, file_format)
-        folders = incoming.glob("/".join(f"{name}=*" for name in partitions))
-        for folder in folders:
-            with suppress(FileExistsError):
-                (incoming / folder).move_to(location / folder)
-    return folders
-
-
-def overwrite_partitions(
-    rows: DataFrame,
-    location: Location,
-    partitions: Sequence[str],
-    order: Sequence[str] = (),
-    **options: str,
-) -> None:
-    """Write `rows` as the new content of the partitions they fall in, for derived tables."""
-    arranged = arrange(rows, partitions, order)
-    options["partitionOverwriteMode"] = "dynamic"
-    write_partitioned(arranged, location, partitions, mode="overwrite", **options)
+    if folders is None:
+        folders = [""] if root.exists() else []
+    if not folders:
+        return no_rows(root.spark, columns)
+    names = (StructType.fromDDL(columns) if isinstance(columns, str) else columns).names
+    paths = [f"{root}/{folder}" for folder in folders]
+    return root.spark.read.load(paths, file_format, columns, basePath=root.path).selectExpr(*names)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.epoch import epoch_seconds, floor_to
-from feedlake.operators.decode import decode_envelopes
 from feedlake.operators.health import (
     BATCH_KEY,
     DEFAULT_INTERVAL_SECONDS,
@@ -18,8 +17,7 @@ from feedlake.operators.health import (
     run_schedules,
     scheduled_batches,
 )
-from feedlake.sources.files import WorkFolder
-from feedlake.sources.scratch import materialize
+from feedlake.session import cached
 from feedlake.sources.tables import no_rows
 from feedlake.streaming.live_table import start_stream
 from feedlake.streaming.recorder import Recorder
@@ -45,14 +43,12 @@ def record(
         if recorder.has_seen(micro_batch) or recorder.has_stopped_a_run():
             return
         key = {"log_source": F.lit(source), "log_batch_id": F.lit(micro_batch + 1)}
-        decoded = decode_envelopes(received, recorder.fields, keep_unreadable=True)
-        step = recorder.progress.begin_step()
-        rows = materialize(decoded.withColumns(key), step / "arrived")
         end = floor_to(F.unix_seconds("triggered_at"), interval_seconds)
-        batch = rows.where("is_tick").select(
-            *BATCH_KEY, (end - interval_seconds).alias("batch_start"), end.alias("batch_end")
-        )
-        recorder.commit(step, batch, rows.where("NOT is_tick"), micro_batch=micro_batch)
+        with cached(recorder.decode(received).withColumns(key)) as rows:
+            batch = rows.where("is_tick").select(
+                *BATCH_KEY, (end - interval_seconds).alias("batch_start"), end.alias("batch_end")
+            )
+            recorder.commit(batch, rows.where("NOT is_tick"), micro_batch=micro_batch)
 
     # Spark skips a trigger without input. One tick per trigger makes silence a batch too.
     ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
@@ -96,26 +92,24 @@ def replay(
         return progress.values.get("closed_until", -END_OF_TIME)
 
     def decoded(received: DataFrame) -> DataFrame:
-        envelopes = decode_envelopes(received, recorder.fields, keep_unreadable=True)
-        return assign_batches(envelopes, schedules, closed_until())
+        return assign_batches(recorder.decode(received), schedules, closed_until())
 
-    def close(step: WorkFolder, rows: DataFrame, until: int, **position: int) -> None:
+    def close(rows: DataFrame, until: int, **position: int) -> None:
         batches = scheduled_batches(schedules, after=closed_until(), until=until)
         still_open = rows.where(F.col("batch_end") > until)
-        recorder.commit(step, batches, rows, still_open, closed_until=until, **position)
+        recorder.commit(batches, rows, still_open, closed_until=until, **position)
 
     def on_micro_batch(received: DataFrame, micro_batch: int) -> None:
         if recorder.has_seen(micro_batch):
             return
-        step = progress.begin_step()
-        arrived = materialize(decoded(received), step / "arrived")
-        latest = F.greatest(epoch_seconds("latest"), F.lit(closed_until()))
-        (until,) = arrived.agg(F.max("received_at").alias("latest")).select(latest).first()
-        rows = arrived.union(progress.table("open", arrived.schema))
-        close(step, rows, until, micro_batch=micro_batch)
+        latest = F.greatest(F.max(epoch_seconds("received_at")), F.lit(closed_until()))
+        with cached(decoded(received)) as arrived:
+            (until,) = arrived.agg(latest).first()
+            rows = arrived.union(progress.table("open", arrived.schema))
+            close(rows, until, micro_batch=micro_batch)
 
     query = start_stream(stream, on_micro_batch, recorder.checkpoint)
     columns = decoded(no_rows(stream.sparkSession, stream.schema)).schema
     query.awaitTermination()
     if complete_until is not None and complete_until > closed_until():
-        close(progress.begin_step(), progress.table("open", columns), complete_until)
+        close(progress.table("open", columns), complete_until)

@@ -13,9 +13,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from feedlake.sources.files import Location
-from feedlake.sources.tables import add_partitions, no_rows, overwrite_partitions, read_written
+from feedlake.sources.partitioned import PartitionedTable
+from feedlake.sources.tables import no_rows, read_written
 
 
 def start_stream(
@@ -37,11 +39,13 @@ def start_stream(
 class LiveTable:
     """The definition of a continuously updated table.
 
-    `summarize` reduces a micro-batch to partial results with the columns `partitions`. `combine`
-    turns all partial results of some partitions into their table rows. `present` is applied on
-    reading, for work that spans partitions.
+    `narrow` picks the rows and columns that matter. It is applied to the stream itself, because
+    nothing done to a micro-batch is pushed down to the source. `summarize` reduces a micro-batch
+    to partial results with the columns `partitions`. `combine` turns all partial results of some
+    partitions into their table rows. `present` is applied on reading, for work that spans them.
     """
 
+    narrow: Callable[[DataFrame], DataFrame]
     summarize: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
     present: Callable[[DataFrame], DataFrame] = lambda rows: rows.drop("period")
@@ -61,23 +65,27 @@ class LiveTable:
         A micro-batch that is delivered again finds its partial results in place and computes the
         same partitions again, so a restart neither loses nor doubles anything.
         """
-        partials = checkpoint / "partials"
+        summary_columns, columns = self._schemas(stream)
+        partials = PartitionedTable(
+            checkpoint / "partials", summary_columns, [*self.partitions, "micro_batch"]
+        )
+        result = PartitionedTable(table, columns, self.partitions, self.order, **self.write_options)
 
         def refresh(rows: DataFrame, micro_batch: int) -> None:
-            summary = self.summarize(rows).withColumn("micro_batch", F.lit(micro_batch))
-            added = add_partitions(summary, partials, [*self.partitions, "micro_batch"])
-            if not added:
-                return
-            touched = [f"{partials}/{folder.rpartition('/')[0]}" for folder in added]
-            reader = table.spark.read.schema(summary.schema).option("basePath", partials.path)
-            current = self.combine(reader.parquet(*touched).drop("micro_batch"))
-            overwrite_partitions(current, table, self.partitions, self.order, **self.write_options)
+            added = partials.add(self.summarize(rows).withColumn("micro_batch", F.lit(micro_batch)))
+            if added:
+                touched = [folder.rpartition("/")[0] for folder in added]
+                result.replace(self.combine(partials.read(touched)))
 
-        return start_stream(stream, refresh, checkpoint, interval_seconds)
+        return start_stream(self.narrow(stream), refresh, checkpoint, interval_seconds)
 
     def catch_up(self, stream: DataFrame, table: Location, checkpoint: Location) -> DataFrame:
         """Process the input that is waiting and return the up-to-date table."""
         query = self.start(stream, table, checkpoint)
-        columns = self.combine(self.summarize(no_rows(table.spark, stream.schema))).schema
+        _, columns = self._schemas(stream)
         query.awaitTermination()
         return self.present(read_written(table, columns))
+
+    def _schemas(self, stream: DataFrame) -> tuple[StructType, StructType]:
+        summary = self.summarize(self.narrow(no_rows(stream.sparkSession, stream.schema)))
+        return summary.schema, self.combine(summary).schema

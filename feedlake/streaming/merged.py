@@ -12,10 +12,11 @@ from feedlake.functions.epoch import (
     utc_date,
 )
 from feedlake.operators.decode import service_events
-from feedlake.operators.merge import count_per_source
+from feedlake.operators.merge import count_per_source, packed_copies
 from feedlake.operators.ordered import running_sum, scan_in_order
-from feedlake.operators.ranges import explode_range
-from feedlake.schema import ARCHIVE_ORDER, ARCHIVE_PARTITIONS, EVENT_COLUMNS
+from feedlake.operators.packing import PACKED_COLUMNS, pack, unpack
+from feedlake.operators.ranges import cut_range, explode_chunks
+from feedlake.schema import ARCHIVE_ORDER, ARCHIVE_PARTITIONS
 from feedlake.sources.archive import COMPRESSION
 from feedlake.sources.event_log import GRACE_HOURS, is_on_time
 from feedlake.streaming.live_table import LiveTable
@@ -33,22 +34,25 @@ def _merge_partial_counts(partials: DataFrame, *keys: str) -> DataFrame:
 
 
 def _timed_events(messages: DataFrame) -> DataFrame:
-    received = messages.select("log_source", "received_at", "value")
-    return service_events(received).where("timestamp IS NOT NULL")
+    return service_events(messages).where("timestamp IS NOT NULL")
 
 
 def live_archive(grace_hours: int = GRACE_HOURS) -> LiveTable:
     """From the log: the archive that compaction would write, the unfinished day included."""
 
-    def summarize(log: DataFrame) -> DataFrame:
-        on_time = log.where(is_on_time(grace_hours)).withColumn("date", utc_date("timestamp"))
-        return count_per_source(on_time, [*EVENT_COLUMNS, "date"])
+    def narrow(log: DataFrame) -> DataFrame:
+        on_time = pack(log.where(is_on_time(grace_hours)))
+        return on_time.select(*PACKED_COLUMNS, "log_source", utc_date("timestamp").alias("date"))
+
+    def summarize(events: DataFrame) -> DataFrame:
+        return count_per_source(events, [*PACKED_COLUMNS, "date"])
 
     def combine(partials: DataFrame) -> DataFrame:
-        merged = _merge_partial_counts(partials, *EVENT_COLUMNS, "date")
-        return merged.select(*EVENT_COLUMNS, "_repeated", "date")
+        merged = _merge_partial_counts(partials, *PACKED_COLUMNS, "date")
+        return unpack(merged.select(*PACKED_COLUMNS, "_repeated", "date"))
 
     return LiveTable(
+        narrow,
         summarize,
         combine,
         partitions=ARCHIVE_PARTITIONS,
@@ -61,18 +65,21 @@ def event_rates(period_seconds: int = HOUR) -> LiveTable:
     """From the feed: per minute, world and kind, the copies received and the events they are of."""
     minute = floor_to("timestamp", MINUTE)
 
+    def narrow(messages: DataFrame) -> DataFrame:
+        return messages.select("log_source", "value")
+
     def summarize(messages: DataFrame) -> DataFrame:
-        counts = count_per_source(_timed_events(messages))
+        counts = packed_copies(_timed_events(messages))
         return counts.withColumn("period", floor_to(minute, period_seconds))
 
     def combine(partials: DataFrame) -> DataFrame:
         return (
-            _merge_partial_counts(partials, *EVENT_COLUMNS, "period")
+            _merge_partial_counts(partials, *PACKED_COLUMNS, "period")
             .groupBy("period", minute.alias("minute_start"), "world_id", "event_name")
             .agg(F.sum("n_received").alias("n_received"), F.sum("_repeated").alias("n_events"))
         )
 
-    return LiveTable(summarize, combine)
+    return LiveTable(narrow, summarize, combine)
 
 
 def merged_feed(period_seconds: int = HOUR) -> LiveTable:
@@ -81,16 +88,19 @@ def merged_feed(period_seconds: int = HOUR) -> LiveTable:
     The n-th occurrence is the n-th copy that any one logger receives.
     """
 
+    def narrow(messages: DataFrame) -> DataFrame:
+        return messages.select("log_source", "received_at", "value")
+
     def summarize(messages: DataFrame) -> DataFrame:
         heard = _timed_events(messages).withColumn("heard_us", epoch_micros("received_at"))
-        counts = count_per_source(heard, [*EVENT_COLUMNS, "heard_us"])
+        counts = packed_copies(heard, "heard_us")
         return counts.withColumn("period", floor_to("timestamp", period_seconds))
 
     def combine(partials: DataFrame) -> DataFrame:
-        # A leading hash lets sorts tell events apart without comparing their mostly null columns.
-        event = ["event_hash", *EVENT_COLUMNS, "period"]
+        # A leading hash lets sorts tell events apart without comparing their columns.
+        event = ["event_hash", *PACKED_COLUMNS, "period"]
         receipts = (
-            partials.withColumn("event_hash", F.xxhash64(*EVENT_COLUMNS))
+            partials.withColumn("event_hash", F.xxhash64(*PACKED_COLUMNS))
             .groupBy(*event, "log_source", "heard_us")
             .agg(F.sum("_repeated").alias("copies"))
         )
@@ -103,11 +113,13 @@ def merged_feed(period_seconds: int = HOUR) -> LiveTable:
         )
         first_number = F.col("so_far") - F.col("copies") + 1
         first_receipt = F.min(F.struct(F.col("heard_us").alias("first_heard_us"), "log_source"))
-        return (
-            explode_range(counted, "occurrence", first_number, F.col("so_far"))
-            .groupBy(*event, "occurrence")
+        return unpack(
+            cut_range(counted, first_number, F.col("so_far"))
+            .repartition("event_hash", "chunk")
+            .transform(explode_chunks, "occurrence")
+            .groupBy(*event, "chunk", "occurrence")
             .agg(first_receipt.alias("first"))
-            .select(*EVENT_COLUMNS, "occurrence", "first.*", "period")
+            .select(*PACKED_COLUMNS, "occurrence", "first.*", "period")
         )
 
-    return LiveTable(summarize, combine, order=["first_heard_us"])
+    return LiveTable(narrow, summarize, combine, order=["first_heard_us"])

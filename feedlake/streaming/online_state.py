@@ -1,50 +1,56 @@
 """A table of every character's current state, upserted from the raw log.
 
-Each attribute is stored as (timestamp, tie-break, value), so that the greater struct is the newer
-fact. Merging is then a plain maximum: late rows can't undo newer state, and neither the order nor
-the repetition of rows matters.
+Each attribute is stored with a version, which is greater for a newer fact. Merging keeps the
+greatest version: late rows can't undo newer state, and neither the order nor the repetition of
+rows matters.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.functions.events import is_kind, is_set
+from feedlake.session import cached
 from feedlake.sources.files import Location
-from feedlake.sources.tables import overwrite_partitions, read_written
+from feedlake.sources.partitioned import PartitionedTable
+from feedlake.sources.tables import read_written
 from feedlake.streaming.live_table import start_stream
-from feedlake.streaming.progress import Progress
 
 # The table's folders, by hash of the character id. A folder may hold any number of files.
 _BUCKETS = 16
 
+_ATTRIBUTES = ("world_id", "is_online", "battle_rank")
 _STATE_SCHEMA = (
-    "bucket int, character_id bigint, last_seen bigint,"
-    " world struct<timestamp: int, preference: bigint, world_id: int>,"
-    " presence struct<timestamp: int, is_online: boolean>,"
-    " rank struct<timestamp: int, battle_rank: int>"
+    "character_id bigint, last_seen bigint, world_id int, is_online boolean, battle_rank int,"
+    " world_id_version bigint, is_online_version bigint, battle_rank_version bigint, bucket int"
 )
 
 
+def _version(is_stated: Column, preference: Column) -> Column:
+    """The row's time, refined by a 32-bit `preference` that decides within a second."""
+    return F.when(is_stated, F.shiftleft("last_seen", 32).bitwiseOR(preference + 2**31))
+
+
 def _facts(log: DataFrame) -> DataFrame:
-    smallest_first = (-F.col("world_id").cast("bigint")).alias("preference")
-    is_ranked = is_kind("RankUp") & F.isnotnull("battle_rank")
-    presence = F.struct("timestamp", is_kind("Login").alias("is_online"))
-    return log.where(is_set("character_id") & F.isnotnull("timestamp")).select(
-        F.pmod(F.hash("character_id"), F.lit(_BUCKETS)).alias("bucket"),
-        "character_id",
-        F.col("timestamp").cast("bigint").alias("last_seen"),
-        F.when(F.isnotnull("world_id"), F.struct("timestamp", smallest_first, "world_id")).alias(
-            "world"
-        ),
-        F.when(is_kind("Login", "Logout"), presence).alias("presence"),
-        F.when(is_ranked, F.struct("timestamp", "battle_rank")).alias("rank"),
+    is_login = is_kind("Login")
+    versions = {
+        "world_id_version": _version(F.lit(True), F.bitwise_not("world_id")),
+        "is_online_version": _version(is_kind("Login", "Logout"), is_login.cast("int")),
+        "battle_rank_version": _version(is_kind("RankUp"), F.col("battle_rank")),
+    }
+    return (
+        log.where(is_set("character_id") & F.isnotnull("timestamp"))
+        .withColumns({"last_seen": F.col("timestamp").cast("bigint"), "is_online": is_login})
+        .withColumns({**versions, "bucket": F.pmod(F.hash("character_id"), F.lit(_BUCKETS))})
     )
 
 
 def _newest(facts: DataFrame) -> DataFrame:
-    greatest = (F.max(name).alias(name) for name in ("last_seen", "world", "presence", "rank"))
-    return facts.groupBy("bucket", "character_id").agg(*greatest)
+    return facts.groupBy("bucket", "character_id").agg(
+        F.max("last_seen").alias("last_seen"),
+        *(F.max_by(name, f"{name}_version").alias(name) for name in _ATTRIBUTES),
+        *(F.max(f"{name}_version").alias(f"{name}_version") for name in _ATTRIBUTES),
+    )
 
 
 def start_online_state(
@@ -52,23 +58,16 @@ def start_online_state(
 ) -> StreamingQuery:
     """Upsert a stream of log rows into `table`, which has one row per character.
 
-    The new content of the touched buckets is saved in the checkpoint before it replaces them, so
-    a crash in the middle of the replacement is made good when the micro-batch runs again.
+    A micro-batch that is delivered again after a crash merges to the same state.
     """
-    progress = Progress(checkpoint / "steps")
-
-    def upsert(rows: DataFrame, micro_batch: int) -> None:
-        if progress.values.get("micro_batch") != micro_batch:
-            step = progress.begin_step()
-            _newest(_facts(rows)).write.parquet(str(step / "changes"))
-            changes = read_written(step / "changes", _STATE_SCHEMA)
-            stored = read_written(table, _STATE_SCHEMA)
+    state = PartitionedTable(table, _STATE_SCHEMA, ["bucket"], order=["character_id"])
+
+    def upsert(rows: DataFrame, _micro_batch: int) -> None:
+        state.recover()
+        with cached(_newest(_facts(rows))) as changes:
             touched = [bucket for (bucket,) in changes.select("bucket").distinct().collect()]
-            merged = _newest(changes.union(stored.where(F.col("bucket").isin(touched))))
-            merged.write.parquet(str(step / "buckets"))
-            progress.finish_step(step, micro_batch=micro_batch)
-        buckets = progress.table("buckets", _STATE_SCHEMA)
-        overwrite_partitions(buckets, table, ["bucket"], order=["character_id"])
+            stored = state.read().where(F.col("bucket").isin(touched))
+            state.replace(_newest(stored.unionByName(changes)))
 
     used = log.select("character_id", "timestamp", "event_name", "world_id", "battle_rank")
     return start_stream(used, upsert, checkpoint, interval_seconds)
@@ -76,6 +75,4 @@ def start_online_state(
 
 def read_online_state(table: Location) -> DataFrame:
     """Per character: when it was last seen, and its latest world, presence and rank."""
-    return read_written(table, _STATE_SCHEMA).select(
-        "character_id", "last_seen", "world.world_id", "presence.is_online", "rank.battle_rank"
-    )
+    return read_written(table, _STATE_SCHEMA).select("character_id", "last_seen", *_ATTRIBUTES)

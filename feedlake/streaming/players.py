@@ -27,15 +27,14 @@ def world_population(
     last_window = F.col("slide_start")
     first_window = last_window - (window_seconds - slide_seconds)
 
-    def summarize(log: DataFrame) -> DataFrame:
+    def narrow(log: DataFrame) -> DataFrame:
         slide_start = floor_to("timestamp", slide_seconds).alias("slide_start")
-        return (
-            _character_rows(log)
-            .where("world_id IS NOT NULL")
-            .select("world_id", "character_id", slide_start)
-            .distinct()
-            .withColumn("period", _periods_between(first_window, last_window, period_seconds))
-        )
+        in_a_world = _character_rows(log).where("world_id IS NOT NULL")
+        return in_a_world.select("world_id", "character_id", slide_start)
+
+    def summarize(sightings: DataFrame) -> DataFrame:
+        periods = _periods_between(first_window, last_window, period_seconds)
+        return sightings.distinct().withColumn("period", periods)
 
     def combine(sightings: DataFrame) -> DataFrame:
         windows = F.sequence(first_window, last_window, F.lit(slide_seconds))
@@ -46,7 +45,7 @@ def world_population(
             .agg(F.count_distinct("character_id").alias("n_characters"))
         )
 
-    return LiveTable(summarize, combine)
+    return LiveTable(narrow, summarize, combine)
 
 
 def _join_spans(spans: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
@@ -73,9 +72,11 @@ def activity_sessions(gap_seconds: int = 900, period_seconds: int = HOUR) -> Liv
     thus holds more than a period's seconds or a character's pieces, however busy the character.
     """
 
-    def summarize(log: DataFrame) -> DataFrame:
-        seconds = _character_rows(log).select("character_id", "timestamp").distinct()
-        return seconds.withColumn("period", floor_to("timestamp", period_seconds))
+    def narrow(log: DataFrame) -> DataFrame:
+        return _character_rows(log).select("character_id", "timestamp")
+
+    def summarize(seconds: DataFrame) -> DataFrame:
+        return seconds.distinct().withColumn("period", floor_to("timestamp", period_seconds))
 
     def combine(seconds: DataFrame) -> DataFrame:
         keys = ["character_id", "period"]
@@ -90,7 +91,7 @@ def activity_sessions(gap_seconds: int = 900, period_seconds: int = HOUR) -> Liv
     def present(pieces: DataFrame) -> DataFrame:
         return _join_spans(pieces, ["character_id"], gap_seconds)
 
-    return LiveTable(summarize, combine, present)
+    return LiveTable(narrow, summarize, combine, present)
 
 
 def kill_assists(within_seconds: int = 5, period_seconds: int = HOUR) -> LiveTable:
@@ -98,9 +99,9 @@ def kill_assists(within_seconds: int = 5, period_seconds: int = HOUR) -> LiveTab
     delays = range(within_seconds + 1)
     death = ["period", "victim_id", "kill_ts"]
 
-    def summarize(log: DataFrame) -> DataFrame:
+    def narrow(log: DataFrame) -> DataFrame:
         kill = is_kill()
-        actions = log.where(
+        return log.where(
             F.isnotnull("timestamp")
             & (kill | (is_assist() & is_set("character_id") & is_set("other_id")))
         ).select(
@@ -111,6 +112,8 @@ def kill_assists(within_seconds: int = 5, period_seconds: int = HOUR) -> LiveTab
             F.when(kill, F.col("character_id")).otherwise(F.col("other_id")).alias("victim_id"),
             F.col("timestamp").cast("bigint"),
         )
+
+    def summarize(actions: DataFrame) -> DataFrame:
         # An assist early in a period may belong to a kill of the period before.
         earliest_kill = F.col("timestamp") - F.when(F.col("is_kill"), 0).otherwise(within_seconds)
         periods = _periods_between(earliest_kill, F.col("timestamp"), period_seconds)
@@ -150,4 +153,4 @@ def kill_assists(within_seconds: int = 5, period_seconds: int = HOUR) -> LiveTab
             )
         )
 
-    return LiveTable(summarize, combine)
+    return LiveTable(narrow, summarize, combine)

@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.epoch import utc_date, utc_hour
-from feedlake.operators.decode import is_service_event
+from feedlake.operators.decode import decode_envelopes, is_service_event
 from feedlake.operators.health import BAD_BATCH_LIMIT, BATCH_KEY, assess_batches, with_bad_streak
-from feedlake.schema import EVENT_COLUMNS
+from feedlake.operators.packing import PACKED_COLUMNS, pack, unpack
 from feedlake.session import run_together
 from feedlake.sources.event_log import EventLog
-from feedlake.sources.files import Location, WorkFolder
+from feedlake.sources.files import Location
+from feedlake.sources.partitioned import PartitionedTable
 from feedlake.sources.scratch import materialize
-from feedlake.sources.tables import add_partitions
 from feedlake.streaming.progress import Progress
 
 logger = logging.getLogger(__name__)
@@ -65,11 +65,16 @@ class Recorder:
         self.checkpoint = checkpoint
         self.progress = Progress(checkpoint / "steps")
         self.on_dead_feed = OnDeadFeed(on_dead_feed)
-        self.fields = EVENT_COLUMNS if log else ("world_id",)
         self._log = log
-        self._health_table = health_table
+        self._health = health_table and PartitionedTable(health_table, HEALTH_SCHEMA, ["step"])
         self._bad_limit = bad_limit
 
+    def decode(self, messages: DataFrame) -> DataFrame:
+        """The envelopes that `commit` takes. Without a log, the world is all that is read."""
+        if self._log is None:
+            return decode_envelopes(messages, ["world_id"], keep_unreadable=True)
+        return pack(decode_envelopes(messages, keep_unreadable=True))
+
     def has_seen(self, micro_batch: int) -> bool:
         """Whether a micro-batch that Spark delivers again was committed before."""
         return micro_batch <= self.progress.values.get("micro_batch", -1)
@@ -79,17 +84,17 @@ class Recorder:
 
     def commit(
         self,
-        step: WorkFolder,
         batches: DataFrame,
         envelopes: DataFrame,
         carry_over: DataFrame | None = None,
         **position: Any,
     ) -> None:
-        """Finish `step` by committing `batches` from the `envelopes` that carry their keys.
+        """As one step, commit `batches` from the `envelopes` that carry their keys.
 
         `carry_over` is kept for the next step as the table 'open', and `position` as its values.
         A step that is cut short can simply be run again.
         """
+        step = self.progress.begin_step()
         streaks = self.progress.table("streaks", _STREAK_SCHEMA)
         health = self._continue_lives(assess_batches(batches, envelopes), streaks)
         health = materialize(health, step / "health")
@@ -100,9 +105,9 @@ class Recorder:
             writes.append(partial(materialize, carry_over, step / "open"))
         if self._log:
             writes.append(partial(self._log.add_batches, self._log_rows(envelopes, current)))
-        if self._health_table:
+        if self._health:
             numbered = current.withColumn("step", F.lit(self.progress.next_step))
-            writes.append(partial(add_partitions, numbered, self._health_table, ["step"]))
+            writes.append(partial(self._health.add, numbered))
         new_alerts, *_ = run_together(step.spark, [partial(self._report, current), *writes])
 
         n_alerts = self.progress.values.get("n_alerts", 0) + new_alerts
@@ -146,10 +151,10 @@ class Recorder:
         folder = F.struct(
             utc_date("batch_end").alias("log_date"), utc_hour("batch_end").alias("log_hour"), *names
         )
-        return (
+        return unpack(
             envelopes.where(is_service_event())
             .join(health.select(*BATCH_KEY, folder.alias("folder")), BATCH_KEY)
-            .select(*EVENT_COLUMNS, "folder.*")
+            .select(*PACKED_COLUMNS, "folder.*")
         )
 
     def _report(self, health: DataFrame) -> int:

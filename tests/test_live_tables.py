@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 from feedlake.functions.epoch import DAY
 from feedlake.plans import live
 from feedlake.schema import LOG_SCHEMA
+from feedlake.sources.partitioned import PartitionedTable
 from feedlake.sources.tables import TABLE_SCHEMAS, stream_files, table_path
-from feedlake.streaming import live_table, merged, online_state, players
+from feedlake.streaming import merged, online_state, players
 from tests.building import MIDNIGHT, data_files, deliver, logged
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.crashing import crash_at_call
+from tests.crashing import crash_at_call, crash_at_rename
 
 TABLES = {
     "archive": (merged.live_archive, "event_log", live.STREAM_COMPACTION_SQL),
@@ -40,7 +41,7 @@ def test_a_table_survives_disorder_restarts_and_a_crash(awkward_dir, folder, def
 
     first, second, third = shuffled_thirds(awkward_dir, source)
     catch_up(first)
-    with pytest.raises(StreamingQueryException), crash_at_call(live_table, "overwrite_partitions"):
+    with pytest.raises(StreamingQueryException), crash_at_call(PartitionedTable, "_swap"):
         catch_up(second)
     assert_matches_sql(catch_up(third), sql, awkward_dir)
 
@@ -49,11 +50,12 @@ def test_online_state_survives_disorder_restarts_and_a_crash(awkward_dir, folder
     def catch_up(rows):
         deliver(folder / "inbox", "event_log", rows)
         stream = stream_files(folder / "inbox", LOG_SCHEMA)
-        online_state.start_online_state(stream, folder / "table", folder / "state").awaitTermination()
+        query = online_state.start_online_state(stream, folder / "table", folder / "state")
+        query.awaitTermination()
 
     first, second, third = shuffled_thirds(awkward_dir, "event_log")
     catch_up(first)
-    with pytest.raises(StreamingQueryException), crash_at_call(online_state, "overwrite_partitions"):
+    with pytest.raises(StreamingQueryException), crash_at_rename(3):
         catch_up(second)
     catch_up(third)
     state = online_state.read_online_state(folder / "table")

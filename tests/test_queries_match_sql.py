@@ -1,25 +1,18 @@
 """Every query that SQL can state gives the columns, types and rows of its statement."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-from feedlake import plans
+from feedlake.plans.catalog import named_queries, statement_of
 from tests.building import write_tables
 from tests.comparing import assert_matches_sql
 
+STATED = [
+    pytest.param(query, sql, id=name)
+    for name, query in named_queries().items()
+    if (sql := statement_of(query))
+]
 
-def _stated_queries():
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(found.name)
-        for constant, sql in vars(module).items():
-            if constant.endswith("_SQL"):
-                name = constant.removesuffix("_SQL").lower()
-                yield pytest.param(getattr(module, name), sql, id=name)
-
-
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
+pytestmark = pytest.mark.parametrize(("query", "sql"), STATED)
 
 
 def test_on_sample_tables(spark, sample_dir, query, sql):
