@@ -12,6 +12,11 @@ from feedlake.operators.packing import PACKED_COLUMNS, pack, packed_event
 from feedlake.schema import ARCHIVE_PARTITIONS
 from feedlake.sources.archive import Archive
 from feedlake.sources.scratch import materialize
+from feedlake.sources.tables import no_rows
+
+_LAYOUT_SCHEMA = (
+    "world_id int, date date, n_files bigint, n_bytes bigint, n_rows bigint, n_misplaced bigint"
+)
 
 
 def audit_folders(archive: DataFrame) -> DataFrame:
@@ -105,6 +110,8 @@ def audit_layout(archive: Archive) -> DataFrame:
     Looking up a character skips most of a file only if the file is in order, and a folder of many
     small files is slow to read. `Archive.replace` with a folder's own rows cures both.
     """
+    if not archive.root.exists():
+        return no_rows(archive.root.spark, _LAYOUT_SCHEMA)
     in_file = Window.partitionBy("file").orderBy("row_index")
     key = F.struct("character_id", "timestamp").alias("key")
     file = F.col("_metadata.file_path").alias("file")

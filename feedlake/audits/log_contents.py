@@ -41,7 +41,7 @@ def batch_gaps(log: DataFrame) -> DataFrame:
 def estimate_distinct_events(log: DataFrame) -> DataFrame:
     """Per log date: rows, sources and an estimate of distinct events that shuffles no event."""
     # The hash skips nulls, so which columns are null must be hashed as well.
-    null_mask = " + ".join(
+    null_mask = " | ".join(
         f"if({name} IS NULL, {1 << bit}L, 0L)" for bit, name in enumerate(EVENT_COLUMNS)
     )
     fingerprint = F.xxhash64(F.expr(null_mask), *EVENT_COLUMNS)

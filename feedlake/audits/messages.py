@@ -74,7 +74,8 @@ def count_cast_failures(messages: DataFrame) -> DataFrame:
     fields = list(types)
 
     def has_type(*sql_types: str) -> Column:
-        return F.col("slot").isin([at for at, name in enumerate(fields) if types[name] in sql_types])
+        slots = [slot for slot, name in enumerate(fields) if types[name] in sql_types]
+        return F.col("slot").isin(slots)
 
     failed = F.coalesce(
         *(

@@ -10,12 +10,16 @@ from pyspark.sql import SparkSession
 from feedlake.jobs.compaction import MAX_DATES, backfill, compact, parse_days
 from feedlake.jobs.maintenance import consolidate_log, repair_archive, upsert_late_events
 from feedlake.operators.health import BAD_BATCH_LIMIT, DEFAULT_INTERVAL_SECONDS
+from feedlake.plans.catalog import named_queries
+from feedlake.session import tuned
 from feedlake.sources.archive import Archive
 from feedlake.sources.event_log import FILE_FORMATS, GRACE_HOURS, EventLog
 from feedlake.sources.files import Location
 from feedlake.sources.scratch import scratch_folder
 from feedlake.streaming.ingest import record
+from feedlake.streaming.merged import live_archive
 from feedlake.streaming.recorder import OnDeadFeed, Recorder
+from feedlake.streaming.sealing import start_sealing
 
 logger = logging.getLogger(__name__)
 
@@ -45,6 +49,18 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
     return NEEDS_ATTENTION if result.refused else SUCCESS
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Compact continuously, as the log grows."""
+    log, archive = EventLog(spark, args.log).stream(), Archive(spark, args.archive)
+    checkpoint = Location(spark, args.checkpoint)
+    if args.unfinished_day:
+        query = live_archive().start(log, archive.root, checkpoint, args.interval)
+    else:
+        query = start_sealing(log, archive, checkpoint, args.interval)
+    query.awaitTermination()
+    return SUCCESS
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Compact every finished day of the log that the archive lacks."""
     result = backfill(EventLog(spark, args.log), Archive(spark, args.archive))
@@ -71,6 +87,16 @@ def _consolidate(spark: SparkSession, args: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run a named report, audit, model or trial of a job on a folder of tables."""
+    result = named_queries()[args.name](spark, args.tables)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
+    return SUCCESS
+
+
 def _at_least(minimum: int) -> Callable[[str], int]:
     def number(text: str) -> int:
         if int(text) < minimum:
@@ -135,6 +161,27 @@ def _add_compact_options(compaction: argparse.ArgumentParser) -> None:
     )
 
 
+def _add_follow_options(follow: argparse.ArgumentParser) -> None:
+    follow.add_argument(
+        "--interval",
+        type=_at_least(1),
+        help="seconds between looks at the log (default: catch up once and exit)",
+    )
+    follow.add_argument(
+        "--unfinished-day",
+        action="store_true",
+        help="keep the running day current too, by rewriting it at every look",
+    )
+
+
+def _add_query_options(query: argparse.ArgumentParser) -> None:
+    queries = named_queries()
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
+    query.add_argument("--output", help="a new folder for the result (default: show a few rows)")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in queries.items())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedlake")
     commands = parser.add_subparsers(required=True, metavar="job")
@@ -148,10 +195,12 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_stream_options(command("stream", _stream, "log"))
     _add_compact_options(command("compact", _compact, "log", "archive"))
+    _add_follow_options(command("follow", _follow, "log", "archive", "checkpoint"))
     command("backfill", _backfill, "log", "archive")
     command("upsert-late", _upsert_late, "log", "archive")
     command("repair", _repair, "archive")
     command("consolidate", _consolidate, "log", "target")
+    _add_query_options(command("query", _query, "tables"))
     return parser
 
 
@@ -166,4 +215,4 @@ def main(argv: Sequence[str] | None = None) -> int:
             parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("feedlake").setLevel(logging.INFO)
-    return args.job(SparkSession.builder.appName("feedlake").getOrCreate(), args)
+    return args.job(tuned(SparkSession.builder.appName("feedlake").getOrCreate()), args)

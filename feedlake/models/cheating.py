@@ -89,7 +89,7 @@ def _combat(archive: DataFrame, presence: DataFrame) -> DataFrame:
 
 
 def score_characters(archive: DataFrame) -> DataFrame:
-    """Every character with a score per sign, the highest as `suspicion` and its sign as `reason`."""
+    """Every character's score per sign, the highest as `suspicion` and its sign as `reason`."""
     presence = materialize(_presence(archive))
     signs = {
         "headshot": f"(n_headshots - peer_headshots) / (n_aimed + {_PRIOR_WEIGHT})",

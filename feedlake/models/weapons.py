@@ -28,11 +28,11 @@ def _per_taste(term: str, n_tastes: int) -> str:
 
 def _fit_tastes(uses: DataFrame, leanings: DataFrame, n_tastes: int) -> DataFrame:
     """Per weapon, its `log_chance` under each taste. All characters weigh the same, also bots."""
+    weight = _per_taste(f"sum((odds[{{k}}] / total + {_SMOOTHING}D) / n_used)", n_tastes)
     weights = materialize(
         uses.join(leanings, "character_id")
         .groupBy("weapon_id")
-        .agg(F.expr(_per_taste(f"sum((leaning[{{k}}] + {_SMOOTHING}D) / n_used)", n_tastes)))
-        .toDF("weapon_id", "weight")
+        .agg(F.expr(weight).alias("weight"))
     )
     totals = weights.selectExpr(_per_taste("sum(weight[{k}])", n_tastes)).scalar()
     return weights.withColumn("total", totals).selectExpr(
@@ -40,17 +40,23 @@ def _fit_tastes(uses: DataFrame, leanings: DataFrame, n_tastes: int) -> DataFram
     )
 
 
-def _fit_leanings(uses: DataFrame, tastes: DataFrame, n_tastes: int) -> DataFrame:
-    """Per character, the chance (`leaning`) that each taste explains the weapons it uses."""
+def _fit_characters(uses: DataFrame, tastes: DataFrame, n_tastes: int) -> DataFrame:
+    """Per character, the log-likelihood (`fit`) of the weapons it uses under each taste."""
     fit = F.expr(_per_taste("sum(log_chance[{k}])", n_tastes))
     return (
         uses.join(tastes, "weapon_id")
         .groupBy("character_id")
         .agg(F.count("*").alias("n_used"), fit.alias("fit"))
         .withColumn("best", F.array_max("fit"))
-        .withColumn("odds", F.expr("transform(fit, x -> exp(x - best))"))
+    )
+
+
+def _leanings(fits: DataFrame) -> DataFrame:
+    """Per character, the `odds` that each taste is its own, and their `total`."""
+    return (
+        fits.withColumn("odds", F.expr("transform(fit, x -> exp(x - best))"))
         .withColumn("total", F.expr("aggregate(odds, 0D, (so_far, x) -> so_far + x)"))
-        .selectExpr("character_id", "n_used", f"{_per_taste('odds[{k}] / total', n_tastes)} leaning")
+        .selectExpr("character_id", "n_used", "odds", "total")
     )
 
 
@@ -82,30 +88,31 @@ def suggest_weapons(
     leanings = (
         uses.groupBy("character_id")
         .agg(F.count("*").alias("n_used"), first_taste.alias("taste"))
-        .withColumn("leaning", F.expr(_per_taste("double(taste = {k})", n_tastes)))
+        .withColumn("odds", F.expr(_per_taste("double(taste = {k})", n_tastes)))
+        .withColumn("total", F.lit(1.0))
     )
     for _ in range(iterations):
         tastes = _fit_tastes(uses, leanings, n_tastes)
-        leanings = _fit_leanings(uses, tastes, n_tastes)
+        fits = _fit_characters(uses, tastes, n_tastes)
+        leanings = _leanings(fits)
 
     # Rounding keeps the order of floating-point sums from deciding ties.
     likeliest = Window.partitionBy("taste").orderBy(F.round("chance", 9).desc(), "weapon_id")
-    rankings = tastes.select("weapon_id", F.posexplode("log_chance").alias("taste", "chance")).select(
-        "taste", F.row_number().over(likeliest).alias("rank"), "weapon_id"
-    )
-    leaning = F.transform("leaning", lambda chance: F.round(chance, 9))
-    characters = leanings.select(
-        "character_id", "n_used", (F.array_position(leaning, F.array_max(leaning)) - 1).alias("taste")
-    )
+    chances = tastes.select("weapon_id", F.posexplode("log_chance").alias("taste", "chance"))
+    rankings = chances.select("taste", F.row_number().over(likeliest).alias("rank"), "weapon_id")
+    is_best = F.expr(_per_taste("fit[{k}] > best - 1e-9", n_tastes))
+    taste = (F.array_position(is_best, True) - 1).alias("taste")
+    characters = materialize(fits.select("character_id", "n_used", taste))
     # At most n_used weapons are struck off, so this many from the top always suffice.
     depth = F.col("n_used") + n_suggestions
+    best_first = Window.partitionBy("character_id").orderBy("rank")
     return (
         explode_range(characters, "rank", F.lit(1), depth)
         .join(rankings, ["taste", "rank"])
         .join(all_uses, use, "left")
         .fillna(False, ["used_before", "used_later"])
         .where("NOT used_before")
-        .withColumn("place", F.row_number().over(Window.partitionBy("character_id").orderBy("rank")))
+        .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= n_suggestions)
         .select("character_id", "place", "weapon_id", "used_later")
     )

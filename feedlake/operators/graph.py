@@ -5,13 +5,13 @@ one iteration at most. Whatever a node receives is summed before the shuffle, an
 hub are spread over several tasks.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from feedlake.session import cached
 from feedlake.sources.scratch import materialize, scratch_folder
 
 # A node with more links than this has them split into shares of about this size.
@@ -48,15 +48,10 @@ def _attach(links: DataFrame, nodes: DataFrame, end: str, value: Column) -> Data
     return links.join(nodes.select(F.col("node").alias(end), shares, value), [end, f"{end}_share"])
 
 
-@contextmanager
-def _partitioned_by_source(links: DataFrame, nodes: DataFrame) -> Iterator[DataFrame]:
-    """The links, shuffled and sorted once so that the iterations only move node values to them."""
+def _by_source(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links, shuffled and sorted. Once they are cached, iterations move only node values."""
     key = ["src", "src_share"]
-    placed = _with_share(links, nodes, "src").repartition(*key).sortWithinPartitions(*key)
-    try:
-        yield placed.persist()
-    finally:
-        placed.unpersist()
+    return _with_share(links, nodes, "src").repartition(*key).sortWithinPartitions(*key)
 
 
 def _receive(nodes: DataFrame, messages: DataFrame) -> DataFrame:
@@ -79,7 +74,7 @@ def page_rank(
         nodes = materialize(_nodes(links, links_per_share), work / "nodes")
         n_nodes = max(nodes.count(), 1)
         score = F.lit(1 / n_nodes)
-        with _partitioned_by_source(links, nodes) as placed:
+        with cached(_by_source(links, nodes)) as placed:
             for iteration in range(iterations):
                 per_weight = F.try_divide(score, "out_weight").alias("per_weight")
                 flows = _attach(placed, nodes, "src", per_weight).selectExpr(
@@ -107,7 +102,7 @@ def bradley_terry(
         nodes = materialize(_nodes(wins, links_per_share), work / "nodes")
         nodes = nodes.withColumn("strength", F.lit(1.0))
         strength = F.expr("(out_weight + 1) / (2 / (strength + 1) + received)")
-        with _partitioned_by_source(_with_share(wins, nodes, "dst"), nodes) as placed:
+        with cached(_by_source(_with_share(wins, nodes, "dst"), nodes)) as placed:
             for iteration in range(iterations):
                 duels = _attach(placed, nodes, "src", F.col("strength").alias("winner"))
                 duels = _attach(duels, nodes, "dst", F.col("strength").alias("loser"))

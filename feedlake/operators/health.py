@@ -67,14 +67,14 @@ def assign_batches(
     """Add `log_batch_id` and `batch_end` of the batch that holds each row's `received_at`.
 
     Rows in no batch drop out. Batches that ended by `closed_until` can't change, so their
-    stragglers join the first open one.
+    stragglers join the first open one; both columns are null if their run has none left.
     """
     own = batch_holding(epoch_seconds("received_at"))
     number = own if closed_until is None else F.greatest(own, batch_holding(F.lit(closed_until)))
     return (
         rows.join(schedules, "log_source")
-        .where((own >= 1) & (number <= F.col("last_batch")))
-        .select(*rows.columns, *_numbered(number))
+        .where(own.between(1, F.col("last_batch")))
+        .select(*rows.columns, *_numbered(F.when(number <= F.col("last_batch"), number)))
     )
 
 

@@ -7,7 +7,7 @@ from feedlake.functions.epoch import utc_date
 from feedlake.jobs.compaction import backfill, compact, compact_requests
 from feedlake.operators.merge import merge_events, packed_copies
 from feedlake.operators.packing import unpack
-from feedlake.plans.inputs import archive_copy, log_rows, new_archive, stored_log
+from feedlake.plans.inputs import archive_copy, log_rows, new_archive, read_table, stored_log
 from feedlake.plans.sql_parts import (
     EVENT,
     EVENT_DAY,
@@ -21,7 +21,6 @@ from feedlake.plans.sql_parts import (
 from feedlake.schema import ARCHIVE_PARTITIONS
 from feedlake.sources.archive import Archive
 from feedlake.sources.scratch import materialize
-from feedlake.sources.tables import read_table
 
 
 def _folder_sizes(archive: Archive) -> DataFrame:

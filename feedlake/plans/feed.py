@@ -88,7 +88,9 @@ def _field_failures(name: str, sql_type: str) -> str:
 
 
 CAST_FAILURES_SQL = f"WITH {DECODED} " + " UNION ALL ".join(
-    _field_failures(name, sql_type) for name, sql_type in EVENT_TYPES.items() if sql_type != "string"
+    _field_failures(name, sql_type)
+    for name, sql_type in EVENT_TYPES.items()
+    if sql_type != "string"
 )
 
 

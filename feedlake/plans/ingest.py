@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.epoch import epoch_seconds
 from feedlake.jobs.compaction import compact
-from feedlake.plans.inputs import message_rows, new_archive, run_rows
+from feedlake.plans.inputs import message_rows, new_archive, run_rows, stream_table
 from feedlake.plans.sql_parts import ASSESSED, EVENT, compacted, utc_day
 from feedlake.schema import MESSAGE_SCHEMA
 from feedlake.sources.event_log import EventLog
 from feedlake.sources.scratch import scratch_folder
-from feedlake.sources.tables import read_written, stream_files, stream_table, table_path
+from feedlake.sources.tables import read_written, stream_files, table_path
 from feedlake.streaming.ingest import END_OF_TIME, replay
 from feedlake.streaming.recorder import HEALTH_SCHEMA, OnDeadFeed, Recorder, life_name
 

@@ -6,7 +6,7 @@ The stored log spans days that arrive all at once, so its tables use periods of
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.functions.epoch import DAY
-from feedlake.plans.inputs import new_archive
+from feedlake.plans.inputs import new_archive, stream_table
 from feedlake.plans.sql_parts import (
     DECODED,
     EVENT,
@@ -19,7 +19,6 @@ from feedlake.plans.sql_parts import (
     total,
 )
 from feedlake.sources.scratch import scratch_folder
-from feedlake.sources.tables import stream_table
 from feedlake.streaming import players
 from feedlake.streaming.live_table import LiveTable
 from feedlake.streaming.merged import event_rates, live_archive, merged_feed

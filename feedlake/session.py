@@ -1,4 +1,4 @@
-"""Working with the caller's Spark session: temporary settings, caching and concurrent jobs."""
+"""Working with the caller's Spark session: settings, caching and concurrent jobs."""
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -9,6 +9,23 @@ from pyspark.util import inheritable_thread_target
 
 _CONCURRENT_JOBS = 8
 
+# Settings that suit wide, sparse events. They affect speed only.
+TUNING = {
+    # Fused into one generated method, a step over all 42 columns takes the JVM seconds to compile
+    # and runs several times slower meanwhile. Steps over fewer columns are still fused.
+    "spark.sql.codegen.maxFields": "40",
+    # An event compresses to about ten bytes, so even a file of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
+}
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give the session those `TUNING` settings that its owner has left unset, and return it."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:

@@ -25,19 +25,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the named tables of a data folder."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, split_backlog: bool = True
-) -> DataFrame:
-    """One of the named tables of a data folder as a stream of its files."""
-    location = Location(spark, table_path(data_dir, name))
-    return stream_files(location, TABLE_SCHEMAS[name], split_backlog=split_backlog)
-
-
 def stream_files(
     location: Location, columns: str, file_format: str = "parquet", split_backlog: bool = True
 ) -> DataFrame:

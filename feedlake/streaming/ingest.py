@@ -4,6 +4,7 @@
 messages that carry their logger and time of receipt, and cuts the batches by those times.
 """
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,8 @@ from feedlake.sources.tables import no_rows
 from feedlake.streaming.live_table import start_stream
 from feedlake.streaming.recorder import Recorder
 
+logger = logging.getLogger(__name__)
+
 END_OF_TIME = 2**53
 
 
@@ -72,13 +75,15 @@ def replay(
     recorder: Recorder,
     interval_seconds: int = DEFAULT_INTERVAL_SECONDS,
     complete_until: int | None = END_OF_TIME,
+    skew_seconds: int = 0,
 ) -> None:
     """Commit the batches of `runs` from all messages that the stream holds now, then return.
 
     Messages have `log_source`, `received_at` and `value`; `interval_seconds` serves the runs that
     have no interval of their own. Order within a micro-batch is free, but micro-batches should
-    follow each other in time: a batch closes once any later message has been read, and a
-    straggler is logged with its run's first open batch.
+    follow each other in time: a batch closes once any logger's message from `skew_seconds` after
+    its end has been read, so that should cover the differences between their clocks. A straggler
+    is logged with its run's first open batch, or reported if that run is over.
 
     `complete_until` is the epoch second before which no message is still to come, so that batches
     up to it close even if the feed fell silent. By default the capture is taken to be whole. Pass
@@ -102,9 +107,12 @@ def replay(
     def on_micro_batch(received: DataFrame, micro_batch: int) -> None:
         if recorder.has_seen(micro_batch):
             return
-        latest = F.greatest(F.max(epoch_seconds("received_at")), F.lit(closed_until()))
+        latest = F.max(epoch_seconds("received_at"))
+        settled = F.greatest(latest - skew_seconds, F.lit(closed_until()))
         with cached(decoded(received)) as arrived:
-            (until,) = arrived.agg(latest).first()
+            until, n_too_late = arrived.agg(settled, F.count_if(F.isnull("batch_end"))).first()
+            if n_too_late:
+                logger.warning("%d envelopes came after their run's last batch closed", n_too_late)
             rows = arrived.union(progress.table("open", arrived.schema))
             close(rows, until, micro_batch=micro_batch)
 

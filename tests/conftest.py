@@ -4,8 +4,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from feedlake.session import tuned
 from feedlake.sources.files import Location
 from tests.awkward import write_awkward_tables
+from tests.building import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +27,7 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
-    yield session
+    yield tuned(session)
     session.stop()
 
 
@@ -47,6 +49,11 @@ def awkward_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     return Location(spark, tmp_path)

@@ -7,7 +7,7 @@ import pytest
 
 from feedlake import Archive, EventLog
 from feedlake.cli import main
-from tests.building import HEARTBEAT, event_text, frame, logged, moment
+from tests.building import HEARTBEAT, MIDNIGHT, event_text, frame, logged, moment
 from tests.comparing import assert_same_rows
 
 
@@ -46,6 +46,26 @@ def test_the_archives_life_cycle(spark, tmp_path):
     assert EventLog(spark, tmp_path / "hourly").read().count() == 4
 
 
+@pytest.mark.parametrize(("options", "amounts"), [([], [0]), (["--unfinished-day"], [0, 30])])
+def test_follow_compacts_an_avro_log(spark, tmp_path, options, amounts):
+    times = {hour: MIDNIGHT + 3600 * hour for hour in (0, 30)}
+    rows = [logged("a", at, hour, timestamp=at, amount=hour) for hour, at in times.items()]
+    log, archive, state = (f"{tmp_path}/{name}" for name in ("log", "archive", "state"))
+    EventLog(spark, log).add_batches(frame(spark, "event_log", rows))
+    assert main(["follow", *options, log, archive, state]) == 0
+    assert_same_rows(Archive(spark, archive).read().select("amount"), zip(amounts))
+
+
+def test_a_query_is_written_or_shown(spark, awkward_dir, tmp_path, capsys):
+    assert main(["query", awkward_dir, "weapon_stats", "--output", f"{tmp_path}/out"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 9
+    assert main(["query", awkward_dir, "weapon_stats"]) == 0
+    assert "headshot_rate" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="0"):
+        main(["query", "--help"])
+    assert "weapon_stats\n    Every weapon's kills" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
@@ -53,6 +73,7 @@ def test_the_archives_life_cycle(spark, tmp_path):
         ["compact", "--grace-hours", "-1", "log"],
         ["stream", "--source", "text", "--interval", "0"],
         ["stream", "--source", "text", "--option", "path"],
+        ["query", "tables", "no_such_query", "--output"],
     ],
 )
 def test_bad_arguments_are_rejected_before_anything_is_written(tmp_path, arguments):

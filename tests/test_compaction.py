@@ -108,7 +108,7 @@ def test_files_are_gzip_and_hold_ordered_ranges_of_characters(spark, sample_dir,
             file = pq.ParquetFile(path)
             assert file.metadata.row_group(0).column(0).compression == "GZIP"
             for row in file.read(["character_id", "timestamp"]).to_pylist():
-                keys.append((row["character_id"] is not None, row["character_id"], row["timestamp"]))
+                keys.append((row["character_id"] is not None, *row.values()))
         assert all(before <= after for before, after in pairwise(keys))
     assert len(data_files(folder)) > len(Archive(spark, folder).folders_of([DAY]))
 

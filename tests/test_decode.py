@@ -31,7 +31,7 @@ ENVELOPES = {
 
 
 def test_each_text_gives_its_envelopes(spark):
-    messages = spark.createDataFrame([(text, text) for text in ENVELOPES], "text string, value string")
+    messages = spark.createDataFrame(list(ENVELOPES), "string").selectExpr("value AS text", "value")
     decoded = decode_envelopes(messages, typed=False).select("text", "position", "type", "amount")
     expected = [
         (text, position, *envelope)

@@ -78,4 +78,5 @@ def test_lag_quantiles_are_lags_near_the_right_rank(spark, data_dir):
         assert n == len(lags) and set(quantiles) <= set(lags)
         slack = 0.001 * n + 1
         for share, lag in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            assert bisect_left(lags, lag) + 1 - slack <= share * n <= bisect_right(lags, lag) + slack
+            first_rank, last_rank = bisect_left(lags, lag) + 1, bisect_right(lags, lag)
+            assert first_rank - slack <= share * n <= last_rank + slack

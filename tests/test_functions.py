@@ -1,3 +1,4 @@
+import json
 from datetime import date
 
 import pytest
@@ -5,6 +6,8 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.casts import lenient_cast
 from feedlake.functions.epoch import epoch_micros, epoch_seconds, floor_to, utc_date, utc_hour
+from feedlake.operators.decode import decode_envelopes
+from feedlake.schema import EVENT_TYPES
 from feedlake.session import setting
 from tests.comparing import assert_same_rows
 
@@ -30,6 +33,8 @@ CONVERSIONS = {
         "-9223372036854775808": -(2**63),
         "0" * 40 + "3": 3,
         "9223372036854775808": None,
+        "\x7f1": None,
+        " 1 ": 1,
     },
     "float": {
         " 1.5 ": 1.5,
@@ -58,6 +63,15 @@ def test_lenient_cast(spark, sql_type, ansi):
         assert_same_rows(texts.selectExpr("text", lenient_cast("text", sql_type)), expected.items())
 
 
+@pytest.mark.parametrize("sql_type", CONVERSIONS)
+def test_decoding_converts_alike_on_its_fast_and_its_lenient_path(spark, sql_type):
+    field = next(name for name in EVENT_TYPES if EVENT_TYPES[name] == sql_type)
+    expected = CONVERSIONS[sql_type]
+    rows = [(text, json.dumps({"payload": {field: text}}, ensure_ascii=False)) for text in expected]
+    decoded = decode_envelopes(spark.createDataFrame(rows, "text string, value string"))
+    assert_same_rows(decoded.select("text", field), expected.items())
+
+
 def test_days_and_hours_are_utc_and_round_down(spark):
     seconds = spark.sql("SELECT explode(array(-1, 0, 86399, 86400, 2147483647, NULL)) AS s")
     assert_same_rows(

@@ -135,7 +135,12 @@ def test_squads_are_found_despite_stray_links_and_a_bot(spark):
 
 @pytest.mark.parametrize(
     "query",
-    [combat.kill_graph_rank, combat.skill_ratings, combat.support_groups, combat.support_communities],
+    [
+        combat.kill_graph_rank,
+        combat.skill_ratings,
+        combat.support_groups,
+        combat.support_communities,
+    ],
 )
 def test_an_empty_archive_has_an_empty_network(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path)).count() == 0

@@ -45,8 +45,8 @@ class Job:
         self.folder, self.on_dead_feed = folder, on_dead_feed
         self.log = EventLog(folder.spark, folder / "log")
         self.messages = [
-            {"log_source": "run", "received_at": moment(START + 60 * minute + 15 * n), "value": text}
-            for minute, key in enumerate(minutes)
+            {"log_source": "run", "received_at": moment(START + 60 * at + 15 * n), "value": text}
+            for at, key in enumerate(minutes)
             for n, text in enumerate(MINUTES[key])
         ]
         end = moment(START + 60 * len(minutes) - 1)
@@ -56,7 +56,8 @@ class Job:
     def start(self, new_messages, complete_until=END_OF_TIME, **options):
         if new_messages:
             deliver(self.folder / "inbox", "feed_messages", new_messages)
-        recorder = Recorder(self.folder / "state", self.log, self.folder / "health", self.on_dead_feed)
+        state, health = self.folder / "state", self.folder / "health"
+        recorder = Recorder(state, self.log, health, self.on_dead_feed)
         stream = stream_files(self.folder / "inbox", MESSAGE_SCHEMA)
         replay(stream, self.runs, recorder, complete_until=complete_until, **options)
 
@@ -126,6 +127,23 @@ def test_a_straggler_joins_the_first_open_batch(folder):
     assert job.batch_sizes() == {1: 2, 2: 3, 3: 4}
 
 
+def test_batches_stay_open_for_the_allowed_skew(folder):
+    job = Job(folder, "+++")
+    straggler = job.messages.pop(5)
+    job.start(job.messages, complete_until=None, skew_seconds=60)
+    assert job.batch_sizes() == {1: 3}
+    job.start([straggler], skew_seconds=60)
+    assert job.batch_sizes() == {1: 3, 2: 3, 3: 3}
+
+
+def test_a_straggler_of_a_finished_run_is_reported(folder, caplog):
+    job = Job(folder, "+")
+    job.start(job.messages[:3])
+    job.start(job.messages[3:])
+    assert job.batch_sizes() == {1: 2}
+    assert "1 envelopes came after their run's last batch closed" in caplog.text
+
+
 def test_the_monitor_notices_silence_as_time_passes_and_goes_on(folder):
     job = Job(folder, "+______+", OnDeadFeed.CONTINUE)
     job.start(job.messages[:4], complete_until=START + 4 * 60)

@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from feedlake.functions.epoch import DAY
+from feedlake import Archive
+from feedlake.functions.epoch import DAY, HOUR
 from feedlake.plans import live
 from feedlake.schema import LOG_SCHEMA
 from feedlake.sources.partitioned import PartitionedTable
 from feedlake.sources.tables import TABLE_SCHEMAS, stream_files, table_path
-from feedlake.streaming import merged, online_state, players
+from feedlake.streaming import merged, online_state, players, sealing
 from tests.building import MIDNIGHT, data_files, deliver, logged
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.crashing import crash_at_call, crash_at_rename
@@ -75,3 +76,23 @@ def test_a_late_row_joins_two_sessions_and_touches_only_its_period(folder):
     assert_same_rows(catch_up(0, 900), [(1800, 3), (0, 1)])
     changed = before.items() ^ data_files(folder / "table").items()
     assert {name.split("/")[0] for name, _ in changed} == {f"period={MIDNIGHT}"}
+
+
+def test_a_day_is_sealed_once_by_the_logs_clock_also_across_a_crash(spark, folder):
+    def catch_up(*rows):
+        deliver(folder / "inbox", "event_log", list(rows))
+        stream = stream_files(folder / "inbox", LOG_SCHEMA)
+        sealing.start_sealing(stream, archive, folder / "state").awaitTermination()
+        return archive.read().select("amount", "_repeated")
+
+    def copy(source, hour, share=0.0, timestamp=MIDNIGHT):
+        at = MIDNIGHT + hour * HOUR
+        return logged(source, at, timestamp=timestamp, amount=1, faction_nc=share)
+
+    archive = Archive(spark, folder / "archive")
+    far_ahead, next_day = MIDNIGHT + 900 * DAY, MIDNIGHT + DAY
+    assert catch_up(copy("a", 0), copy("b", 0), copy("a", 1, timestamp=far_ahead)).isEmpty()
+    assert catch_up(copy("a", 24, -0.0), copy("a", 25), copy("a", 25, timestamp=next_day)).isEmpty()
+    with pytest.raises(StreamingQueryException), crash_at_rename(0):
+        catch_up(copy("a", 26, timestamp=next_day))
+    assert_same_rows(catch_up(*[copy("b", 23)] * 5), [(1, 2)])

@@ -1,12 +1,15 @@
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from feedlake import Archive, EventLog
+from feedlake.audits.archive_contents import audit_layout
 from feedlake.jobs.compaction import merged_days
 from feedlake.jobs.maintenance import consolidate_log, repair_archive, upsert_late_events
 from feedlake.plans.inputs import stored_log
-from tests.building import MIDNIGHT, archived, data_files, frame, logged
+from tests.building import DAY, MIDNIGHT, archived, arrow_table, data_files, frame, logged
 from tests.comparing import assert_same_rows
 from tests.crashing import Crash, crash_at_rename
 
@@ -92,6 +95,36 @@ def test_a_consolidated_log_holds_and_compacts_to_the_same_rows(spark, awkward_d
     assert_same_rows(merged_days(hourly, days), merged_days(log, days))
 
 
+def test_consolidating_again_rewrites_only_the_hours_that_grew(spark, folder):
+    def consolidate_with(*rows):
+        log.add_batches(frame(spark, "event_log", list(rows)))
+        return consolidate_log(log, folder / "hourly").select("log_hour", "n_rows")
+
+    log = EventLog(spark, folder / "log")
+    consolidate_with(logged("a", MIDNIGHT, 1), logged("a", MIDNIGHT + 3600, 2))
+    before = data_files(folder / "hourly")
+    assert_same_rows(consolidate_with(logged("a", MIDNIGHT + 3660, 3)), [(0, 1), (1, 2)])
+    unchanged = before.keys() & data_files(folder / "hourly").keys()
+    assert [name.split("/")[1] for name in unchanged] == ["log_hour=0"]
+
+
+def test_the_layout_audit_finds_extra_files_and_disorder(spark, folder):
+    assert audit_layout(Archive(spark, folder / "absent")).isEmpty()
+    archive = filled_archive(spark, folder)
+    rows = [archived(MIDNIGHT, world_id=1, character_id=id_) for id_ in (None, 2, 1, 3, None)]
+    disordered = arrow_table("event_archive", rows).drop(["world_id", "date"])
+    pq.write_table(disordered, f"{folder}/world_id=1/date={DAY}/part-foreign.parquet")
+
+    def findings():
+        return audit_layout(archive).select("world_id", "n_files", "n_rows", "n_misplaced")
+
+    assert_same_rows(findings(), [(None, 1, 3, 0), (1, 2, 6, 2), (10, 1, 2, 0)])
+    n_bytes = sum(Path(folder.path, name).stat().st_size for name in data_files(folder))
+    assert sum(row.n_bytes for row in audit_layout(archive).collect()) == n_bytes
+    archive.replace(archive.read([f"world_id=1/date={DAY}"]))
+    assert_same_rows(findings().where("world_id = 1").drop("n_files"), [(1, 6, 0)])
+
+
 @pytest.mark.parametrize("target", ["log", "log/inside", "other/.."])
 def test_a_log_is_not_consolidated_onto_itself(spark, folder, target):
     with pytest.raises(ValueError, match="apart"):

@@ -6,8 +6,15 @@ from operator import or_
 import pytest
 from pyspark.sql import functions as F
 
-from feedlake.operators.merge import merge_sources
-from tests.comparing import assert_same_rows
+from feedlake.operators.merge import merge_events, merge_sources
+from feedlake.operators.packing import pack, unpack
+from feedlake.plans.audits import logger_cover_order
+from feedlake.plans.sql_parts import EVENT
+from feedlake.schema import EVENT_TYPES
+from feedlake.session import setting
+from feedlake.sources.archive import cluster_events
+from tests.building import MIDNIGHT, archived, frame, logged, write_tables
+from tests.comparing import assert_same_rows, bag, sql_rows
 
 COLUMNS = "name string, score float, origin string"
 
@@ -41,7 +48,8 @@ def test_copying_or_renaming_sources_changes_nothing(spark):
 
 def test_null_nan_and_both_zeros_are_each_one_value(spark):
     nan = float("nan")
-    rows = [(None, score, "x") for score in (None, None, nan, -nan, 0.0, -0.0)] + [(None, -0.0, "y")]
+    rows = [(None, score, "x") for score in (None, None, nan, -nan, 0.0, -0.0)]
+    rows.append((None, -0.0, "y"))
     result = merged(spark, rows, cluster=lambda counts: counts.repartitionByRange(4, "score"))
     assert_same_rows(result, [(None, None, 2), (None, nan, 2), (None, 0.0, 2)])
 
@@ -50,3 +58,48 @@ def test_a_subset_is_merged_on_its_own(spark):
     rows = [("a", 1.0, "x")] * 3 + [("a", 1.0, "y")] * 2 + [("b", 1.0, "x")]
     result = merged(spark, rows, without_x=F.col("origin") != "x")
     assert_same_rows(result, [("a", 1.0, 3, 2), ("b", 1.0, 1, 0)])
+
+
+def test_packing_keeps_every_column_apart(spark):
+    empty_values = {"string": "", "boolean": False, "float": 0.0, "int": 0, "bigint": 0}
+    events = [{}, *({name: empty_values[sql_type]} for name, sql_type in EVENT_TYPES.items())]
+    log = frame(spark, "event_log", [logged("a", MIDNIGHT, **event) for event in events])
+    assert unpack(pack(log)).dtypes == log.dtypes
+    assert_same_rows(unpack(pack(log).repartition(2)), log)
+    assert_same_rows(merge_events(log).select("_repeated"), [(1,)] * len(events))
+
+
+def test_packed_events_are_equal_with_either_zero_and_any_nan(spark):
+    nan = float("nan")
+    rows = [logged("a", MIDNIGHT, faction_nc=share) for share in (0.0, -0.0, nan, -nan, nan)]
+    result = merge_events(frame(spark, "event_log", rows))
+    assert_same_rows(result.select("faction_nc", "_repeated"), [(0.0, 2), (nan, 3)])
+
+
+def test_one_second_of_one_character_is_spread_over_all_tasks(spark):
+    rows = [archived(MIDNIGHT, world_id=1, character_id=7, item_id=n) for n in range(4000)]
+    clustered = cluster_events(pack(frame(spark, "event_archive", rows)))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        sizes = bag(clustered.select(F.spark_partition_id()))
+    assert len(sizes) == 8 and max(sizes.values()) < len(rows) / 5
+
+
+def brute_cover_order(data_dir):
+    held = {}
+    rows = sql_rows(f"SELECT log_source, {EVENT} FROM event_log", data_dir)
+    for (source, *event), n in bag(rows).items():
+        held.setdefault(source, Counter())[tuple(event)] = n
+    covered, steps = Counter(), []
+    while gains := [(-n, name) for name, own in held.items() if (n := (own - covered).total())]:
+        loss, best = min(gains)
+        covered |= held[best]
+        steps.append((len(steps) + 1, best, -loss, covered.total()))
+    return steps
+
+
+def test_loggers_are_ordered_by_what_each_adds(spark, awkward_dir, empty_dir, tmp_path):
+    holdings = {"b": [1, 1, 2], "a": [1, 2, 3], "copy": [1, 2, 3], "c": [4]}
+    rows = [logged(name, MIDNIGHT, amount=n) for name, own in holdings.items() for n in own]
+    for data_dir in (write_tables(tmp_path, event_log=rows), awkward_dir, empty_dir):
+        assert_same_rows(logger_cover_order(spark, data_dir), brute_cover_order(data_dir))
+    assert [step[1] for step in brute_cover_order(tmp_path)] == ["a", "b", "c"]

@@ -48,7 +48,8 @@ def test_scans_equal_plain_windows_whatever_the_block_width(spark, block_width):
 
 
 def test_a_scan_computes_its_input_once(spark):
-    seconds = spark.range(1000).groupBy((F.col("id") % 300).alias("time")).agg(F.sum("id"), F.max("id"))
+    time = (F.col("id") % 300).alias("time")
+    seconds = spark.range(1000).groupBy(time).agg(F.sum("id"), F.max("id"))
     scanned = ordered.scan_in_order(
         seconds.toDF("time", "total", "other"), [], "time", 10, so_far=ordered.running_sum("total")
     )

@@ -1,9 +1,11 @@
 """Every query that SQL can state gives the columns, types and rows of its statement."""
 
+from functools import partial
+
 import pytest
 
 from feedlake.plans.catalog import named_queries, statement_of
-from tests.building import write_tables
+from feedlake.session import run_together
 from tests.comparing import assert_matches_sql
 
 STATED = [
@@ -12,16 +14,12 @@ STATED = [
     if (sql := statement_of(query))
 ]
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), STATED)
-
-
-def test_on_sample_tables(spark, sample_dir, query, sql):
-    assert assert_matches_sql(query(spark, sample_dir), sql, sample_dir) > 0
-
-
-def test_on_awkward_tables(spark, awkward_dir, query, sql):
-    assert assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir) > 0
 
+@pytest.mark.parametrize(("query", "sql"), STATED)
+def test_on_sample_awkward_and_empty_tables(spark, sample_dir, awkward_dir, empty_dir, query, sql):
+    def matching_rows(data_dir):
+        return assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
-def test_on_empty_tables(spark, tmp_path, query, sql):
-    assert_matches_sql(query(spark, write_tables(tmp_path)), sql, tmp_path)
+    checks = [partial(matching_rows, tables) for tables in (sample_dir, awkward_dir, empty_dir)]
+    n_sample, n_awkward, _ = run_together(spark, checks)
+    assert n_sample > 0 and n_awkward > 0

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from feedlake.session import run_together, setting
+from feedlake.session import TUNING, run_together, setting, tuned
 from feedlake.sources.files import WorkFolder
 from feedlake.sources.scratch import materialize, scratch_folder
 
@@ -44,3 +44,10 @@ def test_a_setting_is_restored_after_concurrent_use(spark):
 
     assert run_together(spark, [count_tuned] * 12) == [5] * 12
     assert spark.conf.get(key) == before
+
+
+def test_tuning_leaves_the_owners_settings_alone(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.maxFields", "77")
+    settings = {key: tuned(session).conf.get(key) for key in TUNING}
+    assert settings == TUNING | {"spark.sql.codegen.maxFields": "77"}
