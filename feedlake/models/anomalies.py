@@ -1,15 +1,15 @@
 """Hours in which the log looks unlike the archive: too thin, too full or short of some kind.
 
 The heartbeat rule passes a feed that has lost half its events or all of one kind. Here every
-world and hour is compared with its usual volume and mix. Deviations are measured between square
-roots, which evens out the noise of busy and quiet hours, and are scaled by how much the archive's
-own hours deviate.
+world and hour is compared with its usual volume and mix, allowing for how the game as a whole has
+drifted since. Deviations are measured between square roots, which evens out the noise of busy and
+quiet hours, and are scaled by how much the archive's own hours deviate.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.epoch import HOUR
+from feedlake.functions.epoch import HOUR, utc_date
 from feedlake.functions.events import EVENT_KINDS, EXPECTED_WORLDS, is_kind
 from feedlake.models.volume import WORLD_HOUR, hourly_volume, with_usual_volume, world_hours
 from feedlake.operators.merge import merge_events
@@ -19,6 +19,8 @@ from feedlake.sources.scratch import materialize
 _POISSON_SPREAD = 0.5
 # Nine tenths of a normal distribution lie within this many standard deviations.
 _NINE_TENTHS = 1.645
+# A kind's share may drift by up to this factor; beyond it, even a lasting change is a fault.
+_MAX_MIX_DRIFT = 3
 
 _ALL_KINDS = "all"
 
@@ -27,8 +29,8 @@ def _kind() -> Column:
     return F.when(is_kind(*EVENT_KINDS), F.col("event_name")).otherwise("other").alias("kind")
 
 
-def _deviations(counts: DataFrame, history: DataFrame) -> DataFrame:
-    """Per origin, world, hour and kind: `n`, `n_expected` and the `deviation` between them.
+def _expectations(counts: DataFrame, history: DataFrame) -> DataFrame:
+    """Per origin, world, hour and kind: `n`, and `n_expected` going by the history.
 
     All kinds together are expected at the hour's usual volume, and each single kind at its usual
     share of what the hour actually holds.
@@ -51,10 +53,27 @@ def _deviations(counts: DataFrame, history: DataFrame) -> DataFrame:
         .join(shares, ["world_id", "kind"], "left")
         .fillna(0, ["n", "share"])
         .select(*hour, "kind", n.alias("n"), expected.alias("n_expected"))
-        .withColumn("deviation", F.sqrt("n") - F.sqrt("n_expected"))
     )
 
 
+def _allow_for_drift(logged: DataFrame) -> DataFrame:
+    """Scale `n_expected` by `drift`, the change that most of the log's worlds and days share.
+
+    No fault adds volume everywhere, so all growth is believed. A general decline is not.
+    """
+    ratio = F.coalesce(F.median("ratio"), F.lit(1.0))
+    drift = F.when(F.col("kind") == _ALL_KINDS, F.greatest(ratio, F.lit(1))).otherwise(
+        F.least(F.greatest(ratio, F.lit(1 / _MAX_MIX_DRIFT)), F.lit(_MAX_MIX_DRIFT))
+    )
+    drifts = (
+        logged.groupBy("kind", "world_id", utc_date("hour_start"))
+        .agg(F.try_divide(F.sum("n"), F.sum("n_expected")).alias("ratio"))
+        .groupBy("kind")
+        .agg(drift.alias("drift"))
+    )
+    return logged.join(drifts, "kind").withColumn("n_expected", F.expr("n_expected * drift"))
+
+
 def _whole_hours(log: DataFrame) -> tuple[int, int]:
     """The span of the log in epoch seconds, less the hours in which it begins and ends."""
     logged = (F.unix_date("log_date").cast("bigint") * 24 + F.col("log_hour")) * HOUR
@@ -77,17 +96,20 @@ def score_log_hours(log: DataFrame, archive: DataFrame, threshold: float = 4) ->
     counts = materialize(
         logged.withColumn("is_log", F.lit(True)).union(stored.withColumn("is_log", F.lit(False)))
     )
-    deviations = materialize(_deviations(counts, counts.where("NOT is_log")))
+    hours = materialize(_expectations(counts, counts.where("NOT is_log")))
 
-    usual_spread = F.percentile(F.abs("deviation"), 0.9) / _NINE_TENTHS
+    deviation = F.sqrt("n") - F.sqrt("n_expected")
+    usual_spread = F.percentile(F.abs(deviation), 0.9) / _NINE_TENTHS
     spreads = (
-        deviations.where("NOT is_log")
+        hours.where("NOT is_log")
         .groupBy("world_id", "kind")
         .agg(F.greatest(usual_spread, F.lit(_POISSON_SPREAD)).alias("spread"))
     )
-    score = F.col("deviation") / F.col("spread")
     is_total = F.col("kind") == _ALL_KINDS
-    oddness = F.when(~is_total & (score != 0), F.struct(F.abs(score), "kind"))
+    # Events come in bursts, so a feed that has grown also swings more widely than the archive.
+    growth = F.max(F.when(is_total, F.col("drift"))).over(Window.partitionBy(*WORLD_HOUR))
+    score = deviation / F.col("spread") / F.sqrt(growth)
+    oddness = F.when(~is_total & (F.col("score") != 0), F.struct(F.abs("score"), "kind"))
     is_low = F.col("volume_score") <= -threshold
     anomaly = (
         F.when(is_low & (F.col("n_events") == 0), "silent")
@@ -96,15 +118,16 @@ def score_log_hours(log: DataFrame, archive: DataFrame, threshold: float = 4) ->
         .when(F.abs("mix_score") >= threshold, "mix")
     )
     return (
-        deviations.where("is_log")
+        _allow_for_drift(hours.where("is_log"))
         .join(spreads, ["world_id", "kind"], "left")
+        .withColumn("score", score)
         .groupBy(*WORLD_HOUR)
         .agg(
             F.max(F.when(is_total, F.col("n"))).alias("n_events"),
             F.max(F.when(is_total, F.col("n_expected"))).alias("n_expected"),
-            F.max(F.when(is_total, score)).alias("volume_score"),
+            F.max(F.when(is_total, F.col("score"))).alias("volume_score"),
             F.max_by("kind", oddness).alias("odd_kind"),
-            F.max_by(score, oddness).alias("mix_score"),
+            F.max_by("score", oddness).alias("mix_score"),
         )
         .withColumns({"anomaly": anomaly, "is_anomaly": anomaly.isNotNull()})
     )

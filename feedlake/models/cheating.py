@@ -38,7 +38,11 @@ def _presence(archive: DataFrame) -> DataFrame:
             F.max(F.when(is_kind("RankUp"), F.col("battle_rank"))).alias("battle_rank"),
         )
         .groupBy("character_id")
-        .agg(F.max("battle_rank").alias("battle_rank"), F.avg("hours").alias("hours_per_day"))
+        .agg(
+            F.max("battle_rank").alias("battle_rank"),
+            F.avg("hours").alias("hours_per_day"),
+            F.count("*").alias("n_days"),
+        )
     )
 
 
@@ -94,7 +98,8 @@ def score_characters(archive: DataFrame) -> DataFrame:
     signs = {
         "headshot": f"(n_headshots - peer_headshots) / (n_aimed + {_PRIOR_WEIGHT})",
         "pace": f"ln((n_kills + {_PRIOR_WEIGHT}) / (peer_kills + {_PRIOR_WEIGHT}))",
-        "activity": "hours_per_day",
+        # One added idle day keeps a single long session from counting as a habit.
+        "activity": "hours_per_day * n_days / (n_days + 1)",
     }
     measured = materialize(
         presence.join(_combat(archive, presence), "character_id", "left").withColumns(

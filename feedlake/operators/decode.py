@@ -13,12 +13,8 @@ from pyspark.sql import functions as F
 from feedlake.functions.casts import lenient_cast, needs_no_leniency
 from feedlake.schema import EVENT_COLUMNS, EVENT_TYPES
 
-# The parser answers both a payload that is no object and a syntax error inside a field with a
-# null field. Only those rare messages are parsed again, strictly, to tell the two apart.
-_IS_READABLE = """
-    forall(_parsed, e -> e.type IS NOT NULL AND e.service IS NOT NULL AND e.payload IS NOT NULL)
-    OR forall(_parsed, e -> e IS NOT NULL) AND from_json(value, 'array<struct<>>') IS NOT NULL
-"""
+# A plain message is a single object that fits the schema.
+_IS_PLAIN = "startswith(value, '{') AND lone.misfit IS NULL"
 
 
 def _is_routed(envelope: Column | None, message_type: str) -> Column:
@@ -46,41 +42,68 @@ def _use_all_cores(messages: DataFrame) -> DataFrame:
     if messages.isStreaming:
         return messages
     cores = messages.sparkSession.sparkContext.defaultParallelism
-    return messages.repartition(cores) if messages.rdd.getNumPartitions() * 2 <= cores else messages
+    return messages.repartition(cores) if messages.rdd.getNumPartitions() < cores else messages
+
+
+def _envelope_fields(payload_type: str) -> str:
+    return f"type string, service string, payload {payload_type}"
 
 
-def _envelope_type(payload_type: str) -> str:
-    return f"struct<type: string, service: string, payload: {payload_type}>"
+def _envelope(parsed: str, payload: str) -> str:
+    return f"struct({parsed}.type AS type, {parsed}.service AS service, {payload} AS payload)"
 
 
-def _with_parsed(messages: DataFrame, payload_type: str) -> DataFrame:
-    envelope = _envelope_type(payload_type)
-    # The array parser accepts a lone object too, but sets itself up anew for each of them.
-    lone_object = F.when(F.col("value").startswith("{"), F.array(F.from_json("value", envelope)))
-    parsed = lone_object.otherwise(F.from_json("value", f"array<{envelope}>"))
-    return _use_all_cores(messages).withColumn("_parsed", parsed)
+def _parse_lone_objects(messages: DataFrame, payload_type: str) -> DataFrame:
+    """Add `lone`: the text parsed as one object. A plain message needs no other parse."""
+    schema = f"{_envelope_fields(payload_type)}, misfit string"
+    lone = F.from_json("value", schema, {"columnNameOfCorruptRecord": "misfit"})
+    return _use_all_cores(messages).withColumn("lone", F.when(F.col("value").startswith("{"), lone))
 
 
-def _converted(fields: Sequence[str]) -> str:
-    """SQL for the parsed envelopes with their payload `fields` converted to the event types."""
-    payload_type = f"struct<{', '.join(f'{name}: {EVENT_TYPES[name]}' for name in fields)}>"
+def _any_envelopes(payload_type: str) -> str:
+    """SQL for the envelopes of any text, plain or not; null if it is unreadable.
+
+    Spark's parser skips over whatever goes wrong inside a field, be it a syntax error or a payload
+    that is no object. So the syntax is checked by a parse without fields, and the kind of payload
+    by one that reads it as text.
+    """
+    payload = "if(startswith(raw.payload, '{'), parsed.payload, NULL)"
+    return f"""
+        CASE WHEN forall(from_json(value, 'array<struct<>>'), item -> item IS NOT NULL)
+        THEN zip_with(
+            from_json(value, 'array<struct<{_envelope_fields(payload_type)}>>'),
+            from_json(value, 'array<struct<payload string>>'),
+            (parsed, raw) -> {_envelope("parsed", payload)}
+        ) END
+    """
+
+
+def _text_envelopes(payload_type: str) -> Column:
+    plain = _envelope("lone", "lone.payload")
+    return F.expr(f"if({_IS_PLAIN}, array({plain}), {_any_envelopes(payload_type)})")
+
+
+def _typed_envelopes(fields: Sequence[str]) -> Column:
+    types = ", ".join(f"{name} {EVENT_TYPES[name]}" for name in fields)
     values = ", ".join(
         f"{lenient_cast(f'e.payload.{name}', EVENT_TYPES[name])} AS {name}" for name in fields
     )
-    return f"""if(
-        {needs_no_leniency("value")},
-        try_cast(_parsed AS array<{_envelope_type(payload_type)}>),
-        transform(
-            _parsed, e -> struct(e.type AS type, e.service AS service, struct({values}) AS payload)
-        )
-    )"""
+    strict = _envelope("lone", f"try_cast(lone.payload AS struct<{types}>)")
+    lenient = _envelope("e", f"struct({values})")
+    return F.expr(
+        f"""
+        CASE WHEN {_IS_PLAIN} AND {needs_no_leniency("value")} THEN array({strict})
+             WHEN {_IS_PLAIN} THEN transform(array(lone), e -> {lenient})
+             ELSE transform({_any_envelopes(text_payload(fields))}, e -> {lenient}) END
+        """
+    )
 
 
 def parse_messages(messages: DataFrame, payload_type: str) -> DataFrame:
     """Add `envelopes`: the array of (type, service, payload) in `value`, null if unreadable."""
     # As the output of a generator, the parse can't be copied into the filters of later steps.
-    envelopes = F.expr(f"explode(array(if({_IS_READABLE}, _parsed, NULL))) AS envelopes")
-    return _with_parsed(messages, payload_type).select(*messages.columns, envelopes)
+    envelopes = F.explode(F.array(_text_envelopes(payload_type))).alias("envelopes")
+    return _parse_lone_objects(messages, payload_type).select(*messages.columns, envelopes)
 
 
 def decode_envelopes(
@@ -94,11 +117,11 @@ def decode_envelopes(
     The fields are converted to their event types, or left as text unless `typed`. With
     `keep_unreadable`, a message without envelopes stays as one row with a null `position`.
     """
-    envelopes = F.expr(f"if({_IS_READABLE}, {_converted(fields) if typed else '_parsed'}, NULL)")
+    envelopes = _typed_envelopes(fields) if typed else _text_envelopes(text_payload(fields))
     explode = F.posexplode_outer if keep_unreadable else F.posexplode
     kept = [name for name in messages.columns if name != "value"]
     return (
-        _with_parsed(messages, text_payload(fields))
+        _parse_lone_objects(messages, text_payload(fields))
         .select(*kept, explode(envelopes).alias("position", "envelope"))
         .select(*kept, "position", "envelope.type", "envelope.service", "envelope.payload.*")
     )

@@ -1,5 +1,8 @@
 """The messages here are made up for the tests, and the broken ones are broken on purpose."""
 
+import json
+import random
+
 from feedlake.operators.decode import decode_envelopes, service_events
 from feedlake.schema import EVENT_TYPES
 from tests.building import HEARTBEAT, event_text
@@ -15,6 +18,9 @@ ENVELOPES = {
     '{"Type":"a","payload":{"Amount":"1"}}': [(None, None)],
     '{"payload":"{\\"amount\\":1}","type":"a"}': [("a", None)],
     '[{"payload":[{"amount":1}],"type":"a"},{"type":"b"}]': [("a", None), ("b", None)],
+    '{"payload":{"amount":"1"},"type":"a","payload":7}': [("a", None)],
+    '{"misfit":"x","type":"a"}': [("a", None)],
+    ' {"type":"a"}': [("a", None)],
     "{}": [(None, None)],
     None: [],
     " ": [],
@@ -26,21 +32,71 @@ ENVELOPES = {
     '[[{"type":"a"}]]': [],
     '{"type":"a","payload":{"amount":"1"': [],
     '{"type":"a","payload":{"amount":tru}}': [],
+    '{"type":"a","service":"b","payload":{"amount":{:}}}': [],
     '{"type":"a","payload":{"amount":"\\q"}}': [],
 }
 
 
-def test_each_text_gives_its_envelopes(spark):
-    messages = spark.createDataFrame(list(ENVELOPES), "string").selectExpr("value AS text", "value")
+def assert_decodes(spark, cases):
+    messages = spark.createDataFrame(list(cases), "string").selectExpr("value AS text", "value")
     decoded = decode_envelopes(messages, typed=False).select("text", "position", "type", "amount")
     expected = [
         (text, position, *envelope)
-        for text, envelopes in ENVELOPES.items()
+        for text, envelopes in cases.items()
         for position, envelope in enumerate(envelopes)
     ]
     assert_same_rows(decoded, expected)
 
 
+def test_each_text_gives_its_envelopes(spark):
+    assert_decodes(spark, ENVELOPES)
+
+
+def random_message(rng):
+    """A message with odd values and repeated keys; more often than not, it is then damaged."""
+    leaves = ['"1"', '"é\\n"', '""', "2", "true", "null", "[]", "[1]", "{}", '{"a":1}']
+
+    def members(keys, most):
+        chosen = rng.choices(keys, k=rng.randrange(most + 1))
+        return "{" + ",".join(f'"{key}":{value(key)}' for key in chosen) + "}"
+
+    def value(key):
+        is_object = key == "payload" and rng.random() < 0.8
+        return members(["amount", "other"], 3) if is_object else rng.choice(leaves)
+
+    envelopes = [members(["type", "service", "payload", "other"], 5) for _ in range(2)]
+    text = envelopes[0] if rng.random() < 0.8 else f"[{','.join(envelopes)}]"
+    at = rng.randrange(len(text))
+    head, tail = text[:at], text[at:]
+    stray = rng.choice('{}[]",:\\\nx')
+    return rng.choice([text, text, head, head + tail[1:], head + stray + tail])
+
+
+def strictly_decoded(text):
+    """The envelopes that Python's parser finds; None if more text follows a complete value."""
+
+    def as_text(holder, key):
+        leaf = holder.get(key) if isinstance(holder, dict) else None
+        is_text = leaf is None or isinstance(leaf, str)
+        return leaf if is_text else json.dumps(leaf, separators=",:", ensure_ascii=False)
+
+    try:
+        parsed = json.loads(text)
+    except ValueError as error:
+        return None if "Extra data" in str(error) else []
+    items = parsed if isinstance(parsed, list) else [parsed]
+    if not all(isinstance(item, dict) for item in items):
+        return []
+    return [(as_text(item, "type"), as_text(item.get("payload"), "amount")) for item in items]
+
+
+def test_damaged_texts_decode_as_with_a_strict_parser(spark):
+    rng = random.Random(1)
+    texts = [random_message(rng) for _ in range(30_000)]
+    decoded = {text: strictly_decoded(text) for text in texts}
+    assert_decodes(spark, {text: found for text, found in decoded.items() if found is not None})
+
+
 def test_unreadable_messages_can_be_kept(spark):
     messages = spark.createDataFrame(["[]", "cut {", HEARTBEAT], "string")
     decoded = decode_envelopes(messages, [], keep_unreadable=True)
@@ -57,4 +113,6 @@ def test_only_service_events_become_typed_rows(spark):
 
 def test_filters_do_not_multiply_the_parsing(spark):
     events = service_events(spark.createDataFrame([HEARTBEAT], "string")).where("amount > 1")
-    assert final_plan(events).count("from_json(ArrayType(StructType(StructField(type") == 1
+    plan = final_plan(events)
+    assert plan.count("from_json(StructField(type") == 1
+    assert plan.count("from_json(ArrayType(StructType(StructField(type") == 1

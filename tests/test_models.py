@@ -182,12 +182,15 @@ def test_weapon_suggestions_run_short_only_with_the_catalogue(spark, tmp_path):
     assert checked_weapon_hits(suggestions, data_dir)[0] == 1
 
 
-def test_degraded_hours_are_flagged_and_redundancy_is_not(spark):
+@pytest.mark.parametrize(("growth", "logins"), [(1, 3), (2.5, 1.4)])
+def test_degraded_hours_are_flagged_and_redundancy_and_drift_are_not(spark, growth, logins):
     rng = random.Random(6)
 
     def hour_of_events(world, hour):
-        size = round(rng.gauss(120 if hour % 24 < 12 else 60, 6))
-        kinds = rng.choices(["Experience", "Death", "Login", None], [10, 6, 3, 1], k=size)
+        scale, login_weight = (1, 3) if hour < 0 else (growth, logins)
+        size = round(scale * rng.gauss(120 if hour % 24 < 12 else 60, 6))
+        weights = {"Experience": 10, "Death": 6, "Login": login_weight, None: 1}
+        kinds = rng.choices(list(weights), weights.values(), k=size)
         start = MIDNIGHT + 3600 * hour
         return [
             {"world_id": world, "timestamp": start + n, "event_name": kind}
@@ -234,6 +237,7 @@ def test_cheats_are_ranked_and_honest_snipers_are_not(spark):
     rows += career(1, weapon=1, aim=0.85)
     rows += career(2, weapon=1, aim=0.2, n_kills=400, pause=5)
     rows += [archived(MIDNIGHT + 3600 * hour, character_id=3) for hour in range(72)]
+    rows += [archived(MIDNIGHT + 3600 * hour, character_id=7) for hour in range(11)]
     rows += career(4, weapon=1, aim=1, n_kills=3) + [kill(MIDNIGHT, 5, 6), kill(MIDNIGHT, 0, None)]
 
     suspects = rank_suspects(frame(spark, "event_archive", rows)).orderBy("place").collect()
