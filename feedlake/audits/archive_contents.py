@@ -8,7 +8,7 @@ from feedlake.functions.events import EXPECTED_WORLDS, sum_if
 from feedlake.operators.health import BAD_BATCH_LIMIT, DEFAULT_INTERVAL_SECONDS
 from feedlake.operators.merge import compare_with_stored, packed_copies
 from feedlake.operators.ordered import gaps_between
-from feedlake.operators.packing import PACKED_COLUMNS, pack, packed_event
+from feedlake.operators.packing import PACKED_COLUMNS, look_up, pack
 from feedlake.schema import ARCHIVE_PARTITIONS
 from feedlake.sources.archive import Archive
 from feedlake.sources.scratch import materialize
@@ -89,11 +89,9 @@ def expendable_hours(log: DataFrame, archive: DataFrame) -> DataFrame:
     hour = ["log_date", "log_hour"]
     compared = compare_with_stored(log.where("timestamp IS NOT NULL"), archive)
     lacking = pack(compared.where("log_count > coalesce(stored_count, 0)"))
-    needed = materialize(lacking.select(packed_event(), F.lit(True).alias("is_needed")))
+    needed = materialize(lacking.select(*PACKED_COLUMNS, F.lit(True).alias("is_needed")))
     return (
-        packed_copies(log, *hour)
-        .select(packed_event(), *hour, "timestamp", "_repeated")
-        .join(needed, "event", "left")
+        look_up(packed_copies(log, *hour), needed, "is_needed")
         .groupBy(*hour)
         .agg(
             F.sum("_repeated").alias("n_rows"),

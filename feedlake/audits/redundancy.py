@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.epoch import HOUR, floor_to
 from feedlake.functions.events import sum_if
 from feedlake.operators.merge import merge_events, packed_copies
-from feedlake.operators.packing import PACKED_COLUMNS
+from feedlake.operators.packing import PACKED_COLUMNS, event_hash
 from feedlake.operators.ranges import explode_range
 from feedlake.sources.scratch import materialize
 
@@ -28,10 +28,9 @@ def holdings(log: DataFrame, *by: Column) -> DataFrame:
     bounded by the number of loggers however many rows the event has.
     """
     holders = F.collect_list(F.struct("log_source", F.col("_repeated").alias("copies")))
-    # A leading hash lets the sort tell events apart without comparing their columns.
     return (
         packed_copies(log)
-        .withColumn("event_hash", F.xxhash64(*PACKED_COLUMNS))
+        .select("*", event_hash())
         .groupBy("event_hash", *PACKED_COLUMNS)
         .agg(F.sort_array(holders).alias("holders"))
         .groupBy(*by, "holders")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.epoch import DAY, MICROS_PER_SECOND, MINUTE, epoch_micros, floor_div
 from feedlake.operators.decode import decode_envelopes, is_heartbeat, service_events
-from feedlake.operators.ordered import previous, running_sum, scan_in_order
+from feedlake.operators.ordered import previous, remaining_sum, running_sum, scan_in_order
 
 LAG_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
@@ -71,16 +71,17 @@ def clock_offsets(messages: DataFrame) -> DataFrame:
         .groupBy(*pair, (F.col("us_b") - F.col("us_a")).alias("offset"))
         .agg(F.count("*").alias("n"))
     )
-    totals = histogram.groupBy(*pair).agg(
-        F.sum("n").alias("n_shared"),
-        F.min("offset").alias("min_us"),
-        F.max("offset").alias("max_us"),
-    )
+    sums = {"at_most": running_sum("n"), "at_least": remaining_sum("n")}
+    reaches_half = F.col("at_most") >= F.col("at_least") - F.col("n")
     return (
-        scan_in_order(histogram, pair, "offset", MICROS_PER_SECOND, up_to=running_sum("n"))
-        .join(totals, pair)
-        .where("(n_shared + 1) div 2 BETWEEN up_to - n + 1 AND up_to")
-        .select(*pair, "n_shared", F.col("offset").alias("median_us"), "min_us", "max_us")
+        scan_in_order(histogram, pair, "offset", MICROS_PER_SECOND, **sums)
+        .groupBy(*pair)
+        .agg(
+            F.sum("n").alias("n_shared"),
+            F.min(F.when(reaches_half, F.col("offset"))).alias("median_us"),
+            F.min("offset").alias("min_us"),
+            F.max("offset").alias("max_us"),
+        )
     )
 
 

@@ -22,8 +22,8 @@ def floor_to(value: Column | str, step: Column | int) -> Column:
 
 
 def floor_div(value: Column | str, step: Column | int) -> Column:
-    """Integer division toward minus infinity, exact for values of up to 53 bits."""
-    return F.floor(_as_long(value) / step)
+    """Integer division toward minus infinity."""
+    return F.call_function("div", floor_to(value, step), F.lit(step))
 
 
 def utc_date(seconds: Column | str) -> Column:

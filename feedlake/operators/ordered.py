@@ -51,6 +51,11 @@ def running_sum(value: Column | str) -> Scan:
     return Scan(value, F.sum, lambda name, _order: F.sum(name))
 
 
+def remaining_sum(value: Column | str) -> Scan:
+    """The sum from this row, included, to the last."""
+    return Scan(value, F.sum, lambda name, _order: F.sum(name), backward=True)
+
+
 def running_max(value: Column | str) -> Scan:
     """The greatest value up to and including this row."""
     return Scan(value, F.max, lambda name, _order: F.max(name))

@@ -41,9 +41,21 @@ def pack(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*_PLAIN, *(_folded(*struct) for struct in _STRUCTS.items()), *others)
 
 
-def packed_event() -> Column:
-    """A packed row's event as one column, `event`, to join on: in structs, null equals null."""
-    return F.struct(*PACKED_COLUMNS).alias("event")
+def event_hash() -> Column:
+    """A hash of a packed event. As the first key of a sort, it spares comparing the columns."""
+    return F.xxhash64(*PACKED_COLUMNS).alias("event_hash")
+
+
+def look_up(rows: DataFrame, notes: DataFrame, note: str) -> DataFrame:
+    """Add to packed `rows` the column `note` of the equal event in packed `notes`, else null."""
+    # Unlike single columns, structs are equal where both hold null.
+    key = [event_hash(), F.struct(*PACKED_COLUMNS).alias("event")]
+    others = [name for name in rows.columns if name not in PACKED_COLUMNS]
+    return (
+        rows.select(*key, *others)
+        .join(notes.select(*key, note), ["event_hash", "event"], "left")
+        .select("event.*", *others, note)
+    )
 
 
 def unpack(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlake.jobs.exports import sample_characters, split_by_kind
 from feedlake.jobs.maintenance import consolidate_log, repair_archive, upsert_late_events
-from feedlake.operators.packing import pack, packed_event, unpack
+from feedlake.operators.packing import look_up, pack, unpack
 from feedlake.plans.inputs import archive_copy, archive_rows, new_archive, stored_log
 from feedlake.plans.sql_parts import EVENT, merged, total
 from feedlake.schema import EVENT_COLUMNS
@@ -17,12 +17,7 @@ from feedlake.sources.tables import no_rows
 
 def _with_note(stored: DataFrame, changes: DataFrame, note: str, default: int | str) -> DataFrame:
     """Add the column `note` of the changed events to the stored ones."""
-    return unpack(
-        pack(stored)
-        .select(packed_event(), "_repeated", "date")
-        .join(pack(changes).select(packed_event(), note), "event", "left")
-        .select("event.*", "_repeated", "date", F.coalesce(note, F.lit(default)).alias(note))
-    )
+    return unpack(look_up(pack(stored), pack(changes), note)).fillna({note: default})
 
 
 def late_event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from feedlake.functions.epoch import (
 from feedlake.operators.decode import service_events
 from feedlake.operators.merge import count_per_source, packed_copies
 from feedlake.operators.ordered import running_sum, scan_in_order
-from feedlake.operators.packing import PACKED_COLUMNS, pack, unpack
+from feedlake.operators.packing import PACKED_COLUMNS, event_hash, pack, unpack
 from feedlake.operators.ranges import cut_range, explode_chunks
 from feedlake.schema import ARCHIVE_ORDER, ARCHIVE_PARTITIONS
 from feedlake.sources.archive import COMPRESSION
@@ -97,10 +97,9 @@ def merged_feed(period_seconds: int = HOUR) -> LiveTable:
         return counts.withColumn("period", floor_to("timestamp", period_seconds))
 
     def combine(partials: DataFrame) -> DataFrame:
-        # A leading hash lets sorts tell events apart without comparing their columns.
         event = ["event_hash", *PACKED_COLUMNS, "period"]
         receipts = (
-            partials.withColumn("event_hash", F.xxhash64(*PACKED_COLUMNS))
+            partials.select("*", event_hash())
             .groupBy(*event, "log_source", "heard_us")
             .agg(F.sum("_repeated").alias("copies"))
         )

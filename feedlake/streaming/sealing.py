@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.functions.epoch import DAY, HOUR, floor_to, utc_date
 from feedlake.operators.packing import PACKED_COLUMNS, pack, unpack
+from feedlake.session import setting
 from feedlake.sources.archive import Archive
 from feedlake.sources.event_log import GRACE_HOURS, hours_into_event_day, is_on_time
 from feedlake.sources.files import Location
@@ -51,6 +52,8 @@ def start_sealing(
     """
 
     def store(days: DataFrame, _micro_batch: int) -> None:
-        archive.add(days)
+        # A stateful stream turns adaptive execution off, but the writer needs it to size files.
+        with setting(days.sparkSession, "spark.sql.adaptive.enabled", "true"):
+            archive.add(days)
 
     return start_stream(sealed_events(log), store, checkpoint, interval_seconds)

@@ -59,7 +59,25 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir) -> int:
     return len(rows)
 
 
+def _executed_plan(result: DataFrame):
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan()
+
+
 def final_plan(result: DataFrame) -> str:
     """Run the query and return the physical plan that Spark ended up with."""
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return _executed_plan(result).toString().split("== Initial Plan ==")[0]
+
+
+def shuffle_sizes(result: DataFrame) -> list[list[int]]:
+    """Run the query and return the bytes in each partition of each of its shuffles."""
+    sizes, pending = [], [_executed_plan(result).executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "ShuffleQueryStage":
+            sizes.append(list(node.mapStats().get().bytesByPartitionId()))
+        if node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += map(node.children().apply, range(node.children().size()))
+    return sizes

@@ -90,9 +90,14 @@ def test_days_and_hours_are_utc_and_round_down(spark):
 def test_a_time_that_the_sessions_zone_skips_is_still_read_as_utc(spark):
     times = spark.sql(
         "VALUES (TIMESTAMP_NTZ '2024-03-10 02:30:00.000001'),"
+        " (TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'),"
         " (TIMESTAMP_NTZ '1969-12-31 23:59:59.999999') AS times(t)"
     )
     assert_same_rows(
         times.select(epoch_micros("t"), epoch_seconds("t")),
-        [(1_710_037_800_000_001, 1_710_037_800), (-1, -1)],
+        [
+            (1_710_037_800_000_001, 1_710_037_800),
+            (253_402_300_799_999_999, 253_402_300_799),
+            (-1, -1),
+        ],
     )

@@ -1,12 +1,16 @@
-"""Every query that SQL can state gives the columns, types and rows of its statement."""
+"""Every query that SQL can state gives the columns, types and rows of its statement.
 
+It does so inside the JVM and without pairing all rows of two tables.
+"""
+
+import re
 from functools import partial
 
 import pytest
 
 from feedlake.plans.catalog import named_queries, statement_of
 from feedlake.session import run_together
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, final_plan
 
 STATED = [
     pytest.param(query, sql, id=name)
@@ -18,7 +22,10 @@ STATED = [
 @pytest.mark.parametrize(("query", "sql"), STATED)
 def test_on_sample_awkward_and_empty_tables(spark, sample_dir, awkward_dir, empty_dir, query, sql):
     def matching_rows(data_dir):
-        return assert_matches_sql(query(spark, data_dir), sql, data_dir)
+        result = query(spark, data_dir)
+        n_rows = assert_matches_sql(result, sql, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", final_plan(result))
+        return n_rows
 
     checks = [partial(matching_rows, tables) for tables in (sample_dir, awkward_dir, empty_dir)]
     n_sample, n_awkward, _ = run_together(spark, checks)
