@@ -70,14 +70,15 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _upsert_late(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge events into the archive that were logged after their day was compacted."""
-    result = upsert_late_events(EventLog(spark, args.log), Archive(spark, args.archive))
+    result = upsert_late_events(EventLog(spark, args.log), Archive(spark, args.archive), args.days)
     logger.info("inserted or raised %d events", result.changes.count())
     return SUCCESS
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> int:
     """Give each event one row again in days that were appended more than once."""
-    logger.info("repaired %d events", repair_archive(Archive(spark, args.archive)).count())
+    doubled = repair_archive(Archive(spark, args.archive), args.days)
+    logger.info("repaired %d events", doubled.count())
     return SUCCESS
 
 
@@ -143,13 +144,17 @@ def _add_stream_options(stream: argparse.ArgumentParser) -> None:
     stream.add_argument("--on-dead-feed", choices=list(OnDeadFeed), default=OnDeadFeed.STOP)
 
 
-def _add_compact_options(compaction: argparse.ArgumentParser) -> None:
-    compaction.add_argument(
+def _add_date_option(job: argparse.ArgumentParser, default: str) -> None:
+    job.add_argument(
         "--date",
         action="append",
         metavar="yyyy-MM-dd",
-        help=f"a UTC day, up to {MAX_DATES} times (default: yesterday)",
+        help=f"a UTC day, up to {MAX_DATES} times (default: {default})",
     )
+
+
+def _add_compact_options(compaction: argparse.ArgumentParser) -> None:
+    _add_date_option(compaction, "yesterday")
     compaction.add_argument(
         "--replace", action="store_true", help="replace the days' stored rows instead of appending"
     )
@@ -184,6 +189,8 @@ def _add_query_options(query: argparse.ArgumentParser) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedlake")
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
+    parser.set_defaults(date=None, days=None)
     commands = parser.add_subparsers(required=True, metavar="job")
 
     def command(name: str, job: Callable, *locations: str) -> argparse.ArgumentParser:
@@ -197,8 +204,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_compact_options(command("compact", _compact, "log", "archive"))
     _add_follow_options(command("follow", _follow, "log", "archive", "checkpoint"))
     command("backfill", _backfill, "log", "archive")
-    command("upsert-late", _upsert_late, "log", "archive")
-    command("repair", _repair, "archive")
+    _add_date_option(command("upsert-late", _upsert_late, "log", "archive"), "all")
+    _add_date_option(command("repair", _repair, "archive"), "all")
     command("consolidate", _consolidate, "log", "target")
     _add_query_options(command("query", _query, "tables"))
     return parser
@@ -208,11 +215,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name. Returns 1 if a day was refused or the feed died."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.job is _compact:
+    if args.date or args.job is _compact:
         try:
             args.days = parse_days(args.date, datetime.now(UTC).date())
         except ValueError as error:
             parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("feedlake").setLevel(logging.INFO)
-    return args.job(tuned(SparkSession.builder.appName("feedlake").getOrCreate()), args)
+    builder = SparkSession.builder.appName("feedlake").config("spark.ui.enabled", args.spark_ui)
+    return args.job(tuned(builder.getOrCreate()), args)

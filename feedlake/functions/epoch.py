@@ -1,5 +1,6 @@
 """UTC time as plain epoch arithmetic, so that no result depends on the session's time zone."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
@@ -49,3 +50,12 @@ def epoch_seconds(name: str) -> Column:
 def day_start(day: date) -> int:
     """Epoch seconds of the first moment of a UTC day."""
     return (day - date(1970, 1, 1)).days * DAY
+
+
+def lies_in_days(seconds: str, days: Collection[date]) -> Column:
+    """The column of epoch seconds lies in one of some UTC days."""
+    if not days:
+        return F.lit(False)
+    # The range repeats the date filter in a form that file readers can use.
+    in_range = F.col(seconds).between(day_start(min(days)), day_start(max(days)) + DAY - 1)
+    return in_range & utc_date(seconds).isin(sorted(days))

@@ -1,12 +1,13 @@
 """Upkeep of stored tables: late events, doubled days and the log's many small files."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.epoch import DAY, day_start, utc_date
+from feedlake.functions.epoch import lies_in_days, utc_date
 from feedlake.operators.merge import compare_with_stored
 from feedlake.operators.packing import PACKED_COLUMNS, pack, unpack
 from feedlake.schema import ARCHIVE_PARTITIONS, EVENT_COLUMNS, LOG_PARTITIONS, LOG_SCHEMA
@@ -28,18 +29,19 @@ class Upsert:
     changes: DataFrame
 
 
-def upsert_late_events(log: EventLog, archive: Archive) -> Upsert:
+def upsert_late_events(
+    log: EventLog, archive: Archive, only_days: Collection[date] | None = None
+) -> Upsert:
     """Bring archived days up to what the log now knows about them, however late it was logged.
 
     An event that the archive lacks is 'inserted', and one that the log has more often is
     'raised'. Counts are never added up, so applying the same log again changes nothing. Only the
-    folders that change are rewritten, with one row per event.
+    folders that change are rewritten, with one row per event. `only_days` limits the work.
     """
     archive.recover()
-    archived = sorted(archive.days())
-    archived_until = day_start(archived[-1]) + DAY if archived else 0
+    archived = [day for day in archive.days() if only_days is None or day in only_days]
     event_day = utc_date("timestamp")
-    late = log.read().where((F.col("timestamp") < archived_until) & event_day.isin(archived))
+    late = log.read().where(lies_in_days("timestamp", archived))
     days = sorted(day for (day,) in late.select(event_day).distinct().collect())
 
     outcome = (
@@ -60,18 +62,18 @@ def upsert_late_events(log: EventLog, archive: Archive) -> Upsert:
     return Upsert(days, events.where("outcome <> 'kept'").drop("n_stored"))
 
 
-def repair_archive(archive: Archive) -> DataFrame:
+def repair_archive(archive: Archive, only_days: Collection[date] | None = None) -> DataFrame:
     """Give each event one row again, with the greatest of its stored counts.
 
     Only folders that hold an event twice are rewritten. Returns those events, each with the
-    number of rows it had as `n_stored`.
+    number of rows it had as `n_stored`. `only_days` limits the search.
     """
     archive.recover()
+    stored = archive.read(None if only_days is None else archive.folders_of(only_days))
     # Equal events have equal hashes, so a narrow shuffle clears the sound folders. The few
     # others are then compared value by value.
     suspects = (
-        archive.read()
-        .groupBy(*ARCHIVE_PARTITIONS, "timestamp", F.xxhash64(*EVENT_COLUMNS))
+        stored.groupBy(*ARCHIVE_PARTITIONS, "timestamp", F.xxhash64(*EVENT_COLUMNS))
         .count()
         .where("count > 1")
     )

@@ -9,7 +9,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.epoch import DAY, day_start, floor_div, utc_date
+from feedlake.functions.epoch import DAY, floor_div, lies_in_days
 from feedlake.schema import EVENT_COLUMNS, LOG_COLUMNS, LOG_PARTITIONS, LOG_SCHEMA
 from feedlake.sources.files import Location
 from feedlake.sources.partitioned import PartitionedTable
@@ -21,6 +21,9 @@ FILE_FORMATS = {"avro": "org.apache.spark.sql.avro.AvroFileFormat", "parquet": "
 # How long after the end of its day an event may be logged and still be compacted.
 GRACE_HOURS = 1
 
+# The names that Spark's readers don't skip.
+_VISIBLE = "[^_.]*"
+
 
 def hours_into_event_day() -> Column:
     """Hours from the start of the event's UTC day to the hour in which the row was logged."""
@@ -64,7 +67,7 @@ class _LogFolders:
             place = Location(self.root.spark, path)
             if suffix in FILE_FORMATS and place.is_file():
                 return suffix
-            pending += [f"{path}/{name}" for name in place.glob("[^_.]*")]
+            pending += [f"{path}/{name}" for name in place.glob(_VISIBLE)]
         return None
 
     def _dates_matching(self, pattern: str) -> set[date]:
@@ -111,7 +114,9 @@ class _LogTable:
 
 
 def _open(root: Location) -> _LogFolders | _LogTable:
-    return _LogTable(root) if root.is_file() or root.glob("*.parquet") else _LogFolders(root)
+    entries = root.glob(_VISIBLE)
+    is_flat = entries and not any(name.startswith("log_date=") for name in entries)
+    return _LogTable(root) if is_flat or root.is_file() else _LogFolders(root)
 
 
 class EventLog:
@@ -159,14 +164,9 @@ class EventLog:
             for hour in range(24 + grace_hours):
                 log_date = day + timedelta(days=hour // 24)
                 last_hours[log_date] = max(hour % 24, last_hours.get(log_date, 0))
-        starts = [day_start(day) for day in days]
-        # The range repeats the date filter in a form that file readers can use.
-        in_range = F.col("timestamp").between(
-            min(starts, default=0), max(starts, default=0) + DAY - 1
-        )
         return (
             self._read(last_hours)
-            .where(in_range & utc_date("timestamp").isin(list(days)) & is_on_time(grace_hours))
+            .where(lies_in_days("timestamp", days) & is_on_time(grace_hours))
             .selectExpr(*EVENT_COLUMNS, "log_source")
         )
 

@@ -87,7 +87,8 @@ class PartitionedTable:
         self._write(rows, rewrite / "new", clustered)
         new_files = self._files_in(rewrite / "new")
         affected = {file.rpartition("/")[0] for file in new_files}.union(drop)
-        (rewrite / "pending.json").write_json(sorted(affected.intersection(self.folders())))
+        outgoing = [folder for folder in sorted(affected) if (self.root / folder).exists()]
+        (rewrite / "pending.json").write_json(outgoing)
         self._swap(rewrite)
 
         superseded = self._files_in(rewrite / "old")

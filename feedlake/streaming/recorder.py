@@ -106,8 +106,7 @@ class Recorder:
         if self._log:
             writes.append(partial(self._log.add_batches, self._log_rows(envelopes, current)))
         if self._health:
-            numbered = current.withColumn("step", F.lit(self.progress.next_step))
-            writes.append(partial(self._health.add, numbered))
+            writes.append(partial(self._store_health, current))
         new_alerts, *_ = run_together(step.spark, [partial(self._report, current), *writes])
 
         n_alerts = self.progress.values.get("n_alerts", 0) + new_alerts
@@ -157,6 +156,11 @@ class Recorder:
             .select(*PACKED_COLUMNS, "folder.*")
         )
 
+    def _store_health(self, health: DataFrame) -> None:
+        # After a crash the same step may close other batches, so its last attempt is what counts.
+        step = self.progress.next_step
+        self._health.replace(health.withColumn("step", F.lit(step)), drop=[f"step={step}"])
+
     def _report(self, health: DataFrame) -> int:
         """Warn of each bad batch and raise the alarm for each dead feed; return their number."""
         n_alerts = 0

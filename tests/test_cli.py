@@ -40,6 +40,10 @@ def test_the_archives_life_cycle(spark, tmp_path):
     assert_same_rows(stored(), [(1,), (1,), (2,)])
 
     log_event(today, 4, today - 2 * 86400, 7)
+    assert main(["repair", dates[1], archive]) == main(["upsert-late", dates[1], log, archive]) == 0
+    assert_same_rows(stored(), [(1,), (1,), (2,)])
+    assert main(["repair", dates[0], archive]) == 0
+    assert_same_rows(stored(), [(1,), (2,)])
     assert main(["repair", archive]) == main(["upsert-late", log, archive]) == 0
     assert_same_rows(stored(), [(1,), (2,), (7,)])
     assert main(["consolidate", log, f"{tmp_path}/hourly"]) == 0

@@ -8,6 +8,8 @@ import pytest
 from feedlake import Archive, EventLog
 from feedlake.jobs.compaction import backfill, compact, compact_requests, merged_days, parse_days
 from feedlake.plans.inputs import stored_log
+from feedlake.schema import LOG_PARTITIONS
+from feedlake.sources.event_log import FILE_FORMATS
 from tests.building import DAY, MIDNIGHT, archived, data_files, day, frame, logged, moment
 from tests.comparing import assert_same_rows, final_plan
 from tests.crashing import Crash, crash_at_rename
@@ -79,6 +81,24 @@ def test_only_the_day_and_its_grace_hour_are_listed(log):
     }
 
 
+def test_batches_that_plain_spark_saved_one_by_one_are_compacted(spark, folder):
+    event = logged("a", MIDNIGHT, timestamp=MIDNIGHT, world_id=1, amount=1)
+    batches = {(DAY, "00", 1): [], (DAY, "09", 2): [event], (day(1), "00", 3): [event]}
+    for (log_date, hour, batch), rows in batches.items():
+        path = f"{folder}/log/log_date={log_date}/log_hour={hour}/log_source=a/log_batch_id={batch}"
+        frame(spark, "event_log", rows).drop(*LOG_PARTITIONS).write.save(path, FILE_FORMATS["avro"])
+    archive = Archive(spark, folder / "archive")
+    compact(EventLog(spark, folder / "log"), archive)
+    assert_same_rows(stored(archive), [(1, 1, 2, DAY)])
+
+
+def test_a_flat_export_of_the_log_compacts_alike(spark, log, folder):
+    log.read().repartition(2).write.parquet(f"{folder}/export")
+    export = EventLog(spark, folder / "export")
+    assert export.finished_days() == log.finished_days()
+    assert_same_rows(merged_days(export, [DAY]), merged_days(log, [DAY]))
+
+
 def test_appending_leaves_stored_files_alone(spark, log, folder):
     archive = Archive(spark, folder)
     compact(log, archive, [DAY])

@@ -25,7 +25,7 @@ from tests.building import (
     moment,
 )
 from tests.comparing import assert_same_rows
-from tests.crashing import crash_at_call
+from tests.crashing import Crash, crash_at_call
 
 START = MIDNIGHT - 120
 
@@ -153,6 +153,14 @@ def test_the_monitor_notices_silence_as_time_passes_and_goes_on(folder):
     assert job.health("bad_streak") == [0, 1, 2, 3, 4, 5, 6, 0]
 
 
+def test_the_health_table_stays_whole_if_closing_on_silence_crashes(folder):
+    job = Job(folder, "+__++", OnDeadFeed.CONTINUE)
+    with pytest.raises(Crash), crash_at_call(Progress, "finish_step", 1):
+        job.start(job.messages[:4], complete_until=START + 2 * 60)
+    job.start(job.messages[4:])
+    assert job.health("bad_streak") == [0, 1, 2, 0, 0]
+
+
 def test_each_life_gets_a_new_name_and_fresh_counters(folder):
     job = Job(folder, "+hhhhh" "h___h" "h+", OnDeadFeed.RELAUNCH)
     job.start(job.messages[:23], complete_until=None)
@@ -165,7 +173,8 @@ def test_each_life_gets_a_new_name_and_fresh_counters(folder):
     assert sorted(lives.values()) == [sorted(batches * 3) for batches in expected]
 
 
-def test_a_live_logger_stops_on_silence_and_stays_stopped(spark, folder):
+@pytest.mark.parametrize("crash_after", [0, 1, 2])
+def test_a_live_logger_stops_on_silence_and_stays_stopped(spark, folder, crash_after):
     inbox = Path(folder.path, "inbox")
     inbox.mkdir()
     (inbox / "feed.txt").write_text("\n".join(MINUTES["+"]))
@@ -175,7 +184,8 @@ def test_a_live_logger_stops_on_silence_and_stays_stopped(spark, folder):
         recorder = Recorder(folder / "state", log, folder / "health", bad_limit=3)
         return record(spark.readStream.text(str(inbox)), recorder, interval_seconds=1)
 
-    with pytest.raises(StreamingQueryException), crash_at_call(Progress, "finish_step", 2):
+    crash = crash_at_call(Progress, "finish_step", crash_after)
+    with pytest.raises(StreamingQueryException), crash:
         run()
     source = run()
     assert run() == source

@@ -30,6 +30,7 @@ def test_scans_equal_plain_windows_whatever_the_block_width(spark, block_width):
         "time",
         block_width,
         total=ordered.running_sum("value"),
+        rest=ordered.remaining_sum("value"),
         peak=ordered.running_max("value"),
         latest=ordered.latest("value"),
         previous=ordered.previous("value"),
@@ -39,6 +40,7 @@ def test_scans_equal_plain_windows_whatever_the_block_width(spark, block_width):
     expected = rows.select(
         "*",
         F.sum("value").over(window),
+        F.sum("value").over(window.rowsBetween(0, Window.unboundedFollowing)),
         F.max("value").over(window),
         F.last("value", True).over(window),
         F.last("value", True).over(window.rowsBetween(Window.unboundedPreceding, -1)),
