@@ -51,7 +51,10 @@ def _attach(links: DataFrame, nodes: DataFrame, end: str, value: Column) -> Data
 def _by_source(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """The links, shuffled and sorted. Once they are cached, iterations move only node values."""
     key = ["src", "src_share"]
-    return _with_share(links, nodes, "src").repartition(*key).sortWithinPartitions(*key)
+    # Spark doesn't merge the small partitions of cached data, and each costs a task per iteration.
+    at_most = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(links.count() // LINKS_PER_SHARE + 1, at_most)
+    return _with_share(links, nodes, "src").repartition(n_tasks, *key).sortWithinPartitions(*key)
 
 
 def _receive(nodes: DataFrame, messages: DataFrame) -> DataFrame:

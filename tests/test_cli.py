@@ -1,5 +1,6 @@
 """The feed here is made up for the tests."""
 
+import re
 import time
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 
 from feedlake import Archive, EventLog
 from feedlake.cli import main
+from feedlake.plans.catalog import named_queries
 from tests.building import HEARTBEAT, MIDNIGHT, event_text, frame, logged, moment
 from tests.comparing import assert_same_rows
 
@@ -70,6 +72,11 @@ def test_a_query_is_written_or_shown(spark, awkward_dir, tmp_path, capsys):
     assert "weapon_stats\n    Every weapon's kills" in capsys.readouterr().out
 
 
+def test_the_guide_lists_every_query():
+    guide = Path(__file__).parents[1] / "QUERIES.md"
+    assert sorted(re.findall(r"(?m)^\| `(\w+)` \|", guide.read_text())) == sorted(named_queries())
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
