@@ -11,12 +11,14 @@ from feedlake.jobs.compaction import MAX_DATES, backfill, compact, parse_days
 from feedlake.jobs.maintenance import consolidate_log, repair_archive, upsert_late_events
 from feedlake.operators.health import BAD_BATCH_LIMIT, DEFAULT_INTERVAL_SECONDS
 from feedlake.plans.catalog import named_queries
+from feedlake.schema import MESSAGE_SCHEMA, RUN_SCHEMA
 from feedlake.session import tuned
 from feedlake.sources.archive import Archive
 from feedlake.sources.event_log import FILE_FORMATS, GRACE_HOURS, EventLog
 from feedlake.sources.files import Location
 from feedlake.sources.scratch import scratch_folder
-from feedlake.streaming.ingest import record
+from feedlake.sources.tables import stream_files
+from feedlake.streaming.ingest import record, replay
 from feedlake.streaming.merged import live_archive
 from feedlake.streaming.recorder import OnDeadFeed, Recorder
 from feedlake.streaming.sealing import start_sealing
@@ -27,20 +29,32 @@ SUCCESS = 0
 NEEDS_ATTENTION = 1
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Log a live feed in batches, until it looks dead."""
-    recorder = Recorder(
+def _recorder(spark: SparkSession, args: argparse.Namespace) -> Recorder:
+    return Recorder(
         Location(spark, args.checkpoint or scratch_folder(spark, "logger")),
         EventLog(spark, args.log, file_format=args.log_format),
         Location(spark, args.health_table) if args.health_table else None,
         args.on_dead_feed,
         args.bad_limit,
     )
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Log a live feed in batches, until it looks dead."""
+    recorder = _recorder(spark, args)
     messages = spark.readStream.format(args.source).options(**dict(args.option)).load()
     record(messages, recorder, args.interval)
     return NEEDS_ATTENTION if recorder.has_stopped_a_run() else SUCCESS
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Log a stored capture of the feed as its loggers would have."""
+    recorder = _recorder(spark, args)
+    messages = stream_files(Location(spark, args.messages), MESSAGE_SCHEMA, split_backlog=False)
+    replay(messages, spark.read.schema(RUN_SCHEMA).parquet(args.runs), recorder, args.interval)
+    return NEEDS_ATTENTION if recorder.has_stopped_a_run() else SUCCESS
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge whole days of the log into the archive."""
     log, archive = EventLog(spark, args.log), Archive(spark, args.archive)
@@ -126,22 +140,26 @@ def _add_stream_options(stream: argparse.ArgumentParser) -> None:
         metavar="KEY=VALUE",
         help="an option of the source; may be repeated",
     )
-    stream.add_argument(
+    _add_logger_options(stream)
+
+
+def _add_logger_options(job: argparse.ArgumentParser) -> None:
+    job.add_argument(
         "--interval",
         type=_at_least(1),
         default=DEFAULT_INTERVAL_SECONDS,
         help="seconds between commits (default: %(default)s)",
     )
-    stream.add_argument("--checkpoint", help="where to keep progress (default: start a new run)")
-    stream.add_argument("--health-table", help="where to write one row per batch")
-    stream.add_argument("--log-format", choices=list(FILE_FORMATS), default="avro")
-    stream.add_argument(
+    job.add_argument("--checkpoint", help="where to keep progress (default: start a new run)")
+    job.add_argument("--health-table", help="where to write one row per batch")
+    job.add_argument("--log-format", choices=list(FILE_FORMATS), default="avro")
+    job.add_argument(
         "--bad-limit",
         type=_at_least(1),
         default=BAD_BATCH_LIMIT,
         help="bad batches in a row that mean a dead feed (default: %(default)s)",
     )
-    stream.add_argument("--on-dead-feed", choices=list(OnDeadFeed), default=OnDeadFeed.STOP)
+    job.add_argument("--on-dead-feed", choices=list(OnDeadFeed), default=OnDeadFeed.STOP)
 
 
 def _add_date_option(job: argparse.ArgumentParser, default: str) -> None:
@@ -201,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     _add_stream_options(command("stream", _stream, "log"))
+    _add_logger_options(command("replay", _replay, "messages", "runs", "log"))
     _add_compact_options(command("compact", _compact, "log", "archive"))
     _add_follow_options(command("follow", _follow, "log", "archive", "checkpoint"))
     command("backfill", _backfill, "log", "archive")

@@ -20,7 +20,9 @@ from feedlake.sources.event_log import GRACE_HOURS, EventLog
 
 logger = logging.getLogger(__name__)
 
+# The most dates that one call may name.
 MAX_DATES = 1000
+
 BACKFILL_DAYS_PER_STEP = 7
 
 

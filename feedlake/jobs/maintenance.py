@@ -11,7 +11,7 @@ from feedlake.functions.epoch import lies_in_days, utc_date
 from feedlake.operators.merge import compare_with_stored
 from feedlake.operators.packing import PACKED_COLUMNS, pack, unpack
 from feedlake.schema import ARCHIVE_PARTITIONS, EVENT_COLUMNS, LOG_PARTITIONS, LOG_SCHEMA
-from feedlake.sources.archive import Archive, folders_holding
+from feedlake.sources.archive import Archive, folder_name, folders_holding
 from feedlake.sources.event_log import EventLog
 from feedlake.sources.files import Location
 from feedlake.sources.partitioned import PartitionedTable
@@ -90,11 +90,8 @@ def repair_archive(archive: Archive, only_days: Collection[date] | None = None)
 
 def _rewrite_folders(archive: Archive, events: DataFrame, changed: DataFrame) -> None:
     """Store `events`, but only in the folders that hold one of the `changed` events."""
-    if changed.isEmpty():
-        return
-    folder = F.struct(*ARCHIVE_PARTITIONS).alias("folder")
-    folders = changed.select(folder).distinct()
-    archive.replace(events.select("*", folder).join(folders, "folder", "left_semi"))
+    if folders := folders_holding(changed):
+        archive.replace(events.where(folder_name().isin(folders)))
 
 
 def consolidate_log(log: EventLog, target: Location) -> DataFrame:

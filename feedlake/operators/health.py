@@ -13,6 +13,7 @@ from feedlake.functions.events import EXPECTED_WORLDS
 from feedlake.operators.decode import decode_envelopes, is_heartbeat, is_service_event
 from feedlake.operators.ranges import explode_range
 
+# The commit interval, the missing worlds that spoil a batch, and the bad streak that ends a run.
 DEFAULT_INTERVAL_SECONDS = 60
 MISSING_WORLDS_LIMIT = 2
 BAD_BATCH_LIMIT = 5

@@ -25,12 +25,16 @@ def cluster_events(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange(*dict.fromkeys([*ARCHIVE_ORDER, *PACKED_COLUMNS]))
 
 
+def folder_name() -> Column:
+    """The name of the archive folder that a row belongs in."""
+    world = F.coalesce(F.col("world_id").cast("string"), F.lit(_NULL_FOLDER_VALUE))
+    return F.concat(F.lit("world_id="), world, F.lit("/date="), F.col("date").cast("string"))
+
+
 def folders_holding(rows: DataFrame) -> list[str]:
     """The names of the archive folders that `rows` belong in."""
-    return [
-        f"world_id={_NULL_FOLDER_VALUE if world is None else world}/date={day}"
-        for world, day in rows.select(*ARCHIVE_PARTITIONS).distinct().collect()
-    ]
+    folders = rows.select(*ARCHIVE_PARTITIONS).distinct()
+    return [name for (name,) in folders.select(folder_name()).collect()]
 
 
 def _day_of(folder: str) -> date:

@@ -4,7 +4,8 @@ Spark's stateful operators offer a choice between a watermark, which drops late
 that grows for ever. Events here come days late, so the state is kept as files instead: each
 micro-batch is reduced to partial results by period of event time, and the periods it touches are
 computed afresh from their partial results. A trigger costs as much as those periods, whatever the
-length of the history, and executors hold nothing in between.
+length of the history, and executors hold nothing in between. Every period that occurs gets a
+folder, so a feed with widely scattered false timestamps is best served by long periods.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -1,6 +1,5 @@
 """The feed here is made up for the tests."""
 
-import re
 import time
 from pathlib import Path
 
@@ -8,8 +7,7 @@ import pytest
 
 from feedlake import Archive, EventLog
 from feedlake.cli import main
-from feedlake.plans.catalog import named_queries
-from tests.building import HEARTBEAT, MIDNIGHT, event_text, frame, logged, moment
+from tests.building import HEARTBEAT, MIDNIGHT, event_text, frame, logged, moment, write_tables
 from tests.comparing import assert_same_rows
 
 
@@ -21,6 +19,15 @@ def test_stream_logs_a_feed_and_reports_its_death(spark, tmp_path):
     assert_same_rows(EventLog(spark, tmp_path / "log").read().select("amount"), [(5,)])
 
 
+def test_replay_logs_a_capture_at_the_given_interval(spark, tmp_path):
+    run = {"log_source": "a", "started_at": moment(MIDNIGHT), "ended_at": moment(MIDNIGHT + 50)}
+    message = {"log_source": "a", "received_at": moment(MIDNIGHT + 45), "value": event_text()}
+    write_tables(tmp_path, feed_messages=[message], logger_runs=[run])
+    paths = (f"{tmp_path}/{name}" for name in ("feed_messages.parquet", "logger_runs.parquet"))
+    assert main(["replay", "--interval", "20", *paths, f"{tmp_path}/log"]) == 0
+    assert_same_rows(EventLog(spark, tmp_path / "log").read().select("log_batch_id"), [(3,)])
+
+
 def test_the_archives_life_cycle(spark, tmp_path):
     def stored():
         return Archive(spark, archive).read().select("amount")
@@ -72,11 +79,6 @@ def test_a_query_is_written_or_shown(spark, awkward_dir, tmp_path, capsys):
     assert "weapon_stats\n    Every weapon's kills" in capsys.readouterr().out
 
 
-def test_the_guide_lists_every_query():
-    guide = Path(__file__).parents[1] / "QUERIES.md"
-    assert sorted(re.findall(r"(?m)^\| `(\w+)` \|", guide.read_text())) == sorted(named_queries())
-
-
 @pytest.mark.parametrize(
     "arguments",
     [

@@ -1,3 +1,5 @@
+"""The texts here are made up for the tests, and the garbled ones are garbled on purpose."""
+
 import json
 from datetime import date
 

@@ -1,4 +1,7 @@
-"""A key that holds a third of all rows overloads no task, and scans read only what they need."""
+"""A key that holds a third of all rows overloads no task, and scans read only what they need.
+
+The events and messages here are made up for the tests.
+"""
 
 import re
 
