@@ -11,26 +11,27 @@ from feedlake.operators.ranges import explode_range
 
 def pair_logins(archive: DataFrame) -> DataFrame:
     """One row per login, which ends in a 'logout', is cut off by a 'relogin' or is still 'open'."""
-    # Half seconds put a logout before a login of the same second.
-    tick = F.col("timestamp").cast("bigint") * 2 + is_kind("Login").cast("int")
+    second = F.col("timestamp").cast("bigint").alias("second")
     marks = (
         archive.where(is_kind("Login", "Logout") & is_set("character_id"))
-        .groupBy("character_id", tick.alias("tick"))
+        .groupBy("character_id", second, is_kind("Login").alias("is_login"))
         .agg(F.min("world_id").alias("world_id"))
+        # Half seconds put a logout before a login of the same second.
+        .withColumn("tick", F.col("second") * 2 + F.col("is_login").cast("int"))
     )
-    login_ts = floor_div("tick", 2)
-    logs_out = F.col("next_tick") % 2 == 0
-    logout_ts = F.when(logs_out, floor_div("next_tick", 2))
+    next_mark = {"next_is_login": following("is_login"), "next_second": following("second")}
+    logs_out = ~F.col("next_is_login")
+    logout_ts = F.when(logs_out, F.col("next_second"))
     return (
-        scan_in_order(marks, ["character_id"], "tick", 2 * DAY, next_tick=following("tick"))
-        .where(F.col("tick") % 2 != 0)
+        scan_in_order(marks, ["character_id"], "tick", 2 * DAY, **next_mark)
+        .where("is_login")
         .select(
             "character_id",
-            login_ts.alias("login_ts"),
+            F.col("second").alias("login_ts"),
             "world_id",
             F.when(logs_out, "logout").when(~logs_out, "relogin").otherwise("open").alias("ending"),
             logout_ts.alias("logout_ts"),
-            (logout_ts - login_ts).alias("seconds"),
+            (logout_ts - F.col("second")).alias("seconds"),
         )
     )
 

@@ -1,9 +1,11 @@
-"""Made-up crashes at chosen points of a job."""
+"""Made-up crashes and losses of executors at chosen points of a job."""
 
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
+from pyspark.sql import DataFrameWriter
+
 from feedlake.sources.files import Location
 
 
@@ -27,3 +29,26 @@ def crash_at_call(owner, name: str, calls_before: int = 0):
 
 def crash_at_rename(renames_before: int):
     return crash_at_call(Location, "move_to", renames_before)
+
+
+def lose_executors(spark):
+    """Forget all that executors hold: their cached blocks and their shuffle output."""
+    context = spark.sparkContext._jsc
+    services = context.sc().env()
+    for rdd_id in list(context.getPersistentRDDs()):
+        services.blockManager().master().removeRdd(rdd_id, True)
+    services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+
+
+@contextmanager
+def losing_executors(spark):
+    """Lose the executors after each intermediate table that is written, and again at the end."""
+    write = DataFrameWriter.parquet
+
+    def write_and_lose(*args, **kwargs):
+        write(*args, **kwargs)
+        lose_executors(spark)
+
+    with patch.object(DataFrameWriter, "parquet", write_and_lose):
+        yield
+    lose_executors(spark)

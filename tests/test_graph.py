@@ -1,17 +1,26 @@
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import combinations, pairwise
 
 import pytest
 
 from feedlake.operators import graph
+from feedlake.operators.ranges import date_span
 from feedlake.plans import combat
+from feedlake.plans.inputs import archive_rows
 from feedlake.plans.sql_parts import KILLS
 from feedlake.reports.networks import squads
 from tests.building import MIDNIGHT, archived, frame, write_tables
 from tests.comparing import assert_same_rows, sql_rows
+from tests.crashing import losing_executors
 
 LINKS = "src bigint, dst bigint, weight bigint"
+SUPPORT_LINKS = """
+    SELECT character_id, other_id FROM event_archive
+    WHERE event_name = 'Experience' AND experience_id BETWEEN 20 AND 29
+      AND character_id NOT IN (0, other_id) AND other_id <> 0
+"""
 
 
 def brute_page_rank(links, iterations):
@@ -87,6 +96,14 @@ def test_splitting_a_hub_changes_no_score(spark, links_with_a_hub):
     assert dict(strengths.collect()) == pytest.approx(expected, rel=1e-11)
 
 
+def test_iterations_survive_the_loss_of_executors(spark, links_with_a_hub):
+    links = spark.createDataFrame(links_with_a_hub, LINKS)
+    with losing_executors(spark):
+        scores, components = graph.page_rank(links, 3), graph.connected_components(links)
+    assert dict(scores.collect()) == pytest.approx(brute_page_rank(links_with_a_hub, 3), rel=1e-11)
+    assert_same_rows(components, brute_components(links_with_a_hub))
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, links_with_a_hub):
     chain = [(*pair, 1) for pair in pairwise(range(1000, 1400))]
     links = [*chain, *links_with_a_hub, (2**62, -5, 1), (2**62, -5, 1)]
@@ -95,14 +112,7 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, links_with_a_hub):
 
 
 def test_support_groups(spark, sample_dir):
-    links = sql_rows(
-        """
-        SELECT character_id, other_id FROM event_archive
-        WHERE event_name = 'Experience' AND experience_id BETWEEN 20 AND 29
-          AND character_id NOT IN (0, other_id) AND other_id <> 0
-        """,
-        sample_dir,
-    )
+    links = sql_rows(SUPPORT_LINKS, sample_dir)
     assert_same_rows(combat.support_groups(spark, sample_dir), brute_components(links))
 
 
@@ -133,6 +143,18 @@ def test_squads_are_found_despite_stray_links_and_a_bot(spark):
     assert all(row.community_size == len(members[row.community_id]) for row in found)
 
 
+def test_squads_stay_small_and_hold_most_support_of_unseen_days(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    archive = archive_rows(spark, data_dir)
+    cutoff = date_span(archive)[1] - timedelta(days=7)
+    players = squads(archive.where(archive.date <= cutoff)).where("NOT is_hub").collect()
+    squad = {row.character_id: row.community_id for row in players}
+    later = set(sql_rows(f"{SUPPORT_LINKS} AND date > '{cutoff}'", data_dir))
+    within = [squad[a] == squad[b] for a, b in later if a in squad and b in squad]
+    assert sum(within) > 0.8 * len(within)
+    assert max(row.community_size for row in players) < 30
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -25,7 +25,7 @@ from tests.building import (
     moment,
 )
 from tests.comparing import assert_same_rows
-from tests.crashing import Crash, crash_at_call
+from tests.crashing import Crash, crash_at_call, losing_executors
 
 START = MIDNIGHT - 120
 
@@ -119,6 +119,14 @@ def test_batches_written_before_a_crash_stand_once_and_unchanged(folder):
     assert job.health("is_bad") == [False, True, False, False]
 
 
+def test_a_commit_survives_the_loss_of_executors(spark, folder):
+    job = Job(folder, "+h++")
+    with losing_executors(spark):
+        job.start(job.messages)
+    assert job.batch_sizes() == dict.fromkeys([1, 2, 3, 4], 3)
+    assert job.health("is_bad") == [False, True, False, False]
+
+
 def test_a_straggler_joins_the_first_open_batch(folder):
     job = Job(folder, "+++")
     straggler = job.messages.pop(1)
