@@ -54,7 +54,9 @@ def _gain_over(holders: Column) -> Column:
 def hourly_completeness(log: DataFrame) -> DataFrame:
     """Per hour, the share of each world's merged events that each logger of that hour holds."""
     timed = log.where("timestamp IS NOT NULL")
-    held = timed.groupBy(_hour_start(), "log_source", "world_id").agg(F.count("*").alias("n_held"))
+    held = materialize(
+        timed.groupBy(_hour_start(), "log_source", "world_id").agg(F.count("*").alias("n_held"))
+    )
     merged = (
         merge_events(timed)
         .groupBy(_hour_start(), "world_id")

@@ -65,12 +65,13 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
     """Compact continuously, as the log grows."""
-    log, archive = EventLog(spark, args.log).stream(), Archive(spark, args.archive)
+    log, archive = EventLog(spark, args.log), Archive(spark, args.archive)
     checkpoint = Location(spark, args.checkpoint)
     if args.unfinished_day:
-        query = live_archive().start(log, archive.root, checkpoint, args.interval)
+        query = live_archive().start(log.stream(), archive.root, checkpoint, args.interval)
     else:
-        query = start_sealing(log, archive, checkpoint, args.interval)
+        # Waiting files may be in any order, so no day is sealed before all of them are read.
+        query = start_sealing(log.stream(split_backlog=False), archive, checkpoint, args.interval)
     query.awaitTermination()
     return SUCCESS
 
@@ -193,7 +194,7 @@ def _add_follow_options(follow: argparse.ArgumentParser) -> None:
     follow.add_argument(
         "--unfinished-day",
         action="store_true",
-        help="keep the running day current too, by rewriting it at every look",
+        help="rewrite the running day at every look; needs an archive of its own",
     )
 
 

@@ -23,7 +23,8 @@ def deed_shares(archive: DataFrame) -> DataFrame:
         is_support() | is_kind("ItemGrant"), F.col("character_id")
     )
     return (
-        archive.withColumn("doer", doer)
+        archive.where(is_kind("Death", "VehicleLoss", "Experience", "ItemGrant"))
+        .withColumn("doer", doer)
         .where(is_set("doer"))
         .groupBy("doer")
         .agg(*((sum_if(deed) / F.sum("_repeated")).alias(name) for name, deed in deeds.items()))

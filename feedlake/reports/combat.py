@@ -127,7 +127,7 @@ def kills_by_rank(archive: DataFrame) -> DataFrame:
     is_rank_up = is_kind("RankUp") & F.isnotnull("battle_rank")
     concerned = F.array("character_id", F.when(is_kill(), F.col("attacker_character_id")))
     seconds = (
-        archive.where(is_kill() | is_rank_up)
+        archive.where(is_kind("Death", "RankUp") & (is_kill() | is_rank_up))
         .withColumn("character", F.explode(concerned))
         .where(is_set("character"))
         .groupBy("character", "timestamp")

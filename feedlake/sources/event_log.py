@@ -139,9 +139,9 @@ class EventLog:
         """Every row of the log."""
         return self._read(None)
 
-    def stream(self) -> DataFrame:
+    def stream(self, split_backlog: bool = True) -> DataFrame:
         """The rows at `path` as a stream that follows new batches."""
-        return stream_files(self.root, LOG_SCHEMA, self._format)
+        return stream_files(self.root, LOG_SCHEMA, self._format, split_backlog)
 
     def yesterday(self) -> list[date]:
         """The day before the newest log date, as a list that is empty for an empty log."""

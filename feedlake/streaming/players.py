@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.epoch import HOUR, floor_to
-from feedlake.functions.events import is_assist, is_kill, is_set
+from feedlake.functions.events import is_assist, is_kill, is_kind, is_set
 from feedlake.streaming.live_table import LiveTable
 
 
@@ -101,16 +101,17 @@ def kill_assists(within_seconds: int = 5, period_seconds: int = HOUR) -> LiveTab
 
     def narrow(log: DataFrame) -> DataFrame:
         kill = is_kill()
-        return log.where(
-            F.isnotnull("timestamp")
-            & (kill | (is_assist() & is_set("character_id") & is_set("other_id")))
-        ).select(
-            kill.alias("is_kill"),
-            F.when(kill, F.col("attacker_character_id"))
-            .otherwise(F.col("character_id"))
-            .alias("actor_id"),
-            F.when(kill, F.col("character_id")).otherwise(F.col("other_id")).alias("victim_id"),
-            F.col("timestamp").cast("bigint"),
+        assist = is_assist() & is_set("other_id")
+        return (
+            _character_rows(log)
+            .where(is_kind("Death", "Experience") & (kill | assist))
+            .withColumn("is_kill", kill)
+            .selectExpr(
+                "is_kill",
+                "if(is_kill, attacker_character_id, character_id) AS actor_id",
+                "if(is_kill, character_id, other_id) AS victim_id",
+                "bigint(timestamp) AS timestamp",
+            )
         )
 
     def summarize(actions: DataFrame) -> DataFrame:
