@@ -36,9 +36,15 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._hadoop_path)
 
+    def uri(self) -> str:
+        """The absolute address, with its file system, for readers other than Spark."""
+        path_class, _ = _hadoop(self.spark.sparkContext)
+        qualified = self._fs.makeQualified(self._hadoop_path).toString()
+        return path_class(qualified).toUri().toASCIIString()
+
     def contains(self, other: Location) -> bool:
         """Whether `other` is this location or lies below it."""
-        return f"{other._qualified()}/".startswith(f"{self._qualified()}/")
+        return f"{other.uri()}/".startswith(f"{self.uri()}/")
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match `pattern`, relative to it."""
@@ -89,9 +95,6 @@ class Location:
         _, configuration = _hadoop(self.spark.sparkContext)
         return self._hadoop_path.getFileSystem(configuration)
 
-    def _qualified(self) -> str:
-        return self._fs.makeQualified(self._hadoop_path).toString()
-
 
 class WorkFolder(Location):
     """A folder with a fresh random name below `parent`.
