@@ -66,10 +66,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     Appending to an array copies it, so this doubles its reach in a logarithmic number of passes.
     """
 
-    def widen(partial: Column, level: Column) -> Column:
+    def widen(so_far: Column, level: Column) -> Column:
         reach = F.pow(2, level).cast("int")
         return F.transform(
-            partial, lambda own, i: F.when(i >= reach, combine(partial[i - reach], own)).otherwise(own)
+            so_far,
+            lambda own, i: F.when(i >= reach, combine(so_far[i - reach], own)).otherwise(own),
         )
 
     def scan(array: Column) -> Column:

@@ -59,8 +59,9 @@ def signatures(regions: np.ndarray, lengths: np.ndarray, n_coordinates: int) ->
         thrown = owners(n_darts)
         darts = mix(volleys[thrown] + places(n_darts).astype(np.uint64))
         coordinates = (darts & np.uint64(2**20 - 1)).astype(np.int64) * n_coordinates >> 20
-        moments = times[thrown] << np.uint64(_FRACTION_BITS) | darts >> np.uint64(64 - _FRACTION_BITS)
-        np.minimum.at(earliest.reshape(-1), texts[hit[thrown]] * n_coordinates + coordinates, moments)
+        moments = times[thrown] << _FRACTION_BITS | darts >> 64 - _FRACTION_BITS
+        cells = texts[hit[thrown]] * n_coordinates + coordinates
+        np.minimum.at(earliest.reshape(-1), cells, moments)
         unfinished = (earliest == _NO_DART).any(axis=1)[texts]
         regions, texts, elapsed = regions[unfinished], texts[unfinished], elapsed + 1
     return earliest

@@ -125,7 +125,8 @@ def find_leaks(
     """
     with scratch_folder(docs.sparkSession, "leaks") as work:
         leaks = _leaks(docs, benchmark, threshold, width, work)
-        return materialize(leaks.select("doc_id", "item_id", "n_shared", "n_shingles", "containment"))
+        leaks = leaks.select("doc_id", "item_id", "n_shared", "n_shingles", "containment")
+        return materialize(leaks)
 
 
 def drop_contaminated(

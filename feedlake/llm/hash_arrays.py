@@ -42,7 +42,7 @@ def write_part(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
         "row_numbers": row_numbers.astype(np.min_scalar_type(len(firsts)))[order],
         "rows": values[:, firsts].T.astype(np.int64).ravel(),
     }
-    content = pa.record_batch({name: as_lists(array, [len(array)]) for name, array in arrays.items()})
+    content = pa.record_batch({name: as_lists(data, [len(data)]) for name, data in arrays.items()})
     name = f"{uuid.uuid4().hex}.arrow"
     file_system, path = fs.FileSystem.from_uri(folder)
     file_system.create_dir(path)

@@ -87,7 +87,8 @@ class KneserNey:
         masses = np.zeros((len(values), 3))
         masses[:, 0] = values[:, 0] - self._discounts(order)[values[:, 0].clip(0, 3)]
         if order < len(self.counts.tables):
-            masses[:, 1], masses[:, 2] = values[:, 1], values[:, 2:] @ self._discounts(order + 1)[1:]
+            masses[:, 1] = values[:, 1]
+            masses[:, 2] = values[:, 2:] @ self._discounts(order + 1)[1:]
         return masses
 
 

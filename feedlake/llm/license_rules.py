@@ -17,7 +17,8 @@ class Rule(NamedTuple):
 
 _LICENSE = "licen[cs]e"
 _VERSION = "(?:version |ver |v ?)?"
-_UNDER = "(?:licen[cs]ed|released|distributed|available|published) under (?:the terms of )?(?:the |an? )?"
+_GRANTED = "(?:licen[cs]ed|released|distributed|available|published)"
+_UNDER = f"{_GRANTED} under (?:the terms of )?(?:the |an? )?"
 _BY_FSF = "as published by the free software foundation (?:either )?version"
 
 # Identifiers that stand after "SPDX-License-Identifier:". None is the beginning of a later one.
@@ -68,10 +69,18 @@ _ADDRESSES = [
 # Sentences from the licenses themselves and from the notices that they ask for.
 _WORDINGS = [
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mit", "substantial", "shall be included in all copies or substantial portions of the software"),
+    (
+        "mit",
+        "substantial",
+        "shall be included in all copies or substantial portions of the software",
+    ),
     ("bsl-1.0", "hereby", "hereby granted free of charge to any person or organization obtaining"),
     ("ofl-1.1", "font", "permission is hereby granted(?: [^ ]+){9} of the font software"),
-    ("unicode-3.0", "hereby", "permission is hereby granted(?: [^ ]+){9} of (?:the unicode )?data files"),
+    (
+        "unicode-3.0",
+        "hereby",
+        "permission is hereby granted(?: [^ ]+){9} of (?:the unicode )?data files",
+    ),
     ("ncsa", "restriction", "to deal with the software without restriction"),
     ("json", "evil", "the software shall be used for good not evil"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
@@ -79,11 +88,24 @@ _WORDINGS = [
     ("0bsd", "hereby", "for any purpose with or without fee is hereby granted the software is"),
     ("postgresql", "hereby", "without fee and without a written agreement is hereby granted"),
     ("hpnd", "hereby", "its documentation for any purpose and without fee is hereby granted"),
-    ("bsd-4-clause", "advertising", "redistribution and use in source(?: [^ ]+){1,90}? all advertising materials mentioning(?:(?: [^ ]+){1,70}? to endorse or promote)?"),
-    ("bsd-3-clause", "endorse", "redistribution and use in source(?: [^ ]+){1,110}? to endorse or promote"),
+    (
+        "bsd-4-clause",
+        "advertising",
+        "redistribution and use in source(?: [^ ]+){1,90}? all advertising materials mentioning"
+        "(?:(?: [^ ]+){1,70}? to endorse or promote)?",
+    ),
+    (
+        "bsd-3-clause",
+        "endorse",
+        "redistribution and use in source(?: [^ ]+){1,110}? to endorse or promote",
+    ),
     ("bsd-2-clause", "redistribution", "redistribution and use in source and binary forms"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
-    ("openssl", "openssl", "software developed by the openssl project for use in the openssl toolkit"),
+    (
+        "openssl",
+        "openssl",
+        "software developed by the openssl project for use in the openssl toolkit",
+    ),
     ("php-3.01", "php", "this product includes php software freely available from"),
     ("apache-2.0", "asf", "licensed to the apache software foundation asf under one or more"),
     ("apache-2.0", "reproduction", "terms and conditions for use reproduction and distribution"),
@@ -96,17 +118,37 @@ _WORDINGS = [
     ("gpl-2.0", "foundation", f"general public {_LICENSE} {_BY_FSF} 2"),
     ("gpl-1.0", "foundation", f"general public {_LICENSE} {_BY_FSF} 1"),
     ("gfdl", "invariant", "with no invariant sections (?:with )?no front cover texts"),
-    ("fsfap", "royalty", "are permitted in any medium without royalty provided the copyright notice"),
+    (
+        "fsfap",
+        "royalty",
+        "are permitted in any medium without royalty provided the copyright notice",
+    ),
     ("fsful", "unlimited", "gives unlimited permission to copy (?:and or )?distribute"),
-    ("classpath-exception-2.0", "modules", "permission to link this library with independent modules"),
-    ("artistic-1.0-perl", "perl", "under the same terms as (?:the )?perl(?: 5)?(?: [^ ]+){0,3}? itself"),
+    (
+        "classpath-exception-2.0",
+        "modules",
+        "permission to link this library with independent modules",
+    ),
+    (
+        "artistic-1.0-perl",
+        "perl",
+        "under the same terms as (?:the )?perl(?: 5)?(?: [^ ]+){0,3}? itself",
+    ),
     ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
     ("cc0-1.0", "waived", "has waived all copyright and related or neighbou?ring rights"),
     ("blessing", "blessing", "in place of a legal notice here is a blessing"),
     ("beerware", "beer", "you can buy me a beer in return"),
     ("wtfpl", "want", "do what the [^ ]+ you want to public license"),
-    ("ogl-uk-3.0", "sector", "public sector information licensed under the open government licence"),
-    ("elastic-2.0", "hosted", "may not provide the software to third parties as a hosted or managed"),
+    (
+        "ogl-uk-3.0",
+        "sector",
+        "public sector information licensed under the open government licence",
+    ),
+    (
+        "elastic-2.0",
+        "hosted",
+        "may not provide the software to third parties as a hosted or managed",
+    ),
     ("commons-clause", "sell", "the license does not grant to you the right to sell the software"),
 ]
 
@@ -136,9 +178,21 @@ _VERSIONED_NAMES = [
     ("busl-1.1", "business", f"business source {_LICENSE}"),
     ("cc0-1.0", "cc0", f"cc0 (?:1 0|{_LICENSE}|public domain)|{_UNDER}cc0"),
     ("cc0-1.0", "commons", "creative commons (?:zero|cc0)"),
-    ("cddl-1.1", "distribution", f"common development and distribution {_LICENSE} (?:cddl )?{_VERSION}1 1"),
-    ("cddl-1.0", "distribution", f"common development and distribution {_LICENSE} (?:cddl )?{_VERSION}1 0"),
-    ("cdla-permissive-2.0", "permissive", f"community data {_LICENSE} agreement permissive {_VERSION}2"),
+    (
+        "cddl-1.1",
+        "distribution",
+        f"common development and distribution {_LICENSE} (?:cddl )?{_VERSION}1 1",
+    ),
+    (
+        "cddl-1.0",
+        "distribution",
+        f"common development and distribution {_LICENSE} (?:cddl )?{_VERSION}1 0",
+    ),
+    (
+        "cdla-permissive-2.0",
+        "permissive",
+        f"community data {_LICENSE} agreement permissive {_VERSION}2",
+    ),
     ("cdla-sharing-1.0", "sharing", f"community data {_LICENSE} agreement sharing"),
     ("cecill-2.1", "cecill", f"cecill (?:{_LICENSE} )?{_VERSION}2 1"),
     ("cecill-b", "cecill", "cecill b"),
@@ -279,11 +333,19 @@ _NAMES = [
 
 _STATEMENTS = [
     ("cc", "commons", f"creative commons (?:{_LICENSE}|lizenz)|licenc(?:e|ia) creative commons"),
-    ("public-domain", "domain", "(?:released|placed|dedicated|is) (?:in|into|to) the public domain"),
+    (
+        "public-domain",
+        "domain",
+        "(?:released|placed|dedicated|is) (?:in|into|to) the public domain",
+    ),
     ("public-domain", "domaine", "(?:est|placé|placée) dans le domaine public"),
     ("public-domain", "dominio", "(?:es de|está en el) dominio público"),
     ("public-domain", "gemeinfrei", "ist gemeinfrei"),
-    ("non-commercial", "commercial noncommercial", "for (?:personal (?:and )?)?non ?commercial (?:use|purposes) only"),
+    (
+        "non-commercial",
+        "commercial noncommercial",
+        "for (?:personal (?:and )?)?non ?commercial (?:use|purposes) only",
+    ),
     ("no-mining", "mining", "(?:including|reserved) (?:those |rights )?for text and data mining"),
     ("proprietary", "reserved", "all rights reserved"),
     ("proprietary", "vorbehalten", "alle rechte vorbehalten"),
@@ -295,7 +357,11 @@ _STATEMENTS = [
     ("proprietary", "agreement", f"end user {_LICENSE} agreement"),
     ("proprietary", "reproduced", "no part of this [^ ]+ may be reproduced"),
     ("proprietary", "rewritten", "may not be published broadcast rewritten or redistributed"),
-    ("proprietary", "prohibited", "unauthori[sz]ed (?:copying|reproduction)(?: [^ ]+){0,8}? prohibited"),
+    (
+        "proprietary",
+        "prohibited",
+        "unauthori[sz]ed (?:copying|reproduction)(?: [^ ]+){0,8}? prohibited",
+    ),
 ]
 
 RULES = [

@@ -26,12 +26,12 @@ def _constant(value: object, value_type: str) -> Column:
 
 
 def _selected_rules(words: Column, rules: Sequence[Rule]) -> Column:
-    """The rules whose keyword is among the words."""
+    """The rules whose keyword is among the words, with patterns that match whole words only."""
     by_keyword = defaultdict(list)
     for priority, rule in enumerate(rules):
-        whole_words = f" ({rule.pattern})(?= )"
+        entry = rule._asdict() | {"pattern": f" ({rule.pattern})(?= )", "priority": priority}
         for keyword in rule.keywords.split():
-            by_keyword[keyword].append(rule._asdict() | {"pattern": whole_words, "priority": priority})
+            by_keyword[keyword].append(entry)
     table = _constant(by_keyword, f"map<string, array<{_RULE_TYPE}>>")
     present = F.array_intersect(words, F.map_keys(table))
     return F.array_distinct(F.flatten(F.transform(present, lambda keyword: table[keyword])))
@@ -58,9 +58,10 @@ def _detections(line: Column, rule: Column) -> Column:
 
 def _detect(line: Column, words: Column, rules: Sequence[Rule]) -> Column:
     """All matches of all rules, by their first word; the longer and then the earlier rule first."""
-    found = F.flatten(F.transform(_selected_rules(words, rules), lambda rule: _detections(line, rule)))
+    selected = _selected_rules(words, rules)
+    found = F.flatten(F.transform(selected, lambda rule: _detections(line, rule)))
     keyed = F.transform(
-        found, lambda match: F.struct(match["first_word"], -match["last_word"], match.alias("match"))
+        found, lambda match: F.struct(match.first_word, -match.last_word, match.alias("match"))
     )
     return F.sort_array(keyed)["match"]
 
@@ -69,7 +70,7 @@ def _outermost(matches: Column) -> Column:
     """Sorted matches without those that lie within an earlier one."""
 
     def uncovered(reach: Column) -> Column:
-        return F.filter(matches, lambda match, i: (i == 0) | (match["last_word"] > F.get(reach, i - 1)))
+        return F.filter(matches, lambda own, i: (i == 0) | (own.last_word > F.get(reach, i - 1)))
 
     return let(running(matches["last_word"], F.greatest), uncovered)
 
@@ -82,10 +83,10 @@ def _prevailing(matches: Column) -> Column:
         overlaps = first <= F.least(match["last_word"], rival["last_word"])
         return rival.isNotNull() & overlaps & (rival["priority"] < match["priority"])
 
-    return F.filter(
-        matches,
-        lambda match, i: ~is_beaten(match, F.get(matches, i - 1)) & ~is_beaten(match, F.get(matches, i + 1)),
-    )
+    def prevails(match: Column, i: Column) -> Column:
+        return ~is_beaten(match, F.get(matches, i - 1)) & ~is_beaten(match, F.get(matches, i + 1))
+
+    return F.filter(matches, prevails)
 
 
 def scan_licenses(

@@ -31,7 +31,7 @@ _TEXT_WEIGHT = 64
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts are near copies if their shingles of `width` words reach a weighted Jaccard `threshold`.
+    """Near copies reach a weighted Jaccard `threshold` on their shingles of `width` words.
 
     A pair at similarity s shares no bucket with a chance of (1 - s ** band_size) ** n_bands, which
     by default is 1 in 67,000 at the threshold. A block has about `block_weight` shingles.
@@ -57,7 +57,7 @@ class Similarity:
         return as_lists(regions.view(np.int64), lengths)
 
     def link_cells(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Given rows sorted by `cell`, link each `node` to the smallest of its group in the cell."""
+        """Given rows sorted by `cell`, link each `node` to the smallest of its group there."""
         for links in batched(self._links(batches), 10_000):
             yield pa.record_batch([*map(list, zip(*links, strict=True))], ["node", "root"])
 
@@ -84,7 +84,9 @@ def _node() -> Column:
 class _ClassFinder:
     """The steps from the sketches of some documents to their classes, stored below `work`."""
 
-    def __init__(self, docs: DataFrame, sketches: DataFrame, similarity: Similarity, work: Location):
+    def __init__(
+        self, docs: DataFrame, sketches: DataFrame, similarity: Similarity, work: Location
+    ):
         self._similarity, self._work = similarity, work
         self._members = self._shared_bucket_members(sketches)
         wanted = broadcast_if_small(self._members.select("node"))
@@ -149,7 +151,7 @@ class _ClassFinder:
             classed.groupBy("bucket", "root")
             .agg(F.sum("weight").alias("weight"))
             .groupBy("bucket")
-            .agg(F.max_by("root", F.struct("weight", "root")).alias("main"), F.count("*").alias("n"))
+            .agg(F.expr("max_by(root, struct(weight, root)) AS main"), F.count("*").alias("n"))
             .where("n > 1")
         )
         mains = broadcast_if_small(materialize(mains, self._work / "main-classes"))
@@ -168,7 +170,7 @@ class _ClassFinder:
             .select(F.xxhash64("node").alias("owner"), regions)
             .select("owner", F.size("regions").alias("size"), F.explode_outer("regions"))
             .groupBy("col")
-            .agg(F.count("*").alias("n"), F.min("owner").alias("owner"), F.min("size").alias("size"))
+            .agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in ("owner", "size")))
             .where("n = 1")
             .groupBy("owner", "size")
             .count()
@@ -184,10 +186,11 @@ class _ClassFinder:
         )
         shapes = materialize(shapes.where("n_stray > 0"), self._work / "shapes")
         main_block = F.col("n_stray") + self._block("n_main")
+        block = F.when(F.col("stray"), self._block("n_stray")).otherwise(main_block)
         partners = F.expr("sequence(0, n_stray + if(stray, n_main, 0) - 1)")
         return (
             members.join(broadcast_if_small(shapes), "bucket")
-            .withColumn("block", F.when(F.col("stray"), self._block("n_stray")).otherwise(main_block))
+            .withColumn("block", block)
             .withColumn("partner", F.explode(partners))
             .select(self._cell(F.least("block", "partner"), F.greatest("block", "partner")), "node")
         )
@@ -209,7 +212,7 @@ class _ClassFinder:
 
 
 def _find_classes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each row's `doc_id` and `node`, and the class of each node that shares one with other rows."""
+    """Each row's `doc_id`, `node` and `root`, and the class of each root that has several rows."""
     sketch = per_text(similarity.sketch, "weight long, buckets array<long>")
     sketches = docs.select("doc_id", _node().alias("node"), sketch.alias("sketch"))
     with scratch_folder(docs.sparkSession, "near-duplicates") as work:

@@ -179,7 +179,8 @@ class _Stage:
             counts = values[0].astype(np.int64)
             stored = {"part": messages["part"][0].as_py(), "order": self.order}
             stored["file"] = write_part(self.folder, keys, values)
-            stored["counts_of_counts"] = [counts.sum(), *np.bincount(counts.clip(0, 5), None, 6)[1:]]
+            spectrum = np.bincount(counts.clip(0, 5), minlength=6)
+            stored["counts_of_counts"] = [counts.sum(), *spectrum[1:]]
             outgoing.append(stored)
             if self.order > 1 and counts.any():
                 outgoing += self._lower_packets(ids[:, counts > 0], values[0, counts > 0])

@@ -6,13 +6,14 @@ looks like an identifier links that instance to the lexical patterns around it,
 for its other instances, which in turn raise further patterns, until nothing new is found.
 """
 
+import operator
 from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.llm.columns import broadcast_if_small, indexes, let, running, whole_text
+from feedlake.llm.columns import broadcast_if_small, let, running, whole_text
 from feedlake.sources.files import Location
 from feedlake.sources.scratch import materialize, scratch_folder
 
@@ -65,7 +66,7 @@ _IDENTIFIER = (
     r"(?:(?<=[0-9])(?<![0-9.]{7})[ ()-]{1,2}[0-9]{1,6}+(?![\p{L}0-9@]|\.[0-9]))*+"
 )
 # A credential has no form of its own, so those that are assigned to such a name are its seeds.
-_CREDENTIAL_NAME = r"""(token|password|passwd|secret|(api|access|private)[ _-]?key)["' ]*[=:]["' ]*$"""
+_CREDENTIAL_NAME = r"""(token|passw(or)?d|secret|(api|access)[ _-]?key)["' ]*[=:]["' ]*$"""
 
 
 def _matches(text: Column, pattern: str, describe: Callable[..., Column]) -> Column:
@@ -74,10 +75,11 @@ def _matches(text: Column, pattern: str, describe: Callable[..., Column]) -> Col
     def located(found: Column) -> Column:
         matches, gaps = found["matches"], found["gaps"]
         strides = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
-        return F.transform(
-            running(strides, lambda before, stride: before + stride),
-            lambda end, i: describe(end - F.length(matches[i]), end, matches[i], gaps[i], gaps[i + 1]),
-        )
+
+        def described(end: Column, i: Column) -> Column:
+            return describe(end - F.length(matches[i]), end, matches[i], gaps[i], gaps[i + 1])
+
+        return F.transform(running(strides, operator.add), described)
 
     matches, gaps = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern)
     return let(F.struct(matches.alias("matches"), gaps.alias("gaps")), located)
@@ -131,9 +133,8 @@ def _seed_kind() -> Column:
 def _patterns() -> Column:
     """A mention's contexts: the word before it, the two before it, and one on either side."""
     before = F.regexp_replace(F.lower("before"), r"\s+", " ")
-    one, two = (
-        F.regexp_substr(before, F.lit(rf"(?<!\p{{L}})(?:\p{{L}}++\P{{L}}*+){{{n}}}$")) for n in (1, 2)
-    )
+    word = r"(?<!\p{L})\p{L}++\P{L}*+"
+    one, two = (F.regexp_substr(before, F.lit(f"{word * n}$")) for n in (1, 2))
     following = F.regexp_substr(F.lower("after"), F.lit(r"\p{L}+"))
     gap = F.lit("_")
     return F.array(F.concat(one, gap), F.concat(two, gap), F.concat(one, gap, following))
@@ -144,7 +145,9 @@ def _best_kinds(claims: DataFrame) -> DataFrame:
     return best.select("value", "best.kind", "best.confidence")
 
 
-def bootstrap(links: DataFrame, seeds: DataFrame, min_confidence: float, work: Location) -> DataFrame:
+def bootstrap(
+    links: DataFrame, seeds: DataFrame, min_confidence: float, work: Location
+) -> DataFrame:
     """Grow `seeds` (`value`, `kind`) along distinct (`pattern`, `value`) links; adds `confidence`.
 
     A pattern's confidence for a kind is the mean over its distinct instances, in which unknown
@@ -162,7 +165,7 @@ def bootstrap(links: DataFrame, seeds: DataFrame, min_confidence: float, work: L
             .groupBy("pattern", "kind")
             .agg(F.sum(F.col("confidence").cast("decimal(10, 9)")).alias("support"))
             .join(coverage, "pattern")
-            .withColumn("confidence", F.col("support").cast("double") / (F.col("n_values") + _DOUBT))
+            .withColumn("confidence", F.expr(f"double(support) / (n_values + {_DOUBT})"))
             .where(F.col("confidence") >= min_confidence)
         )
         reliable = materialize(reliable, work / f"patterns-{step}")
@@ -187,22 +190,23 @@ def find_personal_data(
     with scratch_folder(docs.sparkSession, "personal-data") as work:
         scanned = materialize(_scan(docs), work / "scan")
         mentions = scanned.select("row", "doc_id", F.inline("found.mentions"))
-        links = mentions.select(F.explode(_patterns()).alias("pattern"), "value").dropna().distinct()
+        links = mentions.select(F.explode(_patterns()).alias("pattern"), "value")
         all_seeds = mentions.select("value", _seed_kind().alias("kind"))
         if seeds is not None:
             all_seeds = all_seeds.union(seeds.select("value", "kind"))
-        known = bootstrap(links, all_seeds.dropna(), min_confidence, work)
+        known = bootstrap(links.dropna().distinct(), all_seeds.dropna(), min_confidence, work)
         by_context = mentions.join(known, "value").drop("value", "before", "after")
         by_form = scanned.select("row", "doc_id", F.inline_outer("found.spans"))
-        spans = by_form.withColumns({"confidence": F.lit(1.0), "by_form": F.lit(True)})
-        return materialize(_gather(spans.unionByName(by_context.withColumn("by_form", F.lit(False)))))
+        by_form = by_form.selectExpr("*", "1D AS confidence", "true AS by_form")
+        spans = by_form.unionByName(by_context.withColumn("by_form", F.lit(False)))
+        return materialize(_gather(spans))
 
 
 def _gather(spans: DataFrame) -> DataFrame:
     """One row for each document, without the mentions that a span found by form overlaps."""
     begun = Window.partitionBy("row").orderBy(F.expr("if(by_form, start, end - 1)"))
     covered_to = F.max(F.expr("if(by_form, end, 0)")).over(begun)
-    kind_order = F.coalesce(F.nullifzero(F.array_position(F.lit(list(FORMS)), F.col("kind"))), F.lit(len(FORMS) + 1))
+    kind_order = -F.array_position(F.lit([*reversed(FORMS)]), F.col("kind"))
     span = F.struct("kind", "start", "end", "confidence", "by_form").alias("span")
     is_wanted = F.expr("kind IS NOT NULL AND (by_form OR covered_to <= start)")
     ordered = F.sort_array(F.collect_list(F.when(is_wanted, F.struct(kind_order, span))))

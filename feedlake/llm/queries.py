@@ -103,9 +103,10 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_corpus_table(spark, data_dir)
     checked = docs.withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
-    return assign_shards(checked, N_SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    placed = assign_shards(checked, N_SHARDS).withColumns(
+        {"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")}
     )
+    return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

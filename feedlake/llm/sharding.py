@@ -40,7 +40,8 @@ def _of_range(key: str, splitters: np.ndarray, values: np.ndarray) -> Column:
     """The value that belongs to the last splitter at or below the key."""
 
     def look_up(keys: pa.Array) -> pa.Array:
-        return pa.array(values[np.searchsorted(splitters, keys.to_numpy(), "right") - 1], pa.int64())
+        ranges = np.searchsorted(splitters, keys.to_numpy(), "right") - 1
+        return pa.array(values[ranges], pa.int64())
 
     return F.arrow_udf(look_up, "long")(key)
 
@@ -122,7 +123,8 @@ def assign_shards(
         raise ValueError("there must be at least one shard")
     key, opening = spare_name(docs, "key"), spare_name(docs, "opening")
     with scratch_folder(docs.sparkSession, "shard-keys") as work:
-        keys = materialize(docs.select("doc_id", _key().alias("key"), _size().alias("size")), work)
+        keys = docs.select("doc_id", _key().alias("key"), _size().alias("size"))
+        keys = materialize(keys, work)
         ranges = split_ranges(keys, n_shards * ranges_per_shard)
         by_shard = _place(keys, "key", ranges, n_shards).groupBy("shard")
         openings = by_shard.agg(F.min("slot").alias("slot")).toArrow()
@@ -136,6 +138,6 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, n_shards: int, path: str) -> None:
-    """Write the documents to a new Parquet table with a folder per shard and files in slot order."""
+    """Write the documents to a new Parquet table, with a folder per shard, in slot order."""
     placed = assign_shards(docs, n_shards).repartitionByRange("shard", "slot")
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -37,7 +37,9 @@ def _rates(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarra
     """The sparse matrix (text, bucket, rate) in the order of the texts, for some or all buckets."""
     rows, buckets, scales = _buckets(texts)
     cells = rows << _BUCKET_BITS | buckets
-    cells, counts = np.unique(cells if wanted is None else cells[wanted[buckets]], return_counts=True)
+    if wanted is not None:
+        cells = cells[wanted[buckets]]
+    cells, counts = np.unique(cells, return_counts=True)
     rows, buckets = np.divmod(cells, 2**_BUCKET_BITS)
     return rows, buckets, counts * scales[rows]
 
@@ -79,7 +81,7 @@ def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _log_count_ratios(counts: DataFrame, n_features: int) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that depend most on the class, by the G-test, and their log-count ratios."""
-    toxic_share = counts.agg(F.try_divide(F.sum("toxic"), F.sum(F.expr("toxic + clean")))).first()[0]
+    (toxic_share,) = counts.selectExpr("try_divide(sum(toxic), sum(toxic + clean))").first()
     if not toxic_share or toxic_share == 1:
         return np.zeros(0, np.int64), np.zeros(0)
     toxic, clean = F.col("toxic") / 1000, F.col("clean") / 1000
@@ -186,8 +188,8 @@ def learn_toxicity(
         def feature_rates(texts: pa.Array) -> pa.StructArray:
             return _feature_rates(buckets, texts)
 
-        matrix = with_fields(examples, per_text(feature_rates, "features array<int>, rates array<float>"))
-        matrix = matrix.drop("text").toArrow().sort_by("doc_id")
+        rates = per_text(feature_rates, "features array<int>, rates array<float>")
+        matrix = with_fields(examples, rates).drop("text").toArrow().sort_by("doc_id")
     weights, bias = _fit(matrix, ratios, penalty)
     clean_thinning, toxic_thinning = (max(size / examples_per_class, 1) for size in sizes.values())
     return ToxicityModel(buckets, weights, bias + np.log(toxic_thinning / clean_thinning))

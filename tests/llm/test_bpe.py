@@ -16,8 +16,8 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 @pytest.fixture(scope="module")
 def expected_ids():
     ranks = read_ranks(Path(os.environ["TOKENIZER_DIR"], RANK_FILE))
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    options = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    return tiktoken.Encoding("multilingual", **options).encode_ordinary
 
 
 def test_ids_equal_tiktoken_on_random_mixtures(tokenizer, expected_ids):
@@ -36,7 +36,8 @@ def test_every_character_is_split_as_tiktoken_splits_it(tokenizer, expected_ids)
 
 def test_the_lowest_rank_merges_first_and_a_whole_token_needs_no_merges():
     tiny = Tokenizer(SINGLE_BYTES | {b"ab": 400, b"bc": 300, b"xyz": 500})
-    assert tiny.encode(pa.array(["abc", "xyz", "xyzz"])).to_pylist() == [[97, 300], [500], [*b"xyzz"]]
+    ids = tiny.encode(pa.array(["abc", "xyz", "xyzz"]))
+    assert ids.to_pylist() == [[97, 300], [500], [*b"xyzz"]]
 
 
 def test_a_vocabulary_must_cover_all_bytes():
@@ -56,6 +57,6 @@ def test_odd_rows_survive_the_round_trip(spark, tokenizer, expected_ids):
 def test_encoding_and_decoding_apart(spark, tokenizer):
     decoded = decode(encode(documents(spark, ["héllo wörld", None]), tokenizer), tokenizer)
     assert [row.decoded for row in by_id(decoded)] == ["héllo wörld".encode(), b""]
-    strange = spark.sql("VALUES (0, NULL), (1, array(-1)), (2, array(99999)) AS t(doc_id, token_ids)")
+    strange = spark.sql("VALUES (0, NULL), (1, array(-1)), (2, array(99999)) t(doc_id, token_ids)")
     assert [row.decoded for row in by_id(decode(strange, tokenizer))] == [b"", None, None]
     assert round_trip(documents(spark, []), tokenizer).collect() == []

@@ -14,7 +14,8 @@ def test_the_summary_undercounts_within_its_bound():
     (summary,) = misra_gries(pa.table({"digest": values}).to_batches(500), counters=20)
     weights = dict(zip(*summary.to_pydict().values(), strict=True))
     assert len(weights) <= 20
-    assert all(0 <= n - weights.get(value, 0) <= 20_000 / 21 for value, n in Counter(values).items())
+    for value, n in Counter(values).items():
+        assert 0 <= n - weights.get(value, 0) <= 20_000 / 21
 
 
 def test_heavy_and_light_groups_match_brute_force(spark):

@@ -90,7 +90,8 @@ def test_hash_arrays_find_their_keys_and_no_others(tmp_path):
     keys = mix(np.arange(600_000, dtype=np.uint64))
     values = np.stack([np.arange(600_000) % 256 + 1, np.full(600_000, 2**40)])
     parts = np.where(np.arange(600_000) % 4, part_of(keys, 3), -1)
-    files = {n: write_part(tmp_path.as_uri(), keys[parts == n], values[:, parts == n]) for n in (0, 2)}
+    folder = tmp_path.as_uri()
+    files = {n: write_part(folder, keys[parts == n], values[:, parts == n]) for n in (0, 2)}
     expected = (values * np.isin(parts, [0, 2])).T
     assert np.array_equal(HashArrays(files, 3, width=2).look_up(keys), expected)
 

@@ -56,7 +56,8 @@ def test_containment_then_priority_resolve_overlaps(spark):
 
 def test_words_and_mentions_match_brute_force(spark):
     rng = random.Random(1)
-    parts = "MIT mit MİT License license licenseé Apache general public 7 _ - \n \xa0 < >".split(" ")
+    parts = "MIT mit MİT License license licenseé Apache general public".split()
+    parts += "7_-\n\xa0<>"
     texts = [" ".join(rng.choices(parts, k=rng.randrange(400))) for _ in range(60)]
     texts += ["General_Public-License", "MIT license. " * 20_000]
     for row in by_id(scan_licenses(documents(spark, texts))):

@@ -75,7 +75,8 @@ def test_crowded_buckets_lose_no_link(spark, without_broadcasts):
     bucket_of_base = signature_of([base], 1)[0, 0]
     texts = [text for text in texts if signature_of([text], 1)[0, 0] == bucket_of_base]
     crowded = Similarity(n_bands=1, band_size=1, block_weight=2000)
-    rows, expected = by_id(find_near_copies(documents(spark, texts), crowded)), brute_force_classes(texts)
+    rows = by_id(find_near_copies(documents(spark, texts), crowded))
+    expected = brute_force_classes(texts)
     assert [row.class_id for row in rows] == expected
     assert list(Counter(expected).values()).count(2) >= 5
 

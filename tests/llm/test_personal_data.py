@@ -29,8 +29,8 @@ def by_context(text: str, row) -> list[tuple[str, str]]:
 
 
 def test_spans_by_form_match_plain_patterns(spark):
-    parts = [*"@.+- (é😀\n", "a@b.c", "_x", "1.2.", "255", "256", "0000", "4111 1111", "+49 30 ", "7"]
-    parts += ["4111-1111-1111-1111", "10.0.0.1", "0" * 30]
+    parts = [*"@.+- (é😀\n", "a@b.c", "_x", "1.2.", "255", "256", "0000", "4111 1111"]
+    parts += ["+49 30 ", "7", "4111-1111-1111-1111", "10.0.0.1", "0" * 30]
     rng = random.Random(1)
     texts = ["".join(rng.choices(parts, k=rng.randrange(80))) for _ in range(400)]
     texts += ["a@b.c_d@e.f", "1 " * 50_000, "a@b" + ".c" * 50_000, "é x@example.org" * 5000]
@@ -58,7 +58,8 @@ def test_seeds_teach_patterns_whose_finds_teach_further_patterns(spark, without_
     texts = second + first + harmless + seeds
     rows = by_id(find_personal_data(documents(spark, texts)))
     found = [by_context(text, row) for text, row in zip(texts, rows, strict=True)]
-    assert found[:31] == [[("phone", "555-9999")], *([("phone", f"555 {n:04}")] * 2 for n in range(30))]
+    assert found[0] == [("phone", "555-9999")]
+    assert found[1:31] == [[("phone", f"555 {n:04}")] * 2 for n in range(30)]
     assert not any(found[31:])
     assert rows[0].spans[0].confidence < rows[1].spans[0].confidence < 1
 

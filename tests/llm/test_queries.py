@@ -16,7 +16,8 @@ from tests.llm.corpora import odd_documents, prose, table
 
 @pytest.fixture(scope="module")
 def sample(sample_dir) -> dict[int, dict]:
-    return {row["doc_id"]: row for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
+    rows = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
+    return {row["doc_id"]: row for row in rows}
 
 
 def rows_of(query, spark, sample_dir, sample) -> list:

@@ -32,7 +32,8 @@ def test_shards_are_even_although_a_third_of_the_rows_are_copies(spark):
 
 
 def test_overfull_ranges_are_subdivided(spark):
-    keys = spark.range(9000).selectExpr("if(id % 3 = 0, id, shiftleft(id, 30)) AS key", "10L AS size")
+    key = "if(id % 3 = 0, id, shiftleft(id, 30)) AS key"
+    keys = spark.range(9000).selectExpr(key, "10L AS size")
     ranges = split_ranges(keys, 50)
     assert ranges.n_rows.sum() == 9000 and ranges.n_bytes.max() <= 2 * 90_000 / 50
 
