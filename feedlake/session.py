@@ -20,7 +20,7 @@ TUNING = {
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Give the session those `TUNING` settings that its owner has left unset, and return it."""
+    """Give a new session those `TUNING` settings that were left unset, and return it."""
     for key, value in TUNING.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

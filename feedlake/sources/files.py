@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from functools import cached_property, lru_cache
+from types import SimpleNamespace
 from typing import Any
 
 from pyspark import SparkContext
@@ -12,9 +13,15 @@ from pyspark.sql import SparkSession
 
 
 @lru_cache(maxsize=1)
-def _hadoop(context: SparkContext) -> tuple[Any, Any]:
-    """Hadoop's path class and the application's Hadoop configuration."""
-    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+def _hadoop(context: SparkContext) -> SimpleNamespace:
+    """The JVM's side of file handling, looked up once."""
+    files = context._jvm.org.apache.hadoop.fs
+    return SimpleNamespace(
+        path=files.Path,
+        paths_of=files.FileUtil.stat2Paths,
+        as_sequence=context._jvm.scala.Predef.genericWrapArray,
+        configuration=context._jsc.hadoopConfiguration(),
+    )
 
 
 class Location:
@@ -23,6 +30,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._hadoop = _hadoop(spark.sparkContext)
 
     def __str__(self) -> str:
         return self.path
@@ -36,11 +44,14 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
+
     def uri(self) -> str:
         """The absolute address, with its file system, for readers other than Spark."""
-        path_class, _ = _hadoop(self.spark.sparkContext)
         qualified = self._fs.makeQualified(self._hadoop_path).toString()
-        return path_class(qualified).toUri().toASCIIString()
+        return self._hadoop.path(qualified).toUri().toASCIIString()
 
     def contains(self, other: Location) -> bool:
         """Whether `other` is this location or lies below it."""
@@ -48,9 +59,13 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match `pattern`, relative to it."""
-        matches = self._fs.globStatus((self / pattern)._hadoop_path) or []
+        matches = self._fs.globStatus((self / pattern)._hadoop_path)
+        if not matches:
+            return []
+        # Joined inside the JVM, all the names cross over in one call.
+        paths = self._hadoop.as_sequence(self._hadoop.paths_of(matches)).mkString("\0").split("\0")
         depth = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def move_to(self, target: Location) -> None:
         """Rename to `target`. Raises FileExistsError rather than replace anything."""
@@ -68,6 +83,10 @@ class Location:
             for name in self.glob("*=*"):
                 (self / name).merge_into(target / name, depth - 1)
 
+    def touch(self) -> None:
+        """Create an empty marker file."""
+        self._fs.createNewFile(self._hadoop_path)
+
     def write_json(self, content: Any) -> None:
         """Create a small marker file, which appears whole or not at all."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
@@ -87,13 +106,11 @@ class Location:
 
     @cached_property
     def _hadoop_path(self) -> Any:
-        path_class, _ = _hadoop(self.spark.sparkContext)
-        return path_class(self.path)
+        return self._hadoop.path(self.path)
 
     @cached_property
     def _fs(self) -> Any:
-        _, configuration = _hadoop(self.spark.sparkContext)
-        return self._hadoop_path.getFileSystem(configuration)
+        return self._hadoop_path.getFileSystem(self._hadoop.configuration)
 
 
 class WorkFolder(Location):
@@ -109,6 +126,12 @@ class WorkFolder(Location):
     def remove(self) -> None:
         self._fs.delete(self._hadoop_path, True)
 
+    def remove_part(self, name: str) -> None:
+        """Remove one file or folder within this one."""
+        if not self.contains(self / name):
+            raise ValueError(f"{name} does not lie within {self}")
+        self._fs.delete((self / name)._hadoop_path, True)
+
     def __enter__(self) -> WorkFolder:
         return self
 

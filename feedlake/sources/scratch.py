@@ -1,31 +1,44 @@
-"""Scratch space that outlives executors: the shared folder named by `spark.checkpoint.dir`."""
+"""Scratch space that outlives executors: the shared folder named by `spark.checkpoint.dir`.
 
-import tempfile
+Each process works in a folder of its own there. The DataFrames that jobs return may read from it,
+so it is removed only when the process ends.
+"""
+
+import atexit
+from contextlib import suppress
 from functools import cache
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.sources.files import Location, WorkFolder
 
 
-@cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="feedlake-")
-
-
-def _scratch_root(spark: SparkSession) -> str:
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return _single_machine_root()
+    return spark.conf.get("spark.sql.warehouse.dir")
+
+
+def _remove_if_reachable(folder: WorkFolder) -> None:
+    with suppress(Py4JError, ConnectionError):
+        folder.remove()
+
+
+@cache
+def _own_folder(spark: SparkSession, shared: str) -> WorkFolder:
+    folder = WorkFolder(Location(spark, shared), "feedlake")
+    atexit.register(_remove_if_reachable, folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> WorkFolder:
     """A new, empty folder in the cluster's shared scratch space."""
-    return WorkFolder(Location(spark, _scratch_root(spark)), purpose)
+    return WorkFolder(_own_folder(spark, _shared_folder(spark)), purpose)
 
 
 def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
