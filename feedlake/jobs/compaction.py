@@ -57,18 +57,24 @@ def _parse_day(text: str | None) -> date:
 
 
 def merged_days(log: EventLog, days: Collection[date], grace_hours: int = GRACE_HOURS) -> DataFrame:
-    """The archive rows of some days, clustered for writing: one scan and two shuffles in all."""
-    events = log.events_of(days, grace_hours).withColumn("date", utc_date("timestamp"))
-    merged = merge_sources(pack(events), [*PACKED_COLUMNS, "date"], cluster=cluster_events)
-    return unpack(merged).selectExpr(*ARCHIVE_COLUMNS)
+    """The archive rows of some days, clustered for writing: one scan and two shuffles in all.
+
+    Of a field that was added to the log, an event gets the greatest value among its copies.
+    """
+    events = pack(log.events_of(days, grace_hours).withColumn("date", utc_date("timestamp")))
+    keys, added = [*PACKED_COLUMNS, "date"], log.added_fields
+    merged = merge_sources(events, keys, cluster=cluster_events, greatest=added)
+    return unpack(merged).selectExpr(*ARCHIVE_COLUMNS, *added)
 
 
-def _split_by_readiness(log: EventLog, days: Collection[date]) -> tuple[list[date], list[date]]:
-    finished = log.finished_days()
+def _split_by_readiness(
+    log: EventLog, days: Collection[date], grace_hours: int = GRACE_HOURS
+) -> tuple[list[date], list[date]]:
+    finished = log.finished_days(grace_hours, among=days)
     refused = sorted(set(days) - finished)
     for day in refused:
-        logger.warning("refusing %s: the log lacks that day or hour 0 of the next", day)
-    return sorted(finished.intersection(days)), refused
+        logger.warning("refusing %s: the log lacks that day or its last grace hour", day)
+    return sorted(finished), refused
 
 
 def compact(
@@ -83,11 +89,12 @@ def compact(
     """Merge `days`, by default the log's yesterday, into the archive in a single Spark job.
 
     Rows are appended, so a day compacted twice stands twice; with `replace` they take the place
-    of everything stored for those days. A day is refused while the log lacks it or the first
-    hour after it, unless `allow_unfinished`.
+    of everything stored for those days. A day is refused while the log lacks it or its last grace
+    hour, unless `allow_unfinished`.
     """
-    wanted = log.yesterday() if days is None else sorted(set(days))
-    ready, refused = (wanted, []) if allow_unfinished else _split_by_readiness(log, wanted)
+    ready, refused = log.yesterday() if days is None else sorted(set(days)), []
+    if not allow_unfinished:
+        ready, refused = _split_by_readiness(log, ready, grace_hours)
     if ready:
         archive.recover()
         rows = merged_days(log, ready, grace_hours)
@@ -124,7 +131,7 @@ def compact_requests(log: EventLog, archive: Archive, requests: DataFrame) -> Co
 def due_days(log: EventLog, archive: Archive) -> list[date]:
     """The finished days of the log that the archive lacks, oldest first."""
     archive.recover()
-    return sorted(log.finished_days() - archive.days())
+    return sorted(log.finished_days(among=log.dates() - archive.days()))
 
 
 def backfill(

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.epoch import lies_in_days, utc_date
-from feedlake.operators.merge import compare_with_stored
+from feedlake.operators.merge import compare_with_stored, greatest_of
 from feedlake.operators.packing import PACKED_COLUMNS, pack, unpack
-from feedlake.schema import ARCHIVE_PARTITIONS, EVENT_COLUMNS, LOG_PARTITIONS, LOG_SCHEMA
+from feedlake.schema import ARCHIVE_PARTITIONS, EVENT_COLUMNS, LOG_PARTITIONS
 from feedlake.sources.archive import Archive, folder_name, folders_holding
 from feedlake.sources.event_log import EventLog
 from feedlake.sources.files import Location
 from feedlake.sources.partitioned import PartitionedTable
-from feedlake.sources.scratch import materialize
+from feedlake.sources.scratch import materialize, scratch_folder
 
 _LOG_HOUR = ["log_date", "log_hour"]
 _SOURCE_HOUR = [*_LOG_HOUR, "log_source"]
@@ -41,23 +41,25 @@ def upsert_late_events(
     archive.recover()
     archived = [day for day in archive.days() if only_days is None or day in only_days]
     event_day = utc_date("timestamp")
-    late = log.read().where(lies_in_days("timestamp", archived))
-    days = sorted(day for (day,) in late.select(event_day).distinct().collect())
-
+    added = archive.added_fields
     outcome = (
         F.when(F.isnull("stored_count"), "inserted")
         .when(F.col("log_count") > F.col("stored_count"), "raised")
         .otherwise("kept")
     )
-    events = materialize(
-        compare_with_stored(late, archive.read(archive.folders_of(days))).select(
-            *EVENT_COLUMNS,
-            F.greatest("log_count", "stored_count").alias("_repeated"),
-            event_day.alias("date"),
-            outcome.alias("outcome"),
-            "n_stored",
+    with scratch_folder(log.root.spark, "late-rows") as work:
+        late = materialize(log.read().where(lies_in_days("timestamp", archived)), work)
+        days = sorted(day for (day,) in late.select(event_day).distinct().collect())
+        events = materialize(
+            compare_with_stored(late, archive.read(archive.folders_of(days)), added).select(
+                *EVENT_COLUMNS,
+                *added,
+                F.greatest("log_count", "stored_count").alias("_repeated"),
+                event_day.alias("date"),
+                outcome.alias("outcome"),
+                "n_stored",
+            )
         )
-    )
     _rewrite_folders(archive, events, events.where("outcome <> 'kept' OR n_stored > 1"))
     return Upsert(days, events.where("outcome <> 'kept'").drop("n_stored"))
 
@@ -80,7 +82,7 @@ def repair_archive(archive: Archive, only_days: Collection[date] | None = None)
     events = materialize(
         pack(archive.read(folders_holding(suspects)))
         .groupBy(*PACKED_COLUMNS, "date")
-        .agg(F.max("_repeated").alias("_repeated"), F.count("*").alias("n_stored"))
+        .agg(*greatest_of(["_repeated", *archive.added_fields]), F.count("*").alias("n_stored"))
         .transform(unpack)
     )
     doubled = events.where("n_stored > 1")
@@ -103,7 +105,7 @@ def consolidate_log(log: EventLog, target: Location) -> DataFrame:
     """
     if log.root.contains(target) or target.contains(log.root):
         raise ValueError("the consolidated log must lie apart from the log it is made from")
-    hourly = PartitionedTable(target, LOG_SCHEMA, _LOG_HOUR, order=LOG_PARTITIONS)
+    hourly = PartitionedTable(target, log.columns, _LOG_HOUR, order=LOG_PARTITIONS)
     hourly.recover()
     rows = log.read()
     expected = materialize(rows.groupBy(*_SOURCE_HOUR).agg(F.count("*").alias("n_rows")))

@@ -8,7 +8,7 @@ Rows are compared by grouping, never by joining: null equals null, NaN equals Na
 0.0. Copies are counted before the first shuffle, so a row with billions of them overloads no task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +16,26 @@ from pyspark.sql import functions as F
 from feedlake.operators.packing import PACKED_COLUMNS, pack, unpack
 
 
+def greatest_of(columns: Collection[str]) -> list[Column]:
+    """Aggregates that keep each column's greatest value under its name."""
+    return [F.max(name).alias(name) for name in columns]
+
+
 def count_per_source(
-    rows: DataFrame, keys: Sequence[str], source: str = "log_source", **subsets: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    source: str = "log_source",
+    greatest: Collection[str] = (),
+    **subsets: Column,
 ) -> DataFrame:
     """One row per distinct `keys` and source, with its number of copies as `_repeated`.
 
-    Each named condition in `subsets` adds a column that counts only the copies which meet it.
+    Each named condition in `subsets` adds a column that counts only the copies which meet it. Of
+    the columns `greatest`, in which copies may differ, the greatest value is kept.
     """
     return rows.groupBy(*keys, source).agg(
         F.count("*").alias("_repeated"),
+        *greatest_of(greatest),
         *(F.count_if(condition).alias(name) for name, condition in subsets.items()),
     )
 
@@ -34,6 +45,7 @@ def merge_sources(
     keys: Sequence[str],
     source: str = "log_source",
     cluster: Callable[[DataFrame], DataFrame] | None = None,
+    greatest: Collection[str] = (),
     **subsets: Column,
 ) -> DataFrame:
     """One row per distinct `keys`: `_repeated`, the most copies in one source, and `n_sources`.
@@ -42,12 +54,11 @@ def merge_sources(
     `cluster` may repartition the per-source counts by some of the keys. That shuffle then serves
     the merge too, and the result keeps its partitioning.
     """
-    counts = count_per_source(rows, keys, source, **subsets)
+    counts = count_per_source(rows, keys, source, greatest, **subsets)
     if cluster is not None:
         counts = cluster(counts)
     return counts.groupBy(*keys).agg(
-        *(F.max(name).alias(name) for name in ("_repeated", *subsets)),
-        F.count("*").alias("n_sources"),
+        *greatest_of(["_repeated", *greatest, *subsets]), F.count("*").alias("n_sources")
     )
 
 
@@ -61,13 +72,16 @@ def merge_events(log: DataFrame, **subsets: Column) -> DataFrame:
     return unpack(merge_sources(pack(log), PACKED_COLUMNS, **subsets))
 
 
-def compare_with_stored(log: DataFrame, stored: DataFrame) -> DataFrame:
+def compare_with_stored(
+    log: DataFrame, stored: DataFrame, greatest: Collection[str] = ()
+) -> DataFrame:
     """One row per event of the log or the archive, with what each says about it.
 
     `log_count` is its merged count in the log and `stored_count` its greatest stored `_repeated`,
     each null where it is absent. `n_stored` is its number of archive rows.
     """
-    logged = packed_copies(log).withColumnRenamed("_repeated", "log_count")
+    logged = count_per_source(pack(log), PACKED_COLUMNS, greatest=greatest)
+    logged = logged.withColumnRenamed("_repeated", "log_count")
     return unpack(
         logged.unionByName(pack(stored), allowMissingColumns=True)
         .groupBy(*PACKED_COLUMNS)
@@ -75,5 +89,6 @@ def compare_with_stored(log: DataFrame, stored: DataFrame) -> DataFrame:
             F.max("log_count").alias("log_count"),
             F.max("_repeated").alias("stored_count"),
             F.count("_repeated").alias("n_stored"),
+            *greatest_of(greatest),
         )
     )

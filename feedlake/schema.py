@@ -1,5 +1,9 @@
 """The fixed schemas of messages, events, the raw log and the archive."""
 
+import re
+from collections.abc import Mapping
+from types import MappingProxyType
+
 # The payload fields of the feed and their types. One schema serves every kind of event: a kind
 # fills some fields and leaves the rest null. An event has no id; it is these 42 values.
 EVENT_TYPES = {
@@ -63,3 +67,24 @@ RUN_SCHEMA = (
     "log_source string, started_at timestamp_ntz, ended_at timestamp_ntz, interval_seconds int"
 )
 REQUEST_SCHEMA = "request_id bigint, requested_at timestamp_ntz, dates array<string>"
+
+# Payload fields that the feed has gained since, with their types. They are logged and archived,
+# but play no part in telling events apart, as older loggers lack them.
+AddedFields = Mapping[str, str]
+NO_ADDED_FIELDS: AddedFields = MappingProxyType({})
+
+_RESERVED_NAMES = {
+    *LOG_COLUMNS,
+    *ARCHIVE_COLUMNS,
+    *("value", "received_at", "position", "type", "service", "batch_end", "period", "micro_batch"),
+}
+
+
+def widened(columns: str, added: AddedFields) -> str:
+    """A schema followed by the added fields. Raises ValueError for an unusable name or type."""
+    for name, sql_type in added.items():
+        if name in _RESERVED_NAMES or not re.fullmatch("[a-z][a-z0-9_]*", name):
+            raise ValueError(f"{name!r} can't be the name of an added field")
+        if sql_type not in EVENT_TYPES.values():
+            raise ValueError(f"a field's type must be one of {sorted({*EVENT_TYPES.values()})}")
+    return ", ".join([columns, *map(" ".join, added.items())])

@@ -7,9 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.operators.packing import PACKED_COLUMNS
-from feedlake.schema import ARCHIVE_COLUMNS, ARCHIVE_ORDER, ARCHIVE_PARTITIONS, ARCHIVE_SCHEMA
+from feedlake.schema import (
+    ARCHIVE_COLUMNS,
+    ARCHIVE_ORDER,
+    ARCHIVE_PARTITIONS,
+    ARCHIVE_SCHEMA,
+    NO_ADDED_FIELDS,
+    AddedFields,
+    widened,
+)
 from feedlake.sources.files import Location
-from feedlake.sources.partitioned import PartitionedTable
+from feedlake.sources.partitioned import PartitionedTable, folder_value
 
 COMPRESSION = "gzip"
 
@@ -39,17 +47,25 @@ def folders_holding(rows: DataFrame) -> list[str]:
 
 
 def _day_of(folder: str) -> date:
-    return date.fromisoformat(folder.rpartition("=")[2])
+    return date.fromisoformat(folder_value(folder, "date"))
 
 
 class Archive(PartitionedTable):
-    """The table of merged events at `path`. Each file is ordered by character, then time."""
+    """The table of merged events at `path`. Each file is ordered by character, then time.
 
-    def __init__(self, spark: SparkSession, path: object, compression: str = COMPRESSION):
-        root = Location(spark, path)
-        super().__init__(
-            root, ARCHIVE_SCHEMA, ARCHIVE_PARTITIONS, ARCHIVE_ORDER, compression=compression
-        )
+    Any `added_fields` follow the usual columns, and read as null from files that lack them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: object,
+        compression: str = COMPRESSION,
+        added_fields: AddedFields = NO_ADDED_FIELDS,
+    ):
+        root, columns = Location(spark, path), widened(ARCHIVE_SCHEMA, added_fields)
+        super().__init__(root, columns, ARCHIVE_PARTITIONS, ARCHIVE_ORDER, compression=compression)
+        self.added_fields = added_fields
 
     def days(self) -> set[date]:
         """The dates that have a folder in any world."""
@@ -60,4 +76,4 @@ class Archive(PartitionedTable):
         return [folder for folder in self.folders() if _day_of(folder) in days]
 
     def _write(self, rows: DataFrame, target: Location, clustered: bool) -> None:
-        super()._write(rows.selectExpr(*ARCHIVE_COLUMNS), target, clustered)
+        super()._write(rows.selectExpr(*ARCHIVE_COLUMNS, *self.added_fields), target, clustered)

@@ -1,18 +1,31 @@
-"""The raw log: what each logger heard, in folders by log date, hour, source and batch."""
+"""The raw log: what each logger heard, in folders by log date, hour, source and batch.
+
+A batch is finished once its folder has the marker that Spark's own writer leaves. Readers skip a
+batch without it, so the log is safe on stores where files arrive one by one.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 from datetime import date, timedelta
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.functions.epoch import DAY, floor_div, lies_in_days
-from feedlake.schema import EVENT_COLUMNS, LOG_COLUMNS, LOG_PARTITIONS, LOG_SCHEMA
-from feedlake.sources.files import Location
-from feedlake.sources.partitioned import PartitionedTable
+from feedlake.schema import (
+    EVENT_COLUMNS,
+    LOG_COLUMNS,
+    LOG_PARTITIONS,
+    LOG_SCHEMA,
+    NO_ADDED_FIELDS,
+    AddedFields,
+    widened,
+)
+from feedlake.session import run_together
+from feedlake.sources.files import Location, WorkFolder
+from feedlake.sources.partitioned import PartitionedTable, folder_value
 from feedlake.sources.tables import read_written, stream_files
 
 # Spark ships the Avro file format itself; only its short name needs the spark-avro package.
@@ -23,6 +36,8 @@ GRACE_HOURS = 1
 
 # The names that Spark's readers don't skip.
 _VISIBLE = "[^_.]*"
+_FINISHED = "_SUCCESS"
+_BATCHES_OF_HOUR = "log_source=*/log_batch_id=*"
 
 
 def hours_into_event_day() -> Column:
@@ -36,27 +51,46 @@ def is_on_time(grace_hours: int = GRACE_HOURS) -> Column:
     return hours_into_event_day().between(0, 23 + grace_hours)
 
 
-def _folder_value(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _parent(path: str) -> str:
+    return path.rpartition("/")[0]
+
+
+def _log_date(folder: str) -> date:
+    return date.fromisoformat(folder_value(folder, "log_date"))
+
+
+def _hours_pattern(log_date: date, hours: Collection[int]) -> str:
+    spellings = sorted({spelling for hour in hours for spelling in (f"{hour}", f"{hour:02}")})
+    return f"log_date={log_date}/log_hour={{{','.join(spellings)}}}"
 
 
 class _LogFolders:
     """A log in folders that begin with log date and hour, as Avro or Parquet."""
 
-    def __init__(self, root: Location):
-        self.root = root
+    def __init__(self, root: Location, columns: str):
+        self.root, self._columns = root, columns
 
     def dates(self) -> set[date]:
-        return self._dates_matching("log_date=*")
+        return set(map(_log_date, self.root.glob("log_date=*")))
 
-    def dates_with_first_hour(self) -> set[date]:
-        return self._dates_matching("log_date=*/log_hour={0,00}")
+    def has_hour(self, log_date: date, hour: int) -> bool:
+        folder = _hours_pattern(log_date, [hour])
+        return bool(self.root.glob(f"{folder}/part-*") or self._finished_batches(folder))
 
     def read(self, last_hours: Mapping[date, int] | None) -> DataFrame:
         # Naming the wanted hours spares Spark the listing of every batch ever logged.
-        folders = None if last_hours is None else self._hour_folders(last_hours)
+        patterns, hours = ["log_date=*/log_hour=*"], None
+        if last_hours is not None:
+            patterns = [_hours_pattern(day, range(last + 1)) for day, last in last_hours.items()]
+            hours = [folder for pattern in patterns for folder in self.root.glob(pattern)]
+        finished = [batch for pattern in patterns for batch in self._finished_batches(pattern)]
         file_format = FILE_FORMATS[self.file_format() or "avro"]
-        return read_written(self.root, LOG_SCHEMA, folders, file_format)
+        rows = read_written(self.root, self._columns, hours, file_format)
+        # Batches are counted after Spark has listed the files, so that one begun meanwhile shows.
+        n_begun = sum(len(self.root.glob(f"{pattern}/{_BATCHES_OF_HOUR}")) for pattern in patterns)
+        if n_begun == len(finished):
+            return rows
+        return read_written(self.root, self._columns, finished, file_format)
 
     def file_format(self) -> str | None:
         """The format of the log's first data file, if it has one."""
@@ -70,31 +104,22 @@ class _LogFolders:
             pending += [f"{path}/{name}" for name in place.glob(_VISIBLE)]
         return None
 
-    def _dates_matching(self, pattern: str) -> set[date]:
-        date_folders = (folder.partition("/")[0] for folder in self.root.glob(pattern))
-        return {date.fromisoformat(_folder_value(folder)) for folder in date_folders}
-
-    def _hour_folders(self, last_hours: Mapping[date, int]) -> list[str]:
-        return [
-            folder
-            for log_date, last_hour in last_hours.items()
-            for folder in self.root.glob(f"log_date={log_date}/log_hour=*")
-            if int(_folder_value(folder)) <= last_hour
-        ]
+    def _finished_batches(self, hours: str) -> list[str]:
+        return list(map(_parent, self.root.glob(f"{hours}/{_BATCHES_OF_HOUR}/{_FINISHED}")))
 
 
 class _LogTable:
     """A finished log exported as a flat Parquet table, with the folder names as columns."""
 
-    def __init__(self, root: Location):
+    def __init__(self, root: Location, columns: str):
         self.root = root
-        self._rows = root.spark.read.schema(LOG_SCHEMA).parquet(root.path)
+        self._rows = root.spark.read.schema(columns).parquet(root.path)
 
     def dates(self) -> set[date]:
-        return set(self._earliest_hours)
+        return {log_date for log_date, _ in self._hours}
 
-    def dates_with_first_hour(self) -> set[date]:
-        return {log_date for log_date, hour in self._earliest_hours.items() if hour == 0}
+    def has_hour(self, log_date: date, hour: int) -> bool:
+        return (log_date, hour) in self._hours
 
     def read(self, last_hours: Mapping[date, int] | None) -> DataFrame:
         if last_hours is None:
@@ -109,50 +134,77 @@ class _LogTable:
         return "parquet"
 
     @cached_property
-    def _earliest_hours(self) -> dict[date, int]:
-        return dict(self._rows.groupBy("log_date").agg(F.min("log_hour")).collect())
+    def _hours(self) -> set[tuple[date, int]]:
+        return set(self._rows.select("log_date", "log_hour").distinct().collect())
 
 
-def _open(root: Location) -> _LogFolders | _LogTable:
+def _open(root: Location, columns: str) -> _LogFolders | _LogTable:
     entries = root.glob(_VISIBLE)
     is_flat = entries and not any(name.startswith("log_date=") for name in entries)
-    return _LogTable(root) if is_flat or root.is_file() else _LogFolders(root)
+    return _LogTable(root, columns) if is_flat or root.is_file() else _LogFolders(root, columns)
 
 
 class EventLog:
     """The raw log at `path`, read together with any `earlier` parts of it kept elsewhere.
 
     A part may be in batch folders, in consolidated hourly folders or a flat Parquet table. New
-    batches go to `path`, in the format it already has or else in `file_format`.
+    batches go to `path`, in the format it already has or else in `file_format`. Any `added_fields`
+    are written too, and read as null from batches that lack them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: object, *earlier: object, file_format: str = "avro"
+        self,
+        spark: SparkSession,
+        path: object,
+        *earlier: object,
+        file_format: str = "avro",
+        added_fields: AddedFields = NO_ADDED_FIELDS,
     ):
         if file_format not in FILE_FORMATS:
             raise ValueError(f"the log format must be one of {sorted(FILE_FORMATS)}")
-        self.root = Location(spark, path)
-        self._parts = [_open(self.root), *(_open(Location(spark, part)) for part in earlier)]
+        self.root, self.added_fields = Location(spark, path), added_fields
+        self.columns = widened(LOG_SCHEMA, added_fields)
+        self._parts = [_open(Location(spark, part), self.columns) for part in (path, *earlier)]
         self._format = FILE_FORMATS[self._parts[0].file_format() or file_format]
 
     def read(self) -> DataFrame:
-        """Every row of the log."""
+        """Every row of the log's finished batches."""
         return self._read(None)
 
-    def stream(self, split_backlog: bool = True) -> DataFrame:
-        """The rows at `path` as a stream that follows new batches."""
-        return stream_files(self.root, LOG_SCHEMA, self._format, split_backlog)
+    def stream(self) -> DataFrame:
+        """The rows at `path` as a stream that gives each once, as its file arrives."""
+        return stream_files(self.root, self.columns, self._format)
+
+    def dates(self) -> set[date]:
+        """The dates on which something was logged."""
+        return set().union(*(part.dates() for part in self._parts))
+
+    def unfinished_hours(self) -> set[str]:
+        """The hourly folders at `path` in which a batch is only begun."""
+        batches = f"log_date=*/log_hour=*/{_BATCHES_OF_HOUR}"
+        finished = set(map(_parent, self.root.glob(f"{batches}/{_FINISHED}")))
+        return {_parent(_parent(batch)) for batch in set(self.root.glob(batches)) - finished}
 
     def yesterday(self) -> list[date]:
         """The day before the newest log date, as a list that is empty for an empty log."""
-        dates = self._dates()
+        dates = self.dates()
         return [max(dates) - timedelta(days=1)] if dates else []
 
-    def finished_days(self) -> set[date]:
-        """The logged days whose following hour 0 is logged too, so that they can be compacted."""
-        begun = set().union(*(part.dates_with_first_hour() for part in self._parts))
-        ended = {log_date.toordinal() - 1 for log_date in begun}
-        return {day for day in self._dates() if day.toordinal() in ended}
+    def finished_days(
+        self, grace_hours: int = GRACE_HOURS, among: Collection[date] | None = None
+    ) -> set[date]:
+        """The logged days that can be compacted, because their last grace hour is logged too.
+
+        Without grace hours, it takes the first hour of the next day to show that a day is over.
+        """
+        days_after, hour = divmod(23 + max(grace_hours, 1), 24)
+        dates, delay = self.dates(), timedelta(days=days_after)
+        return {
+            day
+            for day in (dates if among is None else dates.intersection(among))
+            if day <= date.max - delay
+            and any(part.has_hour(day + delay, hour) for part in self._parts)
+        }
 
     def events_of(self, days: Collection[date], grace_hours: int = GRACE_HOURS) -> DataFrame:
         """Every source's on-time copies of the events of some UTC days, with `log_source`.
@@ -167,17 +219,43 @@ class EventLog:
         return (
             self._read(last_hours)
             .where(lies_in_days("timestamp", days) & is_on_time(grace_hours))
-            .selectExpr(*EVENT_COLUMNS, "log_source")
+            .selectExpr(*EVENT_COLUMNS, "log_source", *self.added_fields)
         )
 
     def add_batches(self, rows: DataFrame) -> None:
-        """Write whole batches, each to its own folder; a finished batch is never changed."""
-        two_digit_hour = F.lpad(F.col("log_hour").cast("string"), 2, "0")
-        table = PartitionedTable(self.root, LOG_SCHEMA, LOG_PARTITIONS, file_format=self._format)
-        table.add(rows.selectExpr(*LOG_COLUMNS).withColumn("log_hour", two_digit_hour))
+        """Write whole batches, each to its own folder; a finished batch is never changed.
 
-    def _dates(self) -> set[date]:
-        return set().union(*(part.dates() for part in self._parts))
+        Spark writes them aside, because jobs can't append to one folder at the same time. Moving
+        them in may stop at any file: a batch that was begun before gains only the rows it lacks.
+        """
+        with WorkFolder(self.root, "_incoming") as work:
+            incoming = work / "batches"
+            self._append(rows, incoming)
+            unfinished = []
+            for source_hour in incoming.glob("log_date=*/log_hour=*/log_source=*"):
+                unfinished += self._move_in(incoming, source_hour, work / "rest")
+            run_together(work.spark, [(batch / _FINISHED).touch for batch in unfinished])
+
+    def _append(self, rows: DataFrame, root: Location) -> None:
+        two_digit_hour = F.lpad(F.col("log_hour").cast("string"), 2, "0")
+        rows = rows.selectExpr(*LOG_COLUMNS, *self.added_fields)
+        table = PartitionedTable(root, self.columns, LOG_PARTITIONS, file_format=self._format)
+        table.append(rows.withColumn("log_hour", two_digit_hour))
+
+    def _move_in(self, incoming: Location, source_hour: str, spare: Location) -> list[Location]:
+        """Bring one source's batches of an hour into the log; return those that lack the marker."""
+        pattern = f"{source_hour}/log_batch_id=*"
+        finished = map(_parent, self.root.glob(f"{pattern}/{_FINISHED}"))
+        batches = set(incoming.glob(pattern)).difference(finished)
+        if begun := batches.intersection(self.root.glob(pattern)):
+            rows_in = partial(
+                read_written, columns=self.columns, folders=begun, file_format=self._format
+            )
+            self._append(rows_in(incoming).exceptAll(rows_in(self.root)), spare)
+            for file in spare.glob(f"{pattern}/{_VISIBLE}"):
+                (spare / file).move_to(self.root / file)
+        (incoming / source_hour).merge_into(self.root / source_hour, 1)
+        return [self.root / batch for batch in sorted(batches)]
 
     def _read(self, last_hours: Mapping[date, int] | None) -> DataFrame:
         return reduce(DataFrame.union, (part.read(last_hours) for part in self._parts))

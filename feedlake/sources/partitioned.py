@@ -20,6 +20,11 @@ logger = logging.getLogger(__name__)
 _LEAST_TASK_INPUT = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
+def folder_value(folder: str, column: str) -> str:
+    """What a partition's name, such as 'world_id=1/date=2024-03-10', says of one column."""
+    return dict(level.split("=") for level in folder.split("/") if "=" in level)[column]
+
+
 class PartitionedTable:
     """The table at `root` with the schema `columns`, in folders by `partitions`.
 
@@ -48,28 +53,29 @@ class PartitionedTable:
         """The stored rows; with `folders`, only theirs, and the other folders are not listed."""
         return read_written(self.root, self._columns, folders, self._format)
 
-    def folders(self) -> list[str]:
-        """The names of the stored partitions, such as 'world_id=1/date=2024-03-10'."""
-        return self.root.glob(self._pattern())
+    def folders(self, **values: object) -> list[str]:
+        """The names of the stored partitions, such as 'world_id=1/date=2024-03-10'.
+
+        With `values` for some partition columns, the other folders are not even listed.
+        """
+        levels = (f"{name}={values.get(name, '*')}" for name in self._partitions)
+        return self.root.glob("/".join(levels))
 
     def append(self, rows: DataFrame, clustered: bool = False) -> None:
         """Add `rows` as new files. Pass `clustered` if they are partitioned for writing already."""
         self._write(rows, self.root, clustered)
 
-    def add(self, rows: DataFrame) -> list[str]:
+    def add(self, rows: DataFrame, clustered: bool = False) -> list[str]:
         """Write whole partitions, leaving those that exist as they are. Returns all their names.
 
         A partition is either complete or absent, and writing it again after a crash is harmless.
-        Several jobs may add at once if they differ in a partition column before the last.
         """
-        levels = len(self._partitions)
-        own_level = max(levels - 1, 1)
         with WorkFolder(self.root, "_incoming") as incoming:
-            self._write(rows, incoming, clustered=False)
-            added = incoming.glob(self._pattern())
-            for folder in incoming.glob(self._pattern(own_level)):
-                (incoming / folder).merge_into(self.root / folder, levels - own_level)
-        return added
+            self._write(rows, incoming, clustered)
+            files = self._files_in(incoming)
+            self._move_in(incoming)
+        self._own_files |= files
+        return sorted({file.rpartition("/")[0] for file in files})
 
     def replace(self, rows: DataFrame, drop: Collection[str] = (), clustered: bool = False) -> None:
         """Make `rows` the content of the folders they fall in, and retire the folders `drop`.
@@ -82,9 +88,27 @@ class PartitionedTable:
         the rewrite can be undone. They are removed only if an earlier `replace` of this very
         object wrote all their files, as happens at each trigger of a stream.
         """
-        self.recover()
-        rewrite = WorkFolder(self._rewrites, datetime.now(UTC).strftime("%Y%m%dT%H%M%S"))
+        rewrite = self._begin_rewrite()
         self._write(rows, rewrite / "new", clustered)
+        self._finish_rewrite(rewrite, drop)
+
+    def retire(self, folders: Collection[str]) -> None:
+        """Take some folders out of the table, as `replace` does."""
+        if folders:
+            self._finish_rewrite(self._begin_rewrite(), folders)
+
+    def recover(self) -> None:
+        """Complete a `replace` that was cut short. Jobs call this before they read the table."""
+        for plan in self._rewrites.glob("*/pending.json"):
+            rewrite = self._rewrites / plan.partition("/")[0]
+            logger.warning("completing the interrupted rewrite %s", rewrite)
+            self._swap(rewrite)
+
+    def _begin_rewrite(self) -> WorkFolder:
+        self.recover()
+        return WorkFolder(self._rewrites, datetime.now(UTC).strftime("%Y%m%dT%H%M%S"))
+
+    def _finish_rewrite(self, rewrite: WorkFolder, drop: Collection[str]) -> None:
         new_files = self._files_in(rewrite / "new")
         affected = {file.rpartition("/")[0] for file in new_files}.union(drop)
         outgoing = [folder for folder in sorted(affected) if (self.root / folder).exists()]
@@ -96,13 +120,6 @@ class PartitionedTable:
             rewrite.remove()
         self._own_files = (self._own_files - superseded) | new_files
 
-    def recover(self) -> None:
-        """Complete a `replace` that was cut short. Jobs call this before they read the table."""
-        for plan in self._rewrites.glob("*/pending.json"):
-            rewrite = self._rewrites / plan.partition("/")[0]
-            logger.warning("completing the interrupted rewrite %s", rewrite)
-            self._swap(rewrite)
-
     def _swap(self, rewrite: Location) -> None:
         old, new = rewrite / "old", rewrite / "new"
         for folder in (rewrite / "pending.json").read_json():
@@ -110,10 +127,13 @@ class PartitionedTable:
                 (self.root / folder).move_to(old / folder)
             if (new / folder).exists():
                 (new / folder).move_to(self.root / folder)
-        for folder in new.glob(self._pattern(1)):
-            (new / folder).merge_into(self.root / folder, len(self._partitions) - 1)
+        self._move_in(new)
         (rewrite / "pending.json").move_to(rewrite / "done.json")
 
+    def _move_in(self, tree: Location) -> None:
+        for folder in tree.glob(self._pattern(1)):
+            (tree / folder).merge_into(self.root / folder, len(self._partitions) - 1)
+
     def _pattern(self, levels: int | None = None) -> str:
         return "/".join(f"{name}=*" for name in self._partitions[:levels])
 

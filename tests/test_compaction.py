@@ -64,6 +64,12 @@ def test_more_grace_hours_admit_later_rows(spark, log, folder):
     assert_same_rows(stored(archive), [(1, 1, 2, DAY), (None, 2, 2, DAY)])
 
 
+@pytest.mark.parametrize(("grace_hours", "ready"), [(0, True), (2, True), (3, False), (25, True)])
+def test_a_day_is_refused_until_its_last_grace_hour_is_logged(log, folder, grace_hours, ready):
+    result = compact(log, Archive(folder.spark, folder), [DAY], grace_hours=grace_hours)
+    assert (result.compacted, result.refused) == (([DAY], []) if ready else ([], [DAY]))
+
+
 def test_days_without_a_log_or_a_following_hour_are_refused(spark, log, folder, caplog):
     archive = Archive(spark, folder)
     result = compact(log, archive, [day(-1), day(1), day(2), date.max])
