@@ -6,6 +6,8 @@ same results whether or not the session runs in ANSI mode.
 
 _WHOLE_PART = r"^\s*([+-]?\d+)(?:\.\d*)?\s*\z"
 _BARE_FRACTION = r"^\s*[+-]?\.\d*\s*\z"
+_FLOAT = r"(?i)^\s*([+-]?(?:(?:\d++\.?\d*|\.\d+)(?:e[+-]?\d+)?|inf(?:inity)?)|nan)\s*\z"
+_BOOLEAN = r"^\s*(\w+)\s*\z"
 
 INTEGER_TYPES = ("int", "bigint")
 
@@ -19,7 +21,8 @@ def lenient_cast(text: str, sql_type: str) -> str:
     if sql_type == "string":
         return text
     if sql_type not in INTEGER_TYPES:
-        return f"try_cast({text} AS {sql_type})"
+        form = _BOOLEAN if sql_type == "boolean" else _FLOAT
+        return f"try_cast(regexp_extract({text}, r'{form}', 1) AS {sql_type})"
     return (
         f"coalesce(try_cast(regexp_extract({text}, r'{_WHOLE_PART}', 1) AS {sql_type}),"
         f" CASE WHEN {text} RLIKE r'{_BARE_FRACTION}' THEN 0 END)"
@@ -29,7 +32,8 @@ def lenient_cast(text: str, sql_type: str) -> str:
 def needs_no_leniency(json_text: str) -> str:
     """Return SQL that is true if the much faster `try_cast` will do for all of a JSON text.
 
-    The two differ only on fractions and on control characters, which `try_cast` trims. JSON has
-    to escape all of those but DEL.
+    The two differ only on fractions, on a NaN with a sign, and on control characters, which
+    `try_cast` trims. JSON has to escape all of those but DEL.
     """
-    return " AND ".join(f"NOT contains({json_text}, chr({ord(mark)}))" for mark in ".\\\x7f")
+    marks = [*(f"chr({ord(mark)})" for mark in ".\\\x7f"), "'NaN'"]
+    return " AND ".join(f"NOT contains({json_text}, {mark})" for mark in marks)

@@ -5,13 +5,13 @@ text has no envelope. Every function takes the payload `fields` it should decode
 parser skips the others much faster than it reads them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.casts import lenient_cast, needs_no_leniency
-from feedlake.schema import EVENT_COLUMNS, EVENT_TYPES
+from feedlake.schema import EVENT_COLUMNS, EVENT_TYPES, NO_ADDED_FIELDS, AddedFields
 
 # A plain message is a single object that fits the schema.
 _IS_PLAIN = "startswith(value, '{') AND lone.misfit IS NULL"
@@ -65,14 +65,15 @@ def _any_envelopes(payload_type: str) -> str:
 
     Spark's parser skips over whatever goes wrong inside a field, be it a syntax error or a payload
     that is no object. So the syntax is checked by a parse without fields, and the kind of payload
-    by one that reads it as text.
+    by one that reads it as text, after strings that begin with a brace have been given a space.
     """
+    spaced = r"""regexp_replace(value, r'"(?=[{]|\\u007[bB])', '" ')"""
     payload = "if(startswith(raw.payload, '{'), parsed.payload, NULL)"
     return f"""
         CASE WHEN forall(from_json(value, 'array<struct<>>'), item -> item IS NOT NULL)
         THEN zip_with(
             from_json(value, 'array<struct<{_envelope_fields(payload_type)}>>'),
-            from_json(value, 'array<struct<payload string>>'),
+            from_json({spaced}, 'array<struct<payload string>>'),
             (parsed, raw) -> {_envelope("parsed", payload)}
         ) END
     """
@@ -83,10 +84,10 @@ def _text_envelopes(payload_type: str) -> Column:
     return F.expr(f"if({_IS_PLAIN}, array({plain}), {_any_envelopes(payload_type)})")
 
 
-def _typed_envelopes(fields: Sequence[str]) -> Column:
-    types = ", ".join(f"{name} {EVENT_TYPES[name]}" for name in fields)
+def _typed_envelopes(fields: Mapping[str, str]) -> Column:
+    types = ", ".join(map(" ".join, fields.items()))
     values = ", ".join(
-        f"{lenient_cast(f'e.payload.{name}', EVENT_TYPES[name])} AS {name}" for name in fields
+        f"{lenient_cast(f'e.payload.{name}', fields[name])} AS {name}" for name in fields
     )
     strict = _envelope("lone", f"try_cast(lone.payload AS struct<{types}>)")
     lenient = _envelope("e", f"struct({values})")
@@ -94,7 +95,7 @@ def _typed_envelopes(fields: Sequence[str]) -> Column:
         f"""
         CASE WHEN {_IS_PLAIN} AND {needs_no_leniency("value")} THEN array({strict})
              WHEN {_IS_PLAIN} THEN transform(array(lone), e -> {lenient})
-             ELSE transform({_any_envelopes(text_payload(fields))}, e -> {lenient}) END
+             ELSE transform({_any_envelopes(text_payload(list(fields)))}, e -> {lenient}) END
         """
     )
 
@@ -111,17 +112,20 @@ def decode_envelopes(
     fields: Sequence[str] = EVENT_COLUMNS,
     typed: bool = True,
     keep_unreadable: bool = False,
+    added: AddedFields = NO_ADDED_FIELDS,
 ) -> DataFrame:
     """One row per envelope: `value` gives way to `position`, `type`, `service` and `fields`.
 
-    The fields are converted to their event types, or left as text unless `typed`. With
-    `keep_unreadable`, a message without envelopes stays as one row with a null `position`.
+    The fields, and any `added` ones, are converted to their types or left as text unless `typed`.
+    With `keep_unreadable`, a message without envelopes stays as one row with a null `position`.
     """
-    envelopes = _typed_envelopes(fields) if typed else _text_envelopes(text_payload(fields))
+    types = {**{name: EVENT_TYPES[name] for name in fields}, **added}
+    payload_type = text_payload(list(types))
+    envelopes = _typed_envelopes(types) if typed else _text_envelopes(payload_type)
     explode = F.posexplode_outer if keep_unreadable else F.posexplode
     kept = [name for name in messages.columns if name != "value"]
     return (
-        _parse_lone_objects(messages, text_payload(fields))
+        _parse_lone_objects(messages, payload_type)
         .select(*kept, explode(envelopes).alias("position", "envelope"))
         .select(*kept, "position", "envelope.type", "envelope.service", "envelope.payload.*")
     )

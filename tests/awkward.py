@@ -67,6 +67,10 @@ _ODD_TEXTS = [
     '{"service":"event","type":"serviceMessage","payload":{"world_id":01}}',
     '{"service":"event","type":"serviceMessage","payload":{"x":1,"x":null,"World_Id":"1"}}',
     '{"service":"chat","type":"serviceMessage","payload":{"world_id":"23"}}',
+    '{"service":"event","type":"serviceMessage","payload":{"amount":"1"},"payload":"{x"}',
+    '{"service":"event","type":"serviceMessage","payload":{"faction_nc":"-NaN"}}',
+    '{"service":"event","type":"serviceMessage","payload":{"faction_nc":"\\u00011.5"}}',
+    '{"service":"event","type":"serviceMessage","payload":{"is_headshot":"\\u0001true"}}',
 ]
 
 

@@ -19,6 +19,9 @@ ENVELOPES = {
     '{"payload":"{\\"amount\\":1}","type":"a"}': [("a", None)],
     '[{"payload":[{"amount":1}],"type":"a"},{"type":"b"}]': [("a", None), ("b", None)],
     '{"payload":{"amount":"1"},"type":"a","payload":7}': [("a", None)],
+    '{"payload":{"amount":"1"},"type":"a","payload":"{x"}': [("a", None)],
+    '{"payload":{"amount":"1"},"payload":"\\u007b\\"amount\\":\\"1\\"}"}': [(None, None)],
+    '[{"payload":{"amount":"{x"}}]': [(None, "{x")],
     '{"misfit":"x","type":"a"}': [("a", None)],
     ' {"type":"a"}': [("a", None)],
     "{}": [(None, None)],

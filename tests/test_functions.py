@@ -45,12 +45,12 @@ CONVERSIONS = {
         "nan": NAN,
         "-Inf": -INFINITY,
         "+INFINITY": INFINITY,
-        **dict.fromkeys([None, "", ".", "1,5"]),
+        **dict.fromkeys([None, "", ".", "1,5", "-NaN", "+NaN", "\x011.5", "1e"]),
     },
     "boolean": {
         **dict.fromkeys(["t", "TRUE", "y", " yes ", "1"], True),
         **dict.fromkeys(["F", "false", "n", "No", "0"], False),
-        **dict.fromkeys([None, "", "on", "2", "1.0"]),
+        **dict.fromkeys([None, "", "on", "2", "1.0", "\x01true"]),
     },
     "string": {" as is ": " as is ", "": ""},
 }
