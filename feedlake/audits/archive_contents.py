@@ -79,6 +79,13 @@ def diff_against_log(log: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
+def needed_events(log: DataFrame, archive: DataFrame) -> DataFrame:
+    """The log's dated events that the archive lacks or undercounts, packed and `is_needed`."""
+    compared = compare_with_stored(log.where("timestamp IS NOT NULL"), archive)
+    lacking = pack(compared.where("log_count > coalesce(stored_count, 0)"))
+    return lacking.select(*PACKED_COLUMNS, F.lit(True).alias("is_needed"))
+
+
 def expendable_hours(log: DataFrame, archive: DataFrame) -> DataFrame:
     """Per hour of the log, whether it could be deleted without loss. Nothing is deleted.
 
@@ -87,9 +94,7 @@ def expendable_hours(log: DataFrame, archive: DataFrame) -> DataFrame:
     Rows without a timestamp (`n_undated`) can never be archived and don't hold an hour back.
     """
     hour = ["log_date", "log_hour"]
-    compared = compare_with_stored(log.where("timestamp IS NOT NULL"), archive)
-    lacking = pack(compared.where("log_count > coalesce(stored_count, 0)"))
-    needed = materialize(lacking.select(*PACKED_COLUMNS, F.lit(True).alias("is_needed")))
+    needed = materialize(needed_events(log, archive))
     return (
         look_up(packed_copies(log, *hour), needed, "is_needed")
         .groupBy(*hour)

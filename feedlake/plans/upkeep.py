@@ -7,17 +7,24 @@ from pyspark.sql import functions as F
 
 from feedlake.jobs.exports import sample_characters, split_by_kind
 from feedlake.jobs.maintenance import consolidate_log, repair_archive, upsert_late_events
+from feedlake.jobs.retention import leftover_table, retire_log_hours
 from feedlake.operators.packing import look_up, pack, unpack
-from feedlake.plans.inputs import archive_copy, archive_rows, new_archive, stored_log
-from feedlake.plans.sql_parts import EVENT, merged, total
-from feedlake.schema import EVENT_COLUMNS
+from feedlake.plans.inputs import archive_copy, archive_rows, log_rows, new_archive, stored_log
+from feedlake.plans.sql_parts import EVENT, compacted, merged, total
+from feedlake.schema import EVENT_COLUMNS, LOG_SCHEMA
+from feedlake.sources.archive import folder_name, folders_holding
+from feedlake.sources.event_log import EventLog
+from feedlake.sources.partitioned import PartitionedTable
 from feedlake.sources.scratch import scratch_folder
 from feedlake.sources.tables import no_rows
 
 
 def _with_note(stored: DataFrame, changes: DataFrame, note: str, default: int | str) -> DataFrame:
-    """Add the column `note` of the changed events to the stored ones."""
-    return unpack(look_up(pack(stored), pack(changes), note)).fillna({note: default})
+    """Add the changed events' column `note` to the stored ones, joining only their folders."""
+    is_changed = folder_name().isin(folders_holding(changes))
+    noted = unpack(look_up(pack(stored.where(is_changed)), pack(changes), note))
+    everything = noted.unionByName(stored.where(~is_changed), allowMissingColumns=True)
+    return everything.fillna({note: default})
 
 
 def late_event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +77,58 @@ LOG_CONSOLIDATION_SQL = """
 """
 
 
+def log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour of a copy of the log from which the hours that compaction is done with are deleted.
+
+    `n_saved` of its rows went to the leftover table first, and `n_remaining` are still in the log.
+    """
+    hour = ["log_date", "log_hour"]
+    copy, leftovers = scratch_folder(spark, "log"), scratch_folder(spark, "leftovers")
+    PartitionedTable(copy, LOG_SCHEMA, hour).append(log_rows(spark, data_dir))
+    log = EventLog(spark, copy)
+    for folder in retire_log_hours(log, archive_copy(spark, data_dir), leftovers):
+        copy.remove_part(folder)
+    tables = {
+        "n_rows": log_rows(spark, data_dir),
+        "n_saved": leftover_table(log, leftovers).read(),
+        "n_remaining": log.read(),
+    }
+    tagged = (rows.select(*hour, F.lit(name).alias("origin")) for name, rows in tables.items())
+    return (
+        reduce(DataFrame.union, tagged)
+        .groupBy(*hour)
+        .agg(*(F.count_if(F.col("origin") == name).alias(name) for name in tables))
+        .select(*hour, (F.col("n_remaining") == 0).alias("is_retired"), *tables)
+    )
+
+
+LOG_RETENTION_SQL = f"""
+    WITH archive AS (
+        FROM event_archive
+        UNION ALL BY NAME
+        FROM {compacted("event_log")} WHERE date NOT IN (SELECT date FROM event_archive)
+    ), covered AS (
+        SELECT struct_pack({EVENT}) AS event, true AS is_covered
+        FROM (
+            FROM {merged("event_log WHERE timestamp IS NOT NULL")}
+            UNION ALL BY NAME
+            SELECT *, _repeated AS stored FROM archive
+        )
+        GROUP BY {EVENT} HAVING max(_repeated) = max(stored)
+    ), judged AS (
+        SELECT log_date, log_hour, struct_pack({EVENT}) AS event,
+               log_date IN (SELECT date FROM archive)
+               AND (log_hour > 0 OR log_date - 1 IN (SELECT date FROM archive)) AS is_retired
+        FROM event_log
+    )
+    SELECT log_date, log_hour, is_retired, count(*) AS n_rows,
+           count(*) FILTER (is_retired AND is_covered IS NULL) AS n_saved,
+           count(*) FILTER (NOT is_retired) AS n_remaining
+    FROM judged LEFT JOIN covered ON judged.event IS NOT DISTINCT FROM covered.event
+    GROUP BY ALL
+"""
+
+
 def split_by_event_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows per date and the columns of each narrow table that the archive is split into."""
     tables = split_by_kind(archive_rows(spark, data_dir), scratch_folder(spark, "by-kind"))
