@@ -9,19 +9,21 @@ from pyspark.sql import SparkSession
 
 from feedlake.jobs.compaction import MAX_DATES, backfill, compact, parse_days
 from feedlake.jobs.maintenance import consolidate_log, repair_archive, upsert_late_events
+from feedlake.jobs.retention import retire_log_hours
 from feedlake.operators.health import BAD_BATCH_LIMIT, DEFAULT_INTERVAL_SECONDS
 from feedlake.plans.catalog import named_queries
-from feedlake.schema import MESSAGE_SCHEMA, RUN_SCHEMA
+from feedlake.schema import LOG_SCHEMA, MESSAGE_SCHEMA, RUN_SCHEMA, widened
 from feedlake.session import tuned
 from feedlake.sources.archive import Archive
 from feedlake.sources.event_log import FILE_FORMATS, GRACE_HOURS, EventLog
 from feedlake.sources.files import Location
 from feedlake.sources.scratch import scratch_folder
 from feedlake.sources.tables import stream_files
-from feedlake.streaming.ingest import record, replay
+from feedlake.streaming.ingest import record
 from feedlake.streaming.merged import live_archive
 from feedlake.streaming.recorder import OnDeadFeed, Recorder
-from feedlake.streaming.sealing import start_sealing
+from feedlake.streaming.replay import replay
+from feedlake.streaming.sealing import DaySealer
 
 logger = logging.getLogger(__name__)
 
@@ -29,10 +31,18 @@ SUCCESS = 0
 NEEDS_ATTENTION = 1
 
 
+def _log(spark: SparkSession, args: argparse.Namespace) -> EventLog:
+    return EventLog(spark, args.log, file_format=args.log_format, added_fields=dict(args.field))
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> Archive:
+    return Archive(spark, args.archive, added_fields=dict(args.field))
+
+
 def _recorder(spark: SparkSession, args: argparse.Namespace) -> Recorder:
     return Recorder(
         Location(spark, args.checkpoint or scratch_folder(spark, "logger")),
-        EventLog(spark, args.log, file_format=args.log_format),
+        _log(spark, args),
         Location(spark, args.health_table) if args.health_table else None,
         args.on_dead_feed,
         args.bad_limit,
@@ -50,14 +60,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
 def _replay(spark: SparkSession, args: argparse.Namespace) -> int:
     """Log a stored capture of the feed as its loggers would have."""
     recorder = _recorder(spark, args)
-    messages = stream_files(Location(spark, args.messages), MESSAGE_SCHEMA, split_backlog=False)
+    messages = stream_files(Location(spark, args.messages), MESSAGE_SCHEMA)
     replay(messages, spark.read.schema(RUN_SCHEMA).parquet(args.runs), recorder, args.interval)
     return NEEDS_ATTENTION if recorder.has_stopped_a_run() else SUCCESS
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge whole days of the log into the archive."""
-    log, archive = EventLog(spark, args.log), Archive(spark, args.archive)
+    log, archive = _log(spark, args), _archive(spark, args)
     result = compact(log, archive, args.days, replace=args.replace, grace_hours=args.grace_hours)
     logger.info("compacted %d days, refused %d", len(result.compacted), len(result.refused))
     return NEEDS_ATTENTION if result.refused else SUCCESS
@@ -65,41 +75,50 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> int:
     """Compact continuously, as the log grows."""
-    log, archive = EventLog(spark, args.log), Archive(spark, args.archive)
+    log, archive = _log(spark, args), _archive(spark, args)
     checkpoint = Location(spark, args.checkpoint)
     if args.unfinished_day:
         query = live_archive().start(log.stream(), archive.root, checkpoint, args.interval)
+        query.awaitTermination()
+    elif args.interval:
+        DaySealer(archive, checkpoint).start(log.stream(), args.interval).awaitTermination()
     else:
-        # Waiting files may be in any order, so no day is sealed before all of them are read.
-        query = start_sealing(log.stream(split_backlog=False), archive, checkpoint, args.interval)
-    query.awaitTermination()
+        DaySealer(archive, checkpoint).catch_up(log.stream())
     return SUCCESS
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Compact every finished day of the log that the archive lacks."""
-    result = backfill(EventLog(spark, args.log), Archive(spark, args.archive))
+    result = backfill(_log(spark, args), _archive(spark, args))
     logger.info("added %d days", len(result.compacted))
     return SUCCESS
 
 
 def _upsert_late(spark: SparkSession, args: argparse.Namespace) -> int:
     """Merge events into the archive that were logged after their day was compacted."""
-    result = upsert_late_events(EventLog(spark, args.log), Archive(spark, args.archive), args.days)
+    result = upsert_late_events(_log(spark, args), _archive(spark, args), args.days)
     logger.info("inserted or raised %d events", result.changes.count())
     return SUCCESS
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> int:
     """Give each event one row again in days that were appended more than once."""
-    doubled = repair_archive(Archive(spark, args.archive), args.days)
+    doubled = repair_archive(_archive(spark, args), args.days)
     logger.info("repaired %d events", doubled.count())
     return SUCCESS
 
 
 def _consolidate(spark: SparkSession, args: argparse.Namespace) -> int:
     """Copy the log's many batch folders into hourly ones."""
-    consolidate_log(EventLog(spark, args.log), Location(spark, args.target))
+    consolidate_log(_log(spark, args), Location(spark, args.target))
+    return SUCCESS
+
+
+def _retire(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Save what the archive lacks of compacted log hours, and print their folders for deletion."""
+    log, leftovers = _log(spark, args), Location(spark, args.leftovers)
+    for folder in retire_log_hours(log, _archive(spark, args), leftovers):
+        print(log.root / folder)
     return SUCCESS
 
 
@@ -209,7 +228,15 @@ def _add_query_options(query: argparse.ArgumentParser) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedlake")
     parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
-    parser.set_defaults(date=None, days=None)
+    parser.add_argument(
+        "--field",
+        type=_key_and_value,
+        action="append",
+        default=[],
+        metavar="NAME=TYPE",
+        help="a payload field that the feed has gained, to be logged and archived; may be repeated",
+    )
+    parser.set_defaults(date=None, days=None, log_format="avro", unfinished_day=False)
     commands = parser.add_subparsers(required=True, metavar="job")
 
     def command(name: str, job: Callable, *locations: str) -> argparse.ArgumentParser:
@@ -227,6 +254,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_date_option(command("upsert-late", _upsert_late, "log", "archive"), "all")
     _add_date_option(command("repair", _repair, "archive"), "all")
     command("consolidate", _consolidate, "log", "target")
+    command("retire", _retire, "log", "archive", "leftovers")
     _add_query_options(command("query", _query, "tables"))
     return parser
 
@@ -235,11 +263,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name. Returns 1 if a day was refused or the feed died."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.date or args.job is _compact:
-        try:
+    if args.field and args.unfinished_day:
+        parser.error("the unfinished day is kept without added fields")
+    try:
+        widened(LOG_SCHEMA, dict(args.field))
+        if args.date or args.job is _compact:
             args.days = parse_days(args.date, datetime.now(UTC).date())
-        except ValueError as error:
-            parser.error(str(error))
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("feedlake").setLevel(logging.INFO)
     builder = SparkSession.builder.appName("feedlake").config("spark.ui.enabled", args.spark_ui)

@@ -44,17 +44,18 @@ def run_schedules(runs: DataFrame, default_interval: int = DEFAULT_INTERVAL_SECO
 
 
 def scheduled_batches(
-    schedules: DataFrame, after: int | None = None, until: int | None = None
+    schedules: DataFrame, after: Column | None = None, until: Column | None = None
 ) -> DataFrame:
     """Every batch of every run, silent or not, with `batch_start` and `batch_end`.
 
-    `after` (excluded) and `until` (included) restrict the batches' ends, in epoch seconds.
+    `after` (excluded) and `until` (included) restrict the ends of each run's batches, in epoch
+    seconds, unless they are null.
     """
     first, last = F.lit(1), F.col("last_batch")
     if after is not None:
-        first = F.greatest(first, batch_holding(F.lit(after)))
+        first = F.greatest(first, batch_holding(after))
     if until is not None:
-        last = F.least(last, batch_holding(F.lit(until)) - 1)
+        last = F.least(last, batch_holding(until) - 1)
     return (
         explode_range(schedules, "number", first, last)
         .select("log_source", "interval", *_numbered(F.col("number")))
@@ -62,20 +63,16 @@ def scheduled_batches(
     )
 
 
-def assign_batches(
-    rows: DataFrame, schedules: DataFrame, closed_until: int | None = None
-) -> DataFrame:
+def assign_batches(rows: DataFrame, schedules: DataFrame, *of_run: str) -> DataFrame:
     """Add `log_batch_id` and `batch_end` of the batch that holds each row's `received_at`.
 
-    Rows in no batch drop out. Batches that ended by `closed_until` can't change, so their
-    stragglers join the first open one; both columns are null if their run has none left.
+    Rows in no batch drop out. `of_run` names more columns of the schedules to add.
     """
-    own = batch_holding(epoch_seconds("received_at"))
-    number = own if closed_until is None else F.greatest(own, batch_holding(F.lit(closed_until)))
+    number = batch_holding(epoch_seconds("received_at"))
     return (
         rows.join(schedules, "log_source")
-        .where(own.between(1, F.col("last_batch")))
-        .select(*rows.columns, *_numbered(F.when(number <= F.col("last_batch"), number)))
+        .where(number.between(1, F.col("last_batch")))
+        .select(*rows.columns, *_numbered(number), *of_run)
     )
 
 

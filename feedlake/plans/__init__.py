@@ -1,8 +1,8 @@
 """Every job and report as a function of (spark, data_dir) that returns a DataFrame.
 
 `data_dir` holds the Parquet tables named in `feedlake.sources.tables.TABLE_SCHEMAS`. It is only
-read: what a job writes goes to a new folder in the session's scratch space. The session gets
-the defaults in `feedlake.session.TUNING` where it has no values of its own.
+read: what a job writes goes to a new folder in the session's scratch space. The session's
+settings stay as they are; one built with `feedlake.session.TUNING` runs the queries faster.
 
 A query with an exact result is followed by a `*_SQL` constant that states the same result in
 DuckDB's SQL, as plainly as possible and with no regard for scale. The tests compare the two.

@@ -1,35 +1,49 @@
 """The logger and the feed monitor, run over a stored capture of the feed."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.functions.epoch import epoch_seconds
+from feedlake.functions.epoch import epoch_seconds, utc_date
 from feedlake.jobs.compaction import compact
-from feedlake.plans.inputs import message_rows, new_archive, run_rows, stream_table
-from feedlake.plans.sql_parts import ASSESSED, EVENT, compacted, utc_day
-from feedlake.schema import MESSAGE_SCHEMA
+from feedlake.operators.merge import packed_copies
+from feedlake.plans.inputs import archive_copy, message_rows, new_archive, run_rows, stream_table
+from feedlake.plans.sql_parts import (
+    ASSESSED,
+    EVENT,
+    EVENT_DAY,
+    ON_TIME,
+    compacted,
+    converted,
+    total,
+    utc_day,
+)
+from feedlake.sources.archive import Archive
 from feedlake.sources.event_log import EventLog
 from feedlake.sources.scratch import scratch_folder
-from feedlake.sources.tables import read_written, stream_files, table_path
-from feedlake.streaming.ingest import END_OF_TIME, replay
+from feedlake.sources.tables import read_written, table_path
+from feedlake.streaming import drills
 from feedlake.streaming.recorder import HEALTH_SCHEMA, OnDeadFeed, Recorder, life_name
+from feedlake.streaming.replay import replay
 
 _FOLDER_TIME = f"""{utc_day("batch_end")} AS log_date,
     hour(make_timestamp(batch_end * 1000000))::INT AS log_hour"""
 
+_BEFORE_STOP = """NOT EXISTS (
+    FROM health h
+    WHERE h.log_source = b.log_source AND h.log_batch_id < b.log_batch_id AND bad_streak = 5
+)"""
+
 _INGESTED = f"""{ASSESSED},
     ingested AS (
         SELECT {EVENT}, {_FOLDER_TIME}, b.log_source, log_batch_id
-        FROM events JOIN batched b USING (message_id)
-        WHERE NOT EXISTS (
-            FROM health h
-            WHERE h.log_source = b.log_source AND h.log_batch_id < b.log_batch_id AND bad_streak = 5
-        )
+        FROM events JOIN batched b USING (message_id) WHERE {_BEFORE_STOP}
     )"""
 
 
 def _replay_capture(spark: SparkSession, data_dir: str, recorder: Recorder) -> None:
-    messages = stream_table(spark, data_dir, "feed_messages", split_backlog=False)
+    messages = stream_table(spark, data_dir, "feed_messages")
     replay(messages, run_rows(spark, data_dir), recorder)
 
 
@@ -45,17 +59,13 @@ STREAM_INGEST_SQL = f"WITH {_INGESTED} FROM ingested"
 
 
 def stream_ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batches logged by a job that is shut down halfway through the feed and started again."""
+    """The batches logged by a job that crashes with files still unread and is started again."""
     work = scratch_folder(spark, "ingest")
-    log = EventLog(spark, work / "log")
-    messages = message_rows(spark, data_dir)
-    received = epoch_seconds("received_at")
-    is_early = received <= (messages.agg(F.avg(received)).first()[0] or 0)
-    for has_arrived, complete_until in ((is_early, None), (~is_early, END_OF_TIME)):
-        messages.where(has_arrived).write.parquet(str(work / "inbox"), mode="append")
-        stream = stream_files(work / "inbox", MESSAGE_SCHEMA, split_backlog=False)
-        recorder = Recorder(work / "checkpoint", log)
-        replay(stream, run_rows(spark, data_dir), recorder, complete_until=complete_until)
+    log, runs = EventLog(spark, work / "log"), run_rows(spark, data_dir)
+    with scratch_folder(spark, "inbox") as inbox:
+        stream = drills.in_several_triggers(message_rows(spark, data_dir), inbox)
+        drills.crash_while_reading(stream, runs, Recorder(work / "checkpoint", log))
+        replay(stream, runs, Recorder(work / "checkpoint", log))
     return (
         log.read()
         .groupBy("log_source", "log_batch_id", "log_date", "log_hour")
@@ -75,6 +85,37 @@ STREAM_INGEST_RESUME_SQL = f"""
 """
 
 
+def object_store_logging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches logged by a job that crashes with its largest batch half written, then restarts.
+
+    `n_read_at_crash` tells how many rows of that batch a reader got in between.
+    """
+    work = scratch_folder(spark, "ingest")
+    log, runs = EventLog(spark, work / "log"), run_rows(spark, data_dir)
+    is_largest = drills.is_largest_batch(message_rows(spark, data_dir), runs)
+    stream = stream_table(spark, data_dir, "feed_messages")
+    drills.crash_while_writing(stream, runs, work / "checkpoint", log.root, is_largest)
+    n_read = F.lit(log.read().where(is_largest).count()).cast("bigint")
+    replay(stream, runs, Recorder(work / "checkpoint", log))
+    folder = ["log_batch_id", "log_date", "log_hour"]
+    return (
+        packed_copies(log.read(), *folder)
+        .groupBy("log_source", *folder)
+        .agg(F.sum("_repeated").alias("n_events"), F.count("*").alias("n_distinct"))
+        .withColumn("n_read_at_crash", F.when(is_largest, n_read))
+    )
+
+
+OBJECT_STORE_LOGGING_SQL = f"""
+    WITH {_INGESTED}
+    SELECT log_source, log_batch_id, log_date, log_hour, count(*) AS n_events,
+           count(DISTINCT ({EVENT})) AS n_distinct,
+           if(row_number() OVER (ORDER BY count(*) DESC, log_source, log_batch_id) = 1,
+              0::BIGINT, NULL) AS n_read_at_crash
+    FROM ingested GROUP BY log_source, log_batch_id, log_date, log_hour
+"""
+
+
 def stream_ingest_relaunch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches logged if a logger starts anew, under a new name, whenever its feed dies."""
     work = scratch_folder(spark, "ingest")
@@ -145,3 +186,52 @@ FEED_TO_ARCHIVE_SQL = f"""
     WITH {_INGESTED}, whole_log AS (FROM event_log UNION ALL BY NAME FROM ingested)
     FROM {compacted("whole_log")} WHERE date = (SELECT max(log_date) - 1 FROM whole_log)
 """
+
+
+def schema_upgrade(
+    spark: SparkSession, data_dir: str, field: str = "shield_state", sql_type: str = "int"
+) -> DataFrame:
+    """The archive by the values of a new field, which only runs started after the first day log."""
+    work, added = scratch_folder(spark, "upgrade"), {field: sql_type}
+    runs, started = run_rows(spark, data_dir), utc_date(epoch_seconds("started_at"))
+    is_upgraded = started > F.lit(runs.agg(F.min(started)).first()[0])
+    old_log, log = EventLog(spark, work / "log"), EventLog(spark, work / "log", added_fields=added)
+    messages = stream_table(spark, data_dir, "feed_messages")
+    replay(messages, runs.where(~is_upgraded), Recorder(work / "old-loggers", old_log))
+    replay(messages, runs.where(is_upgraded), Recorder(work / "new-loggers", log))
+
+    archive = Archive(spark, archive_copy(spark, data_dir).root, added_fields=added)
+    days = {log_date - timedelta(days=back) for log_date in log.dates() for back in (0, 1)}
+    compact(log, archive, days, allow_unfinished=True)
+    return (
+        archive.read()
+        .groupBy("date", "world_id", "event_name", field)
+        .agg(F.count("*").alias("n_rows"), F.sum("_repeated").alias("n_events"))
+    )
+
+
+_SHIELD_STATE = converted("payload_texts[list_position(payload_keys, 'shield_state')]", "int")
+
+SCHEMA_UPGRADE_SQL = f"""
+    WITH {ASSESSED},
+    log AS (
+        SELECT {EVENT}, {_FOLDER_TIME}, b.log_source,
+               if(started_at::DATE > (SELECT min(started_at)::DATE FROM runs),
+                  {_SHIELD_STATE}, NULL) AS shield_state
+        FROM events JOIN opened USING (message_id, position) JOIN batched b USING (message_id)
+        JOIN runs ON runs.log_source = b.log_source
+        WHERE {_BEFORE_STOP}
+    ), copies AS (
+        SELECT {EVENT}, log_source, count(*) AS n, max(shield_state) AS shield_state
+        FROM log WHERE {ON_TIME} GROUP BY ALL
+    )
+    SELECT date, world_id, event_name, shield_state, count(*) AS n_rows,
+           {total("_repeated")} AS n_events
+    FROM (
+        FROM event_archive
+        UNION ALL BY NAME
+        SELECT {EVENT}, max(n) AS _repeated, {EVENT_DAY} AS date, max(shield_state) AS shield_state
+        FROM copies GROUP BY ALL
+    )
+    GROUP BY ALL
+"""

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.session import tuned
 from feedlake.sources.archive import Archive
 from feedlake.sources.event_log import EventLog
 from feedlake.sources.files import Location
@@ -12,15 +11,12 @@ from feedlake.sources.tables import TABLE_SCHEMAS, stream_files, table_path
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the named tables of a data folder."""
-    return tuned(spark).read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, split_backlog: bool = True
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the named tables of a data folder as a stream of its files."""
-    location = Location(tuned(spark), table_path(data_dir, name))
-    return stream_files(location, TABLE_SCHEMAS[name], split_backlog=split_backlog)
+    return stream_files(Location(spark, table_path(data_dir, name)), TABLE_SCHEMAS[name])
 
 
 def message_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +36,7 @@ def archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_log(spark: SparkSession, data_dir: str) -> EventLog:
-    return EventLog(tuned(spark), table_path(data_dir, "event_log"))
+    return EventLog(spark, table_path(data_dir, "event_log"))
 
 
 def new_archive(spark: SparkSession) -> Archive:

@@ -1,11 +1,7 @@
-"""The continuously updated tables, caught up with the stored feed or log.
-
-The stored log spans days that arrive all at once, so its tables use periods of a day.
-"""
+"""The continuously updated tables, caught up with the stored feed or log."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.functions.epoch import DAY
 from feedlake.plans.inputs import new_archive, stream_table
 from feedlake.plans.sql_parts import (
     DECODED,
@@ -22,8 +18,8 @@ from feedlake.sources.scratch import scratch_folder
 from feedlake.streaming import players
 from feedlake.streaming.live_table import LiveTable
 from feedlake.streaming.merged import event_rates, live_archive, merged_feed
-from feedlake.streaming.online_state import read_online_state, start_online_state
-from feedlake.streaming.sealing import start_sealing
+from feedlake.streaming.online_state import OnlineState
+from feedlake.streaming.sealing import DaySealer
 
 _CHARACTER_ROWS = "event_log WHERE character_id <> 0 AND timestamp IS NOT NULL"
 
@@ -43,10 +39,10 @@ STREAM_COMPACTION_SQL = f"FROM {merged(f'event_log WHERE {ON_TIME}')}"
 
 
 def stream_sealed_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of the days that the stream of log rows has left behind, each written once."""
+    """The archive of the days that the stream of log rows has left behind."""
     archive = new_archive(spark)
-    log = stream_table(spark, data_dir, "event_log", split_backlog=False)
-    start_sealing(log, archive, scratch_folder(spark, "sealing")).awaitTermination()
+    sealer = DaySealer(archive, scratch_folder(spark, "sealing"))
+    sealer.catch_up(stream_table(spark, data_dir, "event_log"))
     return archive.read()
 
 
@@ -92,7 +88,7 @@ STREAM_EVENT_RATES_SQL = f"""
 
 def stream_world_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each world's characters in a quarter of an hour that slides by five minutes."""
-    return _catch_up(spark, data_dir, "event_log", players.world_population(period_seconds=DAY))
+    return _catch_up(spark, data_dir, "event_log", players.world_population())
 
 
 STREAM_WORLD_POPULATION_SQL = f"""
@@ -107,7 +103,7 @@ STREAM_WORLD_POPULATION_SQL = f"""
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play sessions, each ended by more than a quarter of an hour without activity."""
-    return _catch_up(spark, data_dir, "event_log", players.activity_sessions(period_seconds=DAY))
+    return _catch_up(spark, data_dir, "event_log", players.activity_sessions())
 
 
 STREAM_ACTIVITY_SESSIONS_SQL = f"""
@@ -130,8 +126,7 @@ def stream_online_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every character's latest world, presence and rank."""
     work = scratch_folder(spark, "live")
     log = stream_table(spark, data_dir, "event_log")
-    start_online_state(log, work / "table", work / "checkpoint").awaitTermination()
-    return read_online_state(work / "table")
+    return OnlineState(work / "table").catch_up(log, work / "checkpoint")
 
 
 STREAM_ONLINE_STATE_SQL = f"""
@@ -148,7 +143,7 @@ STREAM_ONLINE_STATE_SQL = f"""
 
 def stream_kill_assists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kill with the assists that follow it within five seconds."""
-    return _catch_up(spark, data_dir, "event_log", players.kill_assists(period_seconds=DAY))
+    return _catch_up(spark, data_dir, "event_log", players.kill_assists())
 
 
 STREAM_KILL_ASSISTS_SQL = f"""

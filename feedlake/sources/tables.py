@@ -25,18 +25,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def micro_batch_bytes(spark: SparkSession) -> int:
+    """How much input the session's cores take on in one step."""
+    return spark.sparkContext.defaultParallelism * MICRO_BATCH_BYTES_PER_CORE
+
+
 def stream_files(
-    location: Location, columns: str, file_format: str = "parquet", split_backlog: bool = True
+    location: Location, columns: str, file_format: str = "parquet", max_bytes: int | None = None
 ) -> DataFrame:
     """Stream a file, or the files of a folder as they appear.
 
-    With `split_backlog`, files that are already waiting are spread over several micro-batches.
+    A micro-batch takes one file, and more up to `max_bytes` or else `micro_batch_bytes`.
     """
     spark = location.spark
     reader = spark.readStream.format(file_format).schema(columns)
-    if split_backlog:
-        cores = spark.sparkContext.defaultParallelism
-        reader = reader.option("maxBytesPerTrigger", cores * MICRO_BATCH_BYTES_PER_CORE)
+    reader = reader.option("maxBytesPerTrigger", max_bytes or micro_batch_bytes(spark))
     path = location.path
     if location.is_file():
         # The file source takes folders and patterns, but not the name of a single file.

@@ -1,32 +1,16 @@
-"""The logger: cut a stream of feed messages into batches and hand them to a `Recorder`.
+"""The live logger: each trigger of a stream of feed messages is a batch for a `Recorder`."""
 
-`record` listens to one live feed, where each trigger of the stream is a batch. `replay` reads
-messages that carry their logger and time of receipt, and cuts the batches by those times.
-"""
-
-import logging
 import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.epoch import epoch_seconds, floor_to
-from feedlake.operators.health import (
-    BATCH_KEY,
-    DEFAULT_INTERVAL_SECONDS,
-    assign_batches,
-    run_schedules,
-    scheduled_batches,
-)
+from feedlake.functions.epoch import floor_to
+from feedlake.operators.health import BATCH_KEY, DEFAULT_INTERVAL_SECONDS
 from feedlake.session import cached
-from feedlake.sources.tables import no_rows
 from feedlake.streaming.live_table import start_stream
 from feedlake.streaming.recorder import Recorder
 
-logger = logging.getLogger(__name__)
-
-END_OF_TIME = 2**53
-
 
 def record(
     messages: DataFrame, recorder: Recorder, interval_seconds: int = DEFAULT_INTERVAL_SECONDS
@@ -67,57 +51,3 @@ def record(
     finally:
         query.stop()
     return source
-
-
-def replay(
-    messages: DataFrame,
-    runs: DataFrame,
-    recorder: Recorder,
-    interval_seconds: int = DEFAULT_INTERVAL_SECONDS,
-    complete_until: int | None = END_OF_TIME,
-    skew_seconds: int = 0,
-) -> None:
-    """Commit the batches of `runs` from all messages that the stream holds now, then return.
-
-    Messages have `log_source`, `received_at` and `value`; `interval_seconds` serves the runs that
-    have no interval of their own. Order within a micro-batch is free, but micro-batches should
-    follow each other in time: a batch closes once any logger's message from `skew_seconds` after
-    its end has been read, so that should cover the differences between their clocks. A straggler
-    is logged with its run's first open batch, or reported if that run is over.
-
-    `complete_until` is the epoch second before which no message is still to come, so that batches
-    up to it close even if the feed fell silent. By default the capture is taken to be whole. Pass
-    an earlier time, or None, to go on later with the same checkpoint.
-    """
-    schedules = run_schedules(runs, interval_seconds)
-    progress = recorder.progress
-    stream = messages.select("log_source", "received_at", "value")
-
-    def closed_until() -> int:
-        return progress.values.get("closed_until", -END_OF_TIME)
-
-    def decoded(received: DataFrame) -> DataFrame:
-        return assign_batches(recorder.decode(received), schedules, closed_until())
-
-    def close(rows: DataFrame, until: int, **position: int) -> None:
-        batches = scheduled_batches(schedules, after=closed_until(), until=until)
-        still_open = rows.where(F.col("batch_end") > until)
-        recorder.commit(batches, rows, still_open, closed_until=until, **position)
-
-    def on_micro_batch(received: DataFrame, micro_batch: int) -> None:
-        if recorder.has_seen(micro_batch):
-            return
-        latest = F.max(epoch_seconds("received_at"))
-        settled = F.greatest(latest - skew_seconds, F.lit(closed_until()))
-        with cached(decoded(received)) as arrived:
-            until, n_too_late = arrived.agg(settled, F.count_if(F.isnull("batch_end"))).first()
-            if n_too_late:
-                logger.warning("%d envelopes came after their run's last batch closed", n_too_late)
-            rows = arrived.union(progress.table("open", arrived.schema))
-            close(rows, until, micro_batch=micro_batch)
-
-    query = start_stream(stream, on_micro_batch, recorder.checkpoint)
-    columns = decoded(no_rows(stream.sparkSession, stream.schema)).schema
-    query.awaitTermination()
-    if complete_until is not None and complete_until > closed_until():
-        close(progress.table("open", columns), complete_until)

@@ -2,24 +2,35 @@
 
 Spark's stateful operators offer a choice between a watermark, which drops late rows, and state
 that grows for ever. Events here come days late, so the state is kept as files instead: each
-micro-batch is reduced to partial results by period of event time, and the periods it touches are
-computed afresh from their partial results. A trigger costs as much as those periods, whatever the
-length of the history, and executors hold nothing in between. Every period that occurs gets a
-folder, so a feed with widely scattered false timestamps is best served by long periods.
+micro-batch is reduced to partial results by short periods of event time, and what it touches is
+computed afresh from them. Executors hold nothing in between.
+
+A folder holds a span of periods within a day. A backlog fills whole days at once, and a trigger
+that touches a span cuts it around what it touched. A live stream thus rewrites only its last
+minutes, however much of the day lies before them.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from feedlake.functions.epoch import DAY, MINUTE, day_start, floor_to, utc_date
+from feedlake.session import cached
 from feedlake.sources.files import Location
-from feedlake.sources.partitioned import PartitionedTable
+from feedlake.sources.partitioned import PartitionedTable, folder_value
 from feedlake.sources.tables import no_rows, read_written
 
+PERIOD_SECONDS = 5 * MINUTE
+
+_SPAN_FOLDER = ("date", "span")
+
 
 def start_stream(
     stream: DataFrame,
@@ -36,21 +47,58 @@ def start_stream(
     return writer.start(checkpointLocation=str(checkpoint / "stream"))
 
 
+def _span(folder: str) -> int:
+    """The second at which a folder's span begins. It lasts until the next one does."""
+    return int(folder_value(folder, "span"))
+
+
+def _folders_of(table: PartitionedTable, days: Collection[date]) -> list[str]:
+    return [folder for day in days for folder in table.folders(date=day)]
+
+
+def _recut(stored: set[int], touched: Mapping[date, list[int]]) -> set[int]:
+    """The starts of the spans that take the place of the stored ones with a touched period."""
+    starts = sorted(stored.union(map(day_start, touched)))
+    periods = sorted(period for of_day in touched.values() for period in of_day)
+    cuts = set()
+    for start, group in groupby(periods, lambda period: starts[bisect_right(starts, period) - 1]):
+        if start in stored:
+            hit = list(group)
+            cuts |= {start, hit[0], hit[len(hit) // 2], hit[-1], hit[-1] + 1}
+    return cuts
+
+
+def _last_cut(cuts: Sequence[int]) -> str:
+    """SQL for a binary search for the last of the sorted cuts that is not after `period`."""
+    if not cuts:
+        return "bigint(NULL)"
+    if len(cuts) == 1:
+        return f"if(period >= {cuts[0]}L, {cuts[0]}L, NULL)"
+    half = len(cuts) // 2
+    return f"if(period < {cuts[half]}L, {_last_cut(cuts[:half])}, {_last_cut(cuts[half:])})"
+
+
+def _in_spans(rows: DataFrame, cuts: Collection[int] = ()) -> DataFrame:
+    span = F.greatest(floor_to("period", DAY), F.expr(_last_cut(sorted(cuts))))
+    return rows.withColumns({"date": utc_date("period"), "span": span})
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """The definition of a continuously updated table.
 
     `narrow` picks the rows and columns that matter. It is applied to the stream itself, because
     nothing done to a micro-batch is pushed down to the source. `summarize` reduces a micro-batch
-    to partial results with the columns `partitions`. `combine` turns all partial results of some
-    partitions into their table rows. `present` is applied on reading, for work that spans them.
+    to partial results with a `period`, its first second. `combine` turns all partial results of
+    some periods into their table rows. `present` is applied on reading, for work that spans them.
+    The table's folders are by `partitions`, then by date and span.
     """
 
     narrow: Callable[[DataFrame], DataFrame]
     summarize: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
-    present: Callable[[DataFrame], DataFrame] = lambda rows: rows.drop("period")
-    partitions: Sequence[str] = ("period",)
+    present: Callable[[DataFrame], DataFrame] = lambda rows: rows.drop("date")
+    partitions: Sequence[str] = ()
     order: Sequence[str] = ()
     write_options: Mapping[str, str] = field(default_factory=dict)
 
@@ -63,20 +111,42 @@ class LiveTable:
     ) -> StreamingQuery:
         """Keep `table` current with `stream`; the table must have no other writer.
 
-        A micro-batch that is delivered again finds its partial results in place and computes the
-        same partitions again, so a restart neither loses nor doubles anything.
+        Folders of partial results are named after the last micro-batch that they include. One that
+        is delivered again finds its own and only computes their rows again, so a restart neither
+        loses nor doubles anything.
         """
         summary_columns, columns = self._schemas(stream)
         partials = PartitionedTable(
-            checkpoint / "partials", summary_columns, [*self.partitions, "micro_batch"]
+            checkpoint / "partials", summary_columns, [*_SPAN_FOLDER, "micro_batch"]
         )
-        result = PartitionedTable(table, columns, self.partitions, self.order, **self.write_options)
+        levels = [*self.partitions, *_SPAN_FOLDER]
+        result = PartitionedTable(table, columns, levels, self.order, **self.write_options)
+
+        def written_by(micro_batch: int, folders: list[str]) -> list[str]:
+            return [name for name in folders if name.endswith(f"/micro_batch={micro_batch}")]
+
+        def fold_in(summary: DataFrame, micro_batch: int) -> Collection[date]:
+            by_day = summary.groupBy(utc_date("period")).agg(F.collect_set("period"))
+            touched = dict(by_day.collect())
+            stored = _folders_of(partials, touched)
+            if touched and not written_by(micro_batch, stored):
+                cuts = _recut(set(map(_span, stored)), touched)
+                hit = [folder for folder in stored if _span(folder) in cuts]
+                rows = _in_spans(partials.read(hit).unionByName(_in_spans(summary)), cuts)
+                partials.replace(rows.withColumn("micro_batch", F.lit(micro_batch)), drop=hit)
+            return touched
 
         def refresh(rows: DataFrame, micro_batch: int) -> None:
-            added = partials.add(self.summarize(rows).withColumn("micro_batch", F.lit(micro_batch)))
-            if added:
-                touched = [folder.rpartition("/")[0] for folder in added]
-                result.replace(self.combine(partials.read(touched)))
+            partials.recover()
+            result.recover()
+            with cached(self.summarize(rows)) as summary:
+                days = fold_in(summary, micro_batch)
+            folders = _folders_of(partials, days)
+            if fresh := written_by(micro_batch, folders):
+                cuts = set(map(_span, fresh))
+                intact = set(map(_span, folders)) - cuts
+                stale = [name for name in _folders_of(result, days) if _span(name) not in intact]
+                result.replace(_in_spans(self.combine(partials.read(fresh)), cuts), drop=stale)
 
         return start_stream(self.narrow(stream), refresh, checkpoint, interval_seconds)
 
@@ -85,8 +155,8 @@ class LiveTable:
         query = self.start(stream, table, checkpoint)
         _, columns = self._schemas(stream)
         query.awaitTermination()
-        return self.present(read_written(table, columns))
+        return self.present(read_written(table, columns).drop("period", "span"))
 
     def _schemas(self, stream: DataFrame) -> tuple[StructType, StructType]:
         summary = self.summarize(self.narrow(no_rows(stream.sparkSession, stream.schema)))
-        return summary.schema, self.combine(summary).schema
+        return _in_spans(summary).schema, _in_spans(self.combine(summary)).schema

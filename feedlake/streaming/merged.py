@@ -3,23 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.functions.epoch import (
-    HOUR,
-    MICROS_PER_SECOND,
-    MINUTE,
-    epoch_micros,
-    floor_to,
-    utc_date,
-)
+from feedlake.functions.epoch import MICROS_PER_SECOND, MINUTE, epoch_micros, floor_to
 from feedlake.operators.decode import service_events
 from feedlake.operators.merge import count_per_source, packed_copies
 from feedlake.operators.ordered import running_sum, scan_in_order
 from feedlake.operators.packing import PACKED_COLUMNS, event_hash, pack, unpack
 from feedlake.operators.ranges import cut_range, explode_chunks
-from feedlake.schema import ARCHIVE_ORDER, ARCHIVE_PARTITIONS
+from feedlake.schema import ARCHIVE_ORDER
 from feedlake.sources.archive import COMPRESSION
 from feedlake.sources.event_log import GRACE_HOURS, is_on_time
-from feedlake.streaming.live_table import LiveTable
+from feedlake.streaming.live_table import PERIOD_SECONDS, LiveTable
 
 
 def _merge_partial_counts(partials: DataFrame, *keys: str) -> DataFrame:
@@ -37,31 +30,31 @@ def _timed_events(messages: DataFrame) -> DataFrame:
     return service_events(messages).where("timestamp IS NOT NULL")
 
 
-def live_archive(grace_hours: int = GRACE_HOURS) -> LiveTable:
+def live_archive(grace_hours: int = GRACE_HOURS, period_seconds: int = PERIOD_SECONDS) -> LiveTable:
     """From the log: the archive that compaction would write, the unfinished day included."""
 
     def narrow(log: DataFrame) -> DataFrame:
-        on_time = pack(log.where(is_on_time(grace_hours)))
-        return on_time.select(*PACKED_COLUMNS, "log_source", utc_date("timestamp").alias("date"))
+        return pack(log.where(is_on_time(grace_hours))).select(*PACKED_COLUMNS, "log_source")
 
     def summarize(events: DataFrame) -> DataFrame:
-        return count_per_source(events, [*PACKED_COLUMNS, "date"])
+        counts = count_per_source(events, PACKED_COLUMNS)
+        return counts.withColumn("period", floor_to("timestamp", period_seconds))
 
     def combine(partials: DataFrame) -> DataFrame:
-        merged = _merge_partial_counts(partials, *PACKED_COLUMNS, "date")
-        return unpack(merged.select(*PACKED_COLUMNS, "_repeated", "date"))
+        return unpack(_merge_partial_counts(partials, *PACKED_COLUMNS, "period").drop("n_received"))
 
     return LiveTable(
         narrow,
         summarize,
         combine,
-        partitions=ARCHIVE_PARTITIONS,
+        present=lambda rows: rows,
+        partitions=["world_id"],
         order=ARCHIVE_ORDER,
         write_options={"compression": COMPRESSION},
     )
 
 
-def event_rates(period_seconds: int = HOUR) -> LiveTable:
+def event_rates(period_seconds: int = PERIOD_SECONDS) -> LiveTable:
     """From the feed: per minute, world and kind, the copies received and the events they are of."""
     minute = floor_to("timestamp", MINUTE)
 
@@ -82,7 +75,7 @@ def event_rates(period_seconds: int = HOUR) -> LiveTable:
     return LiveTable(narrow, summarize, combine)
 
 
-def merged_feed(period_seconds: int = HOUR) -> LiveTable:
+def merged_feed(period_seconds: int = PERIOD_SECONDS) -> LiveTable:
     """From the feed: each real occurrence of an event once, with who heard it first and when.
 
     The n-th occurrence is the n-th copy that any one logger receives.

@@ -3,6 +3,9 @@
 Each attribute is stored with a version, which is greater for a newer fact. Merging keeps the
 greatest version: late rows can't undo newer state, and neither the order nor the repetition of
 rows matters.
+
+A trigger only appends its changes. They are folded into the table once they are as many as its
+rows, so each change is rewritten a constant number of times, however many characters there are.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake.functions.events import is_kind, is_set
-from feedlake.session import cached
 from feedlake.sources.files import Location
 from feedlake.sources.partitioned import PartitionedTable
-from feedlake.sources.tables import read_written
 from feedlake.streaming.live_table import start_stream
 
 # The table's folders, by hash of the character id. A folder may hold any number of files.
@@ -53,26 +54,55 @@ def _newest(facts: DataFrame) -> DataFrame:
     )
 
 
-def start_online_state(
-    log: DataFrame, table: Location, checkpoint: Location, interval_seconds: int | None = None
-) -> StreamingQuery:
-    """Upsert a stream of log rows into `table`, which has one row per character.
-
-    A micro-batch that is delivered again after a crash merges to the same state.
-    """
-    state = PartitionedTable(table, _STATE_SCHEMA, ["bucket"], order=["character_id"])
-
-    def upsert(rows: DataFrame, _micro_batch: int) -> None:
-        state.recover()
-        with cached(_newest(_facts(rows))) as changes:
-            touched = [bucket for (bucket,) in changes.select("bucket").distinct().collect()]
-            stored = state.read().where(F.col("bucket").isin(touched))
-            state.replace(_newest(stored.unionByName(changes)))
-
-    used = log.select("character_id", "timestamp", "event_name", "world_id", "battle_rank")
-    return start_stream(used, upsert, checkpoint, interval_seconds)
-
-
-def read_online_state(table: Location) -> DataFrame:
-    """Per character: when it was last seen, and its latest world, presence and rank."""
-    return read_written(table, _STATE_SCHEMA).select("character_id", "last_seen", *_ATTRIBUTES)
+class OnlineState:
+    """The table at `root`, with one row per character, and the changes not yet folded into it."""
+
+    def __init__(self, root: Location):
+        self._table = PartitionedTable(root, _STATE_SCHEMA, ["bucket"], order=["character_id"])
+        self._changes = PartitionedTable(root / "_changes", _STATE_SCHEMA, ["micro_batch"])
+
+    def start(
+        self, log: DataFrame, checkpoint: Location, interval_seconds: int | None = None
+    ) -> StreamingQuery:
+        """Upsert a stream of log rows; the table must have no other writer or checkpoint.
+
+        A micro-batch that is delivered again after a crash merges to the same state.
+        """
+        self._table.recover()
+        self._changes.recover()
+        room = self._stored(self._table).count() - self._stored(self._changes).count()
+
+        def upsert(rows: DataFrame, micro_batch: int) -> None:
+            nonlocal room
+            changes = _newest(_facts(rows)).withColumn("micro_batch", F.lit(micro_batch))
+            room -= self._changes.read(self._changes.add(changes, clustered=True)).count()
+            if room < 0:
+                self.fold()
+                room = self._stored(self._table).count()
+
+        used = log.select("character_id", "timestamp", "event_name", "world_id", "battle_rank")
+        return start_stream(used, upsert, checkpoint, interval_seconds)
+
+    def catch_up(self, log: DataFrame, checkpoint: Location) -> DataFrame:
+        """Upsert the input that is waiting, leaving no change unfolded, and return the state."""
+        self.start(log, checkpoint).awaitTermination()
+        self.fold()
+        return self.read()
+
+    def fold(self) -> None:
+        """Merge the appended changes into the table."""
+        if pending := self._changes.folders():
+            everything = self._stored(self._table).union(self._changes.read(pending))
+            self._table.replace(_newest(everything))
+            self._changes.retire(pending)
+
+    def read(self) -> DataFrame:
+        """Per character: when it was last seen, and its latest world, presence and rank."""
+        state = self._stored(self._table)
+        if pending := self._changes.folders():
+            state = _newest(state.union(self._changes.read(pending)))
+        return state.select("character_id", "last_seen", *_ATTRIBUTES)
+
+    @staticmethod
+    def _stored(table: PartitionedTable) -> DataFrame:
+        return table.read(table.folders())

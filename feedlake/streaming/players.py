@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.functions.epoch import HOUR, floor_to
+from feedlake.functions.epoch import floor_to
 from feedlake.functions.events import is_assist, is_kill, is_kind, is_set
-from feedlake.streaming.live_table import LiveTable
+from feedlake.streaming.live_table import PERIOD_SECONDS, LiveTable
 
 
 def _character_rows(log: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def _periods_between(first: Column, last: Column, period_seconds: int) -> Column
 
 
 def world_population(
-    window_seconds: int = 900, slide_seconds: int = 300, period_seconds: int = HOUR
+    window_seconds: int = 900, slide_seconds: int = 300, period_seconds: int = PERIOD_SECONDS
 ) -> LiveTable:
     """The exact number of characters seen in each world in each sliding window."""
     if window_seconds % slide_seconds:
@@ -65,7 +65,7 @@ def _join_spans(spans: DataFrame, keys: list[str], gap_seconds: int) -> DataFram
     )
 
 
-def activity_sessions(gap_seconds: int = 900, period_seconds: int = HOUR) -> LiveTable:
+def activity_sessions(gap_seconds: int = 900, period_seconds: int = PERIOD_SECONDS) -> LiveTable:
     """Play sessions from activity alone: a pause of more than `gap_seconds` ends a session.
 
     The table stores sessions cut at the periods' edges, and reading joins the pieces. No window
@@ -94,7 +94,7 @@ def activity_sessions(gap_seconds: int = 900, period_seconds: int = HOUR) -> Liv
     return LiveTable(narrow, summarize, combine, present)
 
 
-def kill_assists(within_seconds: int = 5, period_seconds: int = HOUR) -> LiveTable:
+def kill_assists(within_seconds: int = 5, period_seconds: int = PERIOD_SECONDS) -> LiveTable:
     """Each kill with the characters who were credited an assist on its victim just after."""
     delays = range(within_seconds + 1)
     death = ["period", "victim_id", "kill_ts"]

@@ -26,7 +26,9 @@ HEALTH_SCHEMA = (
     " n_messages bigint, n_events bigint, has_heartbeat boolean, seen_worlds array<int>,"
     " n_missing int, is_bad boolean, bad_streak int, alert boolean, life int, life_batch_id int"
 )
-_STREAK_SCHEMA = "log_source string, last_good int, n_lives_ended int, last_life_end int"
+_STREAK_SCHEMA = (
+    "log_source string, last_good int, n_lives_ended int, last_life_end int, closed_until bigint"
+)
 
 
 class OnDeadFeed(StrEnum):
@@ -73,7 +75,11 @@ class Recorder:
         """The envelopes that `commit` takes. Without a log, the world is all that is read."""
         if self._log is None:
             return decode_envelopes(messages, ["world_id"], keep_unreadable=True)
-        return pack(decode_envelopes(messages, keep_unreadable=True))
+        return pack(decode_envelopes(messages, keep_unreadable=True, added=self._log.added_fields))
+
+    def closed_runs(self) -> DataFrame:
+        """Each `log_source` that has committed a batch, with the last end as `closed_until`."""
+        return self.progress.table("streaks", _STREAK_SCHEMA).select("log_source", "closed_until")
 
     def has_seen(self, micro_batch: int) -> bool:
         """Whether a micro-batch that Spark delivers again was committed before."""
@@ -82,17 +88,10 @@ class Recorder:
     def has_stopped_a_run(self) -> bool:
         return self.on_dead_feed == OnDeadFeed.STOP and self.progress.values.get("n_alerts", 0) > 0
 
-    def commit(
-        self,
-        batches: DataFrame,
-        envelopes: DataFrame,
-        carry_over: DataFrame | None = None,
-        **position: Any,
-    ) -> None:
+    def commit(self, batches: DataFrame, envelopes: DataFrame, **position: Any) -> None:
         """As one step, commit `batches` from the `envelopes` that carry their keys.
 
-        `carry_over` is kept for the next step as the table 'open', and `position` as its values.
-        A step that is cut short can simply be run again.
+        `position` is kept with the progress. A step that is cut short can simply be run again.
         """
         step = self.progress.begin_step()
         streaks = self.progress.table("streaks", _STREAK_SCHEMA)
@@ -101,8 +100,6 @@ class Recorder:
         current = health.where("life = 1") if self.on_dead_feed == OnDeadFeed.STOP else health
 
         writes = [partial(materialize, self._latest_streaks(health, streaks), step / "streaks")]
-        if carry_over is not None:
-            writes.append(partial(materialize, carry_over, step / "open"))
         if self._log:
             writes.append(partial(self._log.add_batches, self._log_rows(envelopes, current)))
         if self._health:
@@ -139,6 +136,7 @@ class Recorder:
             (F.col("log_batch_id") - F.col("bad_streak")).alias("last_good"),
             F.when(self._ends_life(), F.col("life")).alias("n_lives_ended"),
             F.when(self._ends_life(), F.col("log_batch_id")).alias("last_life_end"),
+            F.col("batch_end").alias("closed_until"),
         )
         greatest = (F.max(name).alias(name) for name in streaks.columns[1:])
         return streaks.unionByName(updates).groupBy("log_source").agg(*greatest)
@@ -153,7 +151,7 @@ class Recorder:
         return unpack(
             envelopes.where(is_service_event())
             .join(health.select(*BATCH_KEY, folder.alias("folder")), BATCH_KEY)
-            .select(*PACKED_COLUMNS, "folder.*")
+            .select(*PACKED_COLUMNS, *self._log.added_fields, "folder.*")
         )
 
     def _store_health(self, health: DataFrame) -> None:

@@ -1,59 +1,119 @@
-"""Daily compaction as a stream: count in Spark's state store and write each day once, when it ends.
+"""Daily compaction as a stream: count each trigger's rows, and merge a day when it has ended.
 
-Unlike `merged.live_archive`, this shows nothing of the unfinished day, but it handles every log
-row once however short the trigger. The state holds about a day of distinct events, so large feeds
-should run it with Spark's RocksDB state store.
+Unlike `merged.live_archive`, this shows nothing of the unfinished day, but it writes an ordinary
+archive, and each day usually once. The counts are kept as files, so a row that is on time by the
+late rule still counts if its file comes after the seal.
 """
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlake.functions.epoch import DAY, HOUR, floor_to, utc_date
+from feedlake.functions.epoch import DAY, HOUR, day_start, floor_to, utc_date
+from feedlake.operators.merge import count_per_source, greatest_of
 from feedlake.operators.packing import PACKED_COLUMNS, pack, unpack
-from feedlake.session import setting
-from feedlake.sources.archive import Archive
+from feedlake.schema import LOG_SCHEMA, widened
+from feedlake.sources.archive import Archive, cluster_events
 from feedlake.sources.event_log import GRACE_HOURS, hours_into_event_day, is_on_time
 from feedlake.sources.files import Location
+from feedlake.sources.partitioned import PartitionedTable
+from feedlake.sources.tables import no_rows
 from feedlake.streaming.live_table import start_stream
+from feedlake.streaming.progress import Progress
+
+logger = logging.getLogger(__name__)
 
-# How far one logger's files may lag behind another's without missing the seal.
+# How far one logger's files may lag behind another's without a day being merged twice.
 SLACK_HOURS = 1
 
 
-def sealed_events(
-    log: DataFrame, grace_hours: int = GRACE_HOURS, slack_hours: int = SLACK_HOURS
-) -> DataFrame:
-    """The stream of archive rows, a whole day at a time, once its grace and slack hours are over.
+class DaySealer:
+    """Merges each day of a stream of log rows into `archive` once its grace and slack hours end.
 
-    Time is told by the log's hours, so an event with a far-off timestamp seals nothing.
-    """
-    # Rows of the grace hours count as logged in hour 23, which keeps them in their day's window.
-    logged = floor_to("timestamp", DAY) + F.least(hours_into_event_day(), F.lit(23)) * HOUR
-    return unpack(
-        pack(log.where(is_on_time(grace_hours)))
-        .withColumn("logged", F.timestamp_seconds(logged))
-        .withWatermark("logged", f"{grace_hours + slack_hours} hours")
-        .groupBy(F.window("logged", "1 day"), *PACKED_COLUMNS, "log_source")
-        .count()
-        .groupBy("window", *PACKED_COLUMNS)
-        .agg(F.max("count").alias("_repeated"))
-        .select(*PACKED_COLUMNS, "_repeated", utc_date("timestamp").alias("date"))
-    )
-
-
-def start_sealing(
-    log: DataFrame, archive: Archive, checkpoint: Location, interval_seconds: int | None = None
-) -> StreamingQuery:
-    """Write the `sealed_events` of a stream of log rows to the archive.
-
-    Stored folders are never changed, so a day that is delivered again after a crash stands once.
-    What a sealed day lacks is left to `maintenance.upsert_late_events`, as it is after `compact`.
+    Time is told by the log's hours, so an event with a far-off timestamp seals nothing. What the
+    archive already has of a day counts like one more logger, so merging again doubles nothing.
     """
 
-    def store(days: DataFrame, _micro_batch: int) -> None:
-        # A stateful stream turns adaptive execution off, but the writer needs it to size files.
-        with setting(days.sparkSession, "spark.sql.adaptive.enabled", "true"):
-            archive.add(days)
+    def __init__(
+        self,
+        archive: Archive,
+        checkpoint: Location,
+        grace_hours: int = GRACE_HOURS,
+        slack_hours: int = SLACK_HOURS,
+    ):
+        self._archive, self._checkpoint, self._grace_hours = archive, checkpoint, grace_hours
+        self._delay = DAY + (grace_hours + slack_hours) * HOUR
+        self._added = list(archive.added_fields)
+        self._progress = Progress(checkpoint / "steps")
+        no_log = no_rows(checkpoint.spark, widened(LOG_SCHEMA, archive.added_fields))
+        columns = self._copies(self._on_time(no_log)).schema
+        self._counts = PartitionedTable(checkpoint / "counts", columns, ["date", "micro_batch"])
+
+    def start(self, log: DataFrame, interval_seconds: int) -> StreamingQuery:
+        """Follow the log, sealing at each trigger what has ended."""
+
+        def count_and_seal(rows: DataFrame, micro_batch: int) -> None:
+            self._count(rows, micro_batch)
+            self._seal()
+
+        return start_stream(self._on_time(log), count_and_seal, self._checkpoint, interval_seconds)
+
+    def catch_up(self, log: DataFrame) -> None:
+        """Count the files that are waiting, which may be in any order, and only then seal."""
+        start_stream(self._on_time(log), self._count, self._checkpoint).awaitTermination()
+        self._seal()
+
+    def _on_time(self, log: DataFrame) -> DataFrame:
+        # Rows of the grace hours count as logged in hour 23, so they never end their own day.
+        logged = floor_to("timestamp", DAY) + F.least(hours_into_event_day(), F.lit(23)) * HOUR
+        rows = pack(log.where(is_on_time(self._grace_hours)))
+        return rows.select(*PACKED_COLUMNS, "log_source", *self._added, logged.alias("logged"))
+
+    def _copies(self, rows: DataFrame) -> DataFrame:
+        copies = count_per_source(rows, PACKED_COLUMNS, greatest=["logged", *self._added])
+        return copies.withColumn("date", utc_date("timestamp"))
+
+    def _has_ended(self, day: date) -> bool:
+        clock = self._progress.values.get("clock")
+        return clock is not None and day_start(day) + self._delay <= clock
+
+    def _count(self, rows: DataFrame, micro_batch: int) -> None:
+        added = self._counts.add(self._copies(rows).withColumn("micro_batch", F.lit(micro_batch)))
+        by_day = self._counts.read(added).groupBy("date").agg(F.sum("_repeated"), F.max("logged"))
+        unsealed, clock = self._unsealed(), self._progress.values.get("clock")
+        for day, n_rows, logged in by_day.collect():
+            if self._has_ended(day) and self._archive.folders(date=day):
+                logger.warning("%d rows of %s came after its seal and are merged in", n_rows, day)
+            unsealed.add(day)
+            clock = logged if clock is None else max(clock, logged)
+        self._remember(unsealed, clock=clock)
+
+    def _seal(self) -> None:
+        due = set(filter(self._has_ended, self._unsealed()))
+        if not due:
+            return
+        self._archive.recover()
+        event = [*PACKED_COLUMNS, "date"]
+        stored = pack(self._archive.read(self._archive.folders_of(due)))
+        merged = (
+            self._counts.read([name for day in due for name in self._counts.folders(date=day)])
+            .groupBy(*event, "log_source")
+            .agg(F.sum("_repeated").alias("_repeated"), *greatest_of(self._added))
+            .unionByName(stored, allowMissingColumns=True)
+            .transform(cluster_events)
+            .groupBy(*event)
+            .agg(*greatest_of(["_repeated", *self._added]))
+        )
+        self._archive.replace(unpack(merged), clustered=True)
+        self._remember(self._unsealed() - due)
+
+    def _unsealed(self) -> set[date]:
+        """The days that have counts which the archive lacks."""
+        return set(map(date.fromisoformat, self._progress.values.get("unsealed", [])))
 
-    return start_stream(sealed_events(log), store, checkpoint, interval_seconds)
+    def _remember(self, unsealed: set[date], **values: int | None) -> None:
+        step = self._progress.begin_step()
+        self._progress.finish_step(step, unsealed=sorted(map(str, unsealed)), **values)

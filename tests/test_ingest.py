@@ -1,18 +1,26 @@
 """The feeds here are made up for the tests."""
 
 import logging
+import random
 import uuid
 from pathlib import Path
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from feedlake import EventLog
+from feedlake.plans.ingest import STREAM_BATCH_HEALTH_SQL, STREAM_INGEST_SQL
+from feedlake.plans.inputs import run_rows
 from feedlake.schema import MESSAGE_SCHEMA
-from feedlake.sources.tables import read_written, stream_files
-from feedlake.streaming.ingest import END_OF_TIME, record, replay
+from feedlake.sources import tables
+from feedlake.sources.tables import read_written, stream_files, table_path
+from feedlake.streaming.ingest import record
 from feedlake.streaming.progress import Progress
 from feedlake.streaming.recorder import HEALTH_SCHEMA, OnDeadFeed, Recorder
+from feedlake.streaming.replay import END_OF_TIME, Replay, replay
 from tests.building import (
     DAY,
     HEARTBEAT,
@@ -24,7 +32,7 @@ from tests.building import (
     frame,
     moment,
 )
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.crashing import Crash, crash_at_call, losing_executors
 
 START = MIDNIGHT - 120
@@ -58,8 +66,10 @@ class Job:
             deliver(self.folder / "inbox", "feed_messages", new_messages)
         state, health = self.folder / "state", self.folder / "health"
         recorder = Recorder(state, self.log, health, self.on_dead_feed)
-        stream = stream_files(self.folder / "inbox", MESSAGE_SCHEMA)
-        replay(stream, self.runs, recorder, complete_until=complete_until, **options)
+        job = Replay(self.runs, recorder, **options)
+        job.read(stream_files(self.folder / "inbox", MESSAGE_SCHEMA))
+        job.close(complete_until)
+        return job
 
     def batch_sizes(self):
         return dict(self.log.read().groupBy("log_batch_id").count().collect())
@@ -97,8 +107,8 @@ def test_the_interval_serves_runs_without_their_own(folder):
 
 def test_restarts_keep_open_batches_streaks_and_stops(folder):
     job = Job(folder, "+hhh_h++")
-    for first, end in ((0, 2), (2, 9), (9, 18)):
-        job.start(job.messages[first:end], complete_until=None)
+    for first, end, whole_minutes in ((0, 2, 0), (2, 9, 2), (9, 18, 6)):
+        job.start(job.messages[first:end], complete_until=START + 60 * whole_minutes)
     job.start(job.messages[18:])
     assert job.batch_sizes() == dict.fromkeys([1, 2, 3, 4, 6], 3)
     assert job.health("bad_streak") == [0, 1, 2, 3, 4, 5]
@@ -109,8 +119,8 @@ def test_restarts_keep_open_batches_streaks_and_stops(folder):
 
 def test_batches_written_before_a_crash_stand_once_and_unchanged(folder):
     job = Job(folder, "+h++")
-    with pytest.raises(StreamingQueryException), crash_at_call(Progress, "finish_step"):
-        job.start(job.messages[:9], complete_until=None)
+    with pytest.raises(Crash), crash_at_call(Progress, "finish_step"):
+        job.start(job.messages[:9], complete_until=START + 2 * 60)
     written = data_files(job.log.root)
     assert len(written) == 2
     job.start(job.messages[9:])
@@ -127,29 +137,64 @@ def test_a_commit_survives_the_loss_of_executors(spark, folder):
     assert job.health("is_bad") == [False, True, False, False]
 
 
-def test_a_straggler_joins_the_first_open_batch(folder):
-    job = Job(folder, "+++")
-    straggler = job.messages.pop(1)
-    job.start(job.messages, complete_until=None)
-    job.start([straggler])
-    assert job.batch_sizes() == {1: 2, 2: 3, 3: 4}
+@pytest.mark.parametrize("split", ["by logger", "reversed", "shuffled"])
+def test_the_order_of_files_and_a_stop_among_them_change_nothing(spark, sample_dir, folder, split):
+    feed = pq.read_table(table_path(sample_dir, "feed_messages"))
+    orders = {
+        "by logger": pc.sort_indices(feed["log_source"]),
+        "reversed": pc.sort_indices(feed, [("received_at", "descending")]),
+        "shuffled": random.Random(1).sample(range(len(feed)), len(feed)),
+    }
+    for start in range(0, len(feed), size := len(feed) // 3 + 1):
+        deliver(folder / "inbox", "feed_messages", feed.take(orders[split][start : start + size]))
+    stream = stream_files(folder / "inbox", MESSAGE_SCHEMA, max_bytes=1)
+    log, runs = EventLog(spark, folder / "log"), run_rows(spark, sample_dir)
+    jobs = [(folder / "a", log), (folder / "b", None, folder / "health", OnDeadFeed.CONTINUE)]
+    for job in jobs:
+        with pytest.raises(StreamingQueryException), crash_at_call(Replay, "_set_aside", 1):
+            replay(stream, runs, Recorder(*job))
+        replay(stream, runs, Recorder(*job))
+    assert_matches_sql(log.read(), STREAM_INGEST_SQL, sample_dir)
+    health = read_written(folder / "health", HEALTH_SCHEMA).select(
+        "log_source", "log_batch_id", "batch_end", "n_events", "is_bad", "bad_streak", "alert"
+    )
+    assert_matches_sql(health, STREAM_BATCH_HEALTH_SQL, sample_dir)
 
 
-def test_batches_stay_open_for_the_allowed_skew(folder):
+def test_a_message_that_is_read_late_lands_in_its_own_batch(folder):
     job = Job(folder, "+++")
-    straggler = job.messages.pop(5)
-    job.start(job.messages, complete_until=None, skew_seconds=60)
-    assert job.batch_sizes() == {1: 3}
-    job.start([straggler], skew_seconds=60)
+    late = job.messages.pop(1)
+    job.start(job.messages, complete_until=None)
+    job.start([late])
     assert job.batch_sizes() == {1: 3, 2: 3, 3: 3}
 
 
-def test_a_straggler_of_a_finished_run_is_reported(folder, caplog):
+def test_each_run_is_closed_as_far_as_its_own_input_is_complete(folder):
+    job = Job(folder, "++")
+    job.runs = job.runs.union(job.runs.withColumn("log_source", F.lit("slow")))
+    job.start(job.messages, F.when(F.col("log_source") == "run", END_OF_TIME))
+    assert job.batch_sizes() == {1: 3, 2: 3}
+    job.start([message | {"log_source": "slow"} for message in job.messages])
+    assert job.batch_sizes() == {1: 6, 2: 6}
+
+
+def test_a_backlog_is_committed_in_steps_and_then_cleared_away(folder, monkeypatch):
+    monkeypatch.setattr(tables, "MICRO_BATCH_BYTES_PER_CORE", 1)
+    job = Job(folder, "hh+h")
+    job.start(job.messages)
+    assert job.batch_sizes() == dict.fromkeys([1, 2, 3, 4], 3)
+    assert job.health("bad_streak") == [1, 2, 0, 1]
+    assert (folder / "health").glob("step=*") == ["step=1", "step=2"]
+    assert not list(Path(folder.path, "state/waiting").rglob("part-*"))
+
+
+def test_a_message_of_a_batch_that_was_called_complete_is_kept_and_reported(folder, caplog):
     job = Job(folder, "+")
     job.start(job.messages[:3])
-    job.start(job.messages[3:])
+    stragglers = job.start(job.messages[3:]).stragglers()
     assert job.batch_sizes() == {1: 2}
-    assert "1 envelopes came after their run's last batch closed" in caplog.text
+    assert_same_rows(stragglers.select("log_batch_id", "world_id"), [(1, 13)])
+    assert "1 envelopes of closed batches are kept as stragglers" in caplog.text
 
 
 def test_the_monitor_notices_silence_as_time_passes_and_goes_on(folder):
@@ -163,7 +208,7 @@ def test_the_monitor_notices_silence_as_time_passes_and_goes_on(folder):
 
 def test_the_health_table_stays_whole_if_closing_on_silence_crashes(folder):
     job = Job(folder, "+__++", OnDeadFeed.CONTINUE)
-    with pytest.raises(Crash), crash_at_call(Progress, "finish_step", 1):
+    with pytest.raises(Crash), crash_at_call(Progress, "finish_step"):
         job.start(job.messages[:4], complete_until=START + 2 * 60)
     job.start(job.messages[4:])
     assert job.health("bad_streak") == [0, 1, 2, 0, 0]
@@ -171,7 +216,7 @@ def test_the_health_table_stays_whole_if_closing_on_silence_crashes(folder):
 
 def test_each_life_gets_a_new_name_and_fresh_counters(folder):
     job = Job(folder, "+hhhhh" "h___h" "h+", OnDeadFeed.RELAUNCH)
-    job.start(job.messages[:23], complete_until=None)
+    job.start(job.messages[:23], complete_until=START + 9 * 60)
     job.start(job.messages[23:])
     assert job.health("life") == [1] * 6 + [2] * 5 + [3] * 2
     lives = {}

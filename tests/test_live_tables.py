@@ -1,6 +1,7 @@
 """However the input is cut up and wherever the job crashes, a live table ends up exact."""
 
 import random
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from feedlake.sources.tables import TABLE_SCHEMAS, stream_files, table_path
 from feedlake.streaming import merged, online_state, players, sealing
 from tests.building import MIDNIGHT, data_files, deliver, logged
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.crashing import crash_at_call, crash_at_rename
+from tests.crashing import Crash, crash_at_call, crash_at_rename
 
 TABLES = {
     "archive": (merged.live_archive, "event_log", live.STREAM_COMPACTION_SQL),
@@ -44,6 +45,8 @@ def test_a_table_survives_disorder_restarts_and_a_crash(awkward_dir, folder, def
     catch_up(first)
     with pytest.raises(StreamingQueryException), crash_at_call(PartitionedTable, "_swap"):
         catch_up(second)
+    with pytest.raises(StreamingQueryException), crash_at_call(PartitionedTable, "_swap", 1):
+        catch_up(second[:0])
     assert_matches_sql(catch_up(third), sql, awkward_dir)
 
 
@@ -51,19 +54,61 @@ def test_online_state_survives_disorder_restarts_and_a_crash(awkward_dir, folder
     def catch_up(rows):
         deliver(folder / "inbox", "event_log", rows)
         stream = stream_files(folder / "inbox", LOG_SCHEMA)
-        query = online_state.start_online_state(stream, folder / "table", folder / "state")
+        query = online_state.OnlineState(folder / "table").start(stream, folder / "state")
         query.awaitTermination()
 
     first, second, third = shuffled_thirds(awkward_dir, "event_log")
     catch_up(first)
-    with pytest.raises(StreamingQueryException), crash_at_rename(3):
+    with pytest.raises(StreamingQueryException), crash_at_rename(0):
         catch_up(second)
     catch_up(third)
-    state = online_state.read_online_state(folder / "table")
-    assert_matches_sql(state, live.STREAM_ONLINE_STATE_SQL, awkward_dir)
+    state = online_state.OnlineState(folder / "table")
+    assert_matches_sql(state.read(), live.STREAM_ONLINE_STATE_SQL, awkward_dir)
+    state.fold()
+    assert_matches_sql(state.read(), live.STREAM_ONLINE_STATE_SQL, awkward_dir)
+
+
+@pytest.fixture
+def rows_written(monkeypatch) -> list[int]:
+    """The number of rows of each write to a table. A trigger reads only what it writes anew."""
+    sizes, write = [], PartitionedTable._write
+
+    def counting(table, rows, target, clustered):
+        write(table, rows, target, clustered)
+        files = Path(target.path).rglob("part-*.parquet")
+        sizes.append(sum(pq.read_metadata(file).num_rows for file in files))
+
+    monkeypatch.setattr(PartitionedTable, "_write", counting)
+    return sizes
+
+
+def minute_by_minute(folder, n_minutes):
+    """A stream with a trigger for each minute, in which ten new characters are killed."""
+    for minute in range(n_minutes):
+        at = MIDNIGHT + 60 * minute + 30
+        kill = {"event_name": "Death", "attacker_character_id": 1, "timestamp": at, "world_id": 1}
+        events = [kill | {"character_id": at + n} for n in range(10)]
+        deliver(folder / "inbox", "event_log", [logged("a", at, **event) for event in events])
+    return stream_files(folder / "inbox", LOG_SCHEMA, max_bytes=1)
+
 
+@pytest.mark.parametrize("name", ["archive", "population"])
+def test_a_trigger_costs_no_more_for_the_triggers_before_it(folder, rows_written, name):
+    define, *_ = TABLES[name]
+    define().catch_up(minute_by_minute(folder, 20), folder / "table", folder / "state")
+    per_trigger = [sum(rows_written[at : at + 2]) for at in range(0, 40, 2)]
+    assert len(rows_written) == 40 and per_trigger[-4:] == per_trigger[-9:-5]
+    assert per_trigger[-5] < 2 * per_trigger[-1]
 
-def test_a_late_row_joins_two_sessions_and_touches_only_its_period(folder):
+
+def test_the_online_state_is_rewritten_ever_more_rarely(folder, rows_written):
+    state = online_state.OnlineState(folder / "table")
+    state.start(minute_by_minute(folder, 20), folder / "state").awaitTermination()
+    assert [size for size in rows_written if size > 10] == [30, 70, 150]
+    assert state.read().count() == 200
+
+
+def test_a_late_row_joins_two_sessions_and_touches_only_its_days(folder):
     def catch_up(*offsets):
         rows = [logged("a", MIDNIGHT, character_id=7, timestamp=MIDNIGHT + s) for s in offsets]
         deliver(folder / "inbox", "event_log", rows)
@@ -75,14 +120,25 @@ def test_a_late_row_joins_two_sessions_and_touches_only_its_period(folder):
     before = data_files(folder / "table")
     assert_same_rows(catch_up(0, 900), [(1800, 3), (0, 1)])
     changed = before.items() ^ data_files(folder / "table").items()
-    assert {name.split("/")[0] for name, _ in changed} == {f"period={MIDNIGHT}"}
+    assert {name.split("/")[0] for name, _ in changed} == {"date=2024-03-10"}
 
 
-def test_a_day_is_sealed_once_by_the_logs_clock_also_across_a_crash(spark, folder):
+@pytest.mark.parametrize("order", [("log_source", "ascending"), ("log_date", "descending")])
+def test_sealed_days_do_not_depend_on_the_order_of_files(spark, sample_dir, folder, order):
+    log = pq.read_table(table_path(sample_dir, "event_log"))
+    log, archive = log.sort_by([order]), Archive(spark, folder / "archive")
+    for start in range(0, len(log), size := len(log) // 3 + 1):
+        deliver(folder / "inbox", "event_log", log[start : start + size])
+        stream = stream_files(folder / "inbox", LOG_SCHEMA)
+        sealing.DaySealer(archive, folder / "state").catch_up(stream)
+    assert_matches_sql(archive.read(), live.STREAM_SEALED_DAYS_SQL, sample_dir)
+
+
+def test_a_day_is_sealed_by_the_logs_clock_and_later_files_still_count(spark, folder, caplog):
     def catch_up(*rows):
         deliver(folder / "inbox", "event_log", list(rows))
         stream = stream_files(folder / "inbox", LOG_SCHEMA)
-        sealing.start_sealing(stream, archive, folder / "state").awaitTermination()
+        sealing.DaySealer(archive, folder / "state").catch_up(stream)
         return archive.read().select("amount", "_repeated")
 
     def copy(source, hour, share=0.0, timestamp=MIDNIGHT):
@@ -93,6 +149,8 @@ def test_a_day_is_sealed_once_by_the_logs_clock_also_across_a_crash(spark, folde
     far_ahead, next_day = MIDNIGHT + 900 * DAY, MIDNIGHT + DAY
     assert catch_up(copy("a", 0), copy("b", 0), copy("a", 1, timestamp=far_ahead)).isEmpty()
     assert catch_up(copy("a", 24, -0.0), copy("a", 25), copy("a", 25, timestamp=next_day)).isEmpty()
-    with pytest.raises(StreamingQueryException), crash_at_rename(0):
+    with pytest.raises(Crash), crash_at_call(PartitionedTable, "_swap"):
         catch_up(copy("a", 26, timestamp=next_day))
-    assert_same_rows(catch_up(*[copy("b", 23)] * 5), [(1, 2)])
+    assert_same_rows(catch_up(), [(1, 2)])
+    assert_same_rows(catch_up(*[copy("b", 23)] * 5), [(1, 6)])
+    assert "5 rows of 2024-03-10 came after its seal" in caplog.text

@@ -2,6 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from feedlake.plans.compaction import compact_day
 from feedlake.session import TUNING, run_together, setting, tuned
 from feedlake.sources.files import WorkFolder
 from feedlake.sources.scratch import materialize, scratch_folder
@@ -19,10 +20,27 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
 
 
+def test_a_single_machine_falls_back_to_the_warehouse(spark, monkeypatch):
+    session = spark.newSession()
+    warehouse = {"spark.sql.warehouse.dir": spark.conf.get("spark.sql.warehouse.dir")}
+    monkeypatch.setattr(session, "conf", warehouse)
+    monkeypatch.setattr(session.sparkContext, "getCheckpointDir", lambda: None)
+    assert scratch_folder(session, "rows").path.startswith(*warehouse.values())
+
+
+def test_a_query_leaves_the_sessions_settings_as_they_were(spark, awkward_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    compact_day(session, awkward_dir).collect()
+    assert session.conf.getAll == before
+
+
 def test_a_work_folder_removes_only_itself(folder):
     (folder / "kept.json").write_json({"é": 1})
     with WorkFolder(folder, "work") as work:
         (work / "gone.json").write_json(2)
+        with pytest.raises(ValueError, match="does not lie within"):
+            work.remove_part("../kept.json")
     assert folder.glob("*") == ["kept.json"]
     assert (folder / "kept.json").read_json() == {"é": 1}
 
