@@ -8,7 +8,7 @@ thereby cheap to use and the others costly, which matters most when labels are f
 from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -57,14 +57,19 @@ class ToxicityModel:
     bias: float
 
     def toxicity(self, texts: pa.Array) -> pa.Array:
-        by_bucket = np.zeros(2**_BUCKET_BITS, np.min_scalar_type(len(self.buckets)))
-        by_bucket[self.buckets] = np.arange(1, len(self.buckets) + 1)
         rows, buckets, scales = _buckets(texts)
-        features = by_bucket.take(buckets)
+        features = self._feature_numbers.take(buckets)
         used = np.flatnonzero(features)
         sums = np.bincount(rows[used], self.weights[features[used] - 1], len(texts))
         return pa.array(_sigmoid(self.bias + sums * scales))
 
+    @cached_property
+    def _feature_numbers(self) -> np.ndarray:
+        """For every bucket its place in `buckets`, from 1, and 0 if it is not among them."""
+        numbers = np.zeros(2**_BUCKET_BITS, np.min_scalar_type(len(self.buckets)))
+        numbers[self.buckets] = np.arange(1, len(self.buckets) + 1)
+        return numbers
+
 
 def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per bucket and class, the summed roots of the rates, as integers so that sums are exact."""
