@@ -1,18 +1,20 @@
 """Hours in which the log looks unlike the archive: too thin, too full or short of some kind.
 
 The heartbeat rule passes a feed that has lost half its events or all of one kind. Here every
-world and hour is compared with its usual volume and mix, allowing for how the game as a whole has
-drifted since. Deviations are measured between square roots, which evens out the noise of busy and
-quiet hours, and are scaled by how much the archive's own hours deviate.
+world and hour, of each logger and of the merged log, is compared with its usual volume and mix,
+allowing for how the game as a whole has drifted since. Deviations are measured between square
+roots, which evens out the noise of busy and quiet hours, and are scaled by how much the archive's
+own hours deviate.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.epoch import HOUR, utc_date
-from feedlake.functions.events import EVENT_KINDS, EXPECTED_WORLDS, is_kind
-from feedlake.models.volume import WORLD_HOUR, hourly_volume, with_usual_volume, world_hours
+from feedlake.functions.events import EVENT_KINDS, is_kind
+from feedlake.models.volume import WORLD_HOUR, hourly_volume, with_usual_volume
 from feedlake.operators.merge import merge_events
+from feedlake.operators.ranges import explode_range
 from feedlake.sources.scratch import materialize
 
 # The square root of a Poisson count has this standard deviation; no feed is steadier.
@@ -23,6 +25,10 @@ _NINE_TENTHS = 1.645
 _MAX_MIX_DRIFT = 3
 
 _ALL_KINDS = "all"
+# Counts come from these two origins, or from a logger whose name follows the prefix.
+_ARCHIVE, _MERGED, _LOGGER_PREFIX = "archive", "merged", "logger "
+# Stands for a null world in joins; it lies beyond the range of real ones.
+_NO_WORLD = 2**31
 
 
 def _kind() -> Column:
@@ -35,7 +41,7 @@ def _expectations(counts: DataFrame, history: DataFrame) -> DataFrame:
     All kinds together are expected at the hour's usual volume, and each single kind at its usual
     share of what the hour actually holds.
     """
-    hour = ["is_log", *WORLD_HOUR]
+    hour = ["origin", *WORLD_HOUR]
     totals = counts.groupBy(*hour).agg(F.sum("n").alias("n_hour"))
     kind_totals = history.groupBy("world_id", "kind").agg(F.sum("n").alias("n"))
     shares = kind_totals.select(
@@ -66,7 +72,8 @@ def _allow_for_drift(logged: DataFrame) -> DataFrame:
         F.least(F.greatest(ratio, F.lit(1 / _MAX_MIX_DRIFT)), F.lit(_MAX_MIX_DRIFT))
     )
     drifts = (
-        logged.groupBy("kind", "world_id", utc_date("hour_start"))
+        logged.where((F.col("origin") == _MERGED) & ~F.col("is_partial"))
+        .groupBy("kind", "world_id", utc_date("hour_start"))
         .agg(F.try_divide(F.sum("n"), F.sum("n_expected")).alias("ratio"))
         .groupBy("kind")
         .agg(drift.alias("drift"))
@@ -74,43 +81,67 @@ def _allow_for_drift(logged: DataFrame) -> DataFrame:
     return logged.join(drifts, "kind").withColumn("n_expected", F.expr("n_expected * drift"))
 
 
-def _whole_hours(log: DataFrame) -> tuple[int, int]:
-    """The span of the log in epoch seconds, less the hours in which it begins and ends."""
-    logged = (F.unix_date("log_date").cast("bigint") * 24 + F.col("log_hour")) * HOUR
-    first, last = log.agg(F.min(logged), F.max(logged)).first()
-    return (0, 0) if first is None else (first + HOUR, last)
+def _hourly_counts(log: DataFrame, archive: DataFrame) -> DataFrame:
+    """`n` per origin, world, hour and kind. A log row without a time counts in its logged hour."""
+    log = log.withColumn("timestamp", F.coalesce("timestamp", _logged_hour()))
+    logger = F.concat(F.lit(_LOGGER_PREFIX), "log_source")
+    return (
+        hourly_volume(archive, _kind(), F.lit(_ARCHIVE).alias("origin"))
+        .union(hourly_volume(merge_events(log), _kind(), F.lit(_MERGED)))
+        .union(hourly_volume(log.withColumn("_repeated", F.lit(1)), _kind(), logger))
+        .withColumn("world_id", F.coalesce("world_id", F.lit(_NO_WORLD)))
+    )
+
+
+def _logged_hour() -> Column:
+    return (F.unix_date("log_date").cast("bigint") * 24 + F.col("log_hour")) * HOUR
+
+
+def _spans(log: DataFrame) -> DataFrame:
+    """The hours in which each logger, and the log as a whole, begins and ends."""
+    origins = F.array(F.lit(_MERGED), F.concat(F.lit(_LOGGER_PREFIX), "log_source"))
+    hours = log.select(F.explode(origins).alias("origin"), _logged_hour().alias("hour"))
+    return hours.groupBy("origin").agg(F.min("hour").alias("begins"), F.max("hour").alias("ends"))
+
+
+def _every_hour(spans: DataFrame, counts: DataFrame) -> DataFrame:
+    """A count of 0 for each archived world in each hour of a span, so that silence is scored."""
+    worlds = counts.where(F.col("origin") == _ARCHIVE).agg(F.collect_set("world_id")).scalar()
+    hours = explode_range(spans, "hour", F.expr(f"begins div {HOUR}"), F.expr(f"ends div {HOUR}"))
+    return hours.withColumn("worlds", worlds).select(
+        F.explode("worlds"), F.col("hour") * HOUR, F.lit(_ALL_KINDS), "origin", F.lit(0)
+    )
 
 
 def score_log_hours(log: DataFrame, archive: DataFrame, threshold: float = 4) -> DataFrame:
-    """One row per expected world and whole hour of the merged log, with how unusual it is.
+    """How unusual each world and hour is in each `log_source` and, under null, in the merged log.
 
     `volume_score` is the signed deviation of its events from `n_expected`, in standard deviations,
     and `mix_score` that of `odd_kind`, the kind furthest from its usual share. `anomaly` is
-    'silent', 'thin', 'flood' or 'mix' if a score passes the threshold, else null.
+    'silent', 'thin', 'flood' or 'mix' if a score passes the threshold, else null. An hour
+    `is_partial` unless it was logged from start to end, and is then never silent or thin.
     """
-    start, end = _whole_hours(log)
-    in_scope = F.col("world_id").isin(*EXPECTED_WORLDS) & F.col("timestamp").between(start, end - 1)
-    every_hour = world_hours(log.sparkSession, start, end).select("*", F.lit(_ALL_KINDS), F.lit(0))
-    logged = hourly_volume(merge_events(log.where(in_scope)), _kind()).union(every_hour)
-    stored = hourly_volume(archive, _kind())
-    counts = materialize(
-        logged.withColumn("is_log", F.lit(True)).union(stored.withColumn("is_log", F.lit(False)))
-    )
-    hours = materialize(_expectations(counts, counts.where("NOT is_log")))
+    counts, spans = materialize(_hourly_counts(log, archive)), materialize(_spans(log))
+    is_history = F.col("origin") == _ARCHIVE
+    with_silence = counts.union(_every_hour(spans, counts))
+    hours = materialize(_expectations(with_silence, counts.where(is_history)))
+    is_partial = F.expr("hour_start <= begins OR hour_start >= ends")
+    logged = hours.join(spans, "origin").withColumn("is_partial", is_partial)
 
     deviation = F.sqrt("n") - F.sqrt("n_expected")
     usual_spread = F.percentile(F.abs(deviation), 0.9) / _NINE_TENTHS
     spreads = (
-        hours.where("NOT is_log")
+        hours.where(is_history)
         .groupBy("world_id", "kind")
         .agg(F.greatest(usual_spread, F.lit(_POISSON_SPREAD)).alias("spread"))
     )
     is_total = F.col("kind") == _ALL_KINDS
     # Events come in bursts, so a feed that has grown also swings more widely than the archive.
-    growth = F.max(F.when(is_total, F.col("drift"))).over(Window.partitionBy(*WORLD_HOUR))
-    score = deviation / F.col("spread") / F.sqrt(growth)
+    growth = F.max(F.when(is_total, F.col("drift"))).over(Window.partitionBy("origin", *WORLD_HOUR))
+    score = deviation / F.coalesce("spread", F.lit(_POISSON_SPREAD)) / F.sqrt(growth)
     oddness = F.when(~is_total & (F.col("score") != 0), F.struct(F.abs("score"), "kind"))
-    is_low = F.col("volume_score") <= -threshold
+    is_low = (F.col("volume_score") <= -threshold) & ~F.col("is_partial")
+    logger = F.when(F.col("origin") != _MERGED, F.substr("origin", F.lit(len(_LOGGER_PREFIX) + 1)))
     anomaly = (
         F.when(is_low & (F.col("n_events") == 0), "silent")
         .when(is_low, "thin")
@@ -118,10 +149,10 @@ def score_log_hours(log: DataFrame, archive: DataFrame, threshold: float = 4) ->
         .when(F.abs("mix_score") >= threshold, "mix")
     )
     return (
-        _allow_for_drift(hours.where("is_log"))
+        _allow_for_drift(logged)
         .join(spreads, ["world_id", "kind"], "left")
         .withColumn("score", score)
-        .groupBy(*WORLD_HOUR)
+        .groupBy("origin", *WORLD_HOUR, "is_partial")
         .agg(
             F.max(F.when(is_total, F.col("n"))).alias("n_events"),
             F.max(F.when(is_total, F.col("n_expected"))).alias("n_expected"),
@@ -130,4 +161,6 @@ def score_log_hours(log: DataFrame, archive: DataFrame, threshold: float = 4) ->
             F.max_by("score", oddness).alias("mix_score"),
         )
         .withColumns({"anomaly": anomaly, "is_anomaly": anomaly.isNotNull()})
+        .withColumns({"origin": logger, "world_id": F.col("world_id").try_cast("int")})
+        .withColumnRenamed("origin", "log_source")
     )

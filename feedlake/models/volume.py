@@ -20,12 +20,9 @@ _WEEKDAY_PRIOR = 3
 
 
 def hourly_volume(events: DataFrame, *by: Column) -> DataFrame:
-    """The expected worlds' occurrences (`n`) per hour and value of `by`."""
-    return (
-        events.where(F.col("world_id").isin(*EXPECTED_WORLDS))
-        .groupBy("world_id", floor_to("timestamp", HOUR).alias("hour_start"), *by)
-        .agg(F.sum("_repeated").alias("n"))
-    )
+    """The occurrences (`n`) per world, hour and value of `by`."""
+    hours = events.groupBy("world_id", floor_to("timestamp", HOUR).alias("hour_start"), *by)
+    return hours.agg(F.sum("_repeated").alias("n"))
 
 
 def world_hours(spark: SparkSession, start: int, end: int) -> DataFrame:
@@ -75,7 +72,7 @@ def forecast_volume(archive: DataFrame, cutoff: date | None = None) -> DataFrame
     """
     cutoff = cutoff or date_span(archive)[1] - timedelta(days=FORECAST_DAYS)
     start = day_start(cutoff) + DAY
-    volume = materialize(hourly_volume(archive))
+    volume = materialize(hourly_volume(archive.where(F.col("world_id").isin(*EXPECTED_WORLDS))))
     end = start if archive.isEmpty() else start + FORECAST_DAYS * DAY
     week = world_hours(archive.sparkSession, start, end)
     return (

@@ -32,7 +32,7 @@ def weapon_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every world and hour of the log, scored against the volume and mix usual in the archive."""
+    """Every world and hour of each logger and of the merged log, scored against the archive."""
     return score_log_hours(log_rows(spark, data_dir), archive_rows(spark, data_dir))
 
 

@@ -197,24 +197,39 @@ def test_degraded_hours_are_flagged_and_redundancy_and_drift_are_not(spark, grow
             for n, kind in enumerate(kinds)
         ]
 
+    def without(kind):
+        return lambda events: [event for event in events if event["event_name"] != kind]
+
+    # Each fault with the loggers that it hits. One that hits both also shows in the merged log.
     faults = {
-        (1, 3, "silent"): lambda events: [],
-        (10, 5, "thin"): lambda events: events[::3],
-        (13, 7, "mix"): lambda events: [e for e in events if e["event_name"] != "Login"],
-        (17, 15, "flood"): lambda events: events * 3,
+        (1, 3, "silent", "ab"): lambda events: [],
+        (10, 5, "thin", "ab"): lambda events: events[::3],
+        (13, 7, "mix", "ab"): without("Login"),
+        (17, 15, "flood", "ab"): lambda events: events * 3,
+        (1, 9, "mix", "b"): without("Death"),
+        (40, 4, "thin", "ab"): lambda events: events[::3],
+        (None, 6, "silent", "a"): lambda events: [],
     }
-    damage = {fault[:2]: harm for fault, harm in faults.items()}
-    archive, log = [], [logged("a", MIDNIGHT)]
-    for world in EXPECTED_WORLDS:
+    damage = {(*fault[:2], source): harm for fault, harm in faults.items() for source in fault[3]}
+    archive, log = [], []
+    for world in (*EXPECTED_WORLDS, 40, None):
         archive += [archived(**e) for hour in range(-72, 0) for e in hour_of_events(world, hour)]
         for hour in range(20):
-            events = damage.get((world, hour), list)(hour_of_events(world, hour))
-            log += [logged(source, e["timestamp"], **e) for e in events for source in "ab"]
+            events = hour_of_events(world, hour)[: 9 if hour in (0, 19) else None]
+            for source in "ab":
+                heard = damage.get((world, hour, source), list)(events)
+                log += [logged(source, event["timestamp"], **event) for event in heard]
 
     scored = score_log_hours(frame(spark, "event_log", log), frame(spark, "event_archive", archive))
-    assert scored.count() == 4 * 18
-    flagged = scored.where("is_anomaly").select("world_id", "hour_start", "anomaly")
-    assert_same_rows(flagged, [(world, MIDNIGHT + 3600 * h, name) for world, h, name in faults])
+    rows = scored.select("log_source", "world_id", "hour_start", "anomaly", "is_partial").collect()
+    assert len(rows) == 3 * 6 * 20
+    assert {row.hour_start - MIDNIGHT for row in rows if row.is_partial} == {0, 19 * 3600}
+    expected = [
+        (source, world, MIDNIGHT + 3600 * hour, name)
+        for world, hour, name, sources in faults
+        for source in ([*sources, None] if sources == "ab" else sources)
+    ]
+    assert_same_rows([row[:4] for row in rows if row.anomaly], expected)
 
 
 def test_cheats_are_ranked_and_honest_snipers_are_not(spark):
