@@ -184,17 +184,20 @@ def communities(links: DataFrame, min_attachment: float) -> DataFrame:
 
     A cluster joins the heavier neighbour it is most strongly linked to, provided that link carries
     at least `min_attachment` of all its link weight, inner links included. The more a cluster
-    holds together, the less a stray link can therefore pull it.
+    holds together, the less a stray link can therefore pull it. It also waits while it has a link
+    twice as strong to a lighter neighbour, which may yet join it.
     """
 
     def closest_neighbour(neighbours: DataFrame, _iteration: int) -> DataFrame:
-        volumes = neighbours.groupBy("src").agg(F.sum("weight"))
+        strongest = F.max(F.when(F.col("src") != F.col("dst"), F.col("weight")))
+        volumes = neighbours.groupBy("src").agg(F.sum("weight"), strongest)
         # Among equals the hash decides, so that a chain of them shrinks all along its length.
         own, other = (F.struct(f"{end}_volume", F.xxhash64(end)) for end in ("src", "dst"))
         wishes = (
-            neighbours.join(volumes.toDF("src", "src_volume"), "src")
+            neighbours.join(volumes.toDF("src", "src_volume", "src_strongest"), "src")
+            .where("2 * weight > src_strongest")
             .where(F.col("weight") >= min_attachment * F.col("src_volume"))
-            .join(volumes.toDF("dst", "dst_volume"), "dst")
+            .join(volumes.toDF("dst", "dst_volume", "dst_strongest"), "dst")
             .where(own < other)
             .groupBy("src")
             .agg(F.max_by("dst", F.struct("weight", other)).alias("dst"))

@@ -10,6 +10,9 @@ from feedlake.sources.scratch import materialize
 
 RATING_ITERATIONS = 20
 
+# The weight of a day of support. Weights are whole numbers, so their sums don't depend on order.
+_DAY_WEIGHT = 1_000_000
+
 
 def _support_links(archive: DataFrame) -> DataFrame:
     """Undirected links, weighted by the number of days on which one helped the other."""
@@ -31,32 +34,26 @@ def linked_groups(archive: DataFrame) -> DataFrame:
     return components.toDF("character_id", "group_id", "group_size")
 
 
-def squads(
-    archive: DataFrame, min_attachment: float = 0.1, hub_factor: int = 10, squad_size: int = 12
-) -> DataFrame:
+def squads(archive: DataFrame, min_attachment: float = 0.1, squad_size: int = 12) -> DataFrame:
     """The communities of characters that keep supporting each other, one row per character.
 
-    A hub, usually a bot, has more partners than a full squad of `squad_size` and `hub_factor` times
-    as many as the median character. Its links are left out, so it forms a community of its own,
-    as does anyone linked to hubs only. Links count by days, which a burst of support can't inflate.
+    Links count by days, which a burst of support can't inflate. If either end has more partners
+    than a full squad of `squad_size`, a link counts less by the square of that excess. A busy
+    helper thus stays with its regular mates, whereas a bot that helps everyone pulls in nobody:
+    each character also clings to itself, as if by a link of one day.
     """
     links = materialize(_support_links(archive))
-    partners = materialize(
-        graph.both_ways(links).groupBy("src").count().toDF("node", "n_partners")
-    )
-    usual = partners.agg(F.median("n_partners")).first()[0] or 0
-    is_hub = F.col("n_partners") > max(squad_size, hub_factor * usual)
-    hubs = partners.where(is_hub).select("node")
-    among_players = links.join(hubs.toDF("src"), "src", "left_anti").join(
-        hubs.toDF("dst"), "dst", "left_anti"
-    )
-    return partners.join(graph.communities(among_players, min_attachment), "node", "left").select(
-        F.col("node").alias("character_id"),
-        F.coalesce("cluster_id", "node").alias("community_id"),
-        F.coalesce("size", F.lit(1)).alias("community_size"),
-        "n_partners",
-        is_hub.alias("is_hub"),
+    partners = materialize(graph.both_ways(links).groupBy("src").count().toDF("node", "n_partners"))
+    busy = partners.where(F.col("n_partners") > squad_size)
+    excess = F.greatest("src_partners", "dst_partners", F.lit(squad_size)) / squad_size
+    weighed = (
+        links.join(busy.toDF("src", "src_partners"), "src", "left")
+        .join(busy.toDF("dst", "dst_partners"), "dst", "left")
+        .select("src", "dst", F.ceil(F.col("weight") * _DAY_WEIGHT / excess**2).alias("weight"))
+        .union(partners.select("node", "node", F.lit(_DAY_WEIGHT)))
     )
+    members = graph.communities(weighed, min_attachment).join(partners, "node")
+    return members.toDF("character_id", "community_id", "community_size", "n_partners")
 
 
 def kill_prestige(archive: DataFrame, iterations: int = RATING_ITERATIONS) -> DataFrame:

@@ -116,7 +116,7 @@ def test_support_groups(spark, sample_dir):
     assert_same_rows(combat.support_groups(spark, sample_dir), brute_components(links))
 
 
-def test_squads_are_found_despite_stray_links_and_a_bot(spark):
+def test_squads_are_found_despite_stray_links_a_busy_helper_and_a_bot(spark):
     def support(helper, helped, day):
         deed = {"event_name": "Experience", "experience_id": 21, "other_id": helped}
         return archived(MIDNIGHT + day * 86400, character_id=helper, **deed)
@@ -132,6 +132,7 @@ def test_squads_are_found_despite_stray_links_and_a_bot(spark):
     ]
     rows += [support(left[0], right[-1], 1) for left, right in pairwise(teams)] * 30
     rows += [support(bot, member, day) for member in [loner, *sum(teams, [])] for day in range(9)]
+    rows += [support(11, stranger, 2) for stranger in rng.sample(sum(teams[1:], []), 30)]
     rows += [support(10, None, 1), support(0, 10, 1), support(10, 10, 1)]
 
     found = squads(frame(spark, "event_archive", rows)).collect()
@@ -139,7 +140,7 @@ def test_squads_are_found_despite_stray_links_and_a_bot(spark):
     for row in sorted(found):
         members[row.community_id].append(row.character_id)
     assert sorted(members.values()) == [*teams, [loner], [bot]]
-    assert [row.character_id for row in found if row.is_hub] == [bot]
+    assert max(found, key=lambda row: row.n_partners).character_id == bot
     assert all(row.community_size == len(members[row.community_id]) for row in found)
 
 
@@ -147,7 +148,7 @@ def test_squads_stay_small_and_hold_most_support_of_unseen_days(spark, data_root
     data_dir = str(data_root / "sf0.1")
     archive = archive_rows(spark, data_dir)
     cutoff = date_span(archive)[1] - timedelta(days=7)
-    players = squads(archive.where(archive.date <= cutoff)).where("NOT is_hub").collect()
+    *players, _bot = squads(archive.where(archive.date <= cutoff)).sort("n_partners").collect()
     squad = {row.character_id: row.community_id for row in players}
     later = set(sql_rows(f"{SUPPORT_LINKS} AND date > '{cutoff}'", data_dir))
     within = [squad[a] == squad[b] for a, b in later if a in squad and b in squad]
