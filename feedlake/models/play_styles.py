@@ -57,15 +57,15 @@ def _with_spare_centre(points: DataFrame, centres: list[Centre]) -> list[Centre]
     return [*centres, list(worst)] if worst else centres
 
 
-def cluster_play_styles(archive: DataFrame, max_iterations: int = 20) -> DataFrame:
-    """The `deed_shares` with a learned `cluster` from 0 to 3."""
+def cluster_play_styles(archive: DataFrame) -> DataFrame:
+    """The `deed_shares` with a learned `cluster` from 0 to 3, refined until no centre moves."""
     points = materialize(deed_shares(archive))
     centres = _means(points, F.array_position(F.array(*SHARES), F.greatest(*SHARES)))
     if not centres:
         return points.withColumn("cluster", F.lit(0))
-    for _ in range(max_iterations):
-        moved = _means(points, _nearest(_with_spare_centre(points, centres))["cluster"])
-        if moved == centres:
-            break
-        centres = moved
+    # Rounding could let two solutions of equal cost alternate, so any repetition ends the search.
+    tried = []
+    while centres not in tried:
+        tried.append(centres)
+        centres = _means(points, _nearest(_with_spare_centre(points, centres))["cluster"])
     return points.withColumn("cluster", _nearest(centres)["cluster"])

@@ -5,6 +5,7 @@ suggesting take time in proportion to the uses of weapons: no two characters or
 compared, and no character is scored against the whole catalogue.
 """
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -18,7 +19,7 @@ from feedlake.sources.scratch import materialize
 HELD_OUT_DAYS = 7
 
 # Every taste gets this share of each use, so that none rules out a weapon.
-_SMOOTHING = 1e-3
+_SMOOTHING = 1e-2
 
 
 def _per_taste(term: str, n_tastes: int) -> str:
@@ -26,18 +27,24 @@ def _per_taste(term: str, n_tastes: int) -> str:
     return f"array({', '.join(term.format(k=taste) for taste in range(n_tastes))})"
 
 
-def _fit_tastes(uses: DataFrame, leanings: DataFrame, n_tastes: int) -> DataFrame:
-    """Per weapon, its `log_chance` under each taste. All characters weigh the same, also bots."""
+def _fit_tastes(uses: DataFrame, leanings: DataFrame, n_tastes: int) -> tuple[DataFrame, float]:
+    """Per weapon, its `log_chance` under each taste, and the mean of that over all uses.
+
+    All characters weigh the same, also bots.
+    """
     weight = _per_taste(f"sum((odds[{{k}}] / total + {_SMOOTHING}D) / n_used)", n_tastes)
     weights = materialize(
         uses.join(leanings, "character_id")
         .groupBy("weapon_id")
         .agg(F.expr(weight).alias("weight"))
     )
-    totals = weights.selectExpr(_per_taste("sum(weight[{k}])", n_tastes)).scalar()
-    return weights.withColumn("total", totals).selectExpr(
-        "weapon_id", "zip_with(weight, total, (part, whole) -> ln(part / whole)) AS log_chance"
-    )
+    totals, spread = weights.selectExpr(
+        _per_taste("nvl(sum(weight[{k}]), 1D)", n_tastes),
+        "nvl(sum(aggregate(weight, 0D, (so_far, part) -> so_far + part * ln(part))), 0D)",
+    ).first()
+    log_chance = F.zip_with("weight", F.lit(totals), lambda part, whole: F.ln(part / whole))
+    mean = (spread - sum(whole * math.log(whole) for whole in totals)) / sum(totals)
+    return weights.select("weapon_id", log_chance.alias("log_chance")), mean
 
 
 def _fit_characters(uses: DataFrame, tastes: DataFrame, n_tastes: int) -> DataFrame:
@@ -65,11 +72,12 @@ def suggest_weapons(
     cutoff: date | None = None,
     n_suggestions: int = 5,
     n_tastes: int = 24,
-    iterations: int = 6,
+    tolerance: float = 0.01,
 ) -> DataFrame:
     """For each character, the likeliest weapons of its taste that it hadn't used by `cutoff`.
 
     The default cutoff leaves the archive's last week unseen, so that `used_later` can check them.
+    Tastes are refined until the mean log chance of a use gains less than `tolerance`.
     """
     cutoff = cutoff or date_span(archive)[1] - timedelta(days=HELD_OUT_DAYS)
     use = ["character_id", "weapon_id"]
@@ -91,8 +99,13 @@ def suggest_weapons(
         .withColumn("odds", F.expr(_per_taste("double(taste = {k})", n_tastes)))
         .withColumn("total", F.lit(1.0))
     )
-    for _ in range(iterations):
-        tastes = _fit_tastes(uses, leanings, n_tastes)
+    # The start puts everyone wholly in one taste, which flatters it. Gains count after one step.
+    tastes, _ = _fit_tastes(uses, leanings, n_tastes)
+    leanings = _leanings(_fit_characters(uses, tastes, n_tastes))
+    gain, quality = math.inf, -math.inf
+    while gain >= tolerance:
+        tastes, reached = _fit_tastes(uses, leanings, n_tastes)
+        gain, quality = reached - quality, reached
         fits = _fit_characters(uses, tastes, n_tastes)
         leanings = _leanings(fits)
 
