@@ -1,8 +1,6 @@
 """Distinct characters over any span, estimated from small stored HyperLogLog sketches."""
 
-import zlib
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.events import is_set
@@ -10,28 +8,18 @@ from feedlake.sources.files import Location
 from feedlake.sources.partitioned import PartitionedTable
 from feedlake.sources.tables import read_written
 
-# 2^14 registers give a standard error of 0.8%. Spark spends a byte on each; deflated, as they are
-# stored, they take less than 8 KB in all.
-SKETCH_LG_K = 14
+# 2^13 registers of a byte each give a standard error of 1.1%.
+SKETCH_LG_K = 13
 
 SKETCH_SCHEMA = "world_id int, date date, sketch binary"
 
 
-def _deflated(sketch: str) -> Column:
-    return F.udf(lambda image: zlib.compress(image), "binary", useArrow=True)(sketch)
-
-
-def _inflated(sketch: str) -> Column:
-    return F.udf(lambda stored: zlib.decompress(stored), "binary", useArrow=True)(sketch)
-
-
 def store_character_sketches(archive: DataFrame, table: Location) -> None:
     """Store a sketch of the active characters per world for each date in `archive`."""
     sketches = (
         archive.where(is_set("character_id") & F.isnotnull("world_id"))
         .groupBy("world_id", "date")
         .agg(F.hll_sketch_agg("character_id", SKETCH_LG_K).alias("sketch"))
-        .withColumn("sketch", _deflated("sketch"))
     )
     PartitionedTable(table, SKETCH_SCHEMA, ["date"]).replace(sketches)
 
@@ -40,7 +28,6 @@ def estimate_active_characters(table: Location) -> DataFrame:
     """From the stored sketches alone: estimates per world and date, with null for all of either."""
     return (
         read_written(table, SKETCH_SCHEMA)
-        .withColumn("sketch", _inflated("sketch"))
         .cube("world_id", "date")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_characters"))
     )

@@ -10,10 +10,14 @@ from feedlake.plans.activity import approx_active_characters
 from feedlake.plans.audits import approx_log_redundancy
 from feedlake.plans.feed import approx_delivery_lag
 from feedlake.plans.sql_parts import DECODED, EVENT
-from feedlake.reports.sketches import estimate_active_characters, store_character_sketches
+from feedlake.reports.sketches import (
+    SKETCH_LG_K,
+    estimate_active_characters,
+    store_character_sketches,
+)
 from feedlake.schema import EVENT_TYPES
 from tests.building import DAY, MIDNIGHT, frame, logged, write_tables
-from tests.comparing import assert_same_rows, sql_rows
+from tests.comparing import assert_same_rows, final_plan, sql_rows
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty"])
@@ -38,9 +42,11 @@ def test_active_characters(spark, data_dir):
 def test_a_sketch_stays_small_for_a_million_characters(spark, folder):
     crowd = spark.range(1, 1_000_001).select("id", F.col("id").cast("int") % 2, F.lit(DAY))
     store_character_sketches(crowd.toDF("character_id", "world_id", "date"), folder)
-    assert all(len(row.sketch) < 10_000 for row in spark.read.parquet(folder.path).collect())
+    stored = spark.read.parquet(folder.path).collect()
+    assert all(len(row.sketch) <= 2**SKETCH_LG_K + 40 for row in stored)
     total = estimate_active_characters(folder).where("world_id IS NULL AND date IS NULL").first()
     assert total.n_characters == pytest.approx(1_000_000, rel=0.03)
+    assert "Python" not in final_plan(estimate_active_characters(folder))
 
 
 def test_distinct_events_per_log_date(spark, data_dir):
