@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.epoch import utc_date
-from feedlake.operators.merge import merge_events
+from feedlake.operators.merge import count_per_source, merge_events
+from feedlake.operators.packing import PACKED_COLUMNS, pack
 from feedlake.schema import EVENT_COLUMNS
 from feedlake.sources.event_log import GRACE_HOURS, hours_into_event_day, is_on_time
 
@@ -15,22 +16,19 @@ GRACE_CHOICES = (0, 1, 2, 3, 6, 12, 24, 48)
 
 def reconcile(log: DataFrame, grace_hours: int = GRACE_HOURS) -> DataFrame:
     """Per event day, every log row accounted for: early, late, kept or a redundant copy."""
-    day = utc_date("timestamp").alias("date")
-    on_time = is_on_time(grace_hours)
-    logged = log.groupBy(day).agg(
-        F.count("*").alias("n_logged"),
-        F.count_if(hours_into_event_day() < 0).alias("n_early"),
-        F.count_if(hours_into_event_day() >= 24 + grace_hours).alias("n_late"),
-        F.count_if(on_time).alias("n_on_time"),
-    )
-    kept = (
-        merge_events(log.where(on_time))
-        .groupBy(day)
-        .agg(F.count("*").alias("n_distinct"), F.sum("_repeated").alias("n_kept"))
-    )
+    timing = {
+        "n_early": hours_into_event_day() < 0,
+        "n_late": hours_into_event_day() >= 24 + grace_hours,
+        "n_on_time": is_on_time(grace_hours),
+    }
+    sums = [F.sum(name).alias(name) for name in ("n_logged", *timing)]
     return (
-        logged.join(kept, "date", "left")
-        .fillna(0, ["n_distinct", "n_kept"])
+        count_per_source(pack(log), PACKED_COLUMNS, **timing)
+        .withColumnRenamed("_repeated", "n_logged")
+        .groupBy(*PACKED_COLUMNS)
+        .agg(*sums, F.max("n_on_time").alias("kept"))
+        .groupBy(utc_date("timestamp").alias("date"))
+        .agg(*sums, F.expr("count_if(kept > 0) AS n_distinct"), F.sum("kept").alias("n_kept"))
         .withColumn("n_redundant", F.col("n_on_time") - F.col("n_kept"))
         .drop("n_on_time")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.epoch import HOUR, floor_to
 from feedlake.functions.events import sum_if
-from feedlake.operators.merge import merge_events, packed_copies
+from feedlake.operators.merge import packed_copies
 from feedlake.operators.packing import PACKED_COLUMNS, event_hash
 from feedlake.operators.ranges import explode_range
 from feedlake.sources.scratch import materialize
@@ -54,13 +54,14 @@ def _gain_over(holders: Column) -> Column:
 def hourly_completeness(log: DataFrame) -> DataFrame:
     """Per hour, the share of each world's merged events that each logger of that hour holds."""
     timed = log.where("timestamp IS NOT NULL")
-    held = materialize(
-        timed.groupBy(_hour_start(), "log_source", "world_id").agg(F.count("*").alias("n_held"))
+    hourly = materialize(holdings(timed, _hour_start(), F.col("world_id")))
+    held = (
+        _each_holder(hourly)
+        .groupBy("hour_start", "log_source", "world_id")
+        .agg(F.sum(F.col("copies") * F.col("n_events")).alias("n_held"))
     )
-    merged = (
-        merge_events(timed)
-        .groupBy(_hour_start(), "world_id")
-        .agg(F.sum("_repeated").alias("n_merged"))
+    merged = hourly.groupBy("hour_start", "world_id").agg(
+        F.sum(_most_copies(F.col("holders")) * F.col("n_events")).alias("n_merged")
     )
     expected = held.select("hour_start", "log_source").distinct().join(merged, "hour_start")
     return (
