@@ -31,8 +31,8 @@ def crash_while_reading(messages: DataFrame, runs: DataFrame, recorder: Recorder
     """Replay a stream until its first micro-batch is stored, and crash before Spark learns so."""
 
     class CrashingReplay(Replay):
-        def _set_aside(self, messages: DataFrame, micro_batch: int) -> None:
-            super()._set_aside(messages, micro_batch)
+        def _set_aside(self, runs: DataFrame, messages: DataFrame, micro_batch: int) -> None:
+            super()._set_aside(runs, messages, micro_batch)
             raise DrillCrash
 
     try:

@@ -7,6 +7,7 @@ depends on when it is read, or on another logger's clock.
 
 import logging
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from feedlake.operators.health import (
     run_schedules,
     scheduled_batches,
 )
+from feedlake.operators.joins import broadcast_if_small
 from feedlake.schema import MESSAGE_SCHEMA
 from feedlake.sources.partitioned import PartitionedTable, folder_value
 from feedlake.sources.tables import micro_batch_bytes, no_rows
@@ -47,14 +49,15 @@ class Replay:
     ):
         self._spark, self._recorder = runs.sparkSession, recorder
         self._schedules = run_schedules(runs, interval_seconds)
-        columns = self._envelopes(no_rows(self._spark, MESSAGE_SCHEMA)).schema
+        columns = self._envelopes(no_rows(self._spark, MESSAGE_SCHEMA), self._runs()).schema
         folder = recorder.checkpoint / "waiting"
         self._waiting = PartitionedTable(folder, columns, ["period", "micro_batch"])
 
     def read(self, messages: DataFrame) -> None:
         """Take in all that a stream of `log_source`, `received_at` and `value` holds now."""
         used = messages.select("log_source", "received_at", "value")
-        start_stream(used, self._set_aside, self._recorder.checkpoint).awaitTermination()
+        set_aside = partial(self._set_aside, broadcast_if_small(self._runs()))
+        start_stream(used, set_aside, self._recorder.checkpoint).awaitTermination()
 
     def close(self, complete_until: Column | int = END_OF_TIME) -> None:
         """Commit the batches that end by the epoch second before which all messages have been read.
@@ -85,16 +88,16 @@ class Replay:
     def _runs(self) -> DataFrame:
         return self._schedules.join(self._recorder.closed_runs(), "log_source", "left")
 
-    def _envelopes(self, messages: DataFrame) -> DataFrame:
+    def _envelopes(self, messages: DataFrame, runs: DataFrame) -> DataFrame:
         is_closed = F.col("batch_end") <= F.col("closed_until")
         period = F.when(is_closed, _STRAGGLERS).otherwise(floor_to("batch_end", HOUR))
-        placed = assign_batches(messages, self._runs(), "closed_until")
+        placed = assign_batches(messages, runs, "closed_until")
         return self._recorder.decode(
             placed.select("log_source", "log_batch_id", "value", period.alias("period"))
         )
 
-    def _set_aside(self, messages: DataFrame, micro_batch: int) -> None:
-        rows = self._envelopes(messages).withColumn("micro_batch", F.lit(micro_batch))
+    def _set_aside(self, runs: DataFrame, messages: DataFrame, micro_batch: int) -> None:
+        rows = self._envelopes(messages, runs).withColumn("micro_batch", F.lit(micro_batch))
         added = self._waiting.add(rows, clustered=True)
         if late := [folder for folder in added if _period(folder) == _STRAGGLERS]:
             n_late = self._waiting.read(late).count()
