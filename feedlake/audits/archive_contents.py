@@ -1,13 +1,13 @@
 """Whether the archive is whole: missing and doubled folders, silences, and what the log adds."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.epoch import utc_date, utc_hour
 from feedlake.functions.events import EXPECTED_WORLDS, sum_if
 from feedlake.operators.health import BAD_BATCH_LIMIT, DEFAULT_INTERVAL_SECONDS
 from feedlake.operators.merge import compare_with_stored, packed_copies
-from feedlake.operators.ordered import gaps_between
+from feedlake.operators.ordered import gaps_between, previous, scan_in_order
 from feedlake.operators.packing import PACKED_COLUMNS, look_up, pack
 from feedlake.schema import ARCHIVE_PARTITIONS
 from feedlake.sources.archive import Archive
@@ -115,18 +115,17 @@ def audit_layout(archive: Archive) -> DataFrame:
     """
     if not archive.root.exists():
         return no_rows(archive.root.spark, _LAYOUT_SCHEMA)
-    in_file = Window.partitionBy("file").orderBy("row_index")
     key = F.struct("character_id", "timestamp").alias("key")
     file = F.col("_metadata.file_path").alias("file")
     return (
         archive.read()
         .select(*ARCHIVE_PARTITIONS, key, file, "_metadata.file_size", "_metadata.row_index")
-        .withColumn("is_misplaced", F.col("key") < F.lag("key").over(in_file))
+        .transform(scan_in_order, ["file"], "row_index", key_before=previous("key"))
         .groupBy(*ARCHIVE_PARTITIONS)
         .agg(
             F.count_if(F.col("row_index") == 0).alias("n_files"),
             sum_if(F.col("row_index") == 0, "file_size").alias("n_bytes"),
             F.count("*").alias("n_rows"),
-            F.count_if("is_misplaced").alias("n_misplaced"),
+            F.count_if(F.col("key") < F.col("key_before")).alias("n_misplaced"),
         )
     )

@@ -13,6 +13,8 @@ from feedlake.sources.scratch import materialize
 ZONE = ["world_id", "zone_id"]
 FACILITY = [*ZONE, "facility_id"]
 
+_BATTLE_SHARES = 16
+
 
 def _with_unmatched(matches: DataFrame, occasions: DataFrame) -> DataFrame:
     """Add a bare row for each occasion, so that those without a match are reported too.
@@ -121,7 +123,8 @@ def contest_results(archive: DataFrame) -> DataFrame:
 def contest_kills(archive: DataFrame) -> DataFrame:
     """The kills within each finished contest's zone and time, by faction.
 
-    The range join is an equi-join on zone and hour, so a kill meets only that hour's contests.
+    The range join is an equi-join on zone and hour, so a kill meets only that hour's contests. The
+    killers of a zone and hour are dealt into shares, so that a great battle takes several tasks.
     """
     contests = materialize(
         archive.where(is_kind("Metagame"))
@@ -132,6 +135,7 @@ def contest_kills(archive: DataFrame) -> DataFrame:
     fights = kills(archive).select(
         *ZONE,
         floor_div("timestamp", HOUR).alias("hour"),
+        F.pmod(F.hash("killer_id"), F.lit(_BATTLE_SHARES)).alias("share"),
         "timestamp",
         "killer_id",
         "attacker_loadout_id",
@@ -140,7 +144,8 @@ def contest_kills(archive: DataFrame) -> DataFrame:
     loadout = F.col("attacker_loadout_id")
     return (
         explode_range(contests, "hour", floor_div("start_ts", HOUR), floor_div("end_ts", HOUR))
-        .join(fights, [*ZONE, "hour"])
+        .withColumn("share", F.explode(F.lit(list(range(_BATTLE_SHARES)))))
+        .join(fights, [*ZONE, "hour", "share"])
         .where("timestamp >= start_ts AND timestamp < end_ts")
         .transform(_with_unmatched, contests)
         .groupBy(*contests.columns)
