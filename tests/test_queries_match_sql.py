@@ -5,9 +5,11 @@ It does so inside the JVM and without pairing all rows of two tables.
 
 import re
 from functools import partial
+from pathlib import Path
 
 import pytest
 
+import feedlake
 from feedlake.plans.catalog import named_queries, statement_of
 from feedlake.session import run_together
 from tests.comparing import assert_matches_sql, final_plan
@@ -30,3 +32,11 @@ def test_on_sample_awkward_and_empty_tables(spark, sample_dir, awkward_dir, empt
     checks = [partial(matching_rows, tables) for tables in (sample_dir, awkward_dir, empty_dir)]
     n_sample, n_awkward, _ = run_together(spark, checks)
     assert n_sample > 0 and n_awkward > 0
+
+
+def test_no_step_of_any_feed_query_runs_python_on_the_executors():
+    """A final plan hides the steps that were written on the way, so this reads the sources."""
+    python_step = re.compile(r"udt?f\(|(map|apply)In(Pandas|Arrow)|mapPartitions|\.rdd\.map")
+    modules = Path(feedlake.__file__).parent.rglob("*.py")
+    feed_modules = [module for module in modules if module.parent.name != "llm"]
+    assert [module.name for module in feed_modules if python_step.search(module.read_text())] == []
