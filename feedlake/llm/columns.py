@@ -1,4 +1,4 @@
-"""Column expressions and join hints that several operators share."""
+"""Column expressions that several operators share."""
 
 from collections.abc import Callable, Iterator
 
@@ -11,9 +11,6 @@ from feedlake.llm.arrays import blocks
 # Texts are worked on in pieces of this size, whose arrays stay in the processor's cache.
 BLOCK_BYTES = 2**18
 
-# A table of keys is broadcast up to this many rows, which take some tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
-
 
 def whole_text(column: Column | str = "text") -> Column:
     """The text, empty if it is null, with U+FFFD for any bytes that are not UTF-8."""
@@ -82,11 +79,3 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def fraction(*columns: Column | str) -> Column:
     """A repeatable pseudo-random number in [0, 1) that depends on the columns' values alone."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)
-
-
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Count a stored table of narrow rows and broadcast it if it is small.
-
-    A larger one is joined by a shuffle, in which Spark splits the partitions of hot keys.
-    """
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys

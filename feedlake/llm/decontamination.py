@@ -11,7 +11,8 @@ partitions that it is long enough to contain. Matches are verified on the shingl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.columns import broadcast_if_small, indexes, let, spare_name, whole_text
+from feedlake.llm.columns import indexes, let, spare_name, whole_text
+from feedlake.operators.joins import broadcast_if_small
 from feedlake.sources.files import Location
 from feedlake.sources.scratch import materialize, scratch_folder
 

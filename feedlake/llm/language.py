@@ -119,7 +119,7 @@ def learn_languages(examples: DataFrame, texts_per_language: int = 5000) -> Lang
         return LanguageFilters(languages, masks, false_positive_rates)
 
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
-    chance = F.lit([texts_per_language / size for _, size in sizes])[number]
+    chance = F.get(F.lit([texts_per_language / size for _, size in sizes]), number)
     counts = (
         labelled.where(fraction("text") < chance)
         .select(number.alias("language"), whole_text().alias("text"))

@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.arrays import as_lists, blocks, hash_rows, starts
-from feedlake.llm.columns import BLOCK_BYTES, broadcast_if_small, per_text, spare_name, whole_text
+from feedlake.llm.columns import BLOCK_BYTES, per_text, spare_name, whole_text
 from feedlake.llm.components import component_roots
 from feedlake.llm.darts import shingle_regions, signatures, similar_groups
+from feedlake.operators.joins import broadcast_if_small
 from feedlake.sources.files import Location
 from feedlake.sources.scratch import materialize, scratch_folder
 

@@ -13,7 +13,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.llm.columns import broadcast_if_small, let, running, whole_text
+from feedlake.llm.columns import let, running, whole_text
+from feedlake.operators.joins import broadcast_if_small
 from feedlake.sources.files import Location
 from feedlake.sources.scratch import materialize, scratch_folder
 

@@ -116,8 +116,8 @@ def assign_shards(
 
     A shard misses an even share of the bytes by no more than the largest document or two of its
     `ranges_per_shard`. Equal texts stay in one shard unless together they exceed that margin, and
-    repeats of one row always do. Shards stay empty if there are too few documents. The driver
-    holds about `SAMPLES_PER_RANGE` keys per range, however large the corpus.
+    repeats of one row always do. Shards stay empty if there are too few documents. About
+    `SAMPLES_PER_RANGE` keys per range are collected, however large the corpus.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

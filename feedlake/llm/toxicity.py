@@ -164,8 +164,8 @@ def learn_toxicity(
     """Fit a model to the documents for which `labels` has a `doc_id` and `toxic` as 0 or 1.
 
     An id with both labels is toxic. At most `examples_per_class` ids of each class are used, and
-    the bias is corrected for that. Their rates of `n_features` n-grams are all that reaches the
-    driver. Without examples of both classes, every text gets the smoothed share of toxic labels.
+    the bias is corrected for that. Their rates of `n_features` n-grams are all that is collected.
+    Without examples of both classes, every text gets the smoothed share of toxic labels.
     """
     valid = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     with scratch_folder(docs.sparkSession, "toxicity") as work:

@@ -1,7 +1,7 @@
 import pytest
 
-from feedlake.llm import columns
 from feedlake.llm.queries import multilingual_tokenizer
+from feedlake.operators import joins
 from feedlake.session import setting
 
 
@@ -13,6 +13,6 @@ def tokenizer():
 @pytest.fixture
 def without_broadcasts(spark, monkeypatch):
     """Make every table count as too large to broadcast, as it would on a large corpus."""
-    monkeypatch.setattr(columns, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield

@@ -11,6 +11,7 @@ import pytest
 import corpus_pipeline
 from feedlake.llm import queries
 from tests.comparing import assert_same_rows
+from tests.crashing import losing_executors
 from tests.llm.corpora import odd_documents, prose, table
 
 
@@ -101,7 +102,7 @@ def test_the_language_model_learns_from_nine_folds(spark, sample_dir, sample):
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
 
 
-def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
+def test_each_stage_of_the_pipeline_takes_effect_although_executors_are_lost(spark, tmp_path):
     rows = [
         (10, prose("near", 100), "aa"),
         (11, prose("near", 101), "aa"),
@@ -111,6 +112,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     docs.unionByName(odd_documents(spark), True).write.parquet(f"{tmp_path}/documents.parquet")
     items = table(spark, [(1, prose("item", 20))], ("item_id", "text"))
     items.write.parquet(f"{tmp_path}/benchmark.parquet")
-    kept = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    with losing_executors(spark):
+        result = corpus_pipeline.run(spark, str(tmp_path))
+    kept = result.collect()
     assert Counter(row.doc_id for row in kept) == {10: 1, 5: 2, None: 1, -(2**63): 1}
     assert all(row.lossless and row.n_tokens == len(row.token_ids) > 0 for row in kept)
