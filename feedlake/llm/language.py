@@ -82,11 +82,15 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.record_batch(columns, ["language", "ngram", "n"])
 
 
-def _fill_filter(profile: pa.Table) -> pa.Table:
-    bits = np.zeros(2**_SLOT_BITS, bool)
-    for slots in _slots(profile["ngram"].to_numpy().view(np.uint32)):
-        bits[slots] = True
-    return pa.table({"language": profile["language"][:1], "bits": [np.packbits(bits).tobytes()]})
+def _filter_words(profiles: DataFrame) -> DataFrame:
+    """The filters of some profiles, as the `bits` that are set in each `word` of 64 slots."""
+    products = (F.pmod(F.col("ngram").cast("long") * factor, 2**32) for factor in _PROBE_FACTORS)
+    slots = F.array(*(F.shiftright(product, 32 - _SLOT_BITS) for product in products))
+    return (
+        profiles.select("language", F.explode(slots).alias("slot"))
+        .groupBy("language", F.expr("int(slot div 64) AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS bits"))
+    )
 
 
 def _profiles(counts: DataFrame) -> DataFrame:
@@ -129,10 +133,11 @@ def learn_languages(examples: DataFrame, texts_per_language: int = 5000) -> Lang
         .agg(F.sum("n").alias("n"))
     )
     with scratch_folder(examples.sparkSession, "languages") as work:
-        profiles = _profiles(materialize(counts, work)).groupBy("language")
-        filters = profiles.applyInArrow(_fill_filter, "language int, bits binary").collect()
-    for language, packed in filters:
-        bits = np.unpackbits(np.frombuffer(packed, np.uint8))
+        words = _filter_words(_profiles(materialize(counts, work))).toArrow()
+    filters = np.zeros((len(languages), 2**_SLOT_BITS // 64), "<i8")
+    filters[words["language"].to_numpy(), words["word"].to_numpy()] = words["bits"].to_numpy()
+    for language, packed in enumerate(filters):
+        bits = np.unpackbits(packed.view(np.uint8), bitorder="little")
         masks[language // 8] |= bits << language % 8
         false_positive_rates[language] = bits.mean() ** len(_PROBE_FACTORS)
     return LanguageFilters(languages, masks, false_positive_rates)
