@@ -1,9 +1,9 @@
 """Large read-only lookup tables as sorted hash arrays in a shared folder, mapped into memory.
 
-A table is split into parts by its 64-bit keys. A part holds 48 bits of each key in sorted order:
-the low 32 in an array, the high 16 in a directory of where each of their values begins. Next to
-each key stands the number of its row of values, since most keys share a few rows. An absent key
-is taken for present with a chance of 1 in 280 million, in a part of a million keys.
+A table is split into parts by its 64-bit keys. A part holds the low 32 bits of its keys,
+sorted within slots of about 24 that the whole key chooses, and a directory of where each slot
+begins. Next to each key stands the number of its row of values, since most keys share a few rows.
+However large the table, an absent key is taken for present with a chance of 1 in 180 million.
 """
 
 import uuid
@@ -14,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from feedlake.llm.arrays import as_lists, hash_rows, run_starts
+from feedlake.llm.arrays import as_lists, hash_rows, mix, run_starts
 
-_DIRECTORY_SIZE = 2**16
+_KEYS_PER_SLOT = 24
 
 
 def part_of(keys: np.ndarray, n_parts: int) -> np.ndarray:
@@ -24,8 +24,9 @@ def part_of(keys: np.ndarray, n_parts: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int64)
 
 
-def _split(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return (keys >> np.uint64(32)).astype(np.uint16).astype(np.intp), keys.astype(np.uint32)
+def _split(keys: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's slot and its low bits."""
+    return (mix(keys) >> np.uint64(32)).astype(np.intp) * n_slots >> 32, keys.astype(np.uint32)
 
 
 def write_part(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
@@ -33,12 +34,13 @@ def write_part(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
 
     Every attempt writes a file of its own, so a task that is repeated damages nothing.
     """
-    order = np.argsort(keys << np.uint64(16))
-    high, low = _split(keys[order])
+    n_slots = len(keys) // _KEYS_PER_SLOT + 1
+    slots, low = _split(keys, n_slots)
+    order = np.argsort(slots << 32 | low)
     _, firsts, row_numbers = np.unique(hash_rows(values), return_index=True, return_inverse=True)
     arrays = {
-        "directory": np.searchsorted(high, np.arange(_DIRECTORY_SIZE + 1)).astype(np.uint32),
-        "keys": low,
+        "directory": np.searchsorted(slots[order], np.arange(n_slots + 1)).astype(np.uint32),
+        "keys": low[order],
         "row_numbers": row_numbers.astype(np.min_scalar_type(len(firsts)))[order],
         "rows": values[:, firsts].T.astype(np.int64).ravel(),
     }
@@ -66,9 +68,9 @@ class _Part:
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The number of each key's row, by binary search; the last row, of zeros, if absent."""
-        high, low = _split(keys)
-        place = self._directory[high].astype(np.intp)
-        size = span = self._directory[high + 1] - place
+        slots, low = _split(keys, len(self._directory) - 1)
+        place = self._directory[slots].astype(np.intp)
+        size = span = self._directory[slots + 1] - place
         for _ in range(int(size.max()).bit_length()):
             half = span >> 1
             place += half * (self._keys.take(place + half, mode="clip") <= low)

@@ -123,15 +123,22 @@ def _narrow(values: np.ndarray) -> np.ndarray:
 
 
 def _pack(records: np.ndarray) -> bytes:
-    """Compress columns of unsigned integers, with the bytes of equal significance side by side."""
-    digits = np.ascontiguousarray(records).view(np.uint8).reshape(*records.shape, -1)
+    """Compress records, sorted by their first column, of which only the differences are kept.
+
+    The bytes of equal significance are laid side by side, since the higher ones are mostly 0.
+    """
+    records = records.take(np.argsort(records[0]), axis=1)
+    records[0, 1:] = np.diff(records[0])
+    digits = records.view(np.uint8).reshape(*records.shape, -1)
     return bytes([records.itemsize]) + zstandard.compress(digits.transpose(0, 2, 1).tobytes(), 1)
 
 
 def _unpack(packet: bytes, n_columns: int) -> np.ndarray:
     digits = np.frombuffer(zstandard.decompress(packet[1:]), np.uint8)
     digits = np.stack(digits.reshape(n_columns, packet[0], -1).swapaxes(0, 1), axis=-1)
-    return digits.view(f"u{packet[0]}")[..., 0]
+    records = digits.view(f"u{packet[0]}")[..., 0]
+    records[0] = records[0].cumsum()
+    return records
 
 
 def _summed(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,7 +165,7 @@ class _Stage:
         firsts = run_starts(parts)
         pieces = np.split(np.vstack([ids, values]), firsts[1:], axis=1)
         return [
-            {"part": part, "packet": _pack(records.take(np.argsort(records[0]), axis=1))}
+            {"part": part, "packet": _pack(records)}
             for part, records in zip(parts[firsts], pieces, strict=True)
         ]
 
