@@ -7,8 +7,9 @@ However large the table, an absent key is taken for present with a chance of 1 i
 """
 
 import uuid
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyarrow import fs
 from feedlake.llm.arrays import as_lists, hash_rows, mix, run_starts
 
 _KEYS_PER_SLOT = 24
+_MAPPED_PARTS = 8192
 
 
 def part_of(keys: np.ndarray, n_parts: int) -> np.ndarray:
@@ -29,6 +31,10 @@ def _split(keys: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
     return (mix(keys) >> np.uint64(32)).astype(np.intp) * n_slots >> 32, keys.astype(np.uint32)
 
 
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def write_part(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
     """Store distinct keys with a column of integer `values` each, and return the new file's URI.
 
@@ -46,7 +52,7 @@ def write_part(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
     }
     content = pa.record_batch({name: as_lists(data, [len(data)]) for name, data in arrays.items()})
     name = f"{uuid.uuid4().hex}.arrow"
-    file_system, path = fs.FileSystem.from_uri(folder)
+    file_system, path = _locate(folder)
     file_system.create_dir(path)
     with file_system.open_output_stream(f"{path}/{name}") as sink:
         with pa.ipc.new_file(sink, content.schema) as writer:
@@ -57,17 +63,16 @@ def write_part(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
 class _Part:
     """One file of a table. Where the folder is not mounted, it is read rather than mapped."""
 
-    def __init__(self, uri: str, width: int):
-        file_system, path = fs.FileSystem.from_uri(uri)
+    def __init__(self, uri: str):
+        file_system, path = _locate(uri)
         is_mounted = isinstance(file_system, fs.LocalFileSystem)
         with pa.memory_map(path) if is_mounted else file_system.open_input_file(path) as source:
             content = pa.ipc.open_file(source).get_batch(0)
         arrays = (column.values.to_numpy() for column in content.columns)
-        self._directory, self._keys, self._row_numbers, rows = arrays
-        self.rows = np.vstack([rows.reshape(-1, width), np.zeros(width, np.int64)])
+        self._directory, self._keys, self._row_numbers, self._rows = arrays
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The number of each key's row, by binary search; the last row, of zeros, if absent."""
+    def find(self, keys: np.ndarray, width: int) -> np.ndarray:
+        """Each key's row of values, by binary search within its slot; zeros if it is absent."""
         slots, low = _split(keys, len(self._directory) - 1)
         place = self._directory[slots].astype(np.intp)
         size = span = self._directory[slots + 1] - place
@@ -75,35 +80,28 @@ class _Part:
             half = span >> 1
             place += half * (self._keys.take(place + half, mode="clip") <= low)
             span = span - half
-        is_present = (self._keys.take(place, mode="clip") == low) & (size > 0)
-        return np.where(is_present, self._row_numbers.take(place, mode="clip"), len(self.rows) - 1)
+        rows = self._rows.reshape(-1, width).take(self._row_numbers.take(place, mode="clip"), 0)
+        rows[(self._keys.take(place, mode="clip") != low) | (size == 0)] = 0
+        return rows
 
 
-@dataclass(frozen=True)
 class HashArrays:
     """A table with `width` integers per key, given by the `files` of its non-empty parts."""
 
-    files: Mapping[int, str]
-    n_parts: int
-    width: int
-
-    def look_up(
-        self, keys: np.ndarray, derive: Callable[[np.ndarray], np.ndarray] = np.asarray
-    ) -> np.ndarray:
-        """Each key's values, zeros if it is absent, or a row that `derive` computes from them.
-
-        The keys are taken in sorted order, so one part is open at a time.
-        """
-        absent = derive(np.zeros((1, self.width), np.int64))
-        rows, n_rows, row_numbers = [absent], 1, np.zeros(len(keys), np.intp)
-        order = np.argsort(keys)
-        keys = keys[order]
-        parts = part_of(keys, self.n_parts)
-        firsts = run_starts(parts)
-        for first, end in zip(firsts, [*firsts[1:], len(keys)], strict=False):
-            if uri := self.files.get(parts[first]):
-                part = _Part(uri, self.width)
-                row_numbers[order[first:end]] = n_rows + part.find(keys[first:end]).astype(np.intp)
-                rows.append(derive(part.rows))
-                n_rows += len(part.rows)
-        return np.concatenate(rows).take(row_numbers, axis=0)
+    def __init__(self, files: Mapping[int, str], n_parts: int, width: int):
+        self._files, self._n_parts, self._width = files, n_parts, width
+        # A mapped part stays open at no cost, whereas one that was read takes up memory.
+        is_mounted = all(uri.startswith("file:") for uri in files.values())
+        self._open = lru_cache(_MAPPED_PARTS if is_mounted else 0)(_Part)
+
+    def __reduce__(self) -> tuple:
+        return HashArrays, (self._files, self._n_parts, self._width)
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values of the distinct keys, zeros where absent, and each key's index among them."""
+        keys, indexes = np.unique(keys, return_inverse=True)
+        values, parts = np.zeros((len(keys), self._width), np.int64), part_of(keys, self._n_parts)
+        for first, end in pairwise([*run_starts(parts), len(keys)]):
+            if uri := self._files.get(parts[first]):
+                values[first:end] = self._open(uri).find(keys[first:end], self._width)
+        return values, indexes

@@ -15,13 +15,7 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.arrays import hash_rows, starts
 from feedlake.llm.columns import per_text, with_fields
-from feedlake.llm.ngram_counts import (
-    START,
-    TEXT_BLOCK_BYTES,
-    TOKENS_PER_PART,
-    NgramCounts,
-    count_ngrams,
-)
+from feedlake.llm.ngram_counts import MIN_TOKENS_PER_PART, START, NgramCounts, count_ngrams
 from feedlake.sources.files import Location
 from feedlake.sources.scratch import scratch_folder
 
@@ -73,7 +67,8 @@ class KneserNey:
         freed = self._discounts(1)[1:] @ [singles, doubles, sum(frequent)]
         for order, table in enumerate(self.counts.tables, 1):
             ngrams = hash_rows([np.roll(ids, back) for back in reversed(range(order))])
-            kept, next_total, next_freed = table.look_up(ngrams, partial(self._masses, order)).T
+            values, indexes = table.look_up(ngrams)
+            kept, next_total, next_freed = self._masses(order, values).take(indexes, axis=0).T
             # After a context that was never seen, the lower order's probability stands as it is.
             chances = np.divide(kept + freed * chances, total, out=chances, where=total > 0)
             total, freed = np.roll(next_total, 1), np.roll(next_freed, 1)
@@ -93,9 +88,12 @@ class KneserNey:
 
 
 def train_language_model(
-    docs: DataFrame, order: int = 3, path: str | None = None, tokens_per_part: int = TOKENS_PER_PART
+    docs: DataFrame,
+    order: int = 3,
+    path: str | None = None,
+    min_tokens_per_part: int = MIN_TOKENS_PER_PART,
 ) -> KneserNey:
-    """Count all of `docs` into a model below `path`, by default in the shared scratch space.
+    """Count all of `docs` into a model below `path`, or in scratch space for this session.
 
     A repeated row counts each time. Without any document, every token has the probability 1.
     """
@@ -103,7 +101,7 @@ def train_language_model(
         raise ValueError("the order must be at least 1")
     spark = docs.sparkSession
     folder = Location(spark, path) if path else scratch_folder(spark, "language-model")
-    return KneserNey(count_ngrams(docs, order, folder.uri(), tokens_per_part))
+    return KneserNey(count_ngrams(docs, order, folder.uri(), min_tokens_per_part))
 
 
 def score_texts(docs: DataFrame, model: KneserNey) -> DataFrame:
@@ -113,5 +111,5 @@ def score_texts(docs: DataFrame, model: KneserNey) -> DataFrame:
     empty text has one token, its end.
     """
     fields = "n_tokens long, n_known long, base_score double, score double"
-    scored = with_fields(docs, per_text(model.score, fields, TEXT_BLOCK_BYTES))
+    scored = with_fields(docs, per_text(model.score, fields, model.counts.block_bytes))
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))

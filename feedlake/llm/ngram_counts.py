@@ -8,6 +8,7 @@ in compressed packets of word ids, which take a fraction of the space of a Spark
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +30,15 @@ UNKNOWN, START, END, _FIRST_WORD = range(4)
 # extend it and how many of these have the count 1, 2, and 3 or more. The top order has the first.
 N_VALUES = 5
 
-TEXT_BLOCK_BYTES = 2**22
-TOKENS_PER_PART = 1_000_000
+# A task holds one part, or one block of text with about as many tokens. Every block deals with
+# every part, so both grow with the root of a large corpus, to keep each such dealing worthwhile.
+MIN_TOKENS_PER_PART = 1_000_000
+_MIN_TOKENS_PER_PACKET = 500
+_BYTES_PER_TOKEN = 4
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# A message carries either a packet to a part or, on its way to the driver, a stored part's file.
+# A message carries either a packet to a part or, until it is collected, a stored part's file.
 _MESSAGE = pa.schema(
     {
         "part": pa.int64(),
@@ -68,7 +72,8 @@ class Vocabulary:
         lengths = n_words + order
         tokens = np.tile([START, 0], (lengths.sum(), 1))
         word_places = np.repeat(starts(lengths) + order - 1, n_words) + places(n_words)
-        tokens[word_places] = self.words.look_up(hashes).take(words, axis=0)
+        entries, indexes = self.words.look_up(hashes)
+        tokens[word_places] = entries.take(indexes[words], axis=0)
         tokens[np.cumsum(lengths) - 1] = END, self.n_texts
         return tokens[:, 0], tokens[:, 1], lengths
 
@@ -83,11 +88,12 @@ class NgramCounts:
     vocabulary: Vocabulary
     tables: list[HashArrays]
     counts_of_counts: np.ndarray
+    block_bytes: int
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for block in blocks(batch["text"], 2 * TEXT_BLOCK_BYTES):
+        for block in blocks(batch["text"], 2 * MIN_TOKENS_PER_PART * _BYTES_PER_TOKEN):
             hashes, words, _ = _split_words(block)
             counts = np.bincount(words, minlength=len(hashes))
             yield pa.record_batch([hashes.view(np.int64), counts], ["word", "n"]).filter(counts > 0)
@@ -202,7 +208,7 @@ class _Stage:
 
 
 def count_ngrams(
-    docs: DataFrame, order: int, folder: str, tokens_per_part: int = TOKENS_PER_PART
+    docs: DataFrame, order: int, folder: str, min_tokens_per_part: int = MIN_TOKENS_PER_PART
 ) -> NgramCounts:
     """Count every n-gram up to `order` into files below `folder`, a URI that executors can write.
 
@@ -210,14 +216,17 @@ def count_ngrams(
     """
     texts = docs.select(whole_text().alias("text"))
     with setting(docs.sparkSession, _DROP_SHUFFLE_FILES, "true"):
-        vocabulary = _build_vocabulary(texts, folder, tokens_per_part)
+        vocabulary = _build_vocabulary(texts, folder, min_tokens_per_part)
+        balanced = isqrt(vocabulary.n_tokens * _MIN_TOKENS_PER_PACKET)
+        tokens_per_part = max(min_tokens_per_part, balanced)
+        block_bytes = tokens_per_part * _BYTES_PER_TOKEN
         stages = [_Stage(order, 1, vocabulary.n_tokens // tokens_per_part + 1, folder)]
         while len(stages) < order:
             stages.append(stages[-1].lower())
 
         def top_packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for block in blocks(batch["text"], TEXT_BLOCK_BYTES):
+                for block in blocks(batch["text"], block_bytes):
                     tokens = _narrow(vocabulary.tokens(block, order)[0])
                     lasts = np.flatnonzero(tokens != START)
                     ids = np.stack([tokens[lasts - back] for back in reversed(range(order))])
@@ -234,4 +243,4 @@ def count_ngrams(
         tables.append(HashArrays(files, stage.n_parts, stage.n_values))
     for row in stored:
         counts_of_counts[row.order - 1] += row.counts_of_counts
-    return NgramCounts(vocabulary, tables, counts_of_counts)
+    return NgramCounts(vocabulary, tables, counts_of_counts, block_bytes)

@@ -65,7 +65,7 @@ def test_scores_match_the_definition(spark, order):
     texts = [*zipf_texts(2, 20), *training[-10:], "end start never seen"]
     plain = PlainModel(training, order)
     assert plain.discounts[order] != [0, 0.5, 1, 1.5]
-    model = train_language_model(documents(spark, training), order, tokens_per_part=200)
+    model = train_language_model(documents(spark, training), order, min_tokens_per_part=200)
     total = plain.unigrams.total() + 0.1 * (len(plain.unigrams) + 1)
     for row in score_texts(documents(spark, texts), model).collect():
         counts = [plain.unigrams[token] for token in tokens(row.text)]
@@ -93,7 +93,8 @@ def test_hash_arrays_find_their_keys_and_no_others(tmp_path):
     folder = tmp_path.as_uri()
     files = {n: write_part(folder, keys[parts == n], values[:, parts == n]) for n in (0, 2)}
     expected = (values * np.isin(parts, [0, 2])).T
-    assert np.array_equal(HashArrays(files, 3, width=2).look_up(keys), expected)
+    found, indexes = HashArrays(files, 3, width=2).look_up(keys)
+    assert np.array_equal(found[indexes], expected)
 
 
 def test_odd_rows_and_empty_tables(spark):
