@@ -72,7 +72,7 @@ def distinct_words(split_texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, n
     """
     encoded = split_texts.flatten().dictionary_encode()
     distinct = encoded.dictionary.cast(pa.large_binary())
-    hashes = np.fromiter(map(xxh3_64_intdigest, distinct.to_pylist()), np.uint64, len(distinct))
+    hashes = np.fromiter(map(xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False)), np.uint64)
     indexes = encoded.indices.to_numpy()
     is_word = pc.binary_length(distinct).to_numpy().astype(bool)[indexes]
     texts = owners(split_texts.value_lengths().to_numpy())[is_word]
