@@ -86,9 +86,9 @@ class _LogFolders:
         finished = [batch for pattern in patterns for batch in self._finished_batches(pattern)]
         file_format = FILE_FORMATS[self.file_format() or "avro"]
         rows = read_written(self.root, self._columns, hours, file_format)
-        # Batches are counted after Spark has listed the files, so that one begun meanwhile shows.
-        n_begun = sum(len(self.root.glob(f"{pattern}/{_BATCHES_OF_HOUR}")) for pattern in patterns)
-        if n_begun == len(finished):
+        # Batches are listed after Spark has listed the files, so that one begun meanwhile shows.
+        begun = (self.root.glob(f"{pattern}/{_BATCHES_OF_HOUR}") for pattern in patterns)
+        if set().union(*begun) <= set(finished):
             return rows
         return read_written(self.root, self._columns, finished, file_format)
 

@@ -64,7 +64,7 @@ def _recut(stored: set[int], touched: Mapping[date, list[int]]) -> set[int]:
     for start, group in groupby(periods, lambda period: starts[bisect_right(starts, period) - 1]):
         if start in stored:
             hit = list(group)
-            cuts |= {start, hit[0], hit[len(hit) // 2], hit[-1], hit[-1] + 1}
+            cuts |= {start} | ({hit[0], hit[len(hit) // 2], hit[-1], hit[-1] + 1} - stored)
     return cuts
 
 

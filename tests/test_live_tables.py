@@ -101,6 +101,19 @@ def test_a_trigger_costs_no_more_for_the_triggers_before_it(folder, rows_written
     assert per_trigger[-5] < 2 * per_trigger[-1]
 
 
+def test_late_rows_rewrite_a_backlog_only_once(folder, rows_written):
+    def catch_up(*hours):
+        rows = [logged("a", MIDNIGHT, timestamp=MIDNIGHT + HOUR * hour) for hour in hours]
+        deliver(folder / "inbox", "event_log", rows)
+        stream = stream_files(folder / "inbox", LOG_SCHEMA)
+        return merged.live_archive().catch_up(stream, folder / "table", folder / "state")
+
+    catch_up(*range(24))
+    catch_up(5)
+    assert_same_rows(catch_up(5).select("_repeated"), [(1,)] * 23 + [(3,)])
+    assert rows_written == [24, 24, 25, 24, 3, 1]
+
+
 def test_the_online_state_is_rewritten_ever_more_rarely(folder, rows_written):
     state = online_state.OnlineState(folder / "table")
     state.start(minute_by_minute(folder, 20), folder / "state").awaitTermination()
