@@ -4,7 +4,7 @@ Most of these audits depend only on which loggers hold an event how often. Billi
 share a few such holdings, so the log is first reduced to one row per distinct holding.
 """
 
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from feedlake.operators.packing import PACKED_COLUMNS, event_hash
 from feedlake.operators.ranges import explode_range
 from feedlake.sources.scratch import materialize
 
+_LEADERS_PER_STEP = 100
+
 
 def _hour_start() -> Column:
     return floor_to("timestamp", HOUR).alias("hour_start")
@@ -126,20 +128,25 @@ def sole_contribution(log: DataFrame) -> DataFrame:
 def cover_order(log: DataFrame) -> DataFrame:
     """The loggers in the order in which each adds most to those before it (greedy set cover).
 
-    A step is one small aggregation over the holdings, and only its winner is fetched.
+    A step is one small aggregation over the holdings. A logger's gain changes only if it shares an
+    event with a chosen one, so a step settles all its leaders up to the first that does.
     """
     holders = _each_holder(materialize(holdings(log)))
+    rivals = F.array_distinct(F.flatten(F.collect_set("holders.log_source"))).alias("rivals")
     chosen: list[str] = []
     gains: list[int] = []
-    while best := (
-        holders.groupBy("log_source")
-        .agg(_gain_over(F.filter("holders", lambda h: h.log_source.isin(chosen))).alias("gain"))
-        .where("gain > 0")
-        .orderBy(F.desc("gain"), "log_source")
-        .first()
-    ):
-        chosen.append(best.log_source)
-        gains.append(best.gain)
+    while True:
+        covering = F.filter("holders", lambda holder: holder.log_source.isin(chosen))
+        uncovered = holders.where(F.col("copies") > _most_copies(covering))
+        ranking = uncovered.groupBy("log_source").agg(_gain_over(covering).alias("gain"), rivals)
+        leaders = ranking.orderBy(F.desc("gain"), "log_source").take(_LEADERS_PER_STEP)
+        if not leaders:
+            break
+        outdated: set[str] = set()
+        for leader in takewhile(lambda row: row.log_source not in outdated, leaders):
+            chosen.append(leader.log_source)
+            gains.append(leader.gain)
+            outdated.update(leader.rivals)
     columns = (range(1, len(chosen) + 1), chosen, gains, accumulate(gains))
     steps = F.arrays_zip(*(F.lit(list(values)) for values in columns)).cast(
         "array<struct<step int, log_source string, n_added bigint, n_covered bigint>>"
