@@ -106,27 +106,28 @@ class _ClassFinder:
         if undecided.isEmpty():
             return roots
         hopeful = materialize(self._without_loners(undecided), self._work / "hopeful")
+        if hopeful.where("stray").isEmpty():
+            return roots
         links = self._compare(self._stray_cells(hopeful))
         return component_roots(roots.union(links), self._work / "classes")
 
     def _shared_bucket_members(self, sketches: DataFrame) -> DataFrame:
-        entries = sketches.select("node", "weight", F.explode("buckets").alias("bucket"))
         distinct = sketches.select("node", "weight", "buckets").distinct()
+        entries = distinct.select("node", "weight", F.explode("buckets").alias("bucket"))
         # Near copies meet in many bands. Of buckets with the same members, one is enough.
         buckets = (
-            distinct.select("node", "weight", F.explode("buckets").alias("bucket"))
-            .groupBy("bucket")
+            entries.groupBy("bucket")
             .agg(
                 F.count("*").alias("size"),
-                F.sum("weight").alias("weight"),
+                self._n_blocks(F.col("weight")).alias("n_blocks"),
                 F.bit_xor(F.xxhash64("node")).alias("members"),
             )
             .where("size > 1")
-            .groupBy("members", "size", self._n_blocks(F.col("weight")).alias("n_blocks"))
+            .groupBy("members", "size", "n_blocks")
             .agg(F.min("bucket").alias("bucket"))
         )
         buckets = materialize(buckets.select("bucket", "n_blocks"), self._work / "buckets")
-        members = entries.join(broadcast_if_small(buckets), "bucket").distinct()
+        members = entries.join(broadcast_if_small(buckets), "bucket")
         return materialize(members, self._work / "members")
 
     def _centre_cells(self, crowded: DataFrame) -> DataFrame:
@@ -163,27 +164,32 @@ class _ClassFinder:
     def _without_loners(self, members: DataFrame) -> DataFrame:
         """Leave out texts with too many shingles of their own to be similar to any member.
 
-        Those that a common passage has put in one bucket are thus never compared with each other.
+        At best a text shares all its other shingles with the member that has fewest of its own.
+        Texts that only a common passage or template has put in one bucket are thus never compared.
         """
-        regions = per_text(self._similarity.regions, "array<long>").alias("regions")
-        loners = (
+        own_shingles = (
             self._texts.join(members, "node", "left_semi")
-            .select(F.xxhash64("node").alias("owner"), regions)
-            .select("owner", F.size("regions").alias("size"), F.explode_outer("regions"))
-            .groupBy("col")
-            .agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in ("owner", "size")))
+            .withColumn("regions", per_text(self._similarity.regions, "array<long>"))
+            .select(F.xxhash64("node").alias("owner"), F.explode_outer("regions").alias("region"))
+            .groupBy("region")
+            .agg(F.count("*").alias("n"), F.min("owner").alias("owner"))
             .where("n = 1")
-            .groupBy("owner", "size")
-            .count()
-            .where(F.expr("(size - count) / size") < self._similarity.threshold)
+            .groupBy("owner")
+            .agg(F.count("*").alias("n_own"))
         )
-        return members.join(loners, F.xxhash64("node") == F.col("owner"), "left_anti")
+        counted = members.join(own_shingles, F.xxhash64("node") == F.col("owner"), "left")
+        counted = materialize(counted.fillna(0, "n_own"), self._work / "own-shingles")
+        fewest = counted.groupBy("bucket").agg(F.min("n_own").alias("fewest"))
+        fewest = broadcast_if_small(materialize(fewest, self._work / "fewest-own"))
+        size = F.col("weight") - _TEXT_WEIGHT
+        at_best = (size - F.col("n_own")) / (size + F.col("fewest"))
+        return counted.join(fewest, "bucket").where(at_best >= self._similarity.threshold)
 
     def _stray_cells(self, members: DataFrame) -> DataFrame:
         """Cells in which each block of strays meets every block of its bucket."""
         shapes = members.groupBy("bucket").agg(
-            self._n_blocks(F.expr("sum(if(stray, weight, 0))")).alias("n_stray"),
-            self._n_blocks(F.expr("sum(if(stray, 0, weight))")).alias("n_main"),
+            self._n_blocks(F.expr("if(stray, weight, 0)")).alias("n_stray"),
+            self._n_blocks(F.expr("if(stray, 0, weight)")).alias("n_main"),
         )
         shapes = materialize(shapes.where("n_stray > 0"), self._work / "shapes")
         main_block = F.col("n_stray") + self._block("n_main")
@@ -201,7 +207,9 @@ class _ClassFinder:
         return ordered.mapInArrow(self._similarity.link_cells, "node binary, root binary")
 
     def _n_blocks(self, weight: Column) -> Column:
-        return F.ceil(weight / self._similarity.block_weight)
+        """An aggregate for the blocks that some texts fill. The longest text fills just one."""
+        capacity = F.lit(self._similarity.block_weight)
+        return F.ceil(F.sum(F.least(weight, capacity)) / capacity)
 
     @staticmethod
     def _block(n_blocks: str) -> Column:

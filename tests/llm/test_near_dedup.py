@@ -81,6 +81,14 @@ def test_crowded_buckets_lose_no_link(spark, without_broadcasts):
     assert list(Counter(expected).values()).count(2) >= 5
 
 
+def test_texts_that_share_only_a_template_are_not_compared_block_by_block(spark, monkeypatch):
+    monkeypatch.delattr("feedlake.llm.near_dedup._ClassFinder._stray_cells")
+    texts = [f"{prose('template', 60)} {n} {prose(n, 9)}" for n in range(300)]
+    assert 0.7 < similarity(*map(shingles, texts[:2])) < 0.8
+    found = find_near_copies(documents(spark, texts), Similarity(block_weight=2000))
+    assert found.where("kept").count() == 300
+
+
 def test_components_of_a_long_chain(spark, folder):
     ends = spark.range(40).selectExpr("xxhash64(id) AS a", "xxhash64(id + 2) AS b")
     links = ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
