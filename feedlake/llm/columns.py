@@ -39,6 +39,11 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def row_id() -> Column:
+    """`row`, a number that tells even repeated rows apart. It is stable only once it is stored."""
+    return F.monotonically_increasing_id().alias("row")
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Compute a struct once and add its fields as columns."""
     name = spare_name(rows, "fields")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.llm.columns import spare_name
+from feedlake.llm.columns import row_id, spare_name
 from feedlake.sources.scratch import materialize, scratch_folder
 
 COUNTERS = 4096
@@ -38,7 +38,8 @@ def misra_gries(batches: Iterable[pa.RecordBatch], counters: int) -> Iterator[pa
 def heavy_hitters(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """Every repeated `digest` with more than one row in `counters`, so fewer than `counters`.
 
-    Each comes with its exact `group_size` and its largest `doc_id` as `keep_id`.
+    Each comes with its exact `group_size`, its largest `doc_id` as `keep_id`, and as `keep_row` one
+    `row` that has this id.
     """
     candidates = (
         digests.select("digest")
@@ -51,8 +52,9 @@ def heavy_hitters(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
     return (
         digests.join(F.broadcast(candidates), "digest", "left_semi")
         .groupBy("digest")
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(F.max(F.struct("doc_id", "row")).alias("best"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > max(digests.count() // counters, 1))
+        .selectExpr("digest", "best.doc_id AS keep_id", "best.row AS keep_row", "group_size")
     )
 
 
@@ -60,26 +62,30 @@ def _digest() -> Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
 
 
+def _digest_rows(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", _digest().alias("digest"), row_id())
+
+
 def find_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """For each row: `doc_id`, `keep_id`, `group_size`, `kept` and its text's SHA-256 as `digest`.
 
     Of identical texts, null being empty, the row with the largest id is kept. A null id loses to
     any other, and of repeated rows exactly one is kept. No text is shuffled.
     """
-    digests = materialize(docs.select("doc_id", _digest().alias("digest")))
+    digests = materialize(_digest_rows(docs))
     winners = materialize(heavy_hitters(digests, counters))
     rows = digests.join(F.broadcast(winners), "digest", "left")
-    is_settled = F.expr("group_size IS NOT NULL AND NOT doc_id <=> keep_id")
+    is_settled = F.isnotnull("keep_row")
     ranking = Window.partitionBy("digest").orderBy(F.desc("doc_id"))
     group = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     shuffled = rows.where(~is_settled).withColumns(
         {
             "keep_id": F.max("doc_id").over(group),
-            "group_size": F.coalesce("group_size", F.count("*").over(group)),
+            "group_size": F.count("*").over(group),
             "kept": F.row_number().over(ranking) == 1,
         }
     )
-    settled = rows.where(is_settled).withColumn("kept", F.lit(False))
+    settled = rows.where(is_settled).withColumn("kept", F.col("row") == F.col("keep_row"))
     return shuffled.unionByName(settled).select("doc_id", "keep_id", "group_size", "kept", "digest")
 
 
@@ -87,7 +93,7 @@ def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """The documents that `find_copies` keeps, with all their columns."""
     digest, winner, place = (spare_name(docs, name) for name in ("digest", "winner", "place"))
     with scratch_folder(docs.sparkSession, "digests") as work:
-        digests = materialize(docs.select("doc_id", _digest().alias("digest")), work)
+        digests = materialize(_digest_rows(docs), work)
         winners = materialize(heavy_hitters(digests, counters))
     winners = F.broadcast(winners.select(F.struct("*").alias(winner)))
     ranking = Window.partitionBy(digest).orderBy(F.desc("doc_id"))

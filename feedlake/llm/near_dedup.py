@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.arrays import as_lists, blocks, hash_rows, starts
-from feedlake.llm.columns import BLOCK_BYTES, per_text, spare_name, whole_text
+from feedlake.llm.columns import BLOCK_BYTES, per_text, row_id, spare_name, whole_text
 from feedlake.llm.components import component_roots
 from feedlake.llm.darts import shingle_regions, signatures, similar_groups
 from feedlake.operators.joins import broadcast_if_small
@@ -221,16 +221,20 @@ class _ClassFinder:
 
 
 def _find_classes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each row's `doc_id`, `node` and `root`, and the class of each root that has several rows."""
+    """Each `row`, its `doc_id`, `node` and `root`, and the classes that have several rows."""
     sketch = per_text(similarity.sketch, "weight long, buckets array<long>")
     sketches = docs.select("doc_id", _node().alias("node"), sketch.alias("sketch"))
     with scratch_folder(docs.sparkSession, "near-duplicates") as work:
         sketches = materialize(sketches.select("doc_id", "node", "sketch.*"), work / "sketches")
         roots = _ClassFinder(docs, sketches, similarity, work).roots()
         rows = sketches.join(broadcast_if_small(roots), "node", "left")
-        rows = materialize(rows.select("doc_id", "node", F.coalesce("root", "node").alias("root")))
+        root = F.coalesce("root", "node").alias("root")
+        rows = materialize(rows.select(row_id(), "doc_id", "node", root))
+    precedence = F.struct(F.isnull("doc_id"), "doc_id", "node", "row")
     classes = rows.groupBy("root").agg(
-        F.min("doc_id").alias("class_id"), F.count("*").alias("class_size")
+        F.min("doc_id").alias("class_id"),
+        F.count("*").alias("class_size"),
+        F.min_by("row", precedence).alias("keep_row"),
     )
     return rows, broadcast_if_small(materialize(classes.where("class_size > 1")))
 
@@ -243,13 +247,11 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     class, and a text shorter than a shingle matches only the same words.
     """
     rows, classes = _find_classes(docs, similarity)
-    rows = rows.join(classes, "root", "left")
-    contends = F.expr("class_size IS NOT NULL AND doc_id <=> class_id")
-    wins = F.row_number().over(Window.partitionBy("root").orderBy("node")) == 1
-    marked = rows.where(contends).withColumn("kept", wins)
-    marked = marked.union(rows.where(~contends).withColumn("kept", F.isnull("class_size")))
-    return marked.selectExpr(
-        "doc_id", "nvl(class_id, doc_id) AS class_id", "nvl(class_size, 1) AS class_size", "kept"
+    return rows.join(classes, "root", "left").selectExpr(
+        "doc_id",
+        "nvl(class_id, doc_id) AS class_id",
+        "nvl(class_size, 1) AS class_size",
+        "nvl(row = keep_row, true) AS kept",
     )
 
 

@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.llm.columns import let, running, whole_text
+from feedlake.llm.columns import let, row_id, running, whole_text
 from feedlake.operators.joins import broadcast_if_small
 from feedlake.sources.files import Location
 from feedlake.sources.scratch import materialize, scratch_folder
@@ -118,7 +118,7 @@ def _scan(docs: DataFrame) -> DataFrame:
     return (
         docs.select("doc_id", whole_text().alias("text"))
         .select("doc_id", F.when(text.rlike("[0-9@]"), found).alias("found"))
-        .select(F.monotonically_increasing_id().alias("row"), "doc_id", "found")
+        .select(row_id(), "doc_id", "found")
     )
 
 

@@ -163,9 +163,10 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the documents for which `labels` has a `doc_id` and `toxic` as 0 or 1.
 
-    An id with both labels is toxic. At most `examples_per_class` ids of each class are used, and
-    the bias is corrected for that. Their rates of `n_features` n-grams are all that is collected.
-    Without examples of both classes, every text gets the smoothed share of toxic labels.
+    An id with both labels is toxic, and of several texts with one id the greatest is the example.
+    At most `examples_per_class` ids of each class are used, and the bias is corrected for that.
+    Their rates of `n_features` n-grams are all that is collected. Without examples of both classes,
+    every text gets the smoothed share of toxic labels.
     """
     valid = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     with scratch_folder(docs.sparkSession, "toxicity") as work:
@@ -180,7 +181,8 @@ def learn_toxicity(
         )
         chosen = F.broadcast(reduce(DataFrame.union, drawn))
         examples = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
-        examples = materialize(examples.distinct(), work / "examples")
+        examples = examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+        examples = materialize(examples, work / "examples")
         counts = (
             examples.mapInArrow(_class_counts, "bucket long, clean long, toxic long")
             .groupBy("bucket")

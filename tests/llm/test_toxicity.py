@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from feedlake.llm.toxicity import learn_toxicity, score_toxicity
-from tests.llm.corpora import ODD_ROWS, by_id, documents, odd_documents, words
+from tests.llm.corpora import ODD_ROWS, by_id, documents, odd_documents, table, words
 
 
 def insulting(seed: int, n: int) -> str:
@@ -38,6 +38,13 @@ def test_the_model_does_not_depend_on_the_partitioning(training, model):
     assert np.array_equal(again.weights, model.weights) and again.bias == model.bias
 
 
+def test_an_id_with_very_many_texts_gives_one_example(spark, training, model):
+    docs, labels = training
+    namesakes = table(spark, [(0, f"{n} {insulting(n, 5)}") for n in range(1000)])
+    again = learn_toxicity(docs.union(namesakes), labels, examples_per_class=100)
+    assert np.array_equal(again.weights, model.weights)
+
+
 def test_odd_rows_and_labels(spark):
     docs = odd_documents(spark)
     labels = labels_of(spark, [(1, 0), (4, 0), (5, 1), (5, 0), (None, 1), (3, None), (-(2**63), 0)])
