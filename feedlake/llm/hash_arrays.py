@@ -21,9 +21,18 @@ _KEYS_PER_SLOT = 24
 _MAPPED_PARTS = 8192
 
 
+def _keys_per_part(n_parts: int) -> np.uint64:
+    return np.uint64((2**64 - 1) // n_parts)
+
+
 def part_of(keys: np.ndarray, n_parts: int) -> np.ndarray:
-    """The part of a table in which each key belongs."""
-    return ((keys >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype(np.int64)
+    """The part of a table in which each key belongs. The parts are even ranges of keys."""
+    return np.minimum((keys // _keys_per_part(n_parts)).view(np.int64), n_parts - 1)
+
+
+def keys_in(parts: np.ndarray, hashes: np.ndarray, n_parts: int) -> np.ndarray:
+    """Scale hashes down to keys that belong in the given parts."""
+    return parts * _keys_per_part(n_parts) + hashes // np.uint64(n_parts + 1)
 
 
 def _split(keys: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,18 +98,18 @@ class HashArrays:
     """A table with `width` integers per key, given by the `files` of its non-empty parts."""
 
     def __init__(self, files: Mapping[int, str], n_parts: int, width: int):
-        self._files, self._n_parts, self._width = files, n_parts, width
+        self._files, self.n_parts, self._width = files, n_parts, width
         # A mapped part stays open at no cost, whereas one that was read takes up memory.
         is_mounted = all(uri.startswith("file:") for uri in files.values())
         self._open = lru_cache(_MAPPED_PARTS if is_mounted else 0)(_Part)
 
     def __reduce__(self) -> tuple:
-        return HashArrays, (self._files, self._n_parts, self._width)
+        return HashArrays, (self._files, self.n_parts, self._width)
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The values of the distinct keys, zeros where absent, and each key's index among them."""
         keys, indexes = np.unique(keys, return_inverse=True)
-        values, parts = np.zeros((len(keys), self._width), np.int64), part_of(keys, self._n_parts)
+        values, parts = np.zeros((len(keys), self._width), np.int64), part_of(keys, self.n_parts)
         for first, end in pairwise([*run_starts(parts), len(keys)]):
             if uri := self._files.get(parts[first]):
                 values[first:end] = self._open(uri).find(keys[first:end], self._width)

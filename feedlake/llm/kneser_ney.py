@@ -13,9 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.arrays import hash_rows, starts
+from feedlake.llm.arrays import starts
 from feedlake.llm.columns import per_text, with_fields
-from feedlake.llm.ngram_counts import MIN_TOKENS_PER_PART, START, NgramCounts, count_ngrams
+from feedlake.llm.ngram_counts import (
+    MIN_TOKENS_PER_PART,
+    START,
+    NgramCounts,
+    count_ngrams,
+    ngram_keys,
+)
 from feedlake.sources.files import Location
 from feedlake.sources.scratch import scratch_folder
 
@@ -66,8 +72,8 @@ class KneserNey:
         total, singles, doubles, *frequent = self.counts.counts_of_counts[0]
         freed = self._discounts(1)[1:] @ [singles, doubles, sum(frequent)]
         for order, table in enumerate(self.counts.tables, 1):
-            ngrams = hash_rows([np.roll(ids, back) for back in reversed(range(order))])
-            values, indexes = table.look_up(ngrams)
+            ngrams = [np.roll(ids, back) for back in reversed(range(order))]
+            values, indexes = table.look_up(ngram_keys(ngrams, table.n_parts))
             kept, next_total, next_freed = self._masses(order, values).take(indexes, axis=0).T
             # After a context that was never seen, the lower order's probability stands as it is.
             chances = np.divide(kept + freed * chances, total, out=chances, where=total > 0)

@@ -6,21 +6,21 @@ next lower order how often each suffix is continued and what follows each contex
 in compressed packets of word ids, which take a fraction of the space of a Spark row each.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from feedlake.llm.arrays import blocks, distinct_words, hash_rows, places, run_starts, starts
+from feedlake.llm.arrays import blocks, distinct_words, hash_rows, mix, places, run_starts, starts
 from feedlake.llm.columns import whole_text
-from feedlake.llm.hash_arrays import HashArrays, part_of, write_part
+from feedlake.llm.hash_arrays import HashArrays, keys_in, part_of, write_part
+from feedlake.llm.packets import pack, unpack
 from feedlake.session import setting
 from feedlake.sources.scratch import materialize, scratch_folder
 
@@ -128,32 +128,15 @@ def _narrow(values: np.ndarray) -> np.ndarray:
     return values.astype(np.uint32 if values.max(initial=0) < 2**32 else np.uint64, copy=False)
 
 
-def _pack(records: np.ndarray) -> bytes:
-    """Compress records, sorted by their first column, of which only the differences are kept.
+def ngram_keys(ids: Sequence[np.ndarray], n_parts: int) -> np.ndarray:
+    """The table keys of n-grams, given a column of word ids for each of their places.
 
-    The bytes of equal significance are laid side by side, since the higher ones are mostly 0.
+    An n-gram's part is its first id plus a hash of the others, modulo the number of parts. A part
+    can therefore work out the first id's remainder, and packets carry only the quotient.
     """
-    records = records.take(np.argsort(records[0]), axis=1)
-    records[0, 1:] = np.diff(records[0])
-    digits = records.view(np.uint8).reshape(*records.shape, -1)
-    return bytes([records.itemsize]) + zstandard.compress(digits.transpose(0, 2, 1).tobytes(), 1)
-
-
-def _unpack(packet: bytes, n_columns: int) -> np.ndarray:
-    digits = np.frombuffer(zstandard.decompress(packet[1:]), np.uint8)
-    digits = np.stack(digits.reshape(n_columns, packet[0], -1).swapaxes(0, 1), axis=-1)
-    records = digits.view(f"u{packet[0]}")[..., 0]
-    records[0] = records[0].cumsum()
-    return records
-
-
-def _summed(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted hashes of the distinct n-grams, with their ids and their summed values."""
-    keys = hash_rows(ids)
-    order = np.argsort(keys)
-    firsts = run_starts(keys[order])
-    sums = [_narrow(np.add.reduceat(column[order], firsts, dtype=np.uint64)) for column in values]
-    return keys[order[firsts]], ids.take(order[firsts], axis=1), np.stack(sums)
+    others = hash_rows(ids[1:])
+    parts = (part_of(others, n_parts).view(np.uint64) + ids[0].astype(np.uint64)) % n_parts
+    return keys_in(parts, mix(others ^ ids[0].astype(np.uint64)), n_parts)
 
 
 @dataclass(frozen=True)
@@ -166,12 +149,13 @@ class _Stage:
     folder: str
 
     def packets(self, ids: np.ndarray, values: np.ndarray) -> list[dict]:
-        keys, ids, values = _summed(ids, values)
+        keys, ids, values = self._summed(ids, values)
+        ids[0] //= self.n_parts
         parts = part_of(keys, self.n_parts)
         firsts = run_starts(parts)
         pieces = np.split(np.vstack([ids, values]), firsts[1:], axis=1)
         return [
-            {"part": part, "packet": _pack(records)}
+            {"part": part, "packet": pack(records)}
             for part, records in zip(parts[firsts], pieces, strict=True)
         ]
 
@@ -182,15 +166,30 @@ class _Stage:
         parts = messages.groupBy("part")
         return parts.applyInArrow(lambda received: self._store(received), messages.schema)
 
+    def _summed(self, ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The sorted keys of the distinct n-grams, with their ids and their summed values."""
+        keys = ngram_keys(ids, self.n_parts)
+        order = np.argsort(keys)
+        firsts = run_starts(keys[order])
+        sums = (np.add.reduceat(column[order], firsts, dtype=np.uint64) for column in values)
+        return keys[order[firsts]], ids.take(order[firsts], axis=1), np.stack([*map(_narrow, sums)])
+
+    def _received(self, part: int, packets: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and values in a part's packets, with the first id made whole again."""
+        records = np.hstack([unpack(packet, self.order + self.n_values) for packet in packets])
+        ids, values = records[: self.order], records[self.order :]
+        remainders = (part - part_of(hash_rows(ids[1:]), self.n_parts)) % self.n_parts
+        ids[0] = ids[0] * self.n_parts + remainders.astype(ids.dtype)
+        return ids, values
+
     def _store(self, messages: pa.Table) -> pa.Table:
         """Write one part, and pass on its packets for the lower order and all stored files."""
         outgoing = messages.filter(pc.is_valid(messages["file"])).to_pylist()
         if packets := messages["packet"].drop_null().to_pylist():
-            records = np.hstack([_unpack(packet, self.order + self.n_values) for packet in packets])
-            keys, ids, values = _summed(records[: self.order], records[self.order :])
-            del records
+            part = messages["part"][0].as_py()
+            keys, ids, values = self._summed(*self._received(part, packets))
             counts = values[0].astype(np.int64)
-            stored = {"part": messages["part"][0].as_py(), "order": self.order}
+            stored = {"part": part, "order": self.order}
             stored["file"] = write_part(self.folder, keys, values)
             spectrum = np.bincount(counts.clip(0, 5), minlength=6)
             stored["counts_of_counts"] = [counts.sum(), *spectrum[1:]]

@@ -10,7 +10,8 @@ import pytest
 from feedlake.llm.arrays import mix
 from feedlake.llm.hash_arrays import HashArrays, part_of, write_part
 from feedlake.llm.kneser_ney import score_texts, train_language_model
-from feedlake.llm.ngram_counts import END, UNKNOWN
+from feedlake.llm.ngram_counts import END, UNKNOWN, ngram_keys
+from feedlake.llm.packets import pack, unpack
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents
 
 
@@ -97,6 +98,23 @@ def test_hash_arrays_find_their_keys_and_no_others(tmp_path):
     assert np.array_equal(found[indexes], expected)
 
 
+@pytest.mark.parametrize("dtype", [np.uint32, np.uint64])
+@pytest.mark.parametrize("n_records", [1, 5000])
+def test_packets_give_their_records_back(dtype, n_records):
+    extremes = np.array([0, 1, 255, 256, 2**31, np.iinfo(dtype).max], dtype)
+    records = np.random.default_rng(1).choice(extremes, (4, n_records))
+    assert sorted(unpack(pack(records), 4).T.tolist()) == sorted(records.T.tolist())
+
+
+@pytest.mark.parametrize("varying", [0, 1, 2])
+def test_ngrams_that_differ_in_one_place_spread_over_all_parts(varying):
+    ids = np.full((3, 70_000), 9)
+    ids[varying] = np.arange(70_000)
+    keys = ngram_keys(ids, 7)
+    assert len(set(keys)) == 70_000
+    assert np.bincount(part_of(keys, 7)) == pytest.approx([10_000] * 7, rel=0.05)
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark)
     rows = score_texts(docs, train_language_model(docs)).collect()
