@@ -8,7 +8,6 @@ However large the table, an absent key is taken for present with a chance of 1 i
 
 import uuid
 from collections.abc import Mapping
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +17,10 @@ from pyarrow import fs
 from feedlake.llm.arrays import as_lists, hash_rows, mix, run_starts
 
 _KEYS_PER_SLOT = 24
-_MAPPED_PARTS = 8192
+
+# A task keeps so many parts of a table open. Mapped ones cost no memory; read ones have a budget.
+MAX_OPEN_PARTS = 8192
+MAX_HELD_BYTES = 2**27
 
 
 def _keys_per_part(n_parts: int) -> np.uint64:
@@ -77,6 +79,7 @@ class _Part:
         is_mounted = isinstance(file_system, fs.LocalFileSystem)
         with pa.memory_map(path) if is_mounted else file_system.open_input_file(path) as source:
             content = pa.ipc.open_file(source).get_batch(0)
+        self.held_bytes = 0 if is_mounted else content.nbytes
         arrays = (column.values.to_numpy() for column in content.columns)
         self._directory, self._keys, self._row_numbers, self._rows = arrays
 
@@ -99,9 +102,8 @@ class HashArrays:
 
     def __init__(self, files: Mapping[int, str], n_parts: int, width: int):
         self._files, self.n_parts, self._width = files, n_parts, width
-        # A mapped part stays open at no cost, whereas one that was read takes up memory.
-        is_mounted = all(uri.startswith("file:") for uri in files.values())
-        self._open = lru_cache(_MAPPED_PARTS if is_mounted else 0)(_Part)
+        self._open_parts: dict[str, _Part] = {}
+        self._held_bytes = 0
 
     def __reduce__(self) -> tuple:
         return HashArrays, (self._files, self.n_parts, self._width)
@@ -114,3 +116,13 @@ class HashArrays:
             if uri := self._files.get(parts[first]):
                 values[first:end] = self._open(uri).find(keys[first:end], self._width)
         return values, indexes
+
+    def _open(self, uri: str) -> _Part:
+        """Keeps the parts that come first. Look-ups sweep all parts, so eviction would not pay."""
+        if uri in self._open_parts:
+            return self._open_parts[uri]
+        part = _Part(uri)
+        held_bytes = self._held_bytes + part.held_bytes
+        if len(self._open_parts) < MAX_OPEN_PARTS and held_bytes <= MAX_HELD_BYTES:
+            self._open_parts[uri], self._held_bytes = part, held_bytes
+        return part

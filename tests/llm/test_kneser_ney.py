@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyarrow import fs
 
+from feedlake.llm import hash_arrays
 from feedlake.llm.arrays import mix
 from feedlake.llm.hash_arrays import HashArrays, part_of, write_part
 from feedlake.llm.kneser_ney import score_texts, train_language_model
@@ -98,6 +100,26 @@ def test_hash_arrays_find_their_keys_and_no_others(tmp_path):
     assert np.array_equal(found[indexes], expected)
 
 
+@pytest.mark.parametrize(("budget", "n_reads"), [(0, 6), (8000, 5), (2**20, 3)])
+def test_parts_in_a_store_that_is_not_mounted_are_held_within_a_budget(
+    tmp_path, monkeypatch, budget, n_reads
+):
+    def locate(uri):
+        visits.append(uri)
+        return fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), uri
+
+    visits, keys, values = [], mix(np.arange(3000, dtype=np.uint64)), np.arange(3000)[None] % 7
+    monkeypatch.setattr(hash_arrays, "_locate", locate)
+    monkeypatch.setattr(hash_arrays, "MAX_HELD_BYTES", budget)
+    parts = part_of(keys, 3)
+    files = {n: write_part("model", keys[parts == n], values[:, parts == n]) for n in range(3)}
+    table = HashArrays(files, 3, width=1)
+    visits.clear()
+    for found, indexes in (table.look_up(keys), table.look_up(keys)):
+        assert np.array_equal(found[indexes], values.T)
+    assert len(visits) == n_reads
+
+
 @pytest.mark.parametrize("dtype", [np.uint32, np.uint64])
 @pytest.mark.parametrize("n_records", [1, 5000])
 def test_packets_give_their_records_back(dtype, n_records):
