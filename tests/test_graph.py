@@ -11,6 +11,7 @@ from feedlake.plans import combat
 from feedlake.plans.inputs import archive_rows
 from feedlake.plans.sql_parts import KILLS
 from feedlake.reports.networks import squads
+from feedlake.session import setting
 from tests.building import MIDNIGHT, archived, frame, write_tables
 from tests.comparing import assert_same_rows, sql_rows
 from tests.crashing import losing_executors
@@ -87,11 +88,13 @@ def test_skill_ratings(spark, awkward_dir, kills):
         assert row.n_losses == sum(n for _, victim, n in kills if victim == row.character_id)
 
 
-def test_splitting_a_hub_changes_no_score(spark, links_with_a_hub):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_splitting_a_hub_changes_no_score(spark, links_with_a_hub, broadcast_limit):
     links = spark.createDataFrame(links_with_a_hub, LINKS)
-    scores = dict(graph.page_rank(links, 7, links_per_share=4).collect())
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        scores = dict(graph.page_rank(links, 7, links_per_share=4).collect())
+        strengths = graph.bradley_terry(links, 3, links_per_share=4).select("node", "strength")
     assert scores == pytest.approx(brute_page_rank(links_with_a_hub, 7), rel=1e-11)
-    strengths = graph.bradley_terry(links, 3, links_per_share=4).select("node", "strength")
     expected = brute_strengths(links_with_a_hub, 3)
     assert dict(strengths.collect()) == pytest.approx(expected, rel=1e-11)
 

@@ -14,7 +14,7 @@ from feedlake.schema import LOG_SCHEMA
 from feedlake.sources.partitioned import PartitionedTable
 from feedlake.sources.tables import TABLE_SCHEMAS, stream_files, table_path
 from feedlake.streaming import merged, online_state, players, sealing
-from tests.building import MIDNIGHT, data_files, deliver, logged
+from tests.building import MIDNIGHT, data_files, deliver, event_text, logged, moment
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.crashing import Crash, crash_at_call, crash_at_rename
 
@@ -82,20 +82,25 @@ def rows_written(monkeypatch) -> list[int]:
     return sizes
 
 
-def minute_by_minute(folder, n_minutes):
+def heard(source, at, **event):
+    return {"log_source": source, "received_at": moment(at), "value": event_text(**event)}
+
+
+def minute_by_minute(folder, n_minutes, source="event_log"):
     """A stream with a trigger for each minute, in which ten new characters are killed."""
+    as_row = logged if source == "event_log" else heard
     for minute in range(n_minutes):
         at = MIDNIGHT + 60 * minute + 30
         kill = {"event_name": "Death", "attacker_character_id": 1, "timestamp": at, "world_id": 1}
         events = [kill | {"character_id": at + n} for n in range(10)]
-        deliver(folder / "inbox", "event_log", [logged("a", at, **event) for event in events])
-    return stream_files(folder / "inbox", LOG_SCHEMA, max_bytes=1)
+        deliver(folder / "inbox", source, [as_row("a", at, **event) for event in events])
+    return stream_files(folder / "inbox", TABLE_SCHEMAS[source], max_bytes=1)
 
 
-@pytest.mark.parametrize("name", ["archive", "population"])
+@pytest.mark.parametrize("name", TABLES)
 def test_a_trigger_costs_no_more_for_the_triggers_before_it(folder, rows_written, name):
-    define, *_ = TABLES[name]
-    define().catch_up(minute_by_minute(folder, 20), folder / "table", folder / "state")
+    define, source, _ = TABLES[name]
+    define().catch_up(minute_by_minute(folder, 20, source), folder / "table", folder / "state")
     per_trigger = [sum(rows_written[at : at + 2]) for at in range(0, 40, 2)]
     assert len(rows_written) == 40 and per_trigger[-4:] == per_trigger[-9:-5]
     assert per_trigger[-5] < 2 * per_trigger[-1]
