@@ -1,15 +1,27 @@
 """Choosing how to join a table whose size depends on the data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A table of narrow rows is broadcast up to this many, which take some tens of megabytes.
+# Within both limits, a broadcast table takes some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 2**25
+
+_OF_ANY_LENGTH = ("string", "binary", "array", "map", "struct")
+
+
+def _variable_bytes(rows: DataFrame) -> Column:
+    """What a row takes in the columns that have no fixed size. Nested ones count as their text."""
+    columns = (rows[name] for name, kind in rows.dtypes if kind.startswith(_OF_ANY_LENGTH))
+    lengths = (F.zeroifnull(F.octet_length(column.cast("string"))) for column in columns)
+    return sum(lengths, F.lit(0).cast("long"))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count a stored table of narrow rows and broadcast it if it is small.
+    """Measure a stored table, and broadcast it if it has both few rows and few bytes.
 
     A larger one is joined by a shuffle, in which Spark splits the partitions of hot keys.
     """
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    n_rows, n_bytes = rows.agg(F.count("*"), F.zeroifnull(F.sum(_variable_bytes(rows)))).first()
+    is_small = n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES
+    return F.broadcast(rows) if is_small else rows
