@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.arrays import starts
-from feedlake.llm.columns import fraction, spare_name, whole_text
+from feedlake.llm.columns import fraction, row_id, spare_name, whole_text
+from feedlake.sources.files import Location
 from feedlake.sources.scratch import materialize, scratch_folder
 
 # What a record takes besides its text: its id and its length.
@@ -30,10 +31,10 @@ def _size() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + RECORD_OVERHEAD
 
 
-def _key() -> Column:
-    """38 bits that equal texts share, followed by 24 that tell them apart."""
+def _key(identity: Column | str) -> Column:
+    """38 bits that equal texts share, followed by 24 that tell them apart by their `identity`."""
     group = F.shiftrightunsigned(F.xxhash64(whole_text()), _ID_BITS + 2)
-    return F.shiftleft(group, _ID_BITS) + F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _ID_BITS)
+    return F.shiftleft(group, _ID_BITS) + F.shiftrightunsigned(F.xxhash64(identity), 64 - _ID_BITS)
 
 
 def _of_range(key: str, splitters: np.ndarray, values: np.ndarray) -> Column:
@@ -69,16 +70,18 @@ def _quantiles(keys: DataFrame, wanted: Column, step: float, seed: int) -> np.nd
 def split_ranges(keys: DataFrame, n_ranges: int) -> pd.DataFrame:
     """Cut (`key`, `size`) rows into ranges with `low`, `high`, `n_bytes` and `n_rows`.
 
-    No range of several keys exceeds both the largest row and twice an even share of the bytes.
+    A range is `crowded` if it exceeds both the largest row and twice an even share of the bytes,
+    which only a range of one repeated key can.
     """
     ranges = _measure(keys, F.lit("all"))
     step = ranges.n_bytes.sum() / n_ranges
     limit = max(2 * step, ranges.largest.max())
     for attempt in count():
         low, high = ranges.low.to_numpy(), ranges.high.to_numpy()
-        overfull = (ranges.n_bytes.to_numpy() > limit) & (low < high)
+        crowded = ranges.n_bytes.to_numpy() > limit
+        overfull = crowded & (low < high)
         if not overfull.any():
-            return ranges
+            return ranges.assign(crowded=crowded)
         cuts = _quantiles(keys, _of_range("key", low, overfull.astype(int)) == 1, step, attempt)
         # A cut goes around a group of equal texts, unless that group alone overfills its range.
         is_one_group = low >> _ID_BITS == high >> _ID_BITS
@@ -88,6 +91,17 @@ def split_ranges(keys: DataFrame, n_ranges: int) -> pd.DataFrame:
         ranges = _measure(keys, _of_range("key", splitters, splitters))
 
 
+def _stored_keys(rows: DataFrame, key: str, folder: Location) -> DataFrame:
+    return materialize(rows.select("doc_id", F.col(key).alias("key"), "size"), folder)
+
+
+def _spread_repeats(rows: DataFrame, key: str, repeated_keys: list[int]) -> DataFrame:
+    """Tell the rows of some keys apart by number. They are stored, as a retry might renumber."""
+    is_repeat = F.col(key).isin(repeated_keys)
+    numbered = materialize(rows.where(is_repeat).withColumn(key, _key(row_id())))
+    return rows.where(~is_repeat).union(numbered)
+
+
 def _place(rows: DataFrame, key: str, ranges: pd.DataFrame, n_shards: int) -> DataFrame:
     """Add `shard`, and as `slot` the row's place among all rows."""
     names = ("group", "bytes_before", "rows_before")
@@ -115,22 +129,28 @@ def assign_shards(
     """Add `size` (the text's bytes plus 16), `shard`, and `slot`, which counts a shard from 0.
 
     A shard misses an even share of the bytes by no more than the largest document or two of its
-    `ranges_per_shard`. Equal texts stay in one shard unless together they exceed that margin, and
-    repeats of one row always do. Shards stay empty if there are too few documents. About
-    `SAMPLES_PER_RANGE` keys per range are collected, however large the corpus.
+    `ranges_per_shard`. Equal texts stay in one shard unless together they exceed that margin. Then
+    they are split by id, or by their place in the input where ids are repeated or null. Shards stay
+    empty if there are too few documents. About `SAMPLES_PER_RANGE` keys per range are collected,
+    however large the corpus.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
     key, opening = spare_name(docs, "key"), spare_name(docs, "opening")
+    rows = docs.withColumns({key: _key("doc_id"), "size": _size()})
+    n_ranges = n_shards * ranges_per_shard
     with scratch_folder(docs.sparkSession, "shard-keys") as work:
-        keys = docs.select("doc_id", _key().alias("key"), _size().alias("size"))
-        keys = materialize(keys, work)
-        ranges = split_ranges(keys, n_shards * ranges_per_shard)
+        keys = _stored_keys(rows, key, work / "by-id")
+        ranges = split_ranges(keys, n_ranges)
+        if ranges.crowded.any():
+            rows = _spread_repeats(rows, key, ranges.low[ranges.crowded].tolist())
+            keys = _stored_keys(rows, key, work / "by-row")
+            ranges = split_ranges(keys, n_ranges)
         by_shard = _place(keys, "key", ranges, n_shards).groupBy("shard")
         openings = by_shard.agg(F.min("slot").alias("slot")).toArrow()
     openings = docs.sparkSession.createDataFrame(openings).select(F.struct("*").alias(opening))
     return (
-        _place(docs.withColumns({key: _key(), "size": _size()}), key, ranges, n_shards)
+        _place(rows, key, ranges, n_shards)
         .join(F.broadcast(openings), F.col("shard") == F.col(opening)["shard"], "left")
         .withColumn("slot", F.col("slot") - F.col(opening)["slot"])
         .drop(key, opening)

@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 
 from feedlake.llm.sharding import assign_shards, split_ranges, write_shards
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, shuffle_sizes
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents
 
 
@@ -31,6 +31,16 @@ def test_shards_are_even_although_a_third_of_the_rows_are_copies(spark):
     assert_same_rows(assign_shards(docs.coalesce(1), 7), rows)
 
 
+@pytest.mark.parametrize("hot_id", ["0", "NULL"])
+def test_a_row_that_is_repeated_for_a_third_of_the_table_crowds_no_shard_or_task(spark, hot_id):
+    ids = spark.range(30_000).selectExpr(f"if(id % 3 = 0, {hot_id}, id) AS doc_id")
+    placed = assign_shards(ids.selectExpr("doc_id", "md5(nvl(string(doc_id), '')) AS text"), 10)
+    sizes = max(shuffle_sizes(placed), key=sum)
+    assert max(sizes) < 1.5 * sum(sizes) / len(sizes)
+    n_rows = [*map(len, by_shard(placed.collect()).values())]
+    assert sum(n_rows) == 30_000 and n_rows == pytest.approx([3000] * 10, rel=0.02)
+
+
 def test_overfull_ranges_are_subdivided(spark):
     key = "if(id % 3 = 0, id, shiftleft(id, 30)) AS key"
     keys = spark.range(9000).selectExpr(key, "10L AS size")
