@@ -6,9 +6,12 @@ its own MinHash parameters. An item's signature is its k smallest shingle hashes
 more than the partition's largest item may lack, so a document that contains it must have one of
 them. A document's sketch grows with it: all its hashes up to the highest signature value in the
 partitions that it is long enough to contain. Matches are verified on the shingles themselves.
+
+Any k shingles give that guarantee, so those that several items share come last. A template such as
+"which of the following is" then doesn't pair all its items with all documents that use the phrase.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.llm.columns import indexes, let, spare_name, whole_text
@@ -48,26 +51,37 @@ def _row_key(id_column: str) -> Column:
     return F.xxhash64(id_column, "text")
 
 
-def _signed_items(benchmark: DataFrame, threshold: float, width: int) -> DataFrame:
-    size_limit = F.ceil(F.pow(_PARTITION_RATIO, F.ceil(F.log(_PARTITION_RATIO, "n_shingles"))))
-    length = F.col("size_limit") - F.floor(threshold * F.col("size_limit")) + 1
-    hashes = F.array_sort(F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
+def _item_shingles(benchmark: DataFrame, width: int) -> DataFrame:
+    """A row for each `shingle` of each `item`, with the item's `item_id` and `n_shingles`."""
     return (
         benchmark.select("item_id", "text")
         .distinct()
         .select("item_id", _row_key("item_id").alias("item"), _shingles(width).alias("shingles"))
         .withColumn("n_shingles", F.size("shingles").cast("long"))
-        .where("n_shingles > 0")
+        .select("item", "item_id", "n_shingles", F.explode("shingles").alias("shingle"))
+    )
+
+
+def _signatures(items: DataFrame, threshold: float, work: Location) -> DataFrame:
+    """A row for each `value` of each item's signature, with the `size_limit` of its partition."""
+    hashes = items.select("item", "n_shingles", F.xxhash64("shingle").alias("value"))
+    shared = hashes.groupBy("value").agg(F.count("*").alias("n_items")).where("n_items > 1")
+    shared = broadcast_if_small(materialize(shared, work / "shared"))
+    size_limit = F.ceil(F.pow(_PARTITION_RATIO, F.ceil(F.log(_PARTITION_RATIO, "n_shingles"))))
+    length = F.col("size_limit") - F.floor(threshold * F.col("size_limit")) + 1
+    own_first = Window.partitionBy("item").orderBy(F.asc_nulls_first("n_items"), "value")
+    signatures = (
+        hashes.join(shared, "value", "left")
         .withColumn("size_limit", F.greatest(size_limit, "n_shingles"))
-        .withColumn("signature", F.slice(hashes, 1, length.cast("int")))
+        .withColumn("place", F.row_number().over(own_first))
+        .where(F.col("place") <= length)
     )
+    return materialize(signatures.drop("n_items", "place"), work / "signatures")
 
 
-def _sketch_ceiling(items: DataFrame, threshold: float, n_shingles: Column) -> Column:
+def _sketch_ceiling(signatures: DataFrame, threshold: float, n_shingles: Column) -> Column:
     """The highest hash that a document of some size needs in its sketch; null if it needs none."""
-    partitions = items.groupBy("size_limit").agg(
-        F.min("n_shingles"), F.max(F.array_max("signature"))
-    )
+    partitions = signatures.groupBy("size_limit").agg(F.min("n_shingles"), F.max("value"))
     ceiling, highest = F.lit(None).cast("long"), None
     for _, smallest_item, top_hash in sorted(partitions.collect()):
         if highest is None or top_hash > highest:
@@ -76,19 +90,19 @@ def _sketch_ceiling(items: DataFrame, threshold: float, n_shingles: Column) -> C
     return ceiling
 
 
-def _candidates(docs: DataFrame, items: DataFrame, threshold: float, width: int) -> DataFrame:
+def _candidates(docs: DataFrame, signatures: DataFrame, threshold: float, width: int) -> DataFrame:
     """The pairs (`doc`, `item`) of row keys whose sketch and signature have a hash in common."""
     words = F.col("words")
-    ceiling = _sketch_ceiling(items, threshold, F.size(words) - width + 1)
+    ceiling = _sketch_ceiling(signatures, threshold, F.size(words) - width + 1)
     sketches = (
         docs.select(_row_key("doc_id").alias("doc"), _words().alias("words"))
         .withColumn("ceiling", ceiling)
         .withColumn("start", F.explode(_shingle_starts(words, width)))
         .withColumn("hash", F.xxhash64(_shingle_at(words, F.col("start"), width)))
     )
-    signatures = broadcast_if_small(items.select("item", F.explode("signature").alias("value")))
+    values = broadcast_if_small(signatures.select("item", "value"))
     in_sketch = F.when(F.col("hash") <= F.col("ceiling"), F.col("hash"))
-    return sketches.join(signatures, in_sketch == F.col("value")).select("doc", "item").distinct()
+    return sketches.join(values, in_sketch == F.col("value")).select("doc", "item").distinct()
 
 
 def _leaks(
@@ -96,17 +110,17 @@ def _leaks(
 ) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and not above 1")
-    items = materialize(_signed_items(benchmark, threshold, width), work / "items")
-    candidates = materialize(_candidates(docs, items, threshold, width), work / "candidates")
-    candidates = broadcast_if_small(candidates)
-    item_shingles = items.select("item", "item_id", "n_shingles", F.explode("shingles"))
+    items = materialize(_item_shingles(benchmark, width), work / "items")
+    candidates = _candidates(docs, _signatures(items, threshold, work), threshold, width)
+    candidates = materialize(candidates, work / "candidates")
+    items = broadcast_if_small(items)
     return (
         docs.select("doc_id", "text", _row_key("doc_id").alias("doc"))
-        .join(candidates, "doc", "left_semi")
+        .join(broadcast_if_small(candidates), "doc", "left_semi")
         .distinct()
-        .select("doc_id", "doc", F.explode(_shingles(width)))
-        .join(broadcast_if_small(item_shingles), "col")
-        .join(candidates, ["doc", "item"], "left_semi")
+        .select("doc_id", "doc", F.explode(_shingles(width)).alias("shingle"))
+        .join(items, "shingle", "left_semi")
+        .join(candidates.join(items, "item"), ["doc", "shingle"])
         .groupBy("doc_id", "doc", "item_id", "item", "n_shingles")
         .agg(F.count("*").alias("n_shared"))
         .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))

@@ -1,7 +1,9 @@
 import random
 import re
 
+from feedlake.llm import decontamination
 from feedlake.llm.decontamination import drop_contaminated, find_leaks
+from feedlake.sources.scratch import materialize
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, odd_documents, prose, table, words
 
@@ -35,6 +37,23 @@ def test_partial_copies_of_every_size_match_brute_force(spark, without_broadcast
     assert 80 < len(expected) < 200 and any(row[-1] == 0.8 for row in expected)
 
 
+def test_a_shared_template_does_not_pair_all_items_with_all_documents(spark, monkeypatch):
+    stored_sizes = []
+
+    def counting(*arguments):
+        stored = materialize(*arguments)
+        stored_sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(decontamination, "materialize", counting)
+    template = prose("template", 20)
+    items = [f"{template} {prose(n, 20)}" for n in range(200)]
+    texts = [items[7], *(f"{template} {prose(-n, 20)}" for n in range(1, 500))]
+    leaks = find_leaks(documents(spark, texts), benchmark_of(spark, enumerate(items)))
+    assert_same_rows(leaks, [(0, 7, 36, 36, 1.0)])
+    assert max(stored_sizes) == 36 * len(items)
+
+
 def test_odd_rows_in_both_tables(spark):
     repeated = (1, prose("repeated", 10))
     items = [repeated, repeated, (None, prose("no id", 8)), (2, None), (3, ""), (4, "12 345")]
