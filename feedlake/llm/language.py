@@ -153,7 +153,12 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.2) -> DataFrame:
-    """The documents that are in one of the learned languages with at least `min_score`."""
+    """The documents that are in one of the learned languages with at least `min_score`.
+
+    If no language was learned there is nothing to judge by, and all texts with a letter are kept.
+    """
+    if not filters.languages:
+        return docs.where(whole_text().rlike(r"\p{L}"))
 
     def is_identified(texts: pa.Array) -> pa.Array:
         names, scores = filters.predict(texts).flatten()

@@ -34,6 +34,12 @@ def test_the_filter_drops_texts_in_no_known_language(spark, filters):
     assert [row.doc_id for row in keep_identified(docs, filters).collect()] == [0]
 
 
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark):
+    texts = [prose(0, 3), prose(1, 3, "cc"), None, "", "123 ?!"]
+    docs = table(spark, [(n, text, None) for n, text in enumerate(texts)], COLUMNS)
+    assert [row.doc_id for row in by_id(keep_identified(docs, learn_languages(docs)))] == [0, 1]
+
+
 def test_false_positives_of_a_crowded_filter_are_taken_off(filters):
     crowded = np.random.default_rng(1).random(filters.masks.shape) < 0.9
     noisy = LanguageFilters(["noise"], crowded.astype(np.uint8), np.array([0.9**3]))
