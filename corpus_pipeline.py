@@ -19,7 +19,7 @@ from feedlake.sources.scratch import materialize, scratch_folder
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that `lang` names, and drop the texts that are in none of them.
 
-    Those are null texts, texts without a letter and gibberish; without any label, all texts.
+    Those are null texts, texts without a letter and, unless no text has a label, gibberish.
     """
     return keep_identified(docs, learn_languages(docs))
 
