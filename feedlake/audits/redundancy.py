@@ -17,6 +17,7 @@ from feedlake.operators.ranges import explode_range
 from feedlake.sources.scratch import materialize
 
 _LEADERS_PER_STEP = 100
+_LOGGER_BLOCKS = 64
 
 
 def _hour_start() -> Column:
@@ -87,18 +88,16 @@ def pairwise_overlap(log: DataFrame) -> DataFrame:
         .groupBy("source_a", "source_b")
         .agg(F.sum(F.least("copies_a", "copies_b") * F.col("n_events")).alias("n_both"))
     )
-    # One row per logger. Each is matched with those before it, also if they share nothing.
-    loggers = (
-        _each_holder(held)
-        .groupBy("log_source")
-        .agg(F.sum(F.col("copies") * F.col("n_events")))
-        .withColumn("number", F.row_number().over(Window.orderBy("log_source")))
-    )
-    second = loggers.toDF("source_b", "rows_b", "number_b")
+    # One row per logger. Each meets the others block by block, also if they share nothing.
+    loggers = _each_holder(held).groupBy("log_source").agg(F.expr("sum(copies * n_events)"))
+    block = F.pmod(F.xxhash64("source_a"), F.lit(_LOGGER_BLOCKS))
+    first = loggers.toDF("source_a", "rows_a").withColumn("block", block)
+    second = loggers.toDF("source_b", "rows_b")
     n_both = F.coalesce("n_both", F.lit(0))
     return (
-        explode_range(second, "number_a", F.lit(1), F.col("number_b") - 1)
-        .join(loggers.toDF("source_a", "rows_a", "number_a"), "number_a")
+        explode_range(second, "block", F.lit(0), F.lit(_LOGGER_BLOCKS - 1))
+        .join(first, "block")
+        .where("source_a < source_b")
         .join(shared, ["source_a", "source_b"], "left")
         .select(
             "source_a",
