@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.events import is_set
+from feedlake.operators.joins import broadcast_if_small
 from feedlake.operators.ranges import date_span, explode_range
 from feedlake.reports.combat import kills
 from feedlake.sources.scratch import materialize
@@ -51,7 +52,7 @@ def _fit_characters(uses: DataFrame, tastes: DataFrame, n_tastes: int) -> DataFr
     """Per character, the log-likelihood (`fit`) of the weapons it uses under each taste."""
     fit = F.expr(_per_taste("sum(log_chance[{k}])", n_tastes))
     return (
-        uses.join(tastes, "weapon_id")
+        uses.join(broadcast_if_small(tastes), "weapon_id")
         .groupBy("character_id")
         .agg(F.count("*").alias("n_used"), fit.alias("fit"))
         .withColumn("best", F.array_max("fit"))
@@ -121,7 +122,7 @@ def suggest_weapons(
     best_first = Window.partitionBy("character_id").orderBy("rank")
     return (
         explode_range(characters, "rank", F.lit(1), depth)
-        .join(rankings, ["taste", "rank"])
+        .join(broadcast_if_small(rankings), ["taste", "rank"])
         .join(all_uses, use, "left")
         .fillna(False, ["used_before", "used_later"])
         .where("NOT used_before")

@@ -11,6 +11,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from feedlake.operators.joins import broadcast_if_small
 from feedlake.session import cached
 from feedlake.sources.scratch import materialize, scratch_folder
 
@@ -39,7 +40,8 @@ def _with_share(links: DataFrame, nodes: DataFrame, end: str) -> DataFrame:
     """Add `<end>_share`: which share of the links of the node at that end a link belongs to."""
     hubs = nodes.where("n_shares > 1").select(F.col("node").alias(end), "n_shares")
     share = F.coalesce(F.pmod(F.xxhash64("src", "dst"), "n_shares"), F.lit(0))
-    return links.join(hubs, end, "left").select(*links.columns, share.alias(f"{end}_share"))
+    joined = links.join(broadcast_if_small(hubs), end, "left")
+    return joined.select(*links.columns, share.alias(f"{end}_share"))
 
 
 def _attach(links: DataFrame, nodes: DataFrame, end: str, value: Column) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.epoch import epoch_seconds, floor_div, floor_to
 from feedlake.functions.events import EXPECTED_WORLDS
 from feedlake.operators.decode import decode_envelopes, is_heartbeat, is_service_event
+from feedlake.operators.joins import broadcast_if_small
 from feedlake.operators.ranges import explode_range
 
 # The commit interval, the missing worlds that spoil a batch, and the bad streak that ends a run.
@@ -120,7 +121,8 @@ def assess_runs(messages: DataFrame, runs: DataFrame) -> DataFrame:
     """The health of every batch of the given runs, from their stored messages."""
     schedules = run_schedules(runs)
     envelopes = decode_envelopes(messages, ["world_id"], keep_unreadable=True)
-    return assess_batches(scheduled_batches(schedules), assign_batches(envelopes, schedules))
+    placed = assign_batches(envelopes, broadcast_if_small(schedules))
+    return assess_batches(scheduled_batches(schedules), placed)
 
 
 def with_bad_streak(health: DataFrame, last_good_before: Column | None = None) -> DataFrame:

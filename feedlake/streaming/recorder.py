@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.epoch import utc_date, utc_hour
 from feedlake.operators.decode import decode_envelopes, is_service_event
 from feedlake.operators.health import BAD_BATCH_LIMIT, BATCH_KEY, assess_batches, with_bad_streak
+from feedlake.operators.joins import broadcast_if_small
 from feedlake.operators.packing import PACKED_COLUMNS, pack, unpack
 from feedlake.session import run_together
 from feedlake.sources.event_log import EventLog
@@ -150,7 +151,7 @@ class Recorder:
         )
         return unpack(
             envelopes.where(is_service_event())
-            .join(health.select(*BATCH_KEY, folder.alias("folder")), BATCH_KEY)
+            .join(broadcast_if_small(health.select(*BATCH_KEY, folder.alias("folder"))), BATCH_KEY)
             .select(*PACKED_COLUMNS, *self._log.added_fields, "folder.*")
         )
 
