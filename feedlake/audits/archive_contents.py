@@ -1,6 +1,6 @@
 """Whether the archive is whole: missing and doubled folders, silences, and what the log adds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.functions.epoch import utc_date, utc_hour
@@ -79,10 +79,14 @@ def diff_against_log(log: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
-def needed_events(log: DataFrame, archive: DataFrame) -> DataFrame:
-    """The log's dated events that the archive lacks or undercounts, packed and `is_needed`."""
-    compared = compare_with_stored(log.where("timestamp IS NOT NULL"), archive)
-    lacking = pack(compared.where("log_count > coalesce(stored_count, 0)"))
+def needed_events(log: DataFrame, archive: DataFrame, having: Column | bool = True) -> DataFrame:
+    """The log's dated events that the archive lacks or undercounts, packed and `is_needed`.
+
+    All rows count, but an event is returned only if one of its rows meets the condition `having`.
+    """
+    dated = log.where("timestamp IS NOT NULL").withColumn("is_wanted", F.lit(having))
+    compared = compare_with_stored(dated, archive, greatest=["is_wanted"])
+    lacking = pack(compared.where("is_wanted AND log_count > coalesce(stored_count, 0)"))
     return lacking.select(*PACKED_COLUMNS, F.lit(True).alias("is_needed"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlake.audits.archive_contents import needed_events
 from feedlake.functions.epoch import utc_date
 from feedlake.jobs.compaction import backfill
-from feedlake.operators.packing import look_up, pack, unpack
+from feedlake.operators.packing import look_up, pack, possibly_among, unpack
 from feedlake.schema import LOG_PARTITIONS
 from feedlake.sources.archive import Archive
 from feedlake.sources.event_log import EventLog
@@ -56,10 +56,14 @@ def _save_uncovered(
     event_days = {day for (day,) in rows.select(utc_date("timestamp")).distinct().collect()}
     stored = archive.read(archive.folders_of(event_days))
     with scratch_folder(log.root.spark, "retention") as work:
-        needed = materialize(needed_events(rows, stored), work / "needed")
+        needed = materialize(needed_events(rows, stored, is_retired), work / "needed")
+        retired = rows.where(is_retired)
+        candidates = possibly_among(pack(retired.where("timestamp IS NOT NULL")), needed)
         unsaved = (
-            unpack(look_up(pack(rows.where(is_retired)), needed, "is_needed"))
-            .where("is_needed OR timestamp IS NULL")
+            unpack(look_up(candidates, needed, "is_needed"))
+            .where("is_needed")
+            .drop("is_needed")
+            .unionByName(retired.where("timestamp IS NULL"))
             .join(saved.select(*LOG_PARTITIONS).distinct(), list(LOG_PARTITIONS), "left_anti")
         )
         unsaved = materialize(unsaved.select(*saved.columns), work / "unsaved")

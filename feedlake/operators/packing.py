@@ -29,6 +29,9 @@ _STRUCTS = {"attack_fields": _ATTACK, "personal_fields": _PERSONAL, "rare_fields
 
 PACKED_COLUMNS = (*_PLAIN, *_STRUCTS)
 
+# A Bloom filter of this many 64-bit words is small enough to broadcast, whatever it holds.
+_FILTER_WORDS = 400_009
+
 
 def _folded(struct: str, fields: tuple[str, ...]) -> str:
     unused = " AND ".join(f"{name} IS NULL" for name in fields)
@@ -46,6 +49,26 @@ def event_hash() -> Column:
     return F.xxhash64(*PACKED_COLUMNS).alias("event_hash")
 
 
+def possibly_among(rows: DataFrame, events: DataFrame) -> DataFrame:
+    """All packed `rows` of the packed `events` and some others, found without shuffling `rows`.
+
+    The others are few up to some millions of events. An exact `look_up` removes them.
+    """
+    word = F.pmod(event_hash(), F.lit(_FILTER_WORDS))
+    bits = F.expr("shiftleft(1L, int(event_hash & 63)) | shiftleft(1L, int(event_hash >>> 58))")
+    words = (
+        events.select(event_hash(), word.alias("_word"))
+        .groupBy("_word")
+        .agg(F.bit_or(bits).alias("_bits"))
+    )
+    return (
+        rows.select("*", event_hash(), word.alias("_word"))
+        .join(F.broadcast(words), "_word")
+        .where(F.col("_bits").bitwiseAND(bits) == bits)
+        .select(*rows.columns)
+    )
+
+
 def look_up(rows: DataFrame, notes: DataFrame, note: str) -> DataFrame:
     """Add to packed `rows` the column `note` of the equal event in packed `notes`, else null."""
     # Unlike single columns, structs are equal where both hold null.

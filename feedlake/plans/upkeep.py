@@ -84,9 +84,10 @@ def log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     hour = ["log_date", "log_hour"]
     copy, leftovers = scratch_folder(spark, "log"), scratch_folder(spark, "leftovers")
-    PartitionedTable(copy, LOG_SCHEMA, hour).append(log_rows(spark, data_dir))
-    log = EventLog(spark, copy)
-    for folder in retire_log_hours(log, archive_copy(spark, data_dir), leftovers):
+    PartitionedTable(copy, LOG_SCHEMA, hour).copy_in(log_rows(spark, data_dir))
+    log, archive = EventLog(spark, copy), new_archive(spark)
+    archive.copy_in(archive_rows(spark, data_dir))
+    for folder in retire_log_hours(log, archive, leftovers):
         copy.remove_part(folder)
     tables = {
         "n_rows": log_rows(spark, data_dir),

@@ -9,6 +9,7 @@ from collections.abc import Collection, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlake.session import setting
@@ -65,6 +66,13 @@ class PartitionedTable:
         """Add `rows` as new files. Pass `clustered` if they are partitioned for writing already."""
         self._write(rows, self.root, clustered)
 
+    def copy_in(self, stored: DataFrame) -> None:
+        """Append the rows of a stored table, shuffling them only if that spares many files."""
+        folder, task = F.struct(*self._partitions), F.spark_partition_id()
+        files = stored.select(folder.alias("folder"), task.alias("task")).distinct()
+        are_few = F.count("*") <= 2 * (F.count_distinct("folder") + F.count_distinct("task"))
+        self.append(stored, clustered=files.agg(are_few).first()[0])
+
     def add(self, rows: DataFrame, clustered: bool = False) -> list[str]:
         """Write whole partitions, leaving those that exist as they are. Returns all their names.
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlake.operators.merge import merge_events, merge_sources
-from feedlake.operators.packing import pack, unpack
+from feedlake.operators.packing import pack, possibly_among, unpack
 from feedlake.plans.audits import logger_cover_order
 from feedlake.plans.sql_parts import EVENT
 from feedlake.schema import EVENT_TYPES
@@ -76,6 +76,17 @@ def test_packed_events_are_equal_with_either_zero_and_any_nan(spark):
     assert_same_rows(result.select("faction_nc", "_repeated"), [(0.0, 2), (nan, 3)])
 
 
+def test_rows_are_narrowed_to_some_events_without_losing_one(spark):
+    def packed(events):
+        return pack(frame(spark, "event_log", [logged("a", MIDNIGHT, **one) for one in events]))
+
+    nan, numbered = float("nan"), [{"amount": n} for n in range(1000)]
+    wanted = [{}, {"faction_nc": 0.0}, {"faction_nc": nan}, *numbered[:50]]
+    equal = [{}, {}, {"faction_nc": -0.0}, {"faction_nc": -nan}, *numbered[:50]]
+    found = bag(unpack(possibly_among(packed(equal + numbered[50:]), packed(wanted * 2))))
+    assert found >= bag(unpack(packed(equal))) and found.total() < len(equal) + 5
+
+
 def test_one_second_of_one_character_is_spread_over_all_tasks(spark):
     rows = [archived(MIDNIGHT, world_id=1, character_id=7, item_id=n) for n in range(4000)]
     clustered = cluster_events(pack(frame(spark, "event_archive", rows)))

@@ -59,3 +59,12 @@ def test_a_replacement_happens_whole_or_not_at_all(spark, folder):
             assert_same_rows(table.read(), after if renames else before)
     assert_same_rows(table.read(), after)
     assert renames == 7
+
+
+def test_a_copy_is_shuffled_only_if_its_folders_are_scattered(spark, folder):
+    for name, area, n_files in (("ordered", "id div 20", 16), ("scattered", "id % 8", 8)):
+        stored = spark.range(0, 160, 1, 16).selectExpr(f"int({area}) area", "1 part", "'' note")
+        table = table_at(folder / name)
+        table.copy_in(stored)
+        assert_same_rows(table.read(), stored)
+        assert len(data_files(table.root)) == n_files
