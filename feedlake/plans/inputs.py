@@ -6,7 +6,7 @@ from feedlake.sources.archive import Archive
 from feedlake.sources.event_log import EventLog
 from feedlake.sources.files import Location
 from feedlake.sources.scratch import scratch_folder
-from feedlake.sources.tables import TABLE_SCHEMAS, stream_files, table_path
+from feedlake.sources.tables import TABLE_SCHEMAS, load_in_small_splits, stream_files, table_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,7 +28,8 @@ def run_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "event_log")
+    path = table_path(data_dir, "event_log")
+    return load_in_small_splits(spark, path, "parquet", TABLE_SCHEMAS["event_log"])
 
 
 def archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:

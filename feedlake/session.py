@@ -1,5 +1,6 @@
 """Working with the caller's Spark session: settings, caching and concurrent jobs."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
 _CONCURRENT_JOBS = 8
+_OPEN_COST = "spark.sql.files.openCostInBytes"
 
 # Settings that suit wide, sparse events. They affect speed only.
 TUNING = {
@@ -15,9 +17,14 @@ TUNING = {
     # and runs several times slower meanwhile. Steps over fewer columns are still fused.
     "spark.sql.codegen.maxFields": "40",
     # An event compresses to about ten bytes, so even a file of a few megabytes is worth splitting.
-    "spark.sql.files.openCostInBytes": "1m",
+    _OPEN_COST: "1m",
 }
 
+# Spark sizes a task by its compressed input, but an event of ten stored bytes takes 300 to 500 in
+# a task that groups or sorts it. A split of this size holds less than a million events.
+MAX_SPLIT_BYTES = 8 * 2**20
+_MAX_FILES_PER_SPLIT = 16
+
 
 def tuned(spark: SparkSession) -> SparkSession:
     """Give a new session those `TUNING` settings that were left unset, and return it."""
@@ -44,6 +51,22 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+def _at_most(spark: SparkSession, key: str, limit: int) -> dict[str, str]:
+    """A size setting with the value `limit`, or with the session's own if that is smaller."""
+    own = spark.conf.get(key, None) or ""
+    size = re.fullmatch("([0-9]+)([kmgtp]?)b?", own.strip().lower())
+    is_smaller = size and int(size[1]) * 1024 ** "bkmgtp".index(size[2] or "b") <= limit
+    return {key: own if is_smaller else str(limit)}
+
+
+def small_splits(spark: SparkSession) -> dict[str, str]:
+    """The settings under which a task reads at most `MAX_SPLIT_BYTES` of files."""
+    return {
+        **_at_most(spark, "spark.sql.files.maxPartitionBytes", MAX_SPLIT_BYTES),
+        **_at_most(spark, _OPEN_COST, MAX_SPLIT_BYTES // _MAX_FILES_PER_SPLIT),
+    }
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` once for the actions in a block. What a lost executor held is recomputed."""

@@ -26,7 +26,7 @@ from feedlake.schema import (
 from feedlake.session import run_together
 from feedlake.sources.files import Location, WorkFolder
 from feedlake.sources.partitioned import PartitionedTable, folder_value
-from feedlake.sources.tables import read_written, stream_files
+from feedlake.sources.tables import load_in_small_splits, read_written, stream_files
 
 # Spark ships the Avro file format itself; only its short name needs the spark-avro package.
 FILE_FORMATS = {"avro": "org.apache.spark.sql.avro.AvroFileFormat", "parquet": "parquet"}
@@ -113,7 +113,7 @@ class _LogTable:
 
     def __init__(self, root: Location, columns: str):
         self.root = root
-        self._rows = root.spark.read.schema(columns).parquet(root.path)
+        self._rows = load_in_small_splits(root.spark, root.path, "parquet", columns)
 
     def dates(self) -> set[date]:
         return {log_date for log_date, _ in self._hours}

@@ -1,12 +1,14 @@
 """Reading and streaming tables whose schemas are known."""
 
 from collections.abc import Collection
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlake import schema
+from feedlake.session import small_splits
 from feedlake.sources.files import Location
 
 TABLE_SCHEMAS = {
@@ -54,6 +56,32 @@ def no_rows(spark: SparkSession, columns: str | StructType) -> DataFrame:
     return spark.range(1).limit(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*")
 
 
+@lru_cache(maxsize=8)
+def _reading_session(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    session = spark.newSession()
+    for key, value in settings - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
+def load_in_small_splits(
+    spark: SparkSession,
+    paths: str | list[str],
+    file_format: str,
+    columns: str | StructType,
+    **options: str,
+) -> DataFrame:
+    """Like `spark.read.load`, but each task reads a small split, whenever the rows are used.
+
+    Spark takes the split size from the session that opened the files. They are opened in a copy
+    of the caller's session, whose own settings thus stay as they are.
+    """
+    settings = frozenset((spark.conf.getAll | small_splits(spark)).items())
+    rows = _reading_session(spark, settings).read.load(paths, file_format, columns, **options)
+    # A union belongs to the session of its first part.
+    return no_rows(spark, rows.schema).union(rows)
+
+
 def read_written(
     root: Location,
     columns: str | StructType,
