@@ -14,6 +14,7 @@ from feedlake.functions.events import sum_if
 from feedlake.operators.merge import packed_copies
 from feedlake.operators.packing import PACKED_COLUMNS, event_hash
 from feedlake.operators.ranges import explode_range
+from feedlake.session import small_tasks
 from feedlake.sources.scratch import materialize
 
 _LEADERS_PER_STEP = 100
@@ -41,6 +42,11 @@ def holdings(log: DataFrame, *by: Column) -> DataFrame:
     )
 
 
+def _stored_holdings(log: DataFrame, *by: Column) -> DataFrame:
+    with small_tasks(log.sparkSession):
+        return materialize(holdings(log, *by))
+
+
 def _each_holder(held: DataFrame) -> DataFrame:
     return held.select("*", F.inline("holders"))
 
@@ -57,7 +63,7 @@ def _gain_over(holders: Column) -> Column:
 def hourly_completeness(log: DataFrame) -> DataFrame:
     """Per hour, the share of each world's merged events that each logger of that hour holds."""
     timed = log.where("timestamp IS NOT NULL")
-    hourly = materialize(holdings(timed, _hour_start(), F.col("world_id")))
+    hourly = _stored_holdings(timed, _hour_start(), F.col("world_id"))
     held = (
         _each_holder(hourly)
         .groupBy("hour_start", "log_source", "world_id")

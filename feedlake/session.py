@@ -3,7 +3,8 @@
 import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
@@ -25,6 +26,13 @@ TUNING = {
 MAX_SPLIT_BYTES = 8 * 2**20
 _MAX_FILES_PER_SPLIT = 16
 
+# The same for a task that reads a shuffle, in which an event takes about fifty bytes.
+MAX_SHUFFLE_BYTES = 32 * 2**20
+
+# Per session and changed setting: its own value, then those of the blocks that are still open.
+_held_values: dict[tuple[SparkSession, str], list[str | None]] = {}
+_held_values_lock = Lock()
+
 
 def tuned(spark: SparkSession) -> SparkSession:
     """Give a new session those `TUNING` settings that were left unset, and return it."""
@@ -36,19 +44,23 @@ def tuned(spark: SparkSession) -> SparkSession:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a tuning setting for the actions in a block. Only its first user restores it."""
-    before = spark.conf.get(key, None)
-    if before == value:
-        yield
-        return
-    spark.conf.set(key, value)
+    """Change a tuning setting for the actions in a block. The last block to end restores it."""
+    with _held_values_lock:
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        values = _held_values.setdefault((spark, key), [before])
+        values.append(value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        with _held_values_lock:
+            del values[-1 - values[::-1].index(value)]
+            if len(values) == 1:
+                del _held_values[spark, key]
+            if values[-1] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, values[-1])
 
 
 def _at_most(spark: SparkSession, key: str, limit: int) -> dict[str, str]:
@@ -67,6 +79,20 @@ def small_splits(spark: SparkSession) -> dict[str, str]:
     }
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, expansion: int = 1) -> Iterator[None]:
+    """Size the tasks of the actions in a block so that their events fit in memory.
+
+    Pass an `expansion` if shuffled rows grow that many times more than events do.
+    """
+    shuffled = MAX_SHUFFLE_BYTES // expansion or 1
+    sizes = _at_most(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", shuffled)
+    with ExitStack() as stack:
+        for key, value in (sizes | small_splits(spark)).items():
+            stack.enter_context(setting(spark, key, value))
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` once for the actions in a block. What a lost executor held is recomputed."""

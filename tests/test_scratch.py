@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -64,6 +65,17 @@ def test_a_setting_is_restored_after_concurrent_use(spark):
     assert spark.conf.get(key) == before
 
 
+def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key, None)
+    with ExitStack() as first:
+        first.enter_context(setting(spark, key, "2m"))
+        with setting(spark, key, "1m"):
+            first.close()
+            assert spark.conf.get(key) == "1m"
+    assert spark.conf.get(key, None) == before
+
+
 def test_tuning_leaves_the_owners_settings_alone(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.codegen.maxFields", "77")

@@ -23,6 +23,7 @@ SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 def sized_by_bytes_alone(spark, monkeypatch):
     """As with a large table, Spark makes no extra tasks just to keep its cores busy."""
     monkeypatch.setattr(session, "MAX_SPLIT_BYTES", LIMIT)
+    monkeypatch.setattr(session, "MAX_SHUFFLE_BYTES", LIMIT)
     with (
         setting(spark, "spark.sql.files.minPartitionNum", "1"),
         setting(spark, "spark.sql.adaptive.coalescePartitions.parallelismFirst", "false"),
@@ -72,6 +73,7 @@ def tasks_per_stage(spark, action):
     [
         "per_source_counts",
         "merge_repeated",
+        "source_completeness",
     ],
 )
 def test_copies_are_counted_in_small_splits(spark, log_dir, name):
