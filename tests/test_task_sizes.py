@@ -74,6 +74,7 @@ def tasks_per_stage(spark, action):
         "per_source_counts",
         "merge_repeated",
         "source_completeness",
+        "source_sole_contribution",
     ],
 )
 def test_copies_are_counted_in_small_splits(spark, log_dir, name):
