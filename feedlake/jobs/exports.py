@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlake.functions.events import EVENT_KINDS, is_kind, is_set
 from feedlake.operators.ranges import cut_range, explode_chunks
 from feedlake.schema import ARCHIVE_SCHEMA, EVENT_COLUMNS
-from feedlake.session import run_together
+from feedlake.session import run_together, small_tasks
 from feedlake.sources.archive import Archive
 from feedlake.sources.files import Location
 from feedlake.sources.partitioned import PartitionedTable
@@ -28,7 +28,7 @@ def split_by_kind(archive: DataFrame, target: Location) -> dict[str, DataFrame]:
     kind = F.when(is_kind(*EVENT_KINDS), F.col("event_name")).otherwise("other")
     labelled = archive.withColumn("kind", kind)
     # Sorting the kinds apart first reads the archive once instead of once per kind.
-    with scratch_folder(spark, "kinds") as sorted_out:
+    with small_tasks(spark), scratch_folder(spark, "kinds") as sorted_out:
         labelled.write.parquet(sorted_out.path, partitionBy="kind")
         fill_counts = (
             read_written(sorted_out, labelled.schema)

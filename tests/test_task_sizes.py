@@ -90,3 +90,10 @@ def test_reading_keeps_the_callers_session_and_any_smaller_split_size(spark, log
         assert log_rows(spark, log_dir).rdd.getNumPartitions() == rows.rdd.getNumPartitions()
     with setting(spark, SPLIT_SIZE, "16k"):
         assert log_rows(spark, log_dir).rdd.getNumPartitions() > rows.rdd.getNumPartitions()
+
+
+def test_kinds_are_sorted_apart_in_small_splits(spark, tmp_path):
+    files = tmp_path / "event_archive.parquet"
+    deliver_all(files, "event_archive", lambda event: building.archived(**event))
+    split = named_queries()["split_by_event_kind"]
+    assert tasks_per_stage(spark, lambda: split(spark, str(tmp_path)))[0] >= N_FILES
