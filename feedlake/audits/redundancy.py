@@ -86,7 +86,7 @@ def hourly_completeness(log: DataFrame) -> DataFrame:
 
 def pairwise_overlap(log: DataFrame) -> DataFrame:
     """For every two loggers, the occurrences that both hold and that only one of them holds."""
-    held = materialize(holdings(log))
+    held = _stored_holdings(log)
     shared = (
         held.select("*", F.inline("holders").alias("source_a", "copies_a"))
         .select("*", F.inline("holders").alias("source_b", "copies_b"))

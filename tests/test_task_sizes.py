@@ -75,6 +75,7 @@ def tasks_per_stage(spark, action):
         "merge_repeated",
         "source_completeness",
         "source_sole_contribution",
+        "source_overlap",
     ],
 )
 def test_copies_are_counted_in_small_splits(spark, log_dir, name):
