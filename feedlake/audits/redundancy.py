@@ -161,7 +161,7 @@ def cover_order(log: DataFrame) -> DataFrame:
 
 def estimate_missed_events(log: DataFrame) -> DataFrame:
     """Per hour, Chapman's capture-recapture estimate of all events from the two best loggers."""
-    held = materialize(holdings(log.where("timestamp IS NOT NULL"), _hour_start()))
+    held = _stored_holdings(log.where("timestamp IS NOT NULL"), _hour_start())
     best_first = Window.partitionBy("hour_start").orderBy(F.desc("n_a"), "source_a")
     best_two = (
         _each_holder(held)
