@@ -136,7 +136,7 @@ def cover_order(log: DataFrame) -> DataFrame:
     A step is one small aggregation over the holdings. A logger's gain changes only if it shares an
     event with a chosen one, so a step settles all its leaders up to the first that does.
     """
-    holders = _each_holder(materialize(holdings(log)))
+    holders = _each_holder(_stored_holdings(log))
     rivals = F.array_distinct(F.flatten(F.collect_set("holders.log_source"))).alias("rivals")
     chosen: list[str] = []
     gains: list[int] = []

@@ -77,6 +77,7 @@ def tasks_per_stage(spark, action):
         "source_sole_contribution",
         "source_overlap",
         "missed_events_estimate",
+        "logger_cover_order",
     ],
 )
 def test_copies_are_counted_in_small_splits(spark, log_dir, name):
