@@ -10,6 +10,7 @@ from feedlake.operators.merge import compare_with_stored, packed_copies
 from feedlake.operators.ordered import gaps_between, previous, scan_in_order
 from feedlake.operators.packing import PACKED_COLUMNS, look_up, pack
 from feedlake.schema import ARCHIVE_PARTITIONS
+from feedlake.session import small_tasks
 from feedlake.sources.archive import Archive
 from feedlake.sources.scratch import materialize
 from feedlake.sources.tables import no_rows
@@ -18,6 +19,9 @@ _LAYOUT_SCHEMA = (
     "world_id int, date date, n_files bigint, n_bytes bigint, n_rows bigint, n_misplaced bigint"
 )
 
+# A file's path takes next to nothing in a shuffle, but its full length in each row being sorted.
+_PATH_EXPANSION = 4
+
 
 def audit_folders(archive: DataFrame) -> DataFrame:
     """Per world and date, stored or expected: its volume and whether it is missing or doubled."""
@@ -121,7 +125,7 @@ def audit_layout(archive: Archive) -> DataFrame:
         return no_rows(archive.root.spark, _LAYOUT_SCHEMA)
     key = F.struct("character_id", "timestamp").alias("key")
     file = F.col("_metadata.file_path").alias("file")
-    return (
+    layout = (
         archive.read()
         .select(*ARCHIVE_PARTITIONS, key, file, "_metadata.file_size", "_metadata.row_index")
         .transform(scan_in_order, ["file"], "row_index", key_before=previous("key"))
@@ -133,3 +137,5 @@ def audit_layout(archive: Archive) -> DataFrame:
             F.count_if(F.col("key") < F.col("key_before")).alias("n_misplaced"),
         )
     )
+    with small_tasks(archive.root.spark, _PATH_EXPANSION):
+        return materialize(layout)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedlake.session import setting
+from feedlake.session import setting, small_tasks
 from feedlake.sources.files import Location, WorkFolder
 from feedlake.sources.tables import read_written
 
@@ -71,7 +71,8 @@ class PartitionedTable:
         folder, task = F.struct(*self._partitions), F.spark_partition_id()
         files = stored.select(folder.alias("folder"), task.alias("task")).distinct()
         are_few = F.count("*") <= 2 * (F.count_distinct("folder") + F.count_distinct("task"))
-        self.append(stored, clustered=files.agg(are_few).first()[0])
+        with small_tasks(stored.sparkSession):
+            self.append(stored, clustered=files.agg(are_few).first()[0])
 
     def add(self, rows: DataFrame, clustered: bool = False) -> list[str]:
         """Write whole partitions, leaving those that exist as they are. Returns all their names.
@@ -154,5 +155,5 @@ class PartitionedTable:
         writer = placed.sortWithinPartitions(*self._sort_keys).write
         # Spark merges shuffle partitions by size alone, but each file also costs time to create.
         # This keeps many small folders from being written by one task while other cores idle.
-        with setting(rows.sparkSession, _LEAST_TASK_INPUT, "1k"):
+        with small_tasks(rows.sparkSession), setting(rows.sparkSession, _LEAST_TASK_INPUT, "1k"):
             writer.save(target.path, self._format, "append", self._partitions, **self._options)

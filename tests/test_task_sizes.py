@@ -8,7 +8,8 @@ from uuid import uuid4
 
 import pytest
 
-from feedlake import session
+from feedlake import Archive, session
+from feedlake.audits.archive_contents import audit_layout
 from feedlake.plans.catalog import named_queries
 from feedlake.plans.inputs import log_rows
 from feedlake.session import setting
@@ -100,3 +101,10 @@ def test_kinds_are_sorted_apart_in_small_splits(spark, tmp_path):
     deliver_all(files, "event_archive", lambda event: building.archived(**event))
     split = named_queries()["split_by_event_kind"]
     assert tasks_per_stage(spark, lambda: split(spark, str(tmp_path)))[0] >= N_FILES
+
+
+def test_the_order_of_files_is_checked_in_small_tasks(spark, folder):
+    keys = spark.range(0, 24_000, 1, N_FILES).selectExpr("id AS character_id")
+    keys.write.parquet(f"{folder}/world_id=1/date={building.DAY}")
+    n_tasks = tasks_per_stage(spark, lambda: audit_layout(Archive(spark, folder)).collect())
+    assert max(n_tasks) >= 5
