@@ -8,7 +8,7 @@ from feedlake.functions.events import EXPECTED_WORLDS, sum_if
 from feedlake.operators.health import BAD_BATCH_LIMIT, DEFAULT_INTERVAL_SECONDS
 from feedlake.operators.merge import compare_with_stored, packed_copies
 from feedlake.operators.ordered import gaps_between, previous, scan_in_order
-from feedlake.operators.packing import PACKED_COLUMNS, look_up, pack
+from feedlake.operators.packing import PACKED_COLUMNS, event_hash, pack
 from feedlake.schema import ARCHIVE_PARTITIONS
 from feedlake.session import small_tasks
 from feedlake.sources.archive import Archive
@@ -94,6 +94,16 @@ def needed_events(log: DataFrame, archive: DataFrame, having: Column | bool = Tr
     return lacking.select(*PACKED_COLUMNS, F.lit(True).alias("is_needed"))
 
 
+def _merged_count(places: Column) -> Column:
+    """The most copies that one source has in a list of (`log_source`, `_repeated`) entries."""
+
+    def copies_of(source: Column) -> Column:
+        own = F.filter(places, lambda place: place.log_source.eqNullSafe(source))
+        return F.aggregate(own["_repeated"], F.lit(0).cast("bigint"), lambda total, n: total + n)
+
+    return F.array_max(F.transform(F.array_distinct(places["log_source"]), copies_of))
+
+
 def expendable_hours(log: DataFrame, archive: DataFrame) -> DataFrame:
     """Per hour of the log, whether it could be deleted without loss. Nothing is deleted.
 
@@ -102,9 +112,18 @@ def expendable_hours(log: DataFrame, archive: DataFrame) -> DataFrame:
     Rows without a timestamp (`n_undated`) can never be archived and don't hold an hour back.
     """
     hour = ["log_date", "log_hour"]
-    needed = materialize(needed_events(log, archive))
+    # An event has one place per logger and hour that holds it, however many rows it has.
+    place = F.struct("log_source", *hour, "_repeated").alias("place")
+    is_lacking = _merged_count(F.col("places")) > F.zeroifnull("stored_count")
     return (
-        look_up(packed_copies(log, *hour), needed, "is_needed")
+        packed_copies(log, *hour)
+        .select(*PACKED_COLUMNS, place)
+        .unionByName(pack(archive).select(*PACKED_COLUMNS, "_repeated"), allowMissingColumns=True)
+        .select("*", event_hash())
+        .groupBy("event_hash", *PACKED_COLUMNS)
+        .agg(F.collect_list("place").alias("places"), F.max("_repeated").alias("stored_count"))
+        .withColumn("is_needed", F.isnotnull("timestamp") & is_lacking)
+        .select("timestamp", "is_needed", F.inline("places"))
         .groupBy(*hour)
         .agg(
             F.sum("_repeated").alias("n_rows"),

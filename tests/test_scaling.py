@@ -136,6 +136,14 @@ def test_live_tables_spread_a_hot_character(archive, define):
     assert_balanced(table.combine(table.summarize(table.narrow(as_logged(archive)))))
 
 
+def test_expendable_hours_take_one_scan_of_each_table_and_no_join(log, archive):
+    hours = archive_contents.expendable_hours(log, archive)
+    assert set(hours.inputFiles()) == {*log.inputFiles(), *archive.inputFiles()}
+    plan = final_plan(hours)
+    assert plan.count("FileScan") == 2 and "Join" not in plan
+    assert_balanced(hours)
+
+
 def test_a_hot_text_is_spread(messages):
     assert_balanced(timing.clock_offsets(messages))
     feed = merged.merged_feed()
