@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlake.operators.health import BAD_BATCH_LIMIT, BATCH_KEY, assess_runs, with_bad_streak
 from feedlake.schema import MESSAGE_SCHEMA
+from feedlake.session import small_tasks
 from feedlake.sources.event_log import EventLog
 from feedlake.sources.files import Location
 from feedlake.sources.tables import micro_batch_bytes, stream_files
@@ -22,7 +23,8 @@ class DrillCrash(Exception):
 def in_several_triggers(messages: DataFrame, inbox: Location) -> DataFrame:
     """Copy messages to files in no order of time, and stream at most half of them at once."""
     dealt = messages.withColumn("delivery", F.pmod(F.xxhash64("message_id"), F.lit(2)))
-    dealt.write.partitionBy("delivery").parquet(inbox.path)
+    with small_tasks(messages.sparkSession):
+        dealt.write.partitionBy("delivery").parquet(inbox.path)
     max_bytes = min(inbox.size() // 2 + 1, micro_batch_bytes(inbox.spark))
     return stream_files(inbox, f"{MESSAGE_SCHEMA}, delivery int", max_bytes=max_bytes)
 

@@ -21,6 +21,7 @@ from feedlake.operators.health import (
 )
 from feedlake.operators.joins import broadcast_if_small
 from feedlake.schema import MESSAGE_SCHEMA
+from feedlake.session import small_tasks
 from feedlake.sources.partitioned import PartitionedTable, folder_value
 from feedlake.sources.tables import micro_batch_bytes, no_rows
 from feedlake.streaming.live_table import start_stream
@@ -57,7 +58,8 @@ class Replay:
         """Take in all that a stream of `log_source`, `received_at` and `value` holds now."""
         used = messages.select("log_source", "received_at", "value")
         set_aside = partial(self._set_aside, broadcast_if_small(self._runs()))
-        start_stream(used, set_aside, self._recorder.checkpoint).awaitTermination()
+        with small_tasks(messages.sparkSession):
+            start_stream(used, set_aside, self._recorder.checkpoint).awaitTermination()
 
     def close(self, complete_until: Column | int = END_OF_TIME) -> None:
         """Commit the batches that end by the epoch second before which all messages have been read.

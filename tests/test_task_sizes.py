@@ -11,8 +11,11 @@ import pytest
 from feedlake import Archive, session
 from feedlake.audits.archive_contents import audit_layout
 from feedlake.plans.catalog import named_queries
-from feedlake.plans.inputs import log_rows
+from feedlake.plans.inputs import log_rows, message_rows, run_rows, stream_table
 from feedlake.session import setting
+from feedlake.streaming.drills import in_several_triggers
+from feedlake.streaming.recorder import Recorder
+from feedlake.streaming.replay import Replay
 from tests import building
 from tests.building import MIDNIGHT
 
@@ -108,3 +111,26 @@ def test_the_order_of_files_is_checked_in_small_tasks(spark, folder):
     keys.write.parquet(f"{folder}/world_id=1/date={building.DAY}")
     n_tasks = tasks_per_stage(spark, lambda: audit_layout(Archive(spark, folder)).collect())
     assert max(n_tasks) >= 5
+
+
+@pytest.fixture
+def feed_dir(tmp_path):
+    """One run with one large batch."""
+    at = building.moment(MIDNIGHT)
+
+    def message(event):
+        heard = {"message_id": event["character_id"], "log_source": "a", "received_at": at}
+        return {**heard, "value": building.event_text(**event)}
+
+    deliver_all(tmp_path / "feed_messages.parquet", "feed_messages", message)
+    run = {"log_source": "a", "started_at": at, "ended_at": at}
+    building.deliver(tmp_path / "logger_runs.parquet", "logger_runs", [run])
+    return str(tmp_path)
+
+
+def test_a_capture_is_dealt_and_set_aside_in_small_splits(spark, feed_dir, folder):
+    in_several_triggers(message_rows(spark, feed_dir), folder / "inbox")
+    assert len(building.data_files(folder / "inbox")) >= N_FILES
+    job = Replay(run_rows(spark, feed_dir), Recorder(folder / "checkpoint"))
+    job.read(stream_table(spark, feed_dir, "feed_messages"))
+    assert len(building.data_files(folder / "checkpoint" / "waiting")) >= N_FILES
