@@ -15,6 +15,7 @@ from feedlake.operators.merge import merge_sources
 from feedlake.operators.packing import PACKED_COLUMNS, pack, unpack
 from feedlake.operators.ranges import explode_range
 from feedlake.schema import ARCHIVE_COLUMNS
+from feedlake.session import small_tasks
 from feedlake.sources.archive import Archive, cluster_events
 from feedlake.sources.event_log import GRACE_HOURS, EventLog
 
@@ -124,7 +125,9 @@ def compact_requests(log: EventLog, archive: Archive, requests: DataFrame) -> Co
         archive.recover()
         calls = F.map_from_arrays(F.lit(ready), F.lit([calls_per_day[day] for day in ready]))
         rows = explode_range(merged_days(log, ready), "call", F.lit(1), calls[F.col("date")])
-        archive.append(rows, clustered=True)
+        # A task sorts each of its events once per call.
+        with small_tasks(rows.sparkSession, max(calls_per_day[day] for day in ready)):
+            archive.append(rows, clustered=True)
     return Compaction(ready, refused, rejected)
 
 

@@ -10,8 +10,9 @@ import pytest
 
 from feedlake import Archive, session
 from feedlake.audits.archive_contents import audit_layout
+from feedlake.jobs.compaction import compact_requests
 from feedlake.plans.catalog import named_queries
-from feedlake.plans.inputs import log_rows, message_rows, run_rows, stream_table
+from feedlake.plans.inputs import log_rows, message_rows, run_rows, stored_log, stream_table
 from feedlake.session import setting
 from feedlake.streaming.drills import in_several_triggers
 from feedlake.streaming.recorder import Recorder
@@ -134,3 +135,16 @@ def test_a_capture_is_dealt_and_set_aside_in_small_splits(spark, feed_dir, folde
     job = Replay(run_rows(spark, feed_dir), Recorder(folder / "checkpoint"))
     job.read(stream_table(spark, feed_dir, "feed_messages"))
     assert len(building.data_files(folder / "checkpoint" / "waiting")) >= N_FILES
+
+
+def test_a_day_that_more_calls_name_is_written_by_more_tasks(spark, log_dir, folder, monkeypatch):
+    monkeypatch.setattr(session, "MAX_SHUFFLE_BYTES", 2 * N_FILES * LIMIT)
+    at, n_files = building.moment(MIDNIGHT + 86400), {}
+    for n_calls in (1, 8):
+        calls = [{"request_id": number, "requested_at": at} for number in range(n_calls)]
+        requests = building.frame(spark, "compaction_requests", calls)
+        archive = Archive(spark, folder / str(n_calls))
+        compact_requests(stored_log(spark, log_dir), archive, requests)
+        assert archive.read().count() == n_calls * N_FILES * ROWS_PER_FILE
+        n_files[n_calls] = len(building.data_files(archive.root))
+    assert n_files[1] == 1 and n_files[8] >= 4
