@@ -13,7 +13,7 @@ from feedlake.operators.decode import decode_envelopes, is_service_event
 from feedlake.operators.health import BAD_BATCH_LIMIT, BATCH_KEY, assess_batches, with_bad_streak
 from feedlake.operators.joins import broadcast_if_small
 from feedlake.operators.packing import PACKED_COLUMNS, pack, unpack
-from feedlake.session import run_together
+from feedlake.session import run_together, small_tasks
 from feedlake.sources.event_log import EventLog
 from feedlake.sources.files import Location
 from feedlake.sources.partitioned import PartitionedTable
@@ -105,7 +105,8 @@ class Recorder:
             writes.append(partial(self._log.add_batches, self._log_rows(envelopes, current)))
         if self._health:
             writes.append(partial(self._store_health, current))
-        new_alerts, *_ = run_together(step.spark, [partial(self._report, current), *writes])
+        with small_tasks(envelopes.sparkSession):
+            new_alerts, *_ = run_together(step.spark, [partial(self._report, current), *writes])
 
         n_alerts = self.progress.values.get("n_alerts", 0) + new_alerts
         self.progress.finish_step(step, n_alerts=n_alerts, **position)

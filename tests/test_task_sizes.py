@@ -148,3 +148,11 @@ def test_a_day_that_more_calls_name_is_written_by_more_tasks(spark, log_dir, fol
         assert archive.read().count() == n_calls * N_FILES * ROWS_PER_FILE
         n_files[n_calls] = len(building.data_files(archive.root))
     assert n_files[1] == 1 and n_files[8] >= 4
+
+
+def test_a_large_batch_is_logged_by_several_tasks(spark, feed_dir):
+    before = spark.conf.getAll
+    rows = named_queries()["stream_ingest"](spark, feed_dir)
+    assert rows.count() == N_FILES * ROWS_PER_FILE
+    assert len(rows.inputFiles()) >= N_FILES // 2
+    assert spark.conf.getAll == before
