@@ -85,12 +85,12 @@ class _LogFolders:
             hours = [folder for pattern in patterns for folder in self.root.glob(pattern)]
         finished = [batch for pattern in patterns for batch in self._finished_batches(pattern)]
         file_format = FILE_FORMATS[self.file_format() or "avro"]
-        rows = read_written(self.root, self._columns, hours, file_format)
+        rows = read_written(self.root, self._columns, hours, file_format, in_small_splits=True)
         # Batches are listed after Spark has listed the files, so that one begun meanwhile shows.
         begun = (self.root.glob(f"{pattern}/{_BATCHES_OF_HOUR}") for pattern in patterns)
         if set().union(*begun) <= set(finished):
             return rows
-        return read_written(self.root, self._columns, finished, file_format)
+        return read_written(self.root, self._columns, finished, file_format, in_small_splits=True)
 
     def file_format(self) -> str | None:
         """The format of the log's first data file, if it has one."""

@@ -1,7 +1,7 @@
 """Reading and streaming tables whose schemas are known."""
 
 from collections.abc import Collection
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +87,7 @@ def read_written(
     columns: str | StructType,
     folders: Collection[str] | None = None,
     file_format: str = "parquet",
+    in_small_splits: bool = False,
 ) -> DataFrame:
     """A table, or some of its `folders`, with its columns in the given order.
 
@@ -98,4 +99,5 @@ def read_written(
         return no_rows(root.spark, columns)
     names = (StructType.fromDDL(columns) if isinstance(columns, str) else columns).names
     paths = [f"{root}/{folder}" for folder in folders]
-    return root.spark.read.load(paths, file_format, columns, basePath=root.path).selectExpr(*names)
+    load = partial(load_in_small_splits, root.spark) if in_small_splits else root.spark.read.load
+    return load(paths, file_format, columns, basePath=root.path).selectExpr(*names)

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 import pytest
 
-from feedlake import Archive, session
+from feedlake import Archive, EventLog, session
 from feedlake.audits.archive_contents import audit_layout
 from feedlake.jobs.compaction import compact_requests
 from feedlake.plans.catalog import named_queries
@@ -156,3 +156,13 @@ def test_a_large_batch_is_logged_by_several_tasks(spark, feed_dir):
     assert rows.count() == N_FILES * ROWS_PER_FILE
     assert len(rows.inputFiles()) >= N_FILES // 2
     assert spark.conf.getAll == before
+
+
+def test_batch_folders_are_read_in_small_splits_also_beside_a_begun_one(spark, log_dir, folder):
+    log = EventLog(spark, folder / "log")
+    log.add_batches(log_rows(spark, log_dir))
+    assert log.read().rdd.getNumPartitions() >= N_FILES
+    begun = log.root / f"log_date={building.DAY}/log_hour=00/log_source=c/log_batch_id=1"
+    (begun / "_begun.json").write_json(None)
+    assert log.unfinished_hours() and log.read().rdd.getNumPartitions() >= N_FILES
+    assert log.read().count() == N_FILES * ROWS_PER_FILE + 1
