@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions.epoch import floor_div
 
-_CHUNK = 10_000
+CHUNK = 10_000
 
 
 def cut_range(rows: DataFrame, first: Column, last: Column) -> DataFrame:
@@ -16,7 +16,7 @@ def cut_range(rows: DataFrame, first: Column, last: Column) -> DataFrame:
     A number lies in the same chunk for all rows. Shuffling by `chunk` before `explode_chunks`
     therefore brings equal numbers together, and spreads a huge range over many tasks.
     """
-    chunks = F.sequence(floor_div("_first", _CHUNK), floor_div("_last", _CHUNK))
+    chunks = F.sequence(floor_div("_first", CHUNK), floor_div("_last", CHUNK))
     return (
         rows.withColumns({"_first": first.cast("bigint"), "_last": last.cast("bigint")})
         .where("_first <= _last")
@@ -26,8 +26,8 @@ def cut_range(rows: DataFrame, first: Column, last: Column) -> DataFrame:
 
 def explode_chunks(chunks: DataFrame, name: str) -> DataFrame:
     """Repeat each row of `cut_range` for every number `name` of its range and chunk."""
-    start = F.col("chunk") * _CHUNK
-    numbers = F.sequence(F.greatest("_first", start), F.least("_last", start + (_CHUNK - 1)))
+    start = F.col("chunk") * CHUNK
+    numbers = F.sequence(F.greatest("_first", start), F.least("_last", start + (CHUNK - 1)))
     return chunks.withColumn(name, F.explode(numbers)).drop("_first", "_last")
 
 

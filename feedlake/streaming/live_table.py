@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedlake.functions.epoch import DAY, MINUTE, day_start, floor_to, utc_date
-from feedlake.session import cached
+from feedlake.session import cached, small_tasks
 from feedlake.sources.files import Location
 from feedlake.sources.partitioned import PartitionedTable, folder_value
 from feedlake.sources.tables import no_rows, read_written
@@ -152,9 +152,10 @@ class LiveTable:
 
     def catch_up(self, stream: DataFrame, table: Location, checkpoint: Location) -> DataFrame:
         """Process the input that is waiting and return the up-to-date table."""
-        query = self.start(stream, table, checkpoint)
-        _, columns = self._schemas(stream)
-        query.awaitTermination()
+        with small_tasks(stream.sparkSession):
+            query = self.start(stream, table, checkpoint)
+            _, columns = self._schemas(stream)
+            query.awaitTermination()
         return self.present(read_written(table, columns).drop("period", "span"))
 
     def _schemas(self, stream: DataFrame) -> tuple[StructType, StructType]:

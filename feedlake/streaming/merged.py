@@ -1,6 +1,6 @@
 """Live tables that merge the redundant loggers as their rows arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions.epoch import MICROS_PER_SECOND, MINUTE, epoch_micros, floor_to
@@ -8,12 +8,17 @@ from feedlake.operators.decode import service_events
 from feedlake.operators.merge import count_per_source, packed_copies
 from feedlake.operators.ordered import running_sum, scan_in_order
 from feedlake.operators.packing import PACKED_COLUMNS, event_hash, pack, unpack
-from feedlake.operators.ranges import cut_range, explode_chunks
+from feedlake.operators.ranges import CHUNK, cut_range, explode_chunks
 from feedlake.schema import ARCHIVE_ORDER
 from feedlake.sources.archive import COMPRESSION
 from feedlake.sources.event_log import GRACE_HOURS, is_on_time
 from feedlake.streaming.live_table import PERIOD_SECONDS, LiveTable
 
+_EVENT = ("event_hash", *PACKED_COLUMNS, "period")
+
+# Much-copied events are found by hash bucket, so that their list is always small to broadcast.
+_BUCKETS = 2**18
+
 
 def _merge_partial_counts(partials: DataFrame, *keys: str) -> DataFrame:
     """Add up each source's copies over the micro-batches, then merge across sources."""
@@ -75,6 +80,51 @@ def event_rates(period_seconds: int = PERIOD_SECONDS) -> LiveTable:
     return LiveTable(narrow, summarize, combine)
 
 
+def _number_in_blocks(receipts: DataFrame) -> DataFrame:
+    """The `cut_range` of each receipt's copy numbers, for events of any number of copies."""
+    counted = scan_in_order(
+        receipts.groupBy(*_EVENT, "log_source", "heard_us").agg(F.sum("copies").alias("copies")),
+        [*_EVENT, "log_source"],
+        "heard_us",
+        block_width=MICROS_PER_SECOND,
+        so_far=running_sum("copies"),
+    )
+    return cut_range(counted, F.col("so_far") - F.col("copies") + 1, F.col("so_far")).drop("so_far")
+
+
+def _number_copies(partials: DataFrame) -> DataFrame:
+    """One row per copy with its `occurrence` at its source, partitioned by event and `chunk`.
+
+    An event whose numbers all lie in the first chunk is numbered by a plain window, within the
+    one shuffle that the result needs anyway. Only the others are numbered block by block first.
+    """
+    copies = F.col("_repeated").alias("copies")
+    receipts = partials.select("*", event_hash()).select(*_EVENT, "log_source", "heard_us", copies)
+    bucket = F.pmod("event_hash", F.lit(_BUCKETS))
+    sizes = receipts.groupBy(bucket.alias("bucket")).agg(F.sum("copies").alias("size"))
+    crowded = F.broadcast(sizes.where(F.col("size") >= CHUNK).select("bucket"))
+    few, many = (
+        receipts.withColumn("bucket", bucket).join(crowded, "bucket", how).drop("bucket")
+        for how in ("left_anti", "left_semi")
+    )
+    so_far = F.sum("copies").over(
+        Window.partitionBy(*_EVENT, "chunk", "log_source")
+        .orderBy("heard_us")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    numbers = {
+        "_first": F.coalesce("_first", so_far - F.col("copies") + 1),
+        "_last": F.coalesce("_last", so_far),
+    }
+    return (
+        few.withColumn("chunk", F.lit(0))
+        .unionByName(_number_in_blocks(many), allowMissingColumns=True)
+        .repartition("event_hash", "chunk")
+        .withColumns(numbers)
+        .transform(explode_chunks, "occurrence")
+    )
+
+
 def merged_feed(period_seconds: int = PERIOD_SECONDS) -> LiveTable:
     """From the feed: each real occurrence of an event once, with who heard it first and when.
 
@@ -90,26 +140,10 @@ def merged_feed(period_seconds: int = PERIOD_SECONDS) -> LiveTable:
         return counts.withColumn("period", floor_to("timestamp", period_seconds))
 
     def combine(partials: DataFrame) -> DataFrame:
-        event = ["event_hash", *PACKED_COLUMNS, "period"]
-        receipts = (
-            partials.select("*", event_hash())
-            .groupBy(*event, "log_source", "heard_us")
-            .agg(F.sum("_repeated").alias("copies"))
-        )
-        counted = scan_in_order(
-            receipts,
-            [*event, "log_source"],
-            "heard_us",
-            block_width=MICROS_PER_SECOND,
-            so_far=running_sum("copies"),
-        )
-        first_number = F.col("so_far") - F.col("copies") + 1
         first_receipt = F.min(F.struct(F.col("heard_us").alias("first_heard_us"), "log_source"))
         return unpack(
-            cut_range(counted, first_number, F.col("so_far"))
-            .repartition("event_hash", "chunk")
-            .transform(explode_chunks, "occurrence")
-            .groupBy(*event, "chunk", "occurrence")
+            _number_copies(partials)
+            .groupBy(*_EVENT, "chunk", "occurrence")
             .agg(first_receipt.alias("first"))
             .select(*PACKED_COLUMNS, "occurrence", "first.*", "period")
         )

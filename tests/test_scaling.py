@@ -18,7 +18,7 @@ from feedlake.sources.scratch import materialize
 from feedlake.sources.tables import no_rows
 from feedlake.streaming import merged, players
 from tests.building import MIDNIGHT, event_text
-from tests.comparing import final_plan, shuffle_sizes
+from tests.comparing import assert_same_rows, final_plan, shuffle_sizes
 
 N_ROWS = 150_000
 BOT = 1
@@ -151,6 +151,32 @@ def test_a_hot_text_is_spread(messages):
     assert_balanced(feed.combine(receipts))
 
 
+def test_events_with_few_copies_are_numbered_in_one_shuffle(messages):
+    feed = merged.merged_feed()
+    receipts = materialize(feed.summarize(messages).where("character_id > 0"))
+    *others, largest = sorted(map(sum, shuffle_sizes(feed.combine(receipts))))
+    assert sum(others) < largest
+
+
+def test_copies_are_numbered_alike_on_both_sides_of_a_chunks_end(spark):
+    n_copies = {1: 3, 2: 9_999, 3: 10_000, 4: 10_003}
+    heard = spark.createDataFrame(n_copies.items(), "who int, n int").select(
+        F.format_string(event_text(timestamp=MIDNIGHT, character_id="%d"), "who").alias("value"),
+        F.expr("explode(sequence(1, n)) AS number"),
+    )
+    at = F.expr("TIMESTAMP_NTZ '2024-03-10 00:00:00' + (number div 2) * INTERVAL 1 SECOND")
+    feed = merged.merged_feed()
+    receipts = feed.summarize(heard.withColumns({"log_source": F.lit("a"), "received_at": at}))
+    assert_same_rows(
+        feed.combine(materialize(receipts)).select("character_id", "occurrence", "first_heard_us"),
+        [
+            (who, number, (MIDNIGHT + number // 2) * 10**6)
+            for who, n in n_copies.items()
+            for number in range(1, n + 1)
+        ],
+    )
+
+
 def test_a_report_pushes_its_filter_and_columns_down_to_the_scan(spark, archive):
     with setting(spark, "spark.sql.maxMetadataStringLength", "1000"):
         plan = final_plan(activity.timeline(archive, BOT))
