@@ -1,8 +1,10 @@
 """Reading and streaming tables whose schemas are known."""
 
 from collections.abc import Collection
+from contextlib import suppress
 from functools import lru_cache, partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -60,7 +62,9 @@ def no_rows(spark: SparkSession, columns: str | StructType) -> DataFrame:
 def _reading_session(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
     session = spark.newSession()
     for key, value in settings - session.conf.getAll.items():
-        session.conf.set(key, value)
+        # A builder may have left core settings in the session, which can't be set at run time.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     return session
 
 

@@ -166,3 +166,9 @@ def test_batch_folders_are_read_in_small_splits_also_beside_a_begun_one(spark, l
     (begun / "_begun.json").write_json(None)
     assert log.unfinished_hours() and log.read().rdd.getNumPartitions() >= N_FILES
     assert log.read().count() == N_FILES * ROWS_PER_FILE + 1
+
+
+def test_a_session_that_holds_a_core_setting_can_read(spark, log_dir):
+    own = spark.newSession()
+    own._jsparkSession.sessionState().conf().setConfString("spark.checkpoint.dir", log_dir)
+    assert log_rows(own, log_dir).count() == N_FILES * ROWS_PER_FILE + 1
