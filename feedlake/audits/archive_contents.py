@@ -12,7 +12,7 @@ from feedlake.operators.packing import PACKED_COLUMNS, event_hash, pack
 from feedlake.schema import ARCHIVE_PARTITIONS
 from feedlake.session import small_tasks
 from feedlake.sources.archive import Archive
-from feedlake.sources.scratch import materialize
+from feedlake.sources.scratch import in_small_tasks, materialize
 from feedlake.sources.tables import no_rows
 
 _LAYOUT_SCHEMA = (
@@ -80,6 +80,7 @@ def diff_against_log(log: DataFrame, archive: DataFrame) -> DataFrame:
             F.count_if(F.col("log_count") <= F.col("stored_count")).alias("n_covered"),
         )
         .withColumn("is_safe", F.expr("n_log_only = 0 AND n_log_higher = 0"))
+        .transform(in_small_tasks, log, archive)
     )
 
 
@@ -131,6 +132,7 @@ def expendable_hours(log: DataFrame, archive: DataFrame) -> DataFrame:
             sum_if(F.isnull("timestamp")).alias("n_undated"),
         )
         .withColumn("is_expendable", F.col("n_needed") == 0)
+        .transform(in_small_tasks, log, archive)
     )
 
 

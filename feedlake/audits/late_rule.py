@@ -10,6 +10,7 @@ from feedlake.operators.merge import count_per_source, merge_events
 from feedlake.operators.packing import PACKED_COLUMNS, pack
 from feedlake.schema import EVENT_COLUMNS
 from feedlake.sources.event_log import GRACE_HOURS, hours_into_event_day, is_on_time
+from feedlake.sources.scratch import in_small_tasks
 
 GRACE_CHOICES = (0, 1, 2, 3, 6, 12, 24, 48)
 
@@ -31,6 +32,7 @@ def reconcile(log: DataFrame, grace_hours: int = GRACE_HOURS) -> DataFrame:
         .agg(*sums, F.expr("count_if(kept > 0) AS n_distinct"), F.sum("kept").alias("n_kept"))
         .withColumn("n_redundant", F.col("n_on_time") - F.col("n_kept"))
         .drop("n_on_time")
+        .transform(in_small_tasks, log)
     )
 
 
@@ -45,6 +47,7 @@ def lost_events(log: DataFrame, grace_hours: int = GRACE_HOURS) -> DataFrame:
             F.col("_repeated").alias("n_total"),
             "n_kept",
         )
+        .transform(in_small_tasks, log)
     )
 
 
@@ -58,4 +61,5 @@ def completeness_by_grace(log: DataFrame, choices: Sequence[int] = GRACE_CHOICES
         .agg(kept.alias("kept"), F.sum("_repeated").alias("n_total"))
         .select("world_id", F.explode("kept").alias("grace_hours", "n_kept"), "n_total")
         .withColumn("completeness", F.col("n_kept") / F.col("n_total"))
+        .transform(in_small_tasks, log)
     )

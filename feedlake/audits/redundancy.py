@@ -14,8 +14,8 @@ from feedlake.functions.events import sum_if
 from feedlake.operators.merge import packed_copies
 from feedlake.operators.packing import PACKED_COLUMNS, event_hash
 from feedlake.operators.ranges import explode_range
-from feedlake.session import small_tasks
-from feedlake.sources.scratch import materialize
+from feedlake.session import small_tasks_for
+from feedlake.sources.scratch import in_small_tasks, materialize
 
 _LEADERS_PER_STEP = 100
 _LOGGER_BLOCKS = 64
@@ -43,7 +43,7 @@ def holdings(log: DataFrame, *by: Column) -> DataFrame:
 
 
 def _stored_holdings(log: DataFrame, *by: Column) -> DataFrame:
-    with small_tasks(log.sparkSession):
+    with small_tasks_for(log):
         return materialize(holdings(log, *by))
 
 
@@ -127,6 +127,7 @@ def sole_contribution(log: DataFrame) -> DataFrame:
             sum_if(F.size("holders") == 1, "n_events").alias("n_sole"),
             _gain_over(others).alias("n_lost_without"),
         )
+        .transform(in_small_tasks, log)
     )
 
 

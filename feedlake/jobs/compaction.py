@@ -15,7 +15,7 @@ from feedlake.operators.merge import merge_sources
 from feedlake.operators.packing import PACKED_COLUMNS, pack, unpack
 from feedlake.operators.ranges import explode_range
 from feedlake.schema import ARCHIVE_COLUMNS
-from feedlake.session import small_tasks
+from feedlake.session import small_tasks, small_tasks_for
 from feedlake.sources.archive import Archive, cluster_events
 from feedlake.sources.event_log import GRACE_HOURS, EventLog
 
@@ -99,10 +99,11 @@ def compact(
     if ready:
         archive.recover()
         rows = merged_days(log, ready, grace_hours)
-        if replace:
-            archive.replace(rows, drop=archive.folders_of(ready), clustered=True)
-        else:
-            archive.append(rows, clustered=True)
+        with small_tasks_for(log.events_of(ready, grace_hours)):
+            if replace:
+                archive.replace(rows, drop=archive.folders_of(ready), clustered=True)
+            else:
+                archive.append(rows, clustered=True)
     return Compaction(ready, refused)
 
 
@@ -126,7 +127,8 @@ def compact_requests(log: EventLog, archive: Archive, requests: DataFrame) -> Co
         calls = F.map_from_arrays(F.lit(ready), F.lit([calls_per_day[day] for day in ready]))
         rows = explode_range(merged_days(log, ready), "call", F.lit(1), calls[F.col("date")])
         # A task sorts each of its events once per call.
-        with small_tasks(rows.sparkSession, max(calls_per_day[day] for day in ready)):
+        most_calls = max(calls_per_day[day] for day in ready)
+        with small_tasks_for(log.events_of(ready)), small_tasks(rows.sparkSession, most_calls):
             archive.append(rows, clustered=True)
     return Compaction(ready, refused, rejected)
 
@@ -153,6 +155,7 @@ def backfill(
     for start in range(0, len(days), days_per_step):
         step = days[start : start + days_per_step]
         # Due days have no folders to supersede, so this is an all-or-nothing append.
-        archive.replace(merged_days(log, step), clustered=True)
+        with small_tasks_for(log.events_of(step)):
+            archive.replace(merged_days(log, step), clustered=True)
         logger.info("backfilled %s to %s", step[0], step[-1])
     return Compaction(days)

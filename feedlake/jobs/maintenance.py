@@ -11,6 +11,7 @@ from feedlake.functions.epoch import lies_in_days, utc_date
 from feedlake.operators.merge import compare_with_stored, greatest_of
 from feedlake.operators.packing import PACKED_COLUMNS, pack, unpack
 from feedlake.schema import ARCHIVE_PARTITIONS, EVENT_COLUMNS, LOG_PARTITIONS
+from feedlake.session import small_tasks_for
 from feedlake.sources.archive import Archive, folder_name, folders_holding
 from feedlake.sources.event_log import EventLog
 from feedlake.sources.files import Location
@@ -50,16 +51,17 @@ def upsert_late_events(
     with scratch_folder(log.root.spark, "late-rows") as work:
         late = materialize(log.read().where(lies_in_days("timestamp", archived)), work)
         days = sorted(day for (day,) in late.select(event_day).distinct().collect())
-        events = materialize(
-            compare_with_stored(late, archive.read(archive.folders_of(days)), added).select(
-                *EVENT_COLUMNS,
-                *added,
-                F.greatest("log_count", "stored_count").alias("_repeated"),
-                event_day.alias("date"),
-                outcome.alias("outcome"),
-                "n_stored",
-            )
+        stored = archive.read(archive.folders_of(days))
+        compared = compare_with_stored(late, stored, added).select(
+            *EVENT_COLUMNS,
+            *added,
+            F.greatest("log_count", "stored_count").alias("_repeated"),
+            event_day.alias("date"),
+            outcome.alias("outcome"),
+            "n_stored",
         )
+        with small_tasks_for(late, stored):
+            events = materialize(compared)
     _rewrite_folders(archive, events, events.where("outcome <> 'kept' OR n_stored > 1"))
     return Upsert(days, events.where("outcome <> 'kept'").drop("n_stored"))
 

@@ -10,6 +10,7 @@ from feedlake.functions.epoch import utc_date
 from feedlake.jobs.compaction import backfill
 from feedlake.operators.packing import look_up, pack, possibly_among, unpack
 from feedlake.schema import LOG_PARTITIONS
+from feedlake.session import small_tasks_for
 from feedlake.sources.archive import Archive
 from feedlake.sources.event_log import EventLog
 from feedlake.sources.files import Location
@@ -56,7 +57,8 @@ def _save_uncovered(
     event_days = {day for (day,) in rows.select(utc_date("timestamp")).distinct().collect()}
     stored = archive.read(archive.folders_of(event_days))
     with scratch_folder(log.root.spark, "retention") as work:
-        needed = materialize(needed_events(rows, stored, is_retired), work / "needed")
+        with small_tasks_for(rows, stored):
+            needed = materialize(needed_events(rows, stored, is_retired), work / "needed")
         retired = rows.where(is_retired)
         candidates = possibly_among(pack(retired.where("timestamp IS NOT NULL")), needed)
         unsaved = (

@@ -15,7 +15,7 @@ from feedlake.functions.events import EVENT_KINDS, is_kind
 from feedlake.models.volume import WORLD_HOUR, hourly_volume, with_usual_volume
 from feedlake.operators.merge import merge_events
 from feedlake.operators.ranges import explode_range
-from feedlake.sources.scratch import materialize
+from feedlake.sources.scratch import in_small_tasks, materialize
 
 # The square root of a Poisson count has this standard deviation; no feed is steadier.
 _POISSON_SPREAD = 0.5
@@ -90,6 +90,7 @@ def _hourly_counts(log: DataFrame, archive: DataFrame) -> DataFrame:
         .union(hourly_volume(merge_events(log), _kind(), F.lit(_MERGED)))
         .union(hourly_volume(log.withColumn("_repeated", F.lit(1)), _kind(), logger))
         .withColumn("world_id", F.coalesce("world_id", F.lit(_NO_WORLD)))
+        .transform(in_small_tasks, log)
     )
 
 

@@ -20,7 +20,7 @@ from feedlake.plans.sql_parts import (
 )
 from feedlake.schema import ARCHIVE_PARTITIONS
 from feedlake.sources.archive import Archive
-from feedlake.sources.scratch import materialize
+from feedlake.sources.scratch import in_small_tasks, materialize
 
 
 def _folder_sizes(archive: Archive) -> DataFrame:
@@ -41,7 +41,8 @@ SCAN_DAY_LOG_SQL = f"""
 
 def per_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many copies of each event each logger has."""
-    return unpack(packed_copies(log_rows(spark, data_dir)))
+    log = log_rows(spark, data_dir)
+    return in_small_tasks(unpack(packed_copies(log)), log)
 
 
 PER_SOURCE_COUNTS_SQL = f"SELECT * RENAME (n AS _repeated) FROM {per_source('event_log')}"
@@ -49,7 +50,8 @@ PER_SOURCE_COUNTS_SQL = f"SELECT * RENAME (n AS _repeated) FROM {per_source('eve
 
 def merge_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event of the log once, whenever it was logged, with how often it really happened."""
-    return merge_events(log_rows(spark, data_dir)).withColumn("date", utc_date("timestamp"))
+    log = log_rows(spark, data_dir)
+    return in_small_tasks(merge_events(log), log).withColumn("date", utc_date("timestamp"))
 
 
 MERGE_REPEATED_SQL = f"""

@@ -21,7 +21,7 @@ from feedlake.plans.sql_parts import (
 )
 from feedlake.sources.archive import Archive
 from feedlake.sources.event_log import EventLog
-from feedlake.sources.scratch import scratch_folder
+from feedlake.sources.scratch import in_small_tasks, scratch_folder
 from feedlake.sources.tables import read_written, table_path
 from feedlake.streaming import drills
 from feedlake.streaming.recorder import HEALTH_SCHEMA, OnDeadFeed, Recorder, life_name
@@ -97,12 +97,13 @@ def object_store_logging(spark: SparkSession, data_dir: str) -> DataFrame:
     drills.crash_while_writing(stream, runs, work / "checkpoint", log.root, is_largest)
     n_read = F.lit(log.read().where(is_largest).count()).cast("bigint")
     replay(stream, runs, Recorder(work / "checkpoint", log))
-    folder = ["log_batch_id", "log_date", "log_hour"]
+    logged, folder = log.read(), ["log_batch_id", "log_date", "log_hour"]
     return (
-        packed_copies(log.read(), *folder)
+        packed_copies(logged, *folder)
         .groupBy("log_source", *folder)
         .agg(F.sum("_repeated").alias("n_events"), F.count("*").alias("n_distinct"))
         .withColumn("n_read_at_crash", F.when(is_largest, n_read))
+        .transform(in_small_tasks, logged)
     )
 
 

@@ -4,6 +4,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from math import ceil
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,9 @@ from pyspark.util import inheritable_thread_target
 
 _CONCURRENT_JOBS = 8
 _OPEN_COST = "spark.sql.files.openCostInBytes"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_DEFAULT_PARTITIONS = 200
 
 # Settings that suit wide, sparse events. They affect speed only.
 TUNING = {
@@ -28,6 +32,7 @@ _MAX_FILES_PER_SPLIT = 16
 
 # The same for a task that reads a shuffle, in which an event takes about fifty bytes.
 MAX_SHUFFLE_BYTES = 32 * 2**20
+_SHUFFLED_EVENT_BYTES = 50
 
 # Per session and changed setting: its own value, then those of the blocks that are still open.
 _held_values: dict[tuple[SparkSession, str], list[str | None]] = {}
@@ -93,6 +98,36 @@ def small_tasks(spark: SparkSession, expansion: int = 1) -> Iterator[None]:
         yield
 
 
+def _own_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle begins with once all open blocks have ended."""
+    with _held_values_lock:
+        adaptive, plain = (
+            _held_values.get((spark, key), [spark.conf.get(key, None)])[0]
+            for key in (_ADAPTIVE_PARTITIONS, _PARTITIONS)
+        )
+    return int(adaptive or plain or _DEFAULT_PARTITIONS)
+
+
+@contextmanager
+def small_tasks_for(*events: DataFrame) -> Iterator[bool]:
+    """Like `small_tasks`, with as many shuffle partitions as it takes to group all `events`.
+
+    Spark merges small partitions but never splits a large one for grouping, so the events are
+    counted first. Yields whether they need more partitions than the session has.
+    """
+    spark = events[0].sparkSession
+    n_events = sum(rows.count() for rows in events)
+    needed = ceil(n_events * _SHUFFLED_EVENT_BYTES / MAX_SHUFFLE_BYTES)
+    need_more = needed > _own_partitions(spark)
+    with small_tasks(spark), ExitStack() as stack:
+        if need_more:
+            # A block that is still open may need even more.
+            partitions = max(needed, int(spark.conf.get(_PARTITIONS)))
+            for key in (_PARTITIONS, _ADAPTIVE_PARTITIONS):
+                stack.enter_context(setting(spark, key, str(partitions)))
+        yield need_more
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute `rows` once for the actions in a block. What a lost executor held is recomputed."""

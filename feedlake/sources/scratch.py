@@ -11,6 +11,7 @@ from functools import cache
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlake.session import small_tasks_for
 from feedlake.sources.files import Location, WorkFolder
 
 
@@ -50,3 +51,13 @@ def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
     path = str(folder or scratch_folder(spark, "rows"))
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def in_small_tasks(result: DataFrame, *events: DataFrame) -> DataFrame:
+    """A `result` that groups `events`, computed by more tasks rather than by larger ones.
+
+    A lazy result gets the session's number of shuffle partitions. If that is too few for the
+    events, the result is computed now with more, and stored.
+    """
+    with small_tasks_for(*events) as need_more_partitions:
+        return materialize(result) if need_more_partitions else result

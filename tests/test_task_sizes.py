@@ -11,7 +11,7 @@ import pytest
 from feedlake import Archive, EventLog, session
 from feedlake.audits.archive_contents import audit_layout
 from feedlake.jobs.compaction import compact_requests
-from feedlake.plans.catalog import named_queries
+from feedlake.plans.catalog import named_queries, statement_of
 from feedlake.plans.inputs import log_rows, message_rows, run_rows, stored_log, stream_table
 from feedlake.session import setting
 from feedlake.streaming.drills import in_several_triggers
@@ -19,9 +19,12 @@ from feedlake.streaming.recorder import Recorder
 from feedlake.streaming.replay import Replay
 from tests import building
 from tests.building import MIDNIGHT
+from tests.comparing import assert_matches_sql
 
 N_FILES, ROWS_PER_FILE, LIMIT = 12, 40, 2**16
 SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+PARTITIONS = "spark.sql.shuffle.partitions"
+ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 @pytest.fixture(autouse=True)
@@ -90,6 +93,72 @@ def test_copies_are_counted_in_small_splits(spark, log_dir, name):
     assert max(tasks_per_stage(spark, lambda: query(spark, log_dir).collect())) >= N_FILES
 
 
+def session_with(spark, key, partitions):
+    """A session with that many shuffle partitions, each of which gets a task."""
+    own = spark.newSession()
+    own.conf.set(key, partitions)
+    own.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    own.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    return own
+
+
+@pytest.fixture(scope="module")
+def busy_dir(tmp_path_factory):
+    """A finished day whose log is one small file, but five times `LIMIT` in a shuffle."""
+    event = {"timestamp": MIDNIGHT, "world_id": 1}
+    log = [
+        building.logged(source, MIDNIGHT, amount=n % 60, zone_id=n // 60, **event)
+        for source, heard in {"a": range(3000), "b": range(1000, 4000)}.items()
+        for n in heard
+    ]
+    log += [building.logged("b", MIDNIGHT + 86400 + hour * 3600) for hour in (0, 1)]
+    return building.write_tables(tmp_path_factory.mktemp("busy"), event_log=log)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "source_sole_contribution",
+        "source_completeness",
+        "per_source_counts",
+        "merge_repeated",
+        "compaction_reconciliation",
+        "lost_late_events",
+        "grace_hours_sweep",
+        "log_archive_diff",
+        "expendable_log_hours",
+        "compact_day",
+        "compact_backfill",
+    ],
+)
+def test_a_log_too_large_for_the_sessions_partitions_gets_more(spark, busy_dir, name):
+    query, own = named_queries()[name], session_with(spark, PARTITIONS, 1)
+
+    def run():
+        assert_matches_sql(query(own, busy_dir), statement_of(query), busy_dir)
+
+    before = own.conf.getAll
+    assert max(tasks_per_stage(own, run)) >= 4
+    assert own.conf.getAll == before
+
+
+@pytest.mark.parametrize("key", [PARTITIONS, ADAPTIVE_PARTITIONS])
+def test_a_result_is_stored_only_if_the_session_has_too_few_partitions(spark, busy_dir, key):
+    def reads_the_log(partitions):
+        own = session_with(spark, key, partitions)
+        result = named_queries()["source_sole_contribution"](own, busy_dir)
+        return result.inputFiles() == log_rows(own, busy_dir).inputFiles()
+
+    assert reads_the_log(5) and not reads_the_log(4)
+
+
+def test_a_block_neither_lowers_nor_relies_on_the_partitions_of_another(spark):
+    with session.small_tasks_for(spark.range(LIMIT)):
+        most = spark.conf.get(PARTITIONS)
+        with session.small_tasks_for(spark.range(LIMIT // 2)) as need_more:
+            assert need_more and spark.conf.get(PARTITIONS) == most
+
+
 def test_reading_keeps_the_callers_session_and_any_smaller_split_size(spark, log_dir):
     before = spark.conf.getAll
     rows = log_rows(spark, log_dir)
