@@ -5,7 +5,7 @@ an array of lengths.
 """
 
 import unicodedata
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
+_ROWS_IN_CACHE = 2**14
+
 
 def blocks(texts: pa.Array, block_bytes: int) -> Iterator[pa.Array]:
     """Cut a batch between texts into pieces of `block_bytes`, plus one text at most."""
@@ -43,6 +45,74 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(differs)
 
 
+def run_sums(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The sums of unsigned integers or booleans over the runs that begin at `firsts`."""
+    totals = np.zeros(len(values) + 1, np.uint64)
+    totals[1:] = values
+    np.cumsum(totals, out=totals)
+    return np.diff(totals.take(np.append(firsts, len(values))))
+
+
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit keys in ascending order, and the place that each had before.
+
+    Sorting numbers is several times faster than sorting places by them, so each key carries its
+    place in its low bits. Bits that have to give way are sorted afterwards, when few keys move.
+    """
+    place_bits = len(keys).bit_length()
+    lost_bits = max(int(keys.max(initial=0)).bit_length() + place_bits - 64, 0)
+    tagged = keys >> lost_bits
+    tagged <<= place_bits
+    tagged |= np.arange(len(keys), dtype=np.min_scalar_type(len(keys)))
+    tagged.sort()
+    if not lost_bits:
+        return tagged >> place_bits, (tagged & (2**place_bits - 1)).view(np.int64)
+    tagged &= 2**place_bits - 1
+    order = tagged.view(np.int64)
+    keys = keys.take(order)
+    if len(misplaced := keys[1:][keys[1:] < keys[:-1]]):
+        leading, ties = keys >> lost_bits, np.unique(misplaced >> lost_bits)
+        firsts = leading.searchsorted(ties)
+        lengths = leading.searchsorted(ties, "right") - firsts
+        tied = np.repeat(firsts, lengths) + places(lengths)
+        moved = tied[np.argsort(keys[tied], kind="stable")]
+        keys[tied], order[tied] = keys[moved], order[moved]
+    return keys, order
+
+
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and each key's index among them."""
+    keys, order = sort_keys(keys)
+    firsts, numbers = run_starts(keys), np.zeros(len(keys), np.min_scalar_type(len(keys)))
+    numbers[firsts[1:]] = 1
+    indexes = np.empty_like(numbers)
+    indexes[order] = np.cumsum(numbers, out=numbers)
+    return keys.take(firsts), indexes.astype(np.intp)
+
+
+def grouped_places(groups: np.ndarray, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each row goes when rows are grouped by their numbers, and the size of each group.
+
+    Rows keep their order within a group, so moving them there or back reads memory in sequence.
+    """
+    sizes, targets = np.bincount(groups, minlength=n_groups), np.empty(len(groups), np.intp)
+    free = starts(sizes)
+    for first in range(0, len(groups), _ROWS_IN_CACHE):
+        piece = groups[first : first + _ROWS_IN_CACHE]
+        order = np.argsort(piece.astype(np.min_scalar_type(n_groups)), kind="stable")
+        counts = np.bincount(piece, minlength=n_groups)
+        targets[first:][order] = np.repeat(free - starts(counts), counts) + np.arange(len(piece))
+        free += counts
+    return targets, sizes
+
+
+def in_cache(function: Callable[..., np.ndarray], columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Apply a row-wise function of columns to so few rows at a time that they stay in the cache."""
+    cuts = range(0, max(len(columns[0]), 1), _ROWS_IN_CACHE)
+    pieces = ([column[first : first + _ROWS_IN_CACHE] for column in columns] for first in cuts)
+    return np.concatenate([*map(function, pieces)])
+
+
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), values)
 

@@ -8,13 +8,12 @@ However large the table, an absent key is taken for present with a chance of 1 i
 
 import uuid
 from collections.abc import Mapping
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from feedlake.llm.arrays import as_lists, hash_rows, mix, run_starts
+from feedlake.llm.arrays import as_lists, grouped_places, hash_rows, in_cache, mix, sort_keys
 
 _KEYS_PER_SLOT = 24
 
@@ -52,14 +51,21 @@ def write_part(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
     Every attempt writes a file of its own, so a task that is repeated damages nothing.
     """
     n_slots = len(keys) // _KEYS_PER_SLOT + 1
-    slots, low = _split(keys, n_slots)
-    order = np.argsort(slots << 32 | low)
-    _, firsts, row_numbers = np.unique(hash_rows(values), return_index=True, return_inverse=True)
+
+    def slot_and_low(columns: list[np.ndarray]) -> np.ndarray:
+        slots, low = _split(*columns, n_slots)
+        return (slots << 32 | low).view(np.uint64)
+
+    stored, order = sort_keys(in_cache(slot_and_low, [keys]))
+    slot_starts = np.arange(n_slots + 1, dtype=np.uint64) << 32
+    rows = pa.array(in_cache(hash_rows, values)).dictionary_encode()
+    row_numbers, examples = rows.indices.to_numpy(), np.empty(len(rows.dictionary), np.intp)
+    examples[row_numbers] = np.arange(len(keys))
     arrays = {
-        "directory": np.searchsorted(slots[order], np.arange(n_slots + 1)).astype(np.uint32),
-        "keys": low[order],
-        "row_numbers": row_numbers.astype(np.min_scalar_type(len(firsts)))[order],
-        "rows": values[:, firsts].T.astype(np.int64).ravel(),
+        "directory": stored.searchsorted(slot_starts).astype(np.uint32),
+        "keys": stored.astype(np.uint32),
+        "row_numbers": row_numbers.astype(np.min_scalar_type(len(examples))).take(order),
+        "rows": values[:, examples].T.astype(np.int64).ravel(),
     }
     content = pa.record_batch({name: as_lists(data, [len(data)]) for name, data in arrays.items()})
     name = f"{uuid.uuid4().hex}.arrow"
@@ -86,12 +92,15 @@ class _Part:
     def find(self, keys: np.ndarray, width: int) -> np.ndarray:
         """Each key's row of values, by binary search within its slot; zeros if it is absent."""
         slots, low = _split(keys, len(self._directory) - 1)
-        place = self._directory[slots].astype(np.intp)
-        size = span = self._directory[slots + 1] - place
-        for _ in range(int(size.max()).bit_length()):
+        place = self._directory.take(slots).astype(np.intp)
+        size = self._directory[1:].take(slots) - place
+        largest = int(size.max())
+        span = size.astype(np.min_scalar_type(largest))
+        for _ in range(largest.bit_length()):
             half = span >> 1
-            place += half * (self._keys.take(place + half, mode="clip") <= low)
-            span = span - half
+            span -= half
+            half *= self._keys.take(place + half, mode="clip") <= low
+            place += half
         rows = self._rows.reshape(-1, width).take(self._row_numbers.take(place, mode="clip"), 0)
         rows[(self._keys.take(place, mode="clip") != low) | (size == 0)] = 0
         return rows
@@ -109,12 +118,14 @@ class HashArrays:
         return HashArrays, (self._files, self.n_parts, self._width)
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The values of the distinct keys, zeros where absent, and each key's index among them."""
-        keys, indexes = np.unique(keys, return_inverse=True)
-        values, parts = np.zeros((len(keys), self._width), np.int64), part_of(keys, self.n_parts)
-        for first, end in pairwise([*run_starts(parts), len(keys)]):
-            if uri := self._files.get(parts[first]):
-                values[first:end] = self._open(uri).find(keys[first:end], self._width)
+        """The keys' values part by part, zeros where absent, and each key's index among them."""
+        parts = in_cache(lambda columns: part_of(*columns, self.n_parts), [keys])
+        indexes, sizes = grouped_places(parts, self.n_parts)
+        grouped, values = np.empty_like(keys), np.empty((len(keys), self._width), np.int64)
+        grouped[indexes], ends = keys, np.cumsum(sizes)
+        for part in np.flatnonzero(sizes):
+            span, uri = slice(ends[part] - sizes[part], ends[part]), self._files.get(part)
+            values[span] = self._open(uri).find(grouped[span], self._width) if uri else 0
         return values, indexes
 
     def _open(self, uri: str) -> _Part:

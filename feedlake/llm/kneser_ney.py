@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.llm.arrays import starts
+from feedlake.llm.arrays import in_cache, starts
 from feedlake.llm.columns import per_text, with_fields
 from feedlake.llm.ngram_counts import (
     MIN_TOKENS_PER_PART,
@@ -53,44 +53,61 @@ class KneserNey:
 
     def score(self, texts: pa.Array) -> pa.StructArray:
         vocabulary, order = self.counts.vocabulary, len(self.counts.tables)
-        ids, counts, lengths = vocabulary.tokens(texts, order)
-        is_token, n_tokens = ids != START, lengths - order + 1
-        counts, chances = counts[is_token], self.chances(ids)[is_token]
+        (ids, counts), indexes, lengths = vocabulary.indexed_tokens(texts, order)
+        is_token, n_tokens = (ids != START).take(indexes), lengths - order + 1
+        tokens, chances = indexes[is_token], self.chances(ids, indexes)[is_token]
         baseline_total = vocabulary.n_tokens + BASELINE_PRIOR * (vocabulary.n_distinct + 1)
+        baseline = np.log10((counts + BASELINE_PRIOR) / baseline_total)
         by_text = partial(np.add.reduceat, indices=starts(n_tokens))
         fields = {
             "n_tokens": n_tokens,
-            "n_known": by_text(counts > 0, dtype=np.int64),
-            "base_score": by_text(np.log10((counts + BASELINE_PRIOR) / baseline_total)),
+            "n_known": by_text((counts > 0).take(tokens), dtype=np.int64),
+            "base_score": by_text(baseline.take(tokens)),
             "score": by_text(np.log10(chances)),
         }
         return pa.StructArray.from_arrays(fields.values(), fields.keys())
 
-    def chances(self, ids: np.ndarray) -> np.ndarray:
-        """The probability of each token after those before it, built up from the lowest order."""
-        chances = np.full(len(ids), 1 / (self.counts.vocabulary.n_distinct + 1))
+    def chances(self, ids: np.ndarray, sequence: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The probability of each token after those before it, built up from the lowest order.
+
+        The tokens are `ids[sequence]`, so that a word that comes often is looked up only once.
+        """
+        tokens = ids[sequence]
+        chances = np.full(len(tokens), 1 / (self.counts.vocabulary.n_distinct + 1))
         total, singles, doubles, *frequent = self.counts.counts_of_counts[0]
         freed = self._discounts(1)[1:] @ [singles, doubles, sum(frequent)]
+        ngrams = [tokens]
         for order, table in enumerate(self.counts.tables, 1):
-            ngrams = [np.roll(ids, back) for back in reversed(range(order))]
-            values, indexes = table.look_up(ngram_keys(ngrams, table.n_parts))
-            kept, next_total, next_freed = self._masses(order, values).take(indexes, axis=0).T
+            if order == 1:
+                values, indexes = table.look_up(ngram_keys([ids], table.n_parts))
+                indexes = indexes[sequence]
+            else:
+                ngrams.insert(0, np.roll(tokens, order - 1))
+                values, indexes = table.look_up(ngram_keys(ngrams, table.n_parts))
+            kept = self._kept(order, values).take(indexes)
             # After a context that was never seen, the lower order's probability stands as it is.
             chances = np.divide(kept + freed * chances, total, out=chances, where=total > 0)
-            total, freed = np.roll(next_total, 1), np.roll(next_freed, 1)
+            if order < len(self.counts.tables):
+                total, freed = self._as_contexts(order, values).take(np.roll(indexes, 1), axis=0).T
         return chances
 
     def _discounts(self, order: int) -> np.ndarray:
         return estimate_discounts(self.counts.counts_of_counts[order - 1, 1:5])
 
-    def _masses(self, order: int, values: np.ndarray) -> np.ndarray:
-        """An n-gram's discounted count and, as a context, its total and what discounts free."""
-        masses = np.zeros((len(values), 3))
-        masses[:, 0] = values[:, 0] - self._discounts(order)[values[:, 0].clip(0, 3)]
-        if order < len(self.counts.tables):
-            masses[:, 1] = values[:, 1]
-            masses[:, 2] = values[:, 2:] @ self._discounts(order + 1)[1:]
-        return masses
+    def _kept(self, order: int, values: np.ndarray) -> np.ndarray:
+        """Each n-gram's discounted count."""
+        counts = np.ascontiguousarray(values[:, 0])
+        return counts - self._discounts(order).take(counts, mode="clip")
+
+    def _as_contexts(self, order: int, values: np.ndarray) -> np.ndarray:
+        """For each n-gram, the total of those that extend it and what their discounts free."""
+
+        def masses(columns: list[np.ndarray]) -> np.ndarray:
+            totals, extensions = columns
+            return np.stack([totals, extensions @ discounts], axis=1)
+
+        discounts = self._discounts(order + 1)[1:]
+        return in_cache(masses, [values[:, 1], values[:, 2:]])
 
 
 def train_language_model(

@@ -17,10 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from feedlake.llm.arrays import blocks, distinct_words, hash_rows, mix, places, run_starts, starts
+from feedlake.llm.arrays import (
+    blocks,
+    distinct_keys,
+    hash_rows,
+    in_cache,
+    mix,
+    run_starts,
+    run_sums,
+    sort_keys,
+    starts,
+)
 from feedlake.llm.columns import whole_text
 from feedlake.llm.hash_arrays import HashArrays, keys_in, part_of, write_part
 from feedlake.llm.packets import pack, unpack
+from feedlake.llm.words import hash_words
 from feedlake.session import setting
 from feedlake.sources.scratch import materialize, scratch_folder
 
@@ -50,8 +61,8 @@ _MESSAGE = pa.schema(
 )
 
 
-def _split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return distinct_words(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
+def _split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    return hash_words(pc.ascii_lower(texts))
 
 
 @dataclass(frozen=True)
@@ -68,14 +79,21 @@ class Vocabulary:
 
         Each text is preceded by `order` - 1 starts and followed by an end, which are included.
         """
-        hashes, words, n_words = _split_words(texts)
+        (ids, counts), indexes, lengths = self.indexed_tokens(texts, order)
+        return ids.take(indexes), counts.take(indexes), lengths
+
+    def indexed_tokens(self, texts: pa.Array, order: int) -> tuple[np.ndarray, ...]:
+        """The same, as the ids and counts of the distinct tokens and each token's index to them."""
+        hashes, n_words = _split_words(texts)
+        hashes, words = distinct_keys(hashes)
+        entries, found = self.words.look_up(hashes)
+        entries = np.vstack([entries.take(found, axis=0), [START, 0], [END, self.n_texts]])
         lengths = n_words + order
-        tokens = np.tile([START, 0], (lengths.sum(), 1))
-        word_places = np.repeat(starts(lengths) + order - 1, n_words) + places(n_words)
-        entries, indexes = self.words.look_up(hashes)
-        tokens[word_places] = entries.take(indexes[words], axis=0)
-        tokens[np.cumsum(lengths) - 1] = END, self.n_texts
-        return tokens[:, 0], tokens[:, 1], lengths
+        ends, is_word = np.cumsum(lengths) - 1, np.ones(lengths.sum(), bool)
+        is_word[ends] = is_word[starts(lengths)[:, None] + np.arange(order - 1)] = False
+        indexes = np.full(len(is_word), len(hashes))
+        indexes[is_word], indexes[ends] = words, len(hashes) + 1
+        return np.ascontiguousarray(entries.T), indexes, lengths
 
 
 @dataclass(frozen=True)
@@ -92,11 +110,14 @@ class NgramCounts:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in blocks(batch["text"], 2 * MIN_TOKENS_PER_PART * _BYTES_PER_TOKEN):
-            hashes, words, _ = _split_words(block)
-            counts = np.bincount(words, minlength=len(hashes))
-            yield pa.record_batch([hashes.view(np.int64), counts], ["word", "n"]).filter(counts > 0)
+    for batch in filter(len, batches):
+        pieces = blocks(batch["text"], 2 * MIN_TOKENS_PER_PART * _BYTES_PER_TOKEN)
+        counted = [np.unique(_split_words(block)[0], return_counts=True) for block in pieces]
+        hashes, counts = map(np.concatenate, zip(*counted, strict=True))
+        hashes, order = sort_keys(hashes)
+        firsts = run_starts(hashes)
+        columns = hashes[firsts], run_sums(counts[order], firsts)
+        yield pa.record_batch([column.view(np.int64) for column in columns], ["word", "n"])
 
 
 def _build_vocabulary(texts: DataFrame, folder: str, words_per_part: int) -> Vocabulary:
@@ -128,15 +149,29 @@ def _narrow(values: np.ndarray) -> np.ndarray:
     return values.astype(np.uint32 if values.max(initial=0) < 2**32 else np.uint64, copy=False)
 
 
+def _reordered(counts: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Counts in another order, in their smallest type, of which more fit in the cache."""
+    return counts.astype(np.min_scalar_type(counts.max()), copy=False).take(order)
+
+
+def _remainder(values: np.ndarray, divisor: int) -> np.ndarray:
+    """The same as `%`, which NumPy does not vectorise as it does a division."""
+    return values - values // divisor * divisor
+
+
 def ngram_keys(ids: Sequence[np.ndarray], n_parts: int) -> np.ndarray:
     """The table keys of n-grams, given a column of word ids for each of their places.
 
     An n-gram's part is its first id plus a hash of the others, modulo the number of parts. A part
     can therefore work out the first id's remainder, and packets carry only the quotient.
     """
-    others = hash_rows(ids[1:])
-    parts = (part_of(others, n_parts).view(np.uint64) + ids[0].astype(np.uint64)) % n_parts
-    return keys_in(parts, mix(others ^ ids[0].astype(np.uint64)), n_parts)
+
+    def keys(columns: list[np.ndarray]) -> np.ndarray:
+        first, others = columns[0].astype(np.uint64), hash_rows(columns[1:])
+        parts = _remainder(part_of(others, n_parts).view(np.uint64) + first, n_parts)
+        return keys_in(parts, mix(others ^ first), n_parts)
+
+    return in_cache(keys, ids)
 
 
 @dataclass(frozen=True)
@@ -148,16 +183,21 @@ class _Stage:
     n_parts: int
     folder: str
 
-    def packets(self, ids: np.ndarray, values: np.ndarray) -> list[dict]:
-        keys, ids, values = self._summed(ids, values)
-        ids[0] //= self.n_parts
-        parts = part_of(keys, self.n_parts)
-        firsts = run_starts(parts)
-        pieces = np.split(np.vstack([ids, values]), firsts[1:], axis=1)
-        return [
-            {"part": part, "packet": pack(records)}
-            for part, records in zip(parts[firsts], pieces, strict=True)
-        ]
+    def count_packets(self, ids: np.ndarray) -> list[dict]:
+        """Packets that tell how often each n-gram occurs among `ids`."""
+        keys, order, firsts = self._grouped(ids)
+        values = np.zeros((self.n_values, len(keys)), np.min_scalar_type(len(order)))
+        values[0] = np.diff(firsts, append=len(order))
+        return self._packets(keys, ids.take(order[firsts], axis=1), values)
+
+    def context_packets(self, ids: np.ndarray, counts: np.ndarray) -> list[dict]:
+        """Packets that tell what follows each context, given the count of each extension."""
+        keys, order, firsts = self._grouped(ids)
+        counts = _reordered(counts, order)
+        columns = counts, counts == 1, counts == 2, counts > 2
+        sums = [_narrow(run_sums(column, firsts)) for column in columns]
+        values = [np.zeros(len(keys), np.uint8), *sums]
+        return self._packets(keys, ids.take(order[firsts], axis=1), values)
 
     def lower(self) -> "_Stage":
         return _Stage(self.order - 1, N_VALUES, self.n_parts, self.folder)
@@ -166,20 +206,35 @@ class _Stage:
         parts = messages.groupBy("part")
         return parts.applyInArrow(lambda received: self._store(received), messages.schema)
 
-    def _summed(self, ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The sorted keys of the distinct n-grams, with their ids and their summed values."""
-        keys = ngram_keys(ids, self.n_parts)
-        order = np.argsort(keys)
-        firsts = run_starts(keys[order])
-        sums = (np.add.reduceat(column[order], firsts, dtype=np.uint64) for column in values)
-        return keys[order[firsts]], ids.take(order[firsts], axis=1), np.stack([*map(_narrow, sums)])
+    def _packets(
+        self, keys: np.ndarray, ids: np.ndarray, values: Sequence[np.ndarray]
+    ) -> list[dict]:
+        ids[0] //= self.n_parts
+        parts = part_of(keys, self.n_parts)
+        firsts = run_starts(parts)
+        pieces = np.split(np.stack([*ids, *values]), firsts[1:], axis=1)
+        return [
+            {"part": part, "packet": pack(records)}
+            for part, records in zip(parts[firsts], pieces, strict=True)
+        ]
+
+    def _grouped(self, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The sorted keys of the distinct n-grams, the order that sorts all, and its runs."""
+        keys, order = sort_keys(ngram_keys(ids, self.n_parts))
+        firsts = run_starts(keys)
+        return keys.take(firsts), order, firsts
 
     def _received(self, part: int, packets: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids and values in a part's packets, with the first id made whole again."""
+
+        def first_id(columns: list[np.ndarray]) -> np.ndarray:
+            others = part_of(hash_rows(columns[1:]), self.n_parts)
+            remainders = _remainder(part - others, self.n_parts)
+            return columns[0] * self.n_parts + remainders.astype(columns[0].dtype)
+
         records = np.hstack([unpack(packet, self.order + self.n_values) for packet in packets])
         ids, values = records[: self.order], records[self.order :]
-        remainders = (part - part_of(hash_rows(ids[1:]), self.n_parts)) % self.n_parts
-        ids[0] = ids[0] * self.n_parts + remainders.astype(ids.dtype)
+        ids[0] = in_cache(first_id, ids)
         return ids, values
 
     def _store(self, messages: pa.Table) -> pa.Table:
@@ -187,7 +242,11 @@ class _Stage:
         outgoing = messages.filter(pc.is_valid(messages["file"])).to_pylist()
         if packets := messages["packet"].drop_null().to_pylist():
             part = messages["part"][0].as_py()
-            keys, ids, values = self._summed(*self._received(part, packets))
+            ids, values = self._received(part, packets)
+            keys, order, firsts = self._grouped(ids)
+            ids = ids.take(order[firsts], axis=1)
+            sums = (run_sums(_reordered(column, order), firsts) for column in values)
+            values = np.stack([*map(_narrow, sums)])
             counts = values[0].astype(np.int64)
             stored = {"part": part, "order": self.order}
             stored["file"] = write_part(self.folder, keys, values)
@@ -195,16 +254,11 @@ class _Stage:
             stored["counts_of_counts"] = [counts.sum(), *spectrum[1:]]
             outgoing.append(stored)
             if self.order > 1 and counts.any():
-                outgoing += self._lower_packets(ids[:, counts > 0], values[0, counts > 0])
+                ids, counts = ids.compress(counts > 0, axis=1), values[0][counts > 0]
+                outgoing += self.lower().count_packets(ids[1:])
+                outgoing += self.lower().context_packets(ids[:-1], counts)
         return pa.Table.from_pylist(outgoing, _MESSAGE)
 
-    def _lower_packets(self, ids: np.ndarray, counts: np.ndarray) -> list[dict]:
-        values = np.zeros((N_VALUES, len(counts)), counts.dtype)
-        values[0] = 1
-        continuations = self.lower().packets(ids[1:], values)
-        values[0], values[1:] = 0, [counts, counts == 1, counts == 2, counts > 2]
-        return continuations + self.lower().packets(ids[:-1], values)
-
 
 def count_ngrams(
     docs: DataFrame, order: int, folder: str, min_tokens_per_part: int = MIN_TOKENS_PER_PART
@@ -226,10 +280,11 @@ def count_ngrams(
         def top_packets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block in blocks(batch["text"], block_bytes):
-                    tokens = _narrow(vocabulary.tokens(block, order)[0])
-                    lasts = np.flatnonzero(tokens != START)
-                    ids = np.stack([tokens[lasts - back] for back in reversed(range(order))])
-                    packets = stages[0].packets(ids, np.ones((1, len(lasts)), np.uint8))
+                    (words, _), indexes, _ = vocabulary.indexed_tokens(block, order)
+                    tokens = _narrow(words).take(indexes)
+                    is_last = tokens != START
+                    ids = [np.roll(tokens, back)[is_last] for back in reversed(range(order))]
+                    packets = stages[0].count_packets(np.stack(ids))
                     yield pa.RecordBatch.from_pylist(packets, _MESSAGE)
 
         messages = texts.mapInArrow(top_packets, from_arrow_schema(_MESSAGE))

@@ -1,40 +1,54 @@
 """Compact packets of unsigned integer records, for shuffles in which a row each would be wasteful.
 
 Records are given as two or more columns. They are sorted, so that the first two can be stored as
-differences, and the bytes of equal significance are compressed together.
+differences, and the bytes of equal significance are compressed together. High bytes that are zero
+throughout a column are left out.
 """
 
+from itertools import islice
+
 import numpy as np
 import zstandard
 
-from feedlake.llm.arrays import run_starts
+from feedlake.llm.arrays import run_starts, sort_keys
 
 
 def pack(records: np.ndarray) -> bytes:
     """Compress records. Their order is not kept."""
-    records = records.take(np.argsort(records[0].astype(np.uint64) << 32 | records[1]), axis=1)
+    second_bits = min(int(records[1].max()).bit_length(), 32)
+    _, order = sort_keys(records[0].astype(np.uint64) << second_bits | records[1])
+    records = records.take(order, axis=1, mode="clip")
     steps = np.diff(records[0])
     records[1, 1:] -= records[1, :-1] * (steps == 0)
     records[0, 1:] = steps
-    digits = records.view(np.uint8).reshape(*records.shape, -1).transpose(0, 2, 1)
+    widths = [(largest.bit_length() + 7) // 8 for largest in records.max(axis=1).tolist()]
+    # One plane at least, whose length tells the number of records.
+    widths[0] = max(widths[0], 1)
     # Ids repeat only by chance, so a search for short matches would cost more bytes than it saves.
     settings = zstandard.ZstdCompressionParameters.from_level(1, hash_log=6, min_match=7)
-    stream = zstandard.ZstdCompressor(compression_params=settings).compressobj(records.nbytes)
+    compressor = zstandard.ZstdCompressor(compression_params=settings)
+    stream = compressor.compressobj(sum(widths) * len(order))
     # A block of its own gives each plane of bytes its own code.
     planes = (
-        stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-        for column in digits
-        for plane in column
+        stream.compress((column >> 8 * digit).astype(np.uint8))
+        + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for column, width in zip(records, widths, strict=True)
+        for digit in reversed(range(width))
     )
-    return bytes([records.itemsize]) + b"".join(planes) + stream.flush()
+    return bytes([records.itemsize, *widths]) + b"".join(planes) + stream.flush()
 
 
 def unpack(packet: bytes, n_columns: int) -> np.ndarray:
     """The records of a packet."""
-    digits = np.frombuffer(zstandard.decompress(packet[1:]), np.uint8)
-    digits = np.stack(digits.reshape(n_columns, packet[0], -1).swapaxes(0, 1), axis=-1)
-    records = digits.view(f"u{packet[0]}")[..., 0]
-    records[0] = records[0].cumsum()
-    firsts, sums = run_starts(records[0]), records[1].cumsum()
+    item_size, *widths = packet[: n_columns + 1]
+    digits = np.frombuffer(zstandard.decompress(packet[n_columns + 1 :]), np.uint8)
+    records = np.zeros((n_columns, len(digits) // sum(widths)), f"u{item_size}")
+    planes = iter(digits.reshape(sum(widths), -1))
+    for column, width in zip(records, widths, strict=True):
+        for plane in islice(planes, width):
+            column <<= 8
+            column |= plane
+    np.cumsum(records[0], out=records[0])
+    firsts, sums = run_starts(records[0]), records[1].cumsum(dtype=records.dtype)
     records[1] = sums - np.repeat((sums - records[1])[firsts], np.diff(firsts, append=len(sums)))
     return records

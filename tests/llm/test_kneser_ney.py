@@ -128,6 +128,32 @@ def test_packets_give_their_records_back(dtype, n_records):
     assert sorted(unpack(pack(records), 4).T.tolist()) == sorted(records.T.tolist())
 
 
+def test_storing_finding_and_packing_do_without_slow_indirect_sorts(tmp_path, monkeypatch):
+    def recorded(sort):
+        def call(values, **options):
+            # Numbers of up to two bytes are sorted by radix, in linear time.
+            slowly_sorted.append(len(values) if values.itemsize > 2 else 0)
+            return sort(values, **options)
+
+        return call
+
+    slowly_sorted, keys = [], mix(np.arange(100_000, dtype=np.uint64))
+    values = np.stack([keys % 1000, keys % 7])
+    monkeypatch.setattr(np, "argsort", recorded(np.argsort))
+    monkeypatch.setattr(np, "unique", recorded(np.unique))
+    table = HashArrays({0: write_part(tmp_path.as_uri(), keys, values)}, 1, width=2)
+    found, indexes = table.look_up(np.tile(keys, 2))
+    assert np.array_equal(found[indexes].T, np.tile(values, 2))
+    assert sorted(unpack(pack(values), 2).T.tolist()) == sorted(values.T.tolist())
+    assert sum(slowly_sorted) < len(keys) / 100
+
+
+@pytest.mark.parametrize("record", [[0, 0, 0], [0, 0, 2**24], [300, 0, 1]])
+def test_packets_keep_columns_of_zeros(record):
+    records = np.array([record] * 3, np.uint32).T
+    assert np.array_equal(unpack(pack(records), 3), records)
+
+
 @pytest.mark.parametrize("varying", [0, 1, 2])
 def test_ngrams_that_differ_in_one_place_spread_over_all_parts(varying):
     ids = np.full((3, 70_000), 9)
