Compare only doubtful events in log_retention

Symptom: log_retention wrote 686 MB and read 834 MB of shuffle for 0.07 GB of input.
Evidence: 406 MB of it came from sending the whole log through two more shuffles to compare it with the archive, although the job had just compacted most of those rows itself.
Fix: Compare only events with a row that this compaction cannot have counted, such as a late one or one logged meanwhile. The fixed-size Bloom filter picks them out before any shuffle; when such rows are many, the whole log is compared as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2790 -> 1987 s, shuffle 10.36 -> 6.05 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 2.67 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 9870 -> 7911 s, shuffle 62.66 -> 37.41 GB, spill 0.00 -> 0.00 GB, read 17.16 -> 16.45 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 621 -> 520 MB; with hot keys, at 1 GB of input CPU 2850 -> 2809 s, shuffle 11.06 -> 6.33 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.78 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 587 -> 621 MB.

@@ -1,22 +1,26 @@
 """Keeping the raw log from growing for ever, without losing a row that the archive lacks."""
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.audits.archive_contents import needed_events
-from feedlake.functions.epoch import utc_date
+from feedlake.functions.epoch import lies_in_days, utc_date
 from feedlake.jobs.compaction import backfill
-from feedlake.operators.packing import look_up, pack, possibly_among, unpack
+from feedlake.operators.packing import FILTER_CAPACITY, look_up, pack, possibly_among, unpack
 from feedlake.schema import LOG_PARTITIONS
-from feedlake.session import small_tasks_for
+from feedlake.session import small_tasks, small_tasks_for
 from feedlake.sources.archive import Archive
-from feedlake.sources.event_log import EventLog
+from feedlake.sources.event_log import EventLog, is_on_time
 from feedlake.sources.files import Location
 from feedlake.sources.partitioned import PartitionedTable, folder_value
 from feedlake.sources.scratch import materialize, scratch_folder
 
+# A doubtful row brings along the other loggers' copies, so beyond this share few rows are spared.
+_MAX_DOUBTFUL_SHARE = 0.25
+
 
 def leftover_table(log: EventLog, root: Location) -> PartitionedTable:
     """The table of rows saved from retired hours, with all the log's columns."""
@@ -31,7 +35,8 @@ def retire_log_hours(log: EventLog, archive: Archive, leftovers: Location) -> li
     first saved to the table at `leftovers`, all in one step and once for each batch. The job can
     thus be run again however far it, or the deletion that it leaves to the log's owner, has come.
     """
-    backfill(log, archive)
+    logged_before = log.contents()
+    compacted = backfill(log, archive).compacted
     days = archive.days()
     ordinals = {day.toordinal() for day in days}
     whole_days = {day for day in days if day.toordinal() - 1 in ordinals}
@@ -45,18 +50,61 @@ def retire_log_hours(log: EventLog, archive: Archive, leftovers: Location) -> li
     if retired:
         log_date = F.col("log_date")
         is_retired = log_date.isin(whole_days) | (log_date.isin(days) & (F.col("log_hour") > 0))
-        _save_uncovered(log, archive, is_retired, leftover_table(log, leftovers))
+        # The log is listed again after Spark has listed it, so that every new batch in it shows.
+        rows = log.read()
+        is_missed = ~_seen_by_compaction(log.contents() - logged_before)
+        # An event of a day that was just compacted is covered, unless one of its rows was missed.
+        is_doubtful = F.when(lies_in_days("timestamp", compacted), is_missed).otherwise(is_retired)
+        _save_uncovered(rows, archive, is_retired, is_doubtful, leftover_table(log, leftovers))
     return retired
 
 
+def _hour_of(path: str) -> tuple[date, int]:
+    return date.fromisoformat(folder_value(path, "log_date")), int(folder_value(path, "log_hour"))
+
+
+def _seen_by_compaction(added: Collection[str]) -> Column:
+    """Compacting the row's day has counted it, even though the log gained `added` meanwhile."""
+    log_date, log_hour = F.col("log_date"), F.col("log_hour")
+    is_seen = is_on_time() & log_hour.between(0, 23)
+    if added:
+        day, hour = min(map(_hour_of, added))
+        is_seen &= (log_date < day) | ((log_date == day) & (log_hour < hour))
+    return is_seen.eqNullSafe(True)
+
+
+def _rows_to_compare(
+    rows: DataFrame, archive: Archive, is_doubtful: Column, work: Location
+) -> tuple[DataFrame, DataFrame]:
+    """All log rows and all archive rows of the events that have a doubtful row, and of some others.
+
+    If doubtful rows are few, these are picked out without a shuffle and set aside in `work`.
+    """
+    counts = (
+        rows.groupBy(utc_date("timestamp").alias("date"))
+        .agg(F.count("*").alias("n_rows"), F.count_if(is_doubtful).alias("n_doubtful"))
+        .collect()
+    )
+    stored = archive.read(archive.folders_of({day.date for day in counts}))
+    most = min(FILTER_CAPACITY, _MAX_DOUBTFUL_SHARE * sum(day.n_rows for day in counts))
+    if sum(day.n_doubtful for day in counts) > most:
+        return rows, stored
+    logged = materialize(possibly_among(pack(rows), pack(rows.where(is_doubtful))), work / "logged")
+    archived = materialize(possibly_among(pack(stored), logged), work / "archived")
+    return unpack(logged), unpack(archived)
+
+
 def _save_uncovered(
-    log: EventLog, archive: Archive, is_retired: Column, leftovers: PartitionedTable
+    log_rows: DataFrame,
+    archive: Archive,
+    is_retired: Column,
+    is_doubtful: Column,
+    leftovers: PartitionedTable,
 ) -> None:
     leftovers.recover()
-    rows, saved = log.read(), leftovers.read()
-    event_days = {day for (day,) in rows.select(utc_date("timestamp")).distinct().collect()}
-    stored = archive.read(archive.folders_of(event_days))
-    with scratch_folder(log.root.spark, "retention") as work:
+    saved = leftovers.read()
+    with scratch_folder(log_rows.sparkSession, "retention") as work, small_tasks(work.spark):
+        rows, stored = _rows_to_compare(log_rows, archive, is_doubtful, work)
         with small_tasks_for(rows, stored):
             needed = materialize(needed_events(rows, stored, is_retired), work / "needed")
         retired = rows.where(is_retired)

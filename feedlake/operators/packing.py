@@ -32,6 +32,9 @@ PACKED_COLUMNS = (*_PLAIN, *_STRUCTS)
 # A Bloom filter of this many 64-bit words is small enough to broadcast, whatever it holds.
 _FILTER_WORDS = 400_009
 
+# Up to this many events, that filter keeps out most rows of other events.
+FILTER_CAPACITY = 32 * _FILTER_WORDS
+
 
 def _folded(struct: str, fields: tuple[str, ...]) -> str:
     unused = " AND ".join(f"{name} IS NULL" for name in fields)

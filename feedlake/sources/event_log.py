@@ -179,6 +179,15 @@ class EventLog:
         """The dates on which something was logged."""
         return set().union(*(part.dates() for part in self._parts))
 
+    def contents(self) -> set[str]:
+        """A path for each hourly file and finished batch, by which to tell what was added since."""
+        return {
+            name
+            for part in self._parts
+            for entry in ("part-*", f"{_BATCHES_OF_HOUR}/{_FINISHED}")
+            for name in part.root.glob(f"log_date=*/log_hour=*/{entry}")
+        }
+
     def unfinished_hours(self) -> set[str]:
         """The hourly folders at `path` in which a batch is only begun."""
         batches = f"log_date=*/log_hour=*/{_BATCHES_OF_HOUR}"
