Stop rereading each micro-batch in stream_compaction

Symptom: stream_compaction read 9.1 million rows for a log of 4.0 million.
Evidence: A trigger wrote 3.7 million partial counts and read them straight back to build the table. It also scanned them for spans to cut when the table had none yet.
Fix: Live tables write the partial results and the table from the same rows and put the partial results in place last, so restarts stay exact. A new table skips the search for spans, and the summary is cached on disk so that it takes no memory from the merge.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1444 -> 1402 s, shuffle 6.93 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 7.62 -> 3.57 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 6913 -> 5628 s, shuffle 40.98 -> 41.59 GB, spill 0.00 -> 0.00 GB, read 44.40 -> 21.12 GB, longest task 47 -> 44 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1640 -> 1486 s, shuffle 7.70 -> 7.83 GB, spill 0.00 -> 0.00 GB, read 7.75 -> 3.67 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -7,6 +7,7 @@ from contextlib import ExitStack, contextmanager
 from math import ceil
 from threading import Lock
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.util import inheritable_thread_target
 
@@ -129,10 +130,12 @@ def small_tasks_for(*events: DataFrame) -> Iterator[bool]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(
+    rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> Iterator[DataFrame]:
     """Compute `rows` once for the actions in a block. What a lost executor held is recomputed."""
     try:
-        yield rows.persist()
+        yield rows.persist(level)
     finally:
         rows.unpersist()
 

@@ -5,7 +5,8 @@ written aside and then renamed, and no file of an earlier run is ever deleted.
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -101,6 +102,21 @@ class PartitionedTable:
         self._write(rows, rewrite / "new", clustered)
         self._finish_rewrite(rewrite, drop)
 
+    @contextmanager
+    def replacing(self, rows: DataFrame, drop: Collection[str] = ()) -> Iterator[None]:
+        """Like `replace`, but the swap waits for a block, which can still read the old folders.
+
+        If the block fails, the table stays as it was.
+        """
+        rewrite = self._begin_rewrite()
+        self._write(rows, rewrite / "new", clustered=False)
+        try:
+            yield
+        except Exception:
+            rewrite.remove()
+            raise
+        self._finish_rewrite(rewrite, drop)
+
     def retire(self, folders: Collection[str]) -> None:
         """Take some folders out of the table, as `replace` does."""
         if folders:

@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from itertools import groupby
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -56,6 +57,10 @@ def _folders_of(table: PartitionedTable, days: Collection[date]) -> list[str]:
     return [folder for day in days for folder in table.folders(date=day)]
 
 
+def _periods_by_day(summary: DataFrame) -> dict[date, list[int]]:
+    return dict(summary.groupBy(utc_date("period")).agg(F.collect_set("period")).collect())
+
+
 def _recut(stored: set[int], touched: Mapping[date, list[int]]) -> set[int]:
     """The starts of the spans that take the place of the stored ones with a touched period."""
     starts = sorted(stored.union(map(day_start, touched)))
@@ -111,9 +116,10 @@ class LiveTable:
     ) -> StreamingQuery:
         """Keep `table` current with `stream`; the table must have no other writer.
 
-        Folders of partial results are named after the last micro-batch that they include. One that
-        is delivered again finds its own and only computes their rows again, so a restart neither
-        loses nor doubles anything.
+        The table and the partial results are written from the same rows, and the partial results
+        are put in place last, in folders named after the micro-batch. One that is delivered again
+        either starts over from the earlier ones, or finds its own and only computes their rows
+        again, so a restart neither loses nor doubles anything.
         """
         summary_columns, columns = self._schemas(stream)
         partials = PartitionedTable(
@@ -125,28 +131,33 @@ class LiveTable:
         def written_by(micro_batch: int, folders: list[str]) -> list[str]:
             return [name for name in folders if name.endswith(f"/micro_batch={micro_batch}")]
 
-        def fold_in(summary: DataFrame, micro_batch: int) -> Collection[date]:
-            by_day = summary.groupBy(utc_date("period")).agg(F.collect_set("period"))
-            touched = dict(by_day.collect())
+        def fold_in(summary: DataFrame, micro_batch: int) -> None:
+            # A new table has no spans to cut or supersede, which spares a pass over its backlog.
+            is_new = not (table.exists() or partials.root.exists())
+            touched = {} if is_new else _periods_by_day(summary)
             stored = _folders_of(partials, touched)
-            if touched and not written_by(micro_batch, stored):
-                cuts = _recut(set(map(_span, stored)), touched)
+            spans = set(map(_span, stored))
+
+            def publish(rows: DataFrame, cuts: set[int]) -> None:
+                intact = spans - cuts
+                stale = [name for name in _folders_of(result, touched) if _span(name) not in intact]
+                result.replace(_in_spans(self.combine(rows), cuts), drop=stale)
+
+            if own := written_by(micro_batch, stored):
+                publish(partials.read(own), set(map(_span, own)))
+            elif touched or is_new:
+                cuts = _recut(spans, touched)
                 hit = [folder for folder in stored if _span(folder) in cuts]
                 rows = _in_spans(partials.read(hit).unionByName(_in_spans(summary)), cuts)
-                partials.replace(rows.withColumn("micro_batch", F.lit(micro_batch)), drop=hit)
-            return touched
+                with partials.replacing(rows.withColumn("micro_batch", F.lit(micro_batch)), hit):
+                    publish(rows, cuts)
 
         def refresh(rows: DataFrame, micro_batch: int) -> None:
             partials.recover()
             result.recover()
-            with cached(self.summarize(rows)) as summary:
-                days = fold_in(summary, micro_batch)
-            folders = _folders_of(partials, days)
-            if fresh := written_by(micro_batch, folders):
-                cuts = set(map(_span, fresh))
-                intact = set(map(_span, folders)) - cuts
-                stale = [name for name in _folders_of(result, days) if _span(name) not in intact]
-                result.replace(_in_spans(self.combine(partials.read(fresh)), cuts), drop=stale)
+            # On disk, a backlog's summary takes no memory from the tasks that combine it.
+            with cached(self.summarize(rows), StorageLevel.DISK_ONLY) as summary:
+                fold_in(summary, micro_batch)
 
         return start_stream(self.narrow(stream), refresh, checkpoint, interval_seconds)
 

@@ -11,9 +11,10 @@ from feedlake import Archive
 from feedlake.functions.epoch import DAY, HOUR
 from feedlake.plans import live
 from feedlake.schema import LOG_SCHEMA
+from feedlake.sources.files import WorkFolder
 from feedlake.sources.partitioned import PartitionedTable
 from feedlake.sources.tables import TABLE_SCHEMAS, stream_files, table_path
-from feedlake.streaming import merged, online_state, players, sealing
+from feedlake.streaming import live_table, merged, online_state, players, sealing
 from tests.building import MIDNIGHT, data_files, deliver, event_text, logged, moment
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.crashing import Crash, crash_at_call, crash_at_rename
@@ -119,6 +120,63 @@ def test_late_rows_rewrite_a_backlog_only_once(folder, rows_written):
     assert rows_written == [24, 24, 25, 24, 3, 1]
 
 
+@pytest.mark.parametrize("name", ["archive", "feed"])
+def test_a_trigger_reads_its_input_once_and_nothing_that_it_wrote(folder, monkeypatch, name):
+    define, source, _ = TABLES[name]
+    origins, write = [], PartitionedTable._write
+
+    def tracing(table, rows, target, clustered):
+        origins.append({Path(file).parent.name for file in rows.inputFiles()})
+        write(table, rows, target, clustered)
+
+    monkeypatch.setattr(PartitionedTable, "_write", tracing)
+    query = define().start(minute_by_minute(folder, 2, source), folder / "table", folder / "state")
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [10, 10]
+    assert origins == [set(), set(), {"micro_batch=0"}, {"micro_batch=0"}]
+
+
+def test_a_new_table_does_not_look_for_spans_to_cut(folder):
+    with crash_at_call(live_table, "_periods_by_day"):
+        stream = minute_by_minute(folder, 1)
+        archive = merged.live_archive().catch_up(stream, folder / "table", folder / "state")
+    assert archive.count() == 10
+
+
+def test_a_new_checkpoint_supersedes_the_spans_of_a_table_that_began_empty(folder):
+    deliver(folder / "inbox", "event_log", [logged("a", MIDNIGHT)])
+    table, backlog = merged.live_archive(), stream_files(folder / "inbox", LOG_SCHEMA)
+    assert table.catch_up(backlog, folder / "table", folder / "state").isEmpty()
+    table.catch_up(minute_by_minute(folder, 6), folder / "table", folder / "state")
+    rebuilt = table.catch_up(backlog, folder / "table", folder / "other-state")
+    assert_same_rows(rebuilt.select("_repeated"), [(1,)] * 60)
+
+
+@pytest.mark.parametrize(
+    "step",
+    [(PartitionedTable, "_finish_rewrite"), (PartitionedTable, "_swap"), (WorkFolder, "remove")],
+    ids=["between_the_swaps", "in_the_last_swap", "after_both_swaps"],
+)
+def test_odd_rows_count_once_after_a_crash_late_in_a_trigger(folder, step):
+    def catch_up():
+        stream = stream_files(folder / "inbox", LOG_SCHEMA, max_bytes=1)
+        return merged.live_archive().catch_up(stream, folder / "table", folder / "state")
+
+    def copy(source, hour, share=None):
+        return logged(source, MIDNIGHT, timestamp=MIDNIGHT + hour * HOUR, faction_nc=share)
+
+    nan, undated = float("nan"), logged("a", MIDNIGHT)
+    first = [copy("a", 1, 0.0), copy("a", 2, nan), copy("b", 3), copy("b", 3), undated]
+    second = [copy("a", 1, -0.0), copy("b", 2, nan), copy("b", 3), copy(None, 4), undated]
+    deliver(folder / "inbox", "event_log", first)
+    deliver(folder / "inbox", "event_log", second)
+    with pytest.raises(StreamingQueryException), crash_at_call(*step, calls_before=3):
+        catch_up()
+    deliver(folder / "inbox", "event_log", [])
+    counts = catch_up().select("faction_nc", "_repeated")
+    assert_same_rows(counts, [(0.0, 2), (nan, 1), (None, 3), (None, 1)])
+
+
 def test_the_online_state_is_rewritten_ever_more_rarely(folder, rows_written):
     state = online_state.OnlineState(folder / "table")
     state.start(minute_by_minute(folder, 20), folder / "state").awaitTermination()
