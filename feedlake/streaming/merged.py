Find much-copied events once in stream_merged_feed

Symptom: stream_merged_feed took 7 scans and 14 stages for a single micro-batch.
Evidence: The count that finds much-copied events ran three times, once per branch of the plan, because Spark does not reuse exchanges above a cached scan.
Fix: Count once and split the receipts with a filter on the bounded list of crowded buckets instead of two joins. Much-copied events go to block numbering without being regrouped first, a shuffle that would run twice for the same reason.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1535 -> 1625 s, shuffle 4.54 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 3.38 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 6794 -> 6381 s, shuffle 27.22 -> 27.15 GB, spill 0.00 -> 0.00 GB, read 31.76 -> 20.42 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 1 GB of input CPU 1703 -> 1573 s, shuffle 4.54 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 3.38 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -16,7 +16,7 @@ from feedlake.streaming.live_table import PERIOD_SECONDS, LiveTable
 
 _EVENT = ("event_hash", *PACKED_COLUMNS, "period")
 
-# Much-copied events are found by hash bucket, so that their list is always small to broadcast.
+# Much-copied events are found by hash bucket, so that their list stays short for any input.
 _BUCKETS = 2**18
 
 
@@ -82,8 +82,9 @@ def event_rates(period_seconds: int = PERIOD_SECONDS) -> LiveTable:
 
 def _number_in_blocks(receipts: DataFrame) -> DataFrame:
     """The `cut_range` of each receipt's copy numbers, for events of any number of copies."""
+    # A source's receipts of one microsecond are interchangeable, so ties may fall in any order.
     counted = scan_in_order(
-        receipts.groupBy(*_EVENT, "log_source", "heard_us").agg(F.sum("copies").alias("copies")),
+        receipts,
         [*_EVENT, "log_source"],
         "heard_us",
         block_width=MICROS_PER_SECOND,
@@ -97,16 +98,14 @@ def _number_copies(partials: DataFrame) -> DataFrame:
 
     An event whose numbers all lie in the first chunk is numbered by a plain window, within the
     one shuffle that the result needs anyway. Only the others are numbered block by block first.
+    They are looked for right away, as Spark would repeat that search for each branch of the plan.
     """
     copies = F.col("_repeated").alias("copies")
     receipts = partials.select("*", event_hash()).select(*_EVENT, "log_source", "heard_us", copies)
     bucket = F.pmod("event_hash", F.lit(_BUCKETS))
     sizes = receipts.groupBy(bucket.alias("bucket")).agg(F.sum("copies").alias("size"))
-    crowded = F.broadcast(sizes.where(F.col("size") >= CHUNK).select("bucket"))
-    few, many = (
-        receipts.withColumn("bucket", bucket).join(crowded, "bucket", how).drop("bucket")
-        for how in ("left_anti", "left_semi")
-    )
+    is_crowded = bucket.isin([row.bucket for row in sizes.where(F.col("size") >= CHUNK).collect()])
+    few, many = receipts.where(~is_crowded), receipts.where(is_crowded)
     so_far = F.sum("copies").over(
         Window.partitionBy(*_EVENT, "chunk", "log_source")
         .orderBy("heard_us")

@@ -13,7 +13,7 @@ from feedlake.functions.epoch import DAY, utc_date, utc_hour
 from feedlake.operators.merge import merge_events
 from feedlake.reports import activity, combat, sessions, territory
 from feedlake.schema import EVENT_SCHEMA
-from feedlake.session import setting
+from feedlake.session import cached, setting
 from feedlake.sources.scratch import materialize
 from feedlake.sources.tables import no_rows
 from feedlake.streaming import merged, players
@@ -158,6 +158,27 @@ def test_events_with_few_copies_are_numbered_in_one_shuffle(messages):
     assert sum(others) < largest
 
 
+def test_cached_receipts_with_few_copies_are_numbered_in_one_scan(messages):
+    feed = merged.merged_feed()
+    with cached(feed.summarize(messages).where("character_id > 0")) as receipts:
+        plan = feed.combine(receipts)._jdf.queryExecution().optimizedPlan()
+        assert plan.collectLeaves().size() == 1 and "Join" not in plan.toString()
+
+
+def test_many_copies_heard_at_once_may_come_in_several_micro_batches(spark):
+    heard = spark.range(6000).select(
+        F.lit(None).cast("string").alias("log_source"),
+        F.expr("TIMESTAMP_NTZ '2024-03-10 00:00:00' + id % 2 * INTERVAL 1 SECOND AS received_at"),
+        F.lit(event_text(timestamp=MIDNIGHT)).alias("value"),
+    )
+    feed = merged.merged_feed()
+    receipts = materialize(feed.summarize(heard))
+    assert_same_rows(
+        feed.combine(receipts.union(receipts)).select("occurrence", "first_heard_us", "log_source"),
+        [(n + 1, (MIDNIGHT + n // 6000) * 10**6, None) for n in range(12_000)],
+    )
+
+
 def test_copies_are_numbered_alike_on_both_sides_of_a_chunks_end(spark):
     n_copies = {1: 3, 2: 9_999, 3: 10_000, 4: 10_003}
     heard = spark.createDataFrame(n_copies.items(), "who int, n int").select(
